@@ -17,24 +17,24 @@ _QUANTILE_ACCURACY = 1000
 def name_reach(works: DataFrame) -> DataFrame:
     """Estimate the sites and site days that a search for each name finds, by month and in "all".
 
-    The rows are sketched once, by month. The overall figures come from merging those sketches.
+    Each row is sketched once, under its three names and its month. The figures of single names
+    and of the whole period come from merging those sketches.
     """
-    months = (
+    sketches = (
         since(works)
-        .select("object_id", F.xxhash64(*DAY).alias("day"), F.trunc("date", "MM").alias("month"), *LEVEL_COLUMNS)
-        .unpivot(["object_id", "day", "month"], list(LEVEL_COLUMNS), "name_level", "name")
-        .where(F.col("name").isNotNull())
-        .groupBy("name", "name_level", "month")
+        .groupBy(*LEVEL_COLUMNS, F.trunc("date", "MM").alias("month"))
         .agg(
             F.hll_sketch_agg("object_id", _SKETCH_BITS).alias("sites"),
-            F.hll_sketch_agg("day", _SKETCH_BITS).alias("days"),
+            F.hll_sketch_agg(F.xxhash64(*DAY), _SKETCH_BITS).alias("days"),
         )
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (
-        months.withColumn("period", F.explode(periods))
+        sketches.unpivot(["month", "sites", "days"], list(LEVEL_COLUMNS), "name_level", "name")
+        .where(F.col("name").isNotNull())
+        .withColumn("period", F.explode(periods))
         .groupBy("name_level", "name", "period")
-        .agg(_merged_count("sites").alias("n_objects"), _merged_count("days").alias("n_object_days"))
+        .agg(_estimate("sites").alias("n_objects"), _estimate("days").alias("n_object_days"))
     )
 
 
@@ -67,5 +67,5 @@ def common_sets(
     return common.select(F.col("day_works").alias("works"), "n_days")
 
 
-def _merged_count(sketches: str) -> Column:
+def _estimate(sketches: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))

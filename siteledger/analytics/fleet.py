@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.model import DAY, ZERO
-from siteledger.operators.facts import both_views, since, without_repeats
+from siteledger.operators.facts import both_views, since
 
 
 def peak_demand(resources: DataFrame) -> DataFrame:
@@ -92,15 +92,13 @@ def resource_rates(works: DataFrame, resources: DataFrame, min_days: int = 10) -
 
     ``slope`` is the hours that a unit of the work takes, by ordinary least squares.
     """
-    works, resources = (
-        without_repeats(since(view).dropna(subset=["granulary_name", "measurement_unit", "fraction"]))
-        for view in (works, resources)
-    )
-    volumes = works.groupBy(*DAY, F.col("granulary_name").alias("work_name"), "measurement_unit").agg(
-        F.sum("fraction").alias("volume")
-    )
-    alone = volumes.withColumn("n_works", F.count("*").over(Window.partitionBy(*DAY))).where(
-        F.col("n_works") == 1
+    needed = ["granulary_name", "measurement_unit", "fraction"]
+    works, resources = (since(view).dropna(subset=needed).distinct() for view in (works, resources))
+    alone = (
+        works.groupBy(*DAY, F.col("granulary_name").alias("work_name"), "measurement_unit")
+        .agg(F.sum("fraction").alias("volume"))
+        .withColumn("n_works", F.count("*").over(Window.partitionBy(*DAY)))
+        .where(F.col("n_works") == 1)
     )
     hours = resources.groupBy(*DAY, F.col("granulary_name").alias("resource_kind")).agg(
         F.sum("fraction").alias("hours")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import heaviest, jaccard
 from siteledger.functions.text import letter_trigrams, wording
-from siteledger.plans.joins import splittable_join
+from siteledger.plans.joins import broadcast_if_small, splittable_join, spread
 from siteledger.plans.scratch import materialize
 
 
@@ -17,37 +17,34 @@ def suggest_names(names: DataFrame, candidates: DataFrame, threshold: float = 0.
     candidates' trigrams, and skips candidates whose length alone rules them out.
     """
     worded = materialize(_with_wording(names))
-    index = materialize(
-        _trigram_rows(_with_wording(candidates)).select(
-            "trigram", F.col("name").alias("suggestion"), F.col("size").alias("candidate_size")
-        )
+    index = _with_trigrams(_with_wording(candidates)).select(
+        F.explode("trigrams").alias("trigram"),
+        F.col("name").alias("suggestion"),
+        F.col("size").alias("candidate_size"),
     )
     size, candidate_size = F.col("size"), F.col("candidate_size")
     best_possible = jaccard(F.least(size, candidate_size), size, candidate_size)
     best = (
-        _trigram_rows(worded.select("wording").distinct())
-        .join(index, "trigram")
+        spread(_with_trigrams(worded.select("wording").distinct()), "wording", "size")
+        .select("wording", size, F.explode("trigrams").alias("trigram"))
+        .join(broadcast_if_small(index), "trigram")
         .where(best_possible >= threshold)
         .groupBy("wording", size, "suggestion", candidate_size)
         .agg(jaccard(F.count("*"), size, candidate_size).alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .groupBy("wording")
+        .groupBy("wording", size)
         .agg(
             heaviest("suggestion", "similarity").alias("suggestion"),
             F.max("similarity").alias("similarity"),
         )
     )
-    return splittable_join(worded, best, "wording", "left").drop("wording")
+    return splittable_join(worded, best, "wording", "left").drop("wording", "size")
 
 
 def _with_wording(names: DataFrame) -> DataFrame:
     return names.select("name").dropna().distinct().withColumn("wording", wording(F.col("name")))
 
 
-def _trigram_rows(worded: DataFrame) -> DataFrame:
-    return (
-        worded.withColumn("trigrams", letter_trigrams("wording"))
-        .withColumn("size", F.size("trigrams"))
-        .withColumn("trigram", F.explode("trigrams"))
-        .drop("trigrams")
-    )
+def _with_trigrams(worded: DataFrame) -> DataFrame:
+    with_trigrams = worded.withColumn("trigrams", letter_trigrams("wording"))
+    return with_trigrams.withColumn("size", F.size("trigrams"))

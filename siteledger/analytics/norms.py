@@ -33,11 +33,12 @@ def output_norms(works: DataFrame) -> DataFrame:
 def outliers(works: DataFrame, spreads: float = 10.0, min_cells: int = 20) -> DataFrame:
     """The cells more than ``spreads`` median absolute deviations from their typical work's median.
 
-    Works with fewer than ``min_cells`` cells, or without any spread, are not judged.
+    Works with fewer than ``min_cells`` cells, or without any spread, are skipped.
     """
     cells = materialize(work_cells(works))
-    medians = exact_quantiles(cells, _TYPICAL_WORK, "fraction", {"usual": 0.5}, min_cells)
-    medians = materialize(medians)
+    medians = materialize(
+        exact_quantiles(cells, _TYPICAL_WORK, "fraction", {"usual": 0.5}, min_cells)
+    )
     distance = F.abs(F.col("fraction") - F.col("usual"))
     distances = splittable_join(cells, medians, _TYPICAL_WORK).withColumn("distance", distance)
     deviations = exact_quantiles(distances, [*_TYPICAL_WORK, "usual"], "distance", {"spread": 0.5})

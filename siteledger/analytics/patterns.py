@@ -12,7 +12,7 @@ from siteledger.functions.arrays import empty_array
 from siteledger.model import Level
 from siteledger.operators.facts import day_sets, since
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.scratch import materialize_counted
+from siteledger.plans.scratch import materialize, materialize_counted
 
 
 def frequent_sets(
@@ -45,28 +45,33 @@ def frequent_sequences(
 ) -> DataFrame:
     """The orders, of any length from two, in which many sites start their typical works.
 
-    Patterns grow by one work a pass, each carrying the part of a site's timeline that follows it.
-    Spark's ``PrefixSpan`` would also mine every subset of the works that start on one day, which
-    is exponential and not wanted.
+    Patterns grow by one work a pass, as in SPADE (Zaki, 2001): "P, a, b" is tried only at sites
+    where "P, a" and "P, b" are both frequent. Spark's ``PrefixSpan`` would also mine every subset
+    of the works that start on one day, which is exponential and not wanted.
     """
-    step = F.struct("start", "work")
-    timelines = _work_spans(works).groupBy("object_id").agg(F.collect_list(step).alias("rest"))
-    followers, n_sites = materialize_counted(
-        timelines.select(empty_array("string").alias("works"), "rest")
-    )
+    starts = materialize(_work_spans(works).drop("finish"))
+    n_sites = starts.select("object_id").distinct().count()
     needed = max(min_sites, math.ceil(min_support * n_sites))
+    candidates = starts.withColumn("prefix", empty_array("string"))
+    pattern = F.array_append("prefix", F.col("work"))
     found = []
     while True:
-        grown = followers.select("*", F.inline("rest")).select(
-            F.array_append("works", F.col("work")).alias("works"),
-            F.filter("rest", lambda later: later["start"] > F.col("start")).alias("rest"),
-        )
-        counts = grown.groupBy("works").agg(F.count("*").alias("n_objects"))
+        counts = candidates.groupBy("prefix", "work").agg(F.count("*").alias("n_objects"))
         frequent = counts.where(F.col("n_objects") >= needed)
-        followers, n_followers = materialize_counted(splittable_join(grown, frequent, "works"))
-        found.append(followers.select("works", "n_objects"))
-        if n_followers == 0:
+        followed, n_followed = materialize_counted(
+            splittable_join(candidates, frequent, ["work", "prefix"])
+            .groupBy("object_id", "prefix")
+            .agg(F.collect_list(F.struct("work", "start", "n_objects")).alias("steps"))
+        )
+        steps = followed.select("*", F.inline("steps"))
+        found.append(steps.select(pattern.alias("works"), "n_objects"))
+        if n_followed == 0:
             break
+        candidates = (
+            steps.withColumn("next", F.explode("steps"))
+            .where(F.col("next.start") > F.col("start"))
+            .select("object_id", pattern.alias("prefix"), "next.work", "next.start")
+        )
     patterns = reduce(DataFrame.union, found).where(F.size("works") > 1).distinct()
     return patterns.withColumn("support", F.col("n_objects") / n_sites)
 

@@ -89,9 +89,10 @@ def critical_chains(works: DataFrame) -> DataFrame:
     )
     steps = (
         _with_predecessors(intervals)
+        .withColumn("days", _days("start", "finish"))
         .groupBy("object_id", "finish")
         .agg(
-            F.collect_list(F.struct("n_before", _days("start", "finish").alias("days"))).alias("tasks"),
+            F.collect_list(F.struct("n_before", "days")).alias("tasks"),
             F.sum("n_tasks").alias("n_tasks"),
             F.min("start").alias("start"),
         )

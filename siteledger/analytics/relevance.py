@@ -39,21 +39,23 @@ def rank_sites(
     found by conjugate gradients in about twenty passes. Beyond that it stays a table and is found
     by power iteration.
     """
-    links = materialize(
+    is_seed = F.col("work").isin(list(seeds))
+    links, measured = materialize_measured(
         since(works)
         .where(F.col("granulary_name").isNotNull())
         .groupBy("object_id", F.col("granulary_name").alias("work"))
-        .agg(F.count_distinct("date").cast("double").alias("weight"))
+        .agg(F.count_distinct("date").cast("double").alias("weight")),
+        has_seed=F.bool_or(is_seed),
     )
+    if not measured["has_seed"]:
+        return links.select("object_id", F.lit(0.0).alias("score")).limit(0)
     degrees = links.groupBy("work").agg(
-        F.sum("weight").alias("degree"), F.col("work").isin(list(seeds)).cast("double").alias("seed")
+        F.sum("weight").alias("degree"), is_seed.cast("double").alias("seed")
     )
     damping = (1 - restart) ** 2
     vocabulary = collect_sorted(degrees, max_coefficients)
     if vocabulary is None:
         return _by_power_iteration(links, materialize(degrees), damping, tolerance)
-    if not any(entry["seed"] for entry in vocabulary):
-        return links.select("object_id", F.lit(0.0).alias("score")).limit(0)
     return _by_conjugate_gradients(links, vocabulary, damping, tolerance)
 
 
@@ -117,7 +119,10 @@ def _by_power_iteration(
         return (
             splittable_join(links, x.select("work", "x"), "work")
             .groupBy("object_id")
-            .agg(F.sum(F.col("weight") * F.col("x")).alias("inflow"), F.sum("weight").alias("degree"))
+            .agg(
+                F.sum(F.col("weight") * F.col("x")).alias("inflow"),
+                F.sum("weight").alias("degree"),
+            )
         )
 
     x = degrees.withColumn("x", F.col("seed") / F.col("degree"))
@@ -131,5 +136,4 @@ def _by_power_iteration(
         x, measured = materialize_measured(
             degrees.join(returned, "work").withColumn("x", mass / F.col("degree")), mass=F.sum(mass)
         )
-    scores = at_sites(x).select("object_id", F.try_divide("inflow", F.lit(measured["mass"])).alias("score"))
-    return scores.dropna()
+    return at_sites(x).select("object_id", (F.col("inflow") / measured["mass"]).alias("score"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import sorted_set
-from siteledger.plans.joins import splittable_join
+from siteledger.plans.joins import splittable_join, spread
 from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize, materialize_measured
 
@@ -46,13 +46,10 @@ def similar_sites(
         .groupBy("works")
         .agg(F.min("object_id").alias("set_id"), F.collect_list("object_id").alias("members"))
     )
-    near_sets = _search_leaves(_forest(sets, n_trees, leaf_size), count + 1, threshold).distinct()
-    offers = near_sets.groupBy("set_id").agg(
-        F.collect_list(F.struct((-F.col("similarity")).alias("rank"), "neighbour_id")).alias("offers")
-    )
-    by_set = sets.join(offers, "set_id").select(
-        "works", F.slice(F.sort_array("offers"), 1, count + 1).alias("offers")
-    )
+    finds = _search_leaves(_forest(sets, n_trees, leaf_size), count + 1, threshold)
+    best_first = sorted_set(F.struct((-F.col("similarity")).alias("rank"), "neighbour_id"))
+    offers = finds.groupBy("set_id").agg(F.slice(best_first, 1, count + 1).alias("offers"))
+    by_set = sets.join(offers, "set_id").select("works", "offers")
     others = F.filter("offers", lambda offer: offer["neighbour_id"] != F.col("object_id"))
     return (
         splittable_join(sites, by_set, "works")
@@ -116,7 +113,7 @@ def _search_leaves(leaves: DataFrame, count: int, threshold: float) -> DataFrame
         )
 
     return (
-        leaves.drop("size")
+        spread(leaves.drop("size"), "branch")
         .groupBy("branch")
         .applyInArrow(search, "set_id bigint, neighbour_id bigint, similarity double")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siteledger.jobs.miss_log import log_misses
 from siteledger.model import HISTORY_START, Level
 from siteledger.operators import batching, catalogue, pulls, selection
-from siteledger.operators.facts import of_sites
+from siteledger.operators.facts import named, of_sites
 from siteledger.operators.pivot import Pivots
 from siteledger.operators.schedules import schedules
 from siteledger.plans.scratch import materialize, materialize_counted
@@ -113,6 +113,7 @@ class SiteHistory:
         A resource row appears on its own date. With ``anchored``, each exact day instead shows
         the mean of the rows on or after it.
         """
+        work_view, resource_view = self.tables.fact_views()
         if isinstance(work_pulls, DataFrame):
             if len(resources) > 0:
                 raise ValueError("A table of pulls lists its resources in its own rows")
@@ -120,7 +121,9 @@ class SiteHistory:
         else:
             table = pulls.pull_table(self.tables.spark, work_pulls, resources, level)
             levels = (Level(level),)
-        work_view, resource_view = self.tables.fact_views()
+            if len(resources) > 0:
+                # The same list holds for all pulls, so it can already filter the scan.
+                resource_view = named(resource_view, resources)
         days = materialize(pulls.exact_days(work_view, table, levels))
         if log_path is not None:
             log_misses(pulls.unmatched(table, days), log_path)

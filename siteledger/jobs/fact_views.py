@@ -45,9 +45,9 @@ class StoredViews:
         """
         before = self.table.read()
         fresh = both_views(work_facts(tables), resource_facts(tables))
-        fresh = fresh.where(F.col("date").isNotNull())
-        self.table.upsert(fresh)
-        return _changes(before, self.table.read_last_write()).join(_totals(self.table.read()), _SITE)
+        self.table.upsert(fresh.where(F.col("date").isNotNull()))
+        changes = _changes(before, self.table.read_last_write())
+        return changes.join(_totals(self.table.read()), _SITE)
 
     def views(self) -> tuple[DataFrame, DataFrame]:
         """The current work view and resource view."""

@@ -58,8 +58,8 @@ class DurationModel:
         fitted = ridge.fit(encoded.withColumn("weight", F.lit(1.0)))
         weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ROBUST_BEYOND))
         for _ in range(reweightings):
-            reweighted = fitted.transform(encoded).select("features", "label", weight.alias("weight"))
-            fitted = ridge.fit(reweighted)
+            reweighted = fitted.transform(encoded).withColumn("weight", weight)
+            fitted = ridge.fit(reweighted.drop("prediction"))
         return cls(PipelineModel([*encoder.stages, fitted]))
 
     def predict(self, lines: DataFrame) -> DataFrame:
@@ -82,6 +82,6 @@ def _with_inputs(lines: DataFrame) -> DataFrame:
         {
             "_classes": F.when(has_volume, classes).otherwise(F.array(F.lit("no volume"))),
             "_has_volume": F.when(has_volume, _UNPENALISED).otherwise(0.0),
-            "_log_volume": F.when(has_volume, _UNPENALISED * F.log("physical_volume")).otherwise(0.0),
+            "_log_volume": _UNPENALISED * F.coalesce(F.log("physical_volume"), F.lit(0.0)),
         }
     )

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.operators.facts import during
@@ -36,17 +36,16 @@ def forecast(
         raise ValueError("A forecast needs at least a week of history")
     age = F.datediff(F.lit(last), "date")
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("demand")).otherwise(0))
 
     recent = age < 7 * weeks
+    usual = F.array(*[total(recent & (F.weekday("date") == day)) / weeks for day in range(7)])
+    busy = F.coalesce(F.try_divide(total(age < 7), total(recent) / weeks), F.lit(1.0))
     kinds = (
         during(demand, first, last)
         .groupBy("resource_kind")
-        .agg(
-            F.array(*[total(recent & (F.weekday("date") == day)) / weeks for day in range(7)]).alias("usual"),
-            F.coalesce(F.try_divide(total(age < 7), total(recent) / weeks), F.lit(1.0)).alias("busy"),
-        )
+        .agg(usual.alias("usual"), busy.alias("busy"))
     )
     date = F.date_add(F.lit(last), F.col("ahead"))
     scale = 1 + (F.col("busy") - 1) * F.pow(F.lit(_PERSISTENCE), "ahead")

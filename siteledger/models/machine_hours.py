@@ -56,7 +56,7 @@ class MachineHoursModel:
         return model
 
     def predict(self, tasks: DataFrame) -> DataFrame:
-        """Give the ``predicted`` hours of each site day in `daily_tasks`, with its other columns."""
+        """Reduce `daily_tasks` to the ``predicted`` hours of each day, keeping other columns."""
         day = [column for column in tasks.columns if column not in ("work", "n_tasks")]
         hours = F.sum(F.col("n_tasks") * F.col("rate"))
         return self._rated(tasks).groupBy(*day).agg(hours.alias("predicted"))
@@ -66,10 +66,10 @@ class MachineHoursModel:
 
     def _refined(self, examples: DataFrame) -> DataFrame:
         hours = F.col("n_tasks") * F.col("rate")
-        predicted = F.col("predicted")
-        miss = F.least(F.greatest(F.col("actual") / predicted, F.lit(1 / _MAX_MISS)), F.lit(_MAX_MISS))
+        ratio = F.col("actual") / F.col("predicted")
+        miss = F.least(F.greatest(ratio, F.lit(1 / _MAX_MISS)), F.lit(_MAX_MISS))
         # A day says as much about a work as the work's share of that day.
-        share = hours / predicted
+        share = hours / F.col("predicted")
         correction = F.exp(F.sum(share * F.log(miss)) / (F.sum(share) + _PRIOR_DAYS))
         return (
             self._rated(examples)

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import heaviest
 from siteledger.functions.text import wording
 from siteledger.model import Level
 from siteledger.operators.catalogue import with_level_names
-from siteledger.plans.joins import splittable_join
+from siteledger.plans.joins import broadcast_if_small, splittable_join
 from siteledger.plans.scratch import materialize, materialize_measured
 from siteledger.sources.tables import Tables
 
@@ -68,7 +68,7 @@ class NameClassifier:
             .join(labels, "label")
             .select("word", "label", F.log1p(odds).alias("weight"), F.log("n_works").alias("prior"))
         )
-        return cls(evidence, totals["commonest"])
+        return cls(broadcast_if_small(evidence), totals["commonest"])
 
     def predict(self, works: DataFrame) -> DataFrame:
         """Add the ``predicted`` label of each row's ``name``. Each wording is scored once."""
@@ -89,5 +89,5 @@ class NameClassifier:
         )
 
 
-def _words(worded):
+def _words(worded: Column) -> Column:
     return F.array_remove(F.split(worded, " "), "")

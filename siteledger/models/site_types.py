@@ -3,7 +3,7 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import constant_array
@@ -75,17 +75,17 @@ def _cluster_means(points: DataFrame, centres: list[list[float]]) -> list[list[f
     return [mean for _, mean in sorted(clusters.agg(vector_to_array(mean)).collect())]
 
 
-def _nearest(centres: list[list[float]]):
+def _nearest(centres: list[list[float]]) -> Column:
     numbered = F.transform(
         _squared_gaps(centres), lambda gap, number: F.struct(gap, number.alias("number"))
     )
     return F.array_min(numbered)["number"]
 
 
-def _squared_gaps(centres: list[list[float]]):
+def _squared_gaps(centres: list[list[float]]) -> Column:
     return F.transform(constant_array(centres, "array<double>"), _squared_gap)
 
 
-def _squared_gap(centre):
+def _squared_gap(centre: Column) -> Column:
     squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import empty_array, heaviest, is_subset, jaccard, sorted_set
@@ -125,7 +125,7 @@ def level_fallback(works: DataFrame, pulls: DataFrame) -> DataFrame:
         day_set_counts(works, [fine, coarse]), originals.unionByName(translated), "right"
     )
 
-    def at(level: Level, column: str):
+    def at(level: Level, column: str) -> Column:
         return F.max(F.when(F.col("name_level") == level.column, F.col(column)))
 
     return matches.groupBy("pull_id").agg(
@@ -144,12 +144,12 @@ def _translate(works: DataFrame, pulls: DataFrame, source: Level, target: Level)
         .groupBy("name")
         .agg(heaviest("target", "count").alias("target"))
     )
-    all_found = F.count("target") == F.count("*")
+    translations = F.when(F.count("target") == F.count("*"), sorted_set("target"))
     return (
         pulls.select("pull_id", F.explode_outer("works").alias("name"))
         .join(dictionary, "name", "left")
         .groupBy("pull_id")
-        .agg(F.when(all_found, sorted_set("target")).otherwise(empty_array("string")).alias("works"))
+        .agg(translations.otherwise(empty_array("string")).alias("works"))
         .withColumn("name_level", F.lit(target.column))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import sorted_set
-from siteledger.model import DAY, FACT_COLUMNS, HISTORY_START, LINE, SITE_LINE, Level
+from siteledger.model import DAY, HISTORY_START, LINE, SITE_LINE, Level
 
 
 def of_sites(rows: DataFrame, object_ids: Sequence[int]) -> DataFrame:
@@ -27,6 +27,8 @@ def during(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFr
 
 def named(rows: DataFrame, names: Sequence[str], column: str = "name") -> DataFrame:
     """Keep the rows whose ``column`` is exactly one of ``names``."""
+    if isinstance(names, str):
+        raise TypeError("Expected a list of names rather than a name")
     return rows.where(F.col(column).isin(list(names)))
 
 
@@ -45,11 +47,6 @@ def complete(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[*LINE, "date", "fraction"])
 
 
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """Count rows that are equal in every column, undeclared ones included, only once."""
-    return rows.distinct().select(*FACT_COLUMNS)
-
-
 def mean_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce the complete rows to one cell for each key and date, valued at their mean."""
     return complete(rows).groupBy(*keys, "date").agg(F.avg("fraction").alias("fraction"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.model import FACT_COLUMNS, LEVEL_COLUMNS, Level
+from siteledger.model import FACT_COLUMNS, LEVEL_COLUMNS, TABLE_SCHEMAS, Level
 from siteledger.operators.catalogue import classified_works
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.tables import Tables
@@ -17,7 +17,9 @@ from siteledger.sources.tables import Tables
 
 def filed_days(tables: Tables) -> DataFrame:
     """The ``date``, ``object_id`` and ``object_name`` of every ``id_object_day`` with a site."""
-    days = tables.object_day.select(F.col("id").alias("id_object_day"), "id_object_schedules", "date")
+    days = tables.object_day.select(
+        F.col("id").alias("id_object_day"), "id_object_schedules", "date"
+    )
     schedules = tables.object_schedules.select(
         F.col("id").alias("id_object_schedules"), F.col("id_building_object").alias("object_id")
     )
@@ -29,15 +31,22 @@ def filed_days(tables: Tables) -> DataFrame:
     )
 
 
-def work_facts(tables: Tables, levels: Sequence[Level] = tuple(Level)) -> DataFrame:
-    """Turn work reports into view rows: one for each report and classification of its work.
+def link_work_reports(
+    reports: DataFrame, tables: Tables, levels: Sequence[Level] = tuple(Level)
+) -> DataFrame:
+    """Add site, date, names and plan to work reports, once for each classification of the work.
 
     Naming fewer ``levels`` leaves out the other levels' columns and saves their lookups.
     """
-    reports = tables.work_completeness.select("id_work", "id_object_day", "fraction")
-    placed = reports.join(filed_days(tables), "id_object_day")
-    facts = splittable_join(placed, classified_works(tables, levels), "id_work")
-    return facts.select(*[column for column in FACT_COLUMNS if column in facts.columns])
+    placed = reports.select(*TABLE_SCHEMAS["work_completeness"].names).join(
+        filed_days(tables), "id_object_day"
+    )
+    return splittable_join(placed, classified_works(tables, levels), "id_work")
+
+
+def work_facts(tables: Tables) -> DataFrame:
+    """Turn work reports into view rows."""
+    return link_work_reports(tables.work_completeness, tables).select(*FACT_COLUMNS)
 
 
 def resource_facts(tables: Tables) -> DataFrame:

@@ -84,9 +84,9 @@ def widen(
     Passing ``dates`` saves the job that finds them and fixes the schema. Empty cells hold ``fill``.
     """
     dates = dates_present(cells) if dates is None else sorted(set(dates))
-    empty = "NULL" if fill is None else f"DOUBLE('{float(fill)}')"
-    columns = [f"coalesce(_amounts[DATE '{date}'], {empty}) AS `{date}`" for date in dates]
-    return _sparse_lines(cells, keys).orderBy(*keys).selectExpr(*keys, *columns)
+    columns = [f"_amounts[DATE '{date}'] AS `{date}`" for date in dates]
+    wide = _sparse_lines(cells, keys).orderBy(*keys).selectExpr(*keys, *columns)
+    return wide if fill is None else wide.fillna(float(fill))
 
 
 def dates_present(cells: DataFrame) -> list[datetime.date]:

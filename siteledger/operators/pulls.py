@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import name_set
 from siteledger.model import DAY, FACT_COLUMNS, PIVOT_KEYS, SITE_LINE, TABLE_SCHEMAS, Level
-from siteledger.operators.facts import both_views, complete, day_sets, mean_cells, without_repeats
+from siteledger.operators.facts import both_views, complete, day_sets, mean_cells
 from siteledger.operators.pivot import Pivots
 from siteledger.plans.joins import interval_join, splittable_join
 from siteledger.sources.tables import local_table
@@ -82,10 +82,8 @@ def resources_from_first_day(resources: DataFrame, pulls: DataFrame, days: DataF
     Only the first exact day matters for that, so no row is paired with each day before it.
     """
     firsts = days.groupBy("pull_id", "object_id").agg(F.min("date").alias("_first_day"))
-    later = splittable_join(without_repeats(resources), firsts, "object_id").where(
-        F.col("date") >= F.col("_first_day")
-    )
-    return admitted(later, pulls).select("pull_id", *FACT_COLUMNS)
+    wanted = admitted(_from_first_day(resources, firsts), pulls)
+    return wanted.distinct().select("pull_id", *FACT_COLUMNS)
 
 
 def pull_rows(
@@ -138,6 +136,10 @@ def _cell_keys(separate_sites: bool) -> list[str]:
     return ["pull_id", *(["object_id"] if separate_sites else []), *PIVOT_KEYS]
 
 
+def _from_first_day(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    return splittable_join(rows, firsts, "object_id").where(F.col("date") >= F.col("_first_day"))
+
+
 def _remaining_use(resources: DataFrame, days: DataFrame) -> DataFrame:
     """The sum and count of each resource line's rows from each of its dates to its end.
 
@@ -145,11 +147,9 @@ def _remaining_use(resources: DataFrame, days: DataFrame) -> DataFrame:
     answer in one interval, instead of being paired with all later rows.
     """
     firsts = days.groupBy("object_id").agg(F.min("date").alias("_first_day"))
-    relevant = splittable_join(complete(resources), firsts, "object_id").where(
-        F.col("date") >= F.col("_first_day")
-    )
     daily = (
-        relevant.distinct()
+        _from_first_day(complete(resources), firsts)
+        .distinct()
         .groupBy(*SITE_LINE, "_first_day", "date")
         .agg(F.sum("fraction").alias("_sum"), F.count("*").alias("_count"))
     )

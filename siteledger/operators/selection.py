@@ -1,6 +1,7 @@
 """Finding the sites whose journal reports given works or resources."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from siteledger.operators.catalogue import (
     level_entries,
     requested_names,
 )
-from siteledger.operators.facts import both_views
+from siteledger.operators.facts import tagged
 from siteledger.operators.journal import filed_days
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.tables import Tables
@@ -26,15 +27,14 @@ def sites_by_ids(
     level: Level | str = Level.GRANULARY,
 ) -> DataFrame:
     """The sites that reported a work with one of the ids at ``level``, or one of the resources."""
-    link = Level(level).link
-    work_reports = resource_reports = None
-    if work_ids:
-        work_reports = _reports_of(tables, tables.work_info.where(F.col(link).isin(list(work_ids))))
-    if resource_ids:
-        resource_reports = tables.resource_usage.where(
-            F.col("id_resource").isin(list(resource_ids))
-        )
-    return _sites_reporting(tables, work_reports, resource_reports).select("object_id")
+    reports = []
+    if len(work_ids) > 0:
+        classified = tables.work_info.where(F.col(Level(level).link).isin(list(work_ids)))
+        reports.append(_work_reports(tables, classified))
+    if len(resource_ids) > 0:
+        listed = F.col("id_resource").isin(list(resource_ids))
+        reports.append(tagged(tables.resource_usage.where(listed), False))
+    return _sites_reporting(tables, reports).select("object_id")
 
 
 def sites_by_names(
@@ -49,14 +49,14 @@ def sites_by_names(
     With ``require_both`` a site needs one of the works and one of the resources, on any days.
     """
     level = Level(level)
-    work_reports = resource_reports = None
-    if works:
+    reports = []
+    if len(works) > 0:
         ids = ids_named(level_entries(tables.work_levels, level), works).toDF(level.link)
-        work_reports = _reports_of(tables, tables.work_info.join(ids, level.link, "left_semi"))
-    if resources:
+        reports.append(_work_reports(tables, tables.work_info.join(ids, level.link, "left_semi")))
+    if len(resources) > 0:
         ids = ids_named(tables.basic_resources, resources).toDF("id_resource")
-        resource_reports = tables.resource_usage.join(ids, "id_resource", "left_semi")
-    sites = _sites_reporting(tables, work_reports, resource_reports)
+        reports.append(tagged(tables.resource_usage.join(ids, "id_resource", "left_semi"), False))
+    sites = _sites_reporting(tables, reports)
     if require_both:
         sites = sites.where(F.col("by_work") & F.col("by_resource"))
     return sites.select("object_id")
@@ -89,21 +89,15 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
     return _flag_hits(hits, "pull_id", "object_id")
 
 
-def _reports_of(tables: Tables, work_info: DataFrame) -> DataFrame:
-    return tables.work_completeness.join(work_info, "id_work", "left_semi")
+def _work_reports(tables: Tables, work_info: DataFrame) -> DataFrame:
+    return tagged(tables.work_completeness.join(work_info, "id_work", "left_semi"), True)
 
 
-def _sites_reporting(
-    tables: Tables, work_reports: DataFrame | None, resource_reports: DataFrame | None
-) -> DataFrame:
+def _sites_reporting(tables: Tables, reports: Sequence[DataFrame]) -> DataFrame:
     """Follow both kinds of report to their sites in one walk along the journal."""
-    if work_reports is None and resource_reports is None:
+    if not reports:
         raise ValueError("A search needs at least one work or resource")
-    if work_reports is None:
-        work_reports = resource_reports.limit(0)
-    if resource_reports is None:
-        resource_reports = work_reports.limit(0)
-    hits = both_views(work_reports.select("id_object_day"), resource_reports.select("id_object_day"))
+    hits = reduce(DataFrame.union, [kind.select("id_object_day", "is_work") for kind in reports])
     return _flag_hits(hits.join(filed_days(tables), "id_object_day"), "object_id")
 
 

@@ -1,7 +1,7 @@
 """Joins that stay parallel when one site, day or name holds a large share of the rows.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size is under its threshold and
-shuffles it otherwise; these helpers make sure that the shuffled form copes with hot keys.
+No side is broadcast unchecked. Spark broadcasts one whose size is under its threshold and shuffles
+it otherwise; these helpers make sure that the shuffled form copes with hot keys.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.plans.scratch import materialize_measured
+
 #: Dates are matched to intervals within blocks of ``2 ** _BLOCK_BITS`` days.
 _BLOCK_BITS = 5
 
@@ -48,5 +50,25 @@ def interval_join(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     )
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Store ``table``, and mark it for broadcast only if its measured text fits ``max_bytes``.
+
+    For a lookup table whose join multiplies the other side, which must then keep its partitions.
+    A larger table is returned unmarked and joined by shuffle.
+    """
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    stored, measured = materialize_measured(table, size=size)
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` at full width ahead of a step that does much work for each row.
+
+    Adaptive execution sizes partitions by their bytes, and would hand such a step to few tasks.
+    """
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(width, *keys)
+
+
 def _block(date: str) -> Column:
     return F.shiftright(F.unix_date(date), _BLOCK_BITS)

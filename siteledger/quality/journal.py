@@ -98,8 +98,8 @@ def _offences(tables: Tables, link: Link) -> DataFrame:
     rows, target = tables[link.table], tables[link.target]
     if link.level is not None:
         target = level_entries(target, link.level)
-    value = F.col(link.column)
-    return rows.join(target.select(F.col("id").alias(link.column)), link.column, "left_anti").select(
+    value, ids = F.col(link.column), target.select("id").toDF(link.column)
+    return rows.join(ids, link.column, "left_anti").select(
         F.lit(link.name).alias("link"),
         F.when(value.isNull(), "null").otherwise("dangling").alias("reason"),
         value.alias("missing_id"),

@@ -7,6 +7,7 @@ from siteledger.model import DAY, HISTORY_START, LINE, PIVOT_KEYS
 from siteledger.operators.batching import work_ranges
 from siteledger.operators.facts import both_views, complete, since
 from siteledger.plans.joins import splittable_join
+from siteledger.plans.scratch import materialize
 
 
 def losses(works: DataFrame, resources: DataFrame) -> DataFrame:
@@ -44,8 +45,11 @@ def collisions(works: DataFrame, resources: DataFrame) -> DataFrame:
     means that sites with the same name have merged.
     """
     cell = [*PIVOT_KEYS, "date"]
+    rows = complete(both_views(works, resources)).withColumn("digest", F.xxhash64(*cell))
+    # Most cells have one row. Counting digests rules those out without shuffling their names.
+    repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
     variants = (
-        complete(both_views(works, resources))
+        splittable_join(rows, materialize(repeated.select("digest")), "digest", "left_semi")
         .groupBy(*cell, "object_id", "fraction")
         .agg(F.count("*").alias("copies"))
     )

@@ -70,7 +70,7 @@ OUTPUT_OUTLIERS = f"""
 
 MONTHLY_VOLUME_ROLLUP = f"""
     WITH {WORK_CELLS}
-    SELECT (3 - grouping(typed_lvl2_name) - grouping(granulary_name) - grouping(month))::INT AS depth,
+    SELECT (3 - bit_count(grouping(typed_lvl2_name, granulary_name, month)))::INT AS depth,
         measurement_unit, typed_lvl2_name, granulary_name, month,
         sum(fraction) AS volume, count(*) AS n_cells, count(DISTINCT object_id) AS n_objects
     FROM (SELECT *, date_trunc('month', date)::DATE AS month FROM cells)

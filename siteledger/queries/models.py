@@ -71,7 +71,8 @@ def forecast_fleet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         fleet_forecast.forecast(demand, *DEMAND_TRAINING)
         .join(demand.where(F.col("date") > DEMAND_TRAINING[1]), ["resource_kind", "date"], "left")
-        .select("resource_kind", "date", F.coalesce("demand", F.lit(0)).alias("actual"), "predicted")
+        .fillna({"demand": 0})
+        .select("resource_kind", "date", F.col("demand").alias("actual"), "predicted")
     )
 
 

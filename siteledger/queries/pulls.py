@@ -80,7 +80,8 @@ def pull_level_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def validated_pull_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work totals of the exact days on which every work advanced and nothing else added."""
     tables = Tables.from_parquet(spark, data_dir)
-    return validation.validated_totals(*tables.fact_views(), tables.pulls, stored_exact_days(tables))
+    days = stored_exact_days(tables)
+    return validation.validated_totals(*tables.fact_views(), tables.pulls, days)
 
 
 def pull_resource_norms(spark: SparkSession, data_dir: str) -> DataFrame:

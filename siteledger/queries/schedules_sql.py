@@ -1,5 +1,6 @@
 """The schedule queries in DuckDB SQL. Pages are filled day by day in a recursive query."""
 
+from siteledger.model import Level
 from siteledger.queries import schedules as standard
 from siteledger.queries.shared_sql import (
     BOTH_VIEWS,
@@ -12,11 +13,11 @@ from siteledger.queries.shared_sql import (
 )
 
 
-def _sites_with_works(link: str, level: str, names: tuple[str, ...]) -> str:
+def _sites_with_works(level: Level, names: tuple[str, ...]) -> str:
     return f"""
     SELECT DISTINCT site.id AS object_id FROM work_completeness report {JOURNAL_PATH}
     JOIN work_info ON work_info.id_work = report.id_work
-    JOIN work_levels entry ON entry.id = {link} AND name_level = '{level}'
+    JOIN work_levels entry ON entry.id = {level.link} AND name_level = '{level.column}'
     WHERE entry.name IN {listed(names)}"""
 
 
@@ -70,6 +71,7 @@ def _cells(labels: str, sites: str, batch_size: int, page_size: int | None) -> s
 
 REGISTERED_SITES = "SELECT id AS object_id FROM building_objects"
 WORKING_SITES = "SELECT DISTINCT object_id FROM works_names_mv"
+LISTED_SITES = f"{WORKING_SITES} WHERE object_id IN {listed(standard.LISTED_SITES)}"
 
 SITES_BY_WORK_IDS = f"""
     SELECT DISTINCT site.id AS object_id FROM work_completeness report {JOURNAL_PATH}
@@ -80,17 +82,16 @@ SITES_BY_RESOURCE_IDS = f"""
     SELECT DISTINCT site.id AS object_id FROM resource_usage report {JOURNAL_PATH}
     WHERE id_resource IN {listed(standard.RESOURCE_IDS)}"""
 
-SITES_BY_WORK_NAMES = _sites_with_works("id_granulary_work", "granulary_name", standard.TYPICAL_WORKS)
+SITES_BY_WORK_NAMES = _sites_with_works(Level.GRANULARY, standard.TYPICAL_WORKS)
 
-SITES_BY_EITHER_NAME = f"{SITES_BY_WORK_NAMES} UNION {_sites_with_resources(standard.WELDING_PLANT)}"
+SITES_BY_EITHER_NAME = f"""
+    {SITES_BY_WORK_NAMES} UNION {_sites_with_resources(standard.WELDING_PLANT)}"""
 
 SITES_BY_BOTH_NAMES = f"""
-    {_sites_with_works("id_typed_lvl2_work", "typed_lvl2_name", standard.TRADES)}
+    {_sites_with_works(Level.TYPED_LVL2, standard.TRADES)}
     INTERSECT {_sites_with_resources(standard.HEAVY_PLANT)}"""
 
-SCHEDULES_BY_IDS = _cells(
-    "object_id, page", f"{WORKING_SITES} WHERE object_id IN {listed(standard.LISTED_SITES)}", 1, 5000
-)
+SCHEDULES_BY_IDS = _cells("object_id, page", LISTED_SITES, 1, 5000)
 
 SCHEDULES_BY_WORK_OR_RESOURCE_IDS = _cells(
     "object_id, page", f"{SITES_BY_WORK_IDS} UNION {SITES_BY_RESOURCE_IDS}", 1, 5000
@@ -101,10 +102,7 @@ SCHEDULES_BY_NAMES_ANY = _cells("object_id, page", SITES_BY_EITHER_NAME, 1, 1000
 SCHEDULES_BY_NAMES_BOTH = _cells("object_id, page", SITES_BY_BOTH_NAMES, 1, 1000)
 
 SCHEDULES_IN_OBJECT_BATCHES = _cells(
-    "batch_id",
-    _sites_with_works("id_processed_work", "processed_name", standard.TRENCH_AND_SLAB_WORKS),
-    100,
-    None,
+    "batch_id", _sites_with_works(Level.PROCESSED, standard.TRENCH_AND_SLAB_WORKS), 100, None
 )
 
 SCHEDULE_BATCHES = _cells("batch_id, page", REGISTERED_SITES, 100, 1000)

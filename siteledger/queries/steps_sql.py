@@ -15,7 +15,8 @@ WORK_DATE_RANGE = f"""
 
 DATE_ALIGNED_PAGES = f"""{paged_rows(WORKING_SITES, 1, 1000)}
     SELECT batch_id AS object_id, page, min(date) AS from_date,
-        coalesce(lead(min(date)) OVER (PARTITION BY batch_id ORDER BY page) - 1, max(date)) AS to_date
+        coalesce(lead(min(date)) OVER (PARTITION BY batch_id ORDER BY page) - 1, max(date))
+            AS to_date
     FROM pages GROUP BY batch_id, page"""
 
 FIRST_WORK_ROWS = f"""

@@ -10,7 +10,7 @@ from siteledger.jobs.schedule_cache import ScheduleCache
 from siteledger.model import Level
 from siteledger.operators.catalogue import classified_works
 from siteledger.operators.facts import both_views, since
-from siteledger.operators.journal import resource_facts, work_facts
+from siteledger.operators.journal import link_work_reports, resource_facts, work_facts
 from siteledger.plans.scratch import scratch_folder
 from siteledger.quality import journal, names, pivots
 from siteledger.sources.tables import Tables
@@ -50,7 +50,8 @@ def schedule_cache_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work totals that differ between the stored view and the journal on days filed again."""
     tables = Tables.from_parquet(spark, data_dir)
-    return journal.drift(tables.works_names_mv, work_facts(tables, levels=()))
+    filed = link_work_reports(tables.work_completeness, tables, levels=())
+    return journal.drift(tables.works_names_mv, filed)
 
 
 def journal_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

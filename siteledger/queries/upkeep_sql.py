@@ -136,7 +136,8 @@ LEVEL_CONFLICTS = f"""
 NAME_SPELLING_VARIANTS = r"""
     WITH spellings AS (
         SELECT name, count(*) AS n_works,
-            trim(regexp_replace(lower(nfc_normalize(name)), '[\t-\r\x{85}\pZ]+', ' ', 'g')) AS folded
+            trim(regexp_replace(lower(nfc_normalize(name)), '[\t-\r\x{85}\pZ]+', ' ', 'g'))
+                AS folded
         FROM works GROUP BY name
     )
     SELECT name, folded, n_works,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from siteledger.model import STRING, TAGGED_FACT_SCHEMA, schema
 from siteledger.sources.store import StoredTable
@@ -9,6 +10,7 @@ from siteledger.sources.store import StoredTable
 LOADED = "loaded"
 QUARANTINED = "quarantined"
 
+_ENVELOPE = schema(records=T.ArrayType(TAGGED_FACT_SCHEMA), _malformed=STRING)
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_malformed",
@@ -31,15 +33,18 @@ class ReplyStore:
     def load(self, path: str) -> None:
         """Add the records of the files in ``path``. Blank lines are skipped.
 
-        A line is quarantined unchanged, and contributes no values, if it is not JSON, holds a
-        value of the wrong type, or lacks ``object_id`` or ``is_work``.
+        A line is quarantined unchanged, and contributes no values, if it is not exactly one JSON
+        object, holds a value of the wrong type, or lacks ``object_id`` or ``is_work``.
         """
-        declared = schema(TAGGED_FACT_SCHEMA, _malformed=STRING)
         lines = self._table.spark.read.text(path).where(F.col("value").rlike(r"\S"))
-        parsed = lines.withColumn("record", F.from_json("value", declared, _JSON_OPTIONS))
-        record = F.col("record")
+        # Spark's parser ignores whatever follows a complete document. Inside an envelope, text
+        # after the record is an error.
+        envelope = F.concat(F.lit('{"records":['), "value", F.lit("]}"))
+        parsed = lines.withColumn("reply", F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS))
+        record = F.get("reply.records", 0)
         sound = (
-            record["_malformed"].isNull()
+            F.col("reply._malformed").isNull()
+            & F.array_size("reply.records").eqNullSafe(1)
             & record["object_id"].isNotNull()
             & record["is_work"].isNotNull()
         )

@@ -87,17 +87,16 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders of finished writes that a later one has replaced."""
         live = self.commits()
-        return [commit.path for commit in self._newest_first() if commit.number < live[0].number]
+        return [commit.path for commit in self._newest_first() if commit not in live]
 
     def _newest_first(self) -> Iterator[Commit]:
         matches = map(_COMMIT_FOLDER.fullmatch, child_names(self.spark, self.folder))
         for number in sorted((int(match[1]) for match in matches if match), reverse=True):
             parent = f"{self.folder}/commit={number}"
-            # "full" sorts before "part", so a compaction wins over the write whose number it took.
+            # "full" sorts before "part", so a compaction hides the write whose number it took.
             for attempt in sorted(child_names(self.spark, parent)):
                 if exists(self.spark, f"{parent}/{attempt}/_SUCCESS"):
                     yield Commit(number, attempt.startswith("attempt=full"), f"{parent}/{attempt}")
-                    break
 
     def _commit(self, rows: DataFrame, number: int | None, full: bool) -> bool:
         upcoming = self.next_number()
@@ -151,9 +150,9 @@ class KeyedTable(StoredTable):
 
     def _current(self, rows: DataFrame, oldest: Commit) -> DataFrame:
         if self.unique:
-            values = F.struct(*[name for name in self.schema.names if name not in self.key])
-            latest = rows.groupBy(*self.key).agg(F.max_by(values, "commit").alias("_latest"))
-            return latest.select(*self.key, "_latest.*").select(*self.schema.names)
+            values = [name for name in self.schema.names if name not in self.key]
+            latest = [F.max_by(name, "commit").alias(name) for name in values]
+            return rows.groupBy(*self.key).agg(*latest).select(*self.schema.names)
         rewritten = (
             rows.where(F.col("commit") > oldest.number)
             .groupBy(*self.key)

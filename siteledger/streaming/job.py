@@ -1,6 +1,7 @@
 """What all streaming jobs share: a file source, a checkpoint and exactly-once writes."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,21 +36,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    @abstractmethod
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        """Write one batch; return False if it had been written before."""
+    def _start(
+        self, rows: DataFrame, output_mode: str, store: Callable[[DataFrame, int], bool]
+    ) -> StreamingQuery:
+        """Run ``store`` on each batch. It returns False if the batch had been written before."""
+
+        def on_batch(batch: DataFrame, number: int) -> None:
+            if not store(batch, number):
+                # Spark commits a batch's state only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
 
-    def _start(self, rows: DataFrame, output_mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()
         )
-
-    def _on_batch(self, batch: DataFrame, number: int) -> None:
-        if not self._store(batch, number):
-            # Spark commits a batch's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()

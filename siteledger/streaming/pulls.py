@@ -51,14 +51,11 @@ class StandingPulls(StreamJob):
                 .withColumn("pull_ids", F.coalesce(F.concat("pull_ids", "ids"), "pull_ids"))
                 .drop("ids")
             )
-        return self._start(days.select(*DAY, "pull_ids"), "update")
+        return self._start(days.select(*DAY, "pull_ids"), "update", self.matches.upsert)
 
     def result(self) -> DataFrame:
         return self.matches.read().select(F.explode("pull_ids").alias("pull_id"), *DAY)
 
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        return self.matches.upsert(batch, number)
-
 
 class StandingSearches(StreamJob):
     """Announces each site once it has used both a work and a resource that a search lists."""
@@ -91,7 +88,7 @@ class StandingSearches(StreamJob):
                 F.min(F.when(~is_work, date)).alias("first_resource_date"),
             )
         )
-        return self._start(firsts.dropna(), "update")
+        return self._start(firsts.dropna(), "update", self._store)
 
     def result(self) -> DataFrame:
         return self.finds.read()

@@ -1,6 +1,6 @@
 """Streaming jobs over the journal's reports."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +14,19 @@ from siteledger.model import (
     FACT_SCHEMA,
     INT,
     LOCAL_TIME,
-    STRING,
     TABLE_SCHEMAS,
     schema,
 )
-from siteledger.operators.catalogue import classified_works
 from siteledger.operators.facts import both_views, since
-from siteledger.operators.journal import filed_days
+from siteledger.operators.journal import link_work_reports
+from siteledger.plans.joins import splittable_join
 from siteledger.plans.scratch import materialize
 from siteledger.sources.store import KeyedTable, StoredTable
 from siteledger.sources.tables import Tables
 from siteledger.streaming.job import StreamJob
 
 _REPORT = TABLE_SCHEMAS["work_completeness"]
+_LINKS = ("id_work", "id_object_day")
 
 
 class WorkFactFeed(StreamJob):
@@ -40,57 +40,43 @@ class WorkFactFeed(StreamJob):
 
     @cached_property
     def quarantine(self) -> StoredTable:
-        """The unlinked reports, with the ``reason`` "no_site" or "no_work"."""
-        return StoredTable(self.spark, f"{self.folder}/quarantine", schema(_REPORT, reason=STRING))
+        """The reports that lead to no site or no classified work, as they arrived."""
+        return StoredTable(self.spark, f"{self.folder}/quarantine", _REPORT)
 
     def start(self, reports: DataFrame, tables: Tables) -> StreamingQuery:
-        """Link ``reports`` to the days and works that ``tables`` hold at this moment."""
-        days = materialize(filed_days(tables))
-        works = materialize(classified_works(tables).withColumnRenamed("id_work", "linked_work"))
-        # A report without a site is not looked up, so that it is quarantined only once.
-        sought = F.when(F.col("object_id").isNotNull(), F.col("id_work"))
-        placed = reports.join(days, "id_object_day", "left")
-        return self._start(placed.join(works, sought == F.col("linked_work"), "left"), "append")
+        """Link a stream of ``reports`` to the days and works in ``tables``."""
+        return self._start(reports, "append", partial(self._store, tables))
 
     def result(self) -> DataFrame:
         return self.facts.read()
 
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        linked = F.col("linked_work").isNotNull()
-        reason = F.when(F.col("object_id").isNull(), "no_site").otherwise("no_work")
-        batch.persist()
-        try:
-            self.quarantine.append(batch.where(~linked).withColumn("reason", reason), number)
-            return self.facts.append(batch.where(linked), number)
-        finally:
-            batch.unpersist()
+    def _store(self, tables: Tables, batch: DataFrame, number: int) -> bool:
+        linked = materialize(link_work_reports(batch, tables))
+        links = linked.select(*_LINKS).distinct()
+        self.quarantine.append(splittable_join(batch, links, _LINKS, "left_anti"), number)
+        return self.facts.append(linked, number)
 
 
 class LatestReports(StreamJob):
     """Keeps the latest report of each work and filed day; of equally late ones the greatest."""
 
-    _KEY = ("id_work", "id_object_day")
-
     @cached_property
     def reports(self) -> KeyedTable:
         """One report for each work and filed day."""
-        return KeyedTable(self.spark, f"{self.folder}/reports", _REPORT, key=self._KEY)
+        return KeyedTable(self.spark, f"{self.folder}/reports", _REPORT, key=_LINKS)
 
     def start(self, reports: DataFrame) -> StreamingQuery:
         """Upsert the ``reports`` that name both a work and a day."""
         latest = (
-            reports.dropna(subset=self._KEY)
-            .groupBy(*self._KEY)
+            reports.dropna(subset=_LINKS)
+            .groupBy(*_LINKS)
             .agg(F.max(F.struct("reported_at", "fraction")).alias("latest"))
         )
-        return self._start(latest.select(*self._KEY, "latest.*"), "update")
+        return self._start(latest.select(*_LINKS, "latest.*"), "update", self.reports.upsert)
 
     def result(self) -> DataFrame:
         return self.reports.read()
 
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        return self.reports.upsert(batch, number)
-
 
 class ReportingDelay(StreamJob):
     """Monitors, by day of entry, how many days after the work its reports are entered."""
@@ -131,10 +117,7 @@ class ReportingDelay(StreamJob):
                 F.max(delay).alias("max_delay"),
             )
         )
-        return self._start(delays, "complete")
+        return self._start(delays, "complete", self.delays.replace)
 
     def result(self) -> DataFrame:
         return self.delays.read()
-
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        return self.delays.replace(batch, number)

@@ -33,16 +33,13 @@ class LiveSchedules(StreamJob):
         """Follow streams of work rows and resource rows."""
         rows = since(both_views(works, complete(resources)))
         means = rows.groupBy(*self._KEY).agg(F.avg("fraction").alias("fraction"))
-        return self._start(means, "update")
+        return self._start(means, "update", self.cells.upsert)
 
     def result(self) -> DataFrame:
         cells, is_work = self.cells.read(), F.col("is_work")
         in_range = schedule_rows(cells.where(is_work), cells.where(~is_work))
         return complete(in_range).select(*CELL_SCHEMA.names)
 
-    def _store(self, batch: DataFrame, number: int) -> bool:
-        return self.cells.upsert(batch, number)
-
 
 class WorkSpells(StreamJob):
     """Keeps each site's spells of continuous work, so that stoppages show up as gaps.
@@ -58,11 +55,14 @@ class WorkSpells(StreamJob):
     def spells(self) -> KeyedTable:
         """The spells of every site, each with its ``dates``."""
         rows = schema(object_id=BIGINT, dates=T.ArrayType(DATE), n_rows=BIGINT)
-        return KeyedTable(self.spark, f"{self.folder}/spells", rows, key=["object_id"], unique=False)
+        return KeyedTable(
+            self.spark, f"{self.folder}/spells", rows, key=["object_id"], unique=False
+        )
 
     def start(self, works: DataFrame) -> StreamingQuery:
         """Follow a stream of work rows."""
-        return self._start(since(works).where(F.col("fraction") > 0).select(*DAY), "append")
+        productive = since(works).where(F.col("fraction") > 0)
+        return self._start(productive.select(*DAY), "append", self._store)
 
     def result(self) -> DataFrame:
         return self.spells.read().select(

@@ -1,5 +1,7 @@
 """Comparing a Spark result with what DuckDB computes over the same Parquet tables."""
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -15,7 +17,19 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of `run_sql` as plain tuples."""
+    return tuples(run_sql(statement, data_dir))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of a result; the final one if it has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
