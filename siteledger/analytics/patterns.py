@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from siteledger.functions.arrays import empty_array
 from siteledger.model import Level
 from siteledger.operators.facts import day_sets, since
-from siteledger.plans.joins import splittable_join
+from siteledger.plans.joins import splittable_join, spread
 from siteledger.plans.scratch import materialize, materialize_counted
 
+#: One task compares at most this many of a site's works with the site's other works.
+_TILE_WORKS = 64
+
 
 def frequent_sets(
     works: DataFrame, min_support: Fraction = Fraction(1, 200), min_days: int = 10
@@ -79,17 +82,26 @@ def frequent_sequences(
 def precedence(works: DataFrame, min_sites: int = 3) -> DataFrame:
     """For two typical works done at the same sites: which starts first, and by how many days.
 
-    A site enters with one span for each typical work, so its pairs are bounded by the catalogue
-    and not by its rows. They are counted by lag before the shuffle, and the median is taken over
-    those counts, which the calendar bounds.
+    A median lag needs the lag at every site, so works must be paired within a site. They are
+    first reduced to one span for each typical work that occurs at ``min_sites`` sites, which
+    makes the catalogue and not the rows the bound. A site with many is split among tasks, and the
+    pairs are counted by lag before they are shuffled.
     """
-    spans = F.sort_array(F.collect_list(F.struct("work", "start", "finish")))
-    sites = _work_spans(works).groupBy("object_id").agg(spans.alias("spans"))
-    later_names = F.slice("spans", F.col("place") + 2, F.size("spans"))
+    spans = materialize(_work_spans(works))
+    common = spans.groupBy("work").count().where(F.col("count") >= min_sites)
+    tiles = (
+        splittable_join(spans, common, "work", "left_semi")
+        .groupBy("object_id")
+        .agg(F.collect_list(F.struct("work", "start", "finish")).alias("spans"))
+        .select("object_id", F.sort_array("spans").alias("spans"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(1), F.size("spans"), F.lit(_TILE_WORKS))))
+    )
     overlap = (F.col("a.start") <= F.col("b.finish")) & (F.col("b.start") <= F.col("a.finish"))
     lags = (
-        sites.select("spans", F.posexplode("spans").alias("place", "a"))
-        .select("a", F.explode(later_names).alias("b"))
+        spread(tiles, "object_id", "tile")
+        .select("spans", F.explode(F.slice("spans", F.col("tile"), _TILE_WORKS)).alias("a"))
+        .select("a", F.explode("spans").alias("b"))
+        .where(F.col("a.work") < F.col("b.work"))
         .groupBy(
             F.col("a.work").alias("work_a"),
             F.col("b.work").alias("work_b"),

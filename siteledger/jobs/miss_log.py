@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from siteledger.model import BIGINT, NAMES, STRING, schema
 from siteledger.sources.store import StoredTable
 
-#: The words that open every log line.
-LOG_PREFIX = "pull not found "
+#: The text of a log line. The names stand in it verbatim, so that one can search for them.
+_LINE_FORMAT = "pull not found [%s]"
 
 _ENTRY = schema(pull_id=BIGINT, name_level=STRING, works=NAMES, log_line=STRING)
 
@@ -20,5 +20,6 @@ def miss_log(spark: SparkSession, path: str) -> StoredTable:
 def log_misses(misses: DataFrame, path: str) -> DataFrame:
     """Append pulls to the log, keeping earlier entries, and read this run's entries back."""
     log = miss_log(misses.sparkSession, path)
-    log.append(misses.withColumn("log_line", F.concat(F.lit(LOG_PREFIX), F.to_json("works"))))
+    line = F.format_string(_LINE_FORMAT, F.array_join("works", "; ", "null"))
+    log.append(misses.withColumn("log_line", line))
     return log.read_last_write()

@@ -6,6 +6,7 @@ from siteledger.model import CELL_SCHEMA, DAY, PIVOT_KEYS
 from siteledger.operators.facts import mean_cells, since
 from siteledger.operators.schedules import schedule_rows, schedules
 from siteledger.plans.joins import splittable_join
+from siteledger.plans.scratch import materialize
 from siteledger.sources.store import KeyedTable
 
 _LINE_KEYS = ["object_id", *PIVOT_KEYS]
@@ -29,13 +30,14 @@ class ScheduleCache:
         range may have taken in. They are computed from the views and not added to stored values,
         so repeating an update changes nothing.
         """
-        before = self.table.read()
-        arrival_days = since(arrived).select(*DAY).distinct()
-        settled_days = before.select(*DAY).distinct().join(arrival_days, list(DAY), "left_anti")
-        rows = schedule_rows(works, resources, arrival_days.select("object_id").distinct())
+        arrival_days = materialize(since(arrived).select(*DAY).distinct())
+        sites = arrival_days.select("object_id").distinct()
+        cached = splittable_join(self.table.read(), sites, "object_id", "left_semi")
+        settled_days = cached.select(*DAY).distinct().join(arrival_days, list(DAY), "left_anti")
+        rows = schedule_rows(works, resources, sites)
         open_rows = splittable_join(rows, settled_days, DAY, "left_anti")
         self.table.upsert(mean_cells(open_rows, _LINE_KEYS))
-        replaced = splittable_join(before, arrival_days, DAY, "left_semi")
+        replaced = splittable_join(cached, arrival_days, DAY, "left_semi")
         return self.table.read_last_write().join(replaced, [*_LINE_KEYS, "date"], "left_anti")
 
     def cells(self) -> DataFrame:

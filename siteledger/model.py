@@ -37,27 +37,20 @@ SITE_LINE = ("object_id", *LINE)
 class Level(Enum):
     """One of three independent classifications of a work.
 
-    ``Level("granulary_name")`` finds a level by its column and rejects any other text.
+    A level has a ``column`` in the fact views, a ``link`` column in ``work_info``, and a catalogue
+    ``table`` where a database keeps one for each level. ``Level("granulary_name")`` finds a level
+    by its column and rejects any other text.
     """
 
-    PROCESSED = "processed_name"
-    GRANULARY = "granulary_name"
-    TYPED_LVL2 = "typed_lvl2_name"
+    PROCESSED = "processed_name", "id_processed_work", "processed_works"
+    GRANULARY = "granulary_name", "id_granulary_work", "granulary_works"
+    TYPED_LVL2 = "typed_lvl2_name", "id_typed_lvl2_work", "typed_lvl2_works"
 
-    @property
-    def column(self) -> str:
-        """The column of the fact views that holds a name at this level."""
-        return self.value
-
-    @property
-    def link(self) -> str:
-        """The column of ``work_info`` that points into this level's catalogue."""
-        return f"id_{self.name.lower()}_work"
-
-    @property
-    def table(self) -> str:
-        """This level's catalogue in a database that keeps one table for each level."""
-        return f"{self.name.lower()}_works"
+    def __new__(cls, column: str, link: str, table: str):
+        level = object.__new__(cls)
+        level._value_ = column
+        level.column, level.link, level.table = column, link, table
+        return level
 
 
 LEVEL_COLUMNS = tuple(level.column for level in Level)

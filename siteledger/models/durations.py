@@ -18,6 +18,9 @@ _ROBUST_BEYOND = 0.1
 #: The numeric features are scaled up by this, so that the ridge penalty hardly touches them.
 _UNPENALISED = 10.0
 
+#: A century. It keeps the prediction for a mistyped volume finite.
+_MAX_DAYS = 36_500.0
+
 
 def line_durations(works: DataFrame) -> DataFrame:
     """The number of dates, ``actual_days``, of every site's work lines."""
@@ -66,7 +69,7 @@ class DurationModel:
         """Add ``predicted_days``, which is at least 1, and just 1 if nothing was learned."""
         if self.stages is None:
             return lines.withColumn("predicted_days", F.lit(1.0))
-        days = F.greatest(F.exp("prediction"), F.lit(1.0))
+        days = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(_MAX_DAYS))
         scored = self.stages.transform(_with_inputs(lines))
         return scored.select(*lines.columns, days.alias("predicted_days"))
 

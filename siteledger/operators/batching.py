@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.model import BIGINT, FACT_COLUMNS, NO_LIMIT, schema
-from siteledger.plans.joins import splittable_join
+from siteledger.plans.joins import interval_join, splittable_join
 from siteledger.plans.ranking import numbered, top_per_group
 from siteledger.sources.tables import local_table
 
@@ -76,10 +76,16 @@ def date_aligned_pages(works: DataFrame, page_size: int, key: str = "object_id")
 
 
 def first_work_rows(works: DataFrame, limit: int, key: str = "object_id") -> DataFrame:
-    """The earliest ``limit`` dated rows of each schedule; the other columns break ties."""
+    """The earliest ``limit`` dated rows of each schedule; the other columns break ties.
+
+    Daily counts tell which dates the limit reaches, so that only their rows are ranked.
+    """
+    rows_before = F.sum("count").over(Window.partitionBy(key).orderBy("date")) - F.col("count")
+    days = works.where(F.col("date").isNotNull()).groupBy(key, "date").count()
+    reached = days.withColumn("before", rows_before).where(F.col("before") < limit)
+    early = interval_join(works, work_ranges(reached, key), key)
     order = ["date", *[column for column in FACT_COLUMNS if column != "date"]]
-    dated = works.where(F.col("date").isNotNull())
-    return top_per_group(dated, [key], order, limit).drop("position")
+    return top_per_group(early, [key], order, limit).select(*works.columns)
 
 
 def without_last_date(works: DataFrame, key: str = "object_id") -> DataFrame:

@@ -85,7 +85,9 @@ def widen(
     """
     dates = dates_present(cells) if dates is None else sorted(set(dates))
     columns = [f"_amounts[DATE '{date}'] AS `{date}`" for date in dates]
-    wide = _sparse_lines(cells, keys).orderBy(*keys).selectExpr(*keys, *columns)
+    # One shuffle by key range serves both the grouping and the sort.
+    lines = _sparse_lines(cells.repartitionByRange(*keys), keys)
+    wide = lines.orderBy(*keys).selectExpr(*keys, *columns)
     return wide if fill is None else wide.fillna(float(fill))
 
 

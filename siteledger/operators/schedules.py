@@ -27,16 +27,12 @@ def schedule_rows(
     """
     key = schedule_labels(sites, page_size)[0]
     works, resources = since(works, start), since(resources, start)
-    if key == "batch_id":
+    if sites is not None:
         works = splittable_join(works, sites, "object_id")
         resources = splittable_join(resources, sites, "object_id")
-    chosen = works
-    if key == "object_id" and sites is not None:
-        chosen = splittable_join(works, sites, "object_id", "left_semi")
-    # Only chosen sites have ranges and pages, so the interval joins drop all other sites.
     if page_size == NO_LIMIT:
-        return both_views(chosen, interval_join(resources, work_ranges(chosen, key), key))
-    pages = date_aligned_pages(chosen, page_size, key)
+        return both_views(works, interval_join(resources, work_ranges(works, key), key))
+    pages = date_aligned_pages(works, page_size, key)
     return interval_join(both_views(works, resources), pages, key)
 
 

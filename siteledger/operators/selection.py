@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.model import LEVEL_COLUMNS, Level
+from siteledger.model import LEVEL_COLUMNS, TABLE_SCHEMAS, Level
 from siteledger.operators.catalogue import (
     RESOURCE_CATALOGUE,
     all_entries,
@@ -19,6 +19,13 @@ from siteledger.operators.journal import filed_days
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.tables import Tables
 
+#: The links that lead from a report to its site, each with the table that it points into.
+_JOURNAL_PATH = (
+    ("id_object_day", "object_day"),
+    ("id_object_schedules", "object_schedules"),
+    ("id_building_object", "building_objects"),
+)
+
 
 def sites_by_ids(
     tables: Tables,
@@ -86,7 +93,7 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
     )
     wanted = requested_names(searches).join(all_entries(tables), ["catalogue", "name"])
     hits = work_entries.union(resource_entries).join(wanted, ["catalogue", "id"])
-    return _flag_hits(hits, "pull_id", "object_id")
+    return _merged(_flagged(hits), "pull_id", "object_id")
 
 
 def _work_reports(tables: Tables, work_info: DataFrame) -> DataFrame:
@@ -94,14 +101,25 @@ def _work_reports(tables: Tables, work_info: DataFrame) -> DataFrame:
 
 
 def _sites_reporting(tables: Tables, reports: Sequence[DataFrame]) -> DataFrame:
-    """Follow both kinds of report to their sites in one walk along the journal."""
+    """Follow both kinds of report to their sites in one walk along the journal.
+
+    Each step first reduces the hits to one row for each id, so a hot day or schedule reaches its
+    join as a single row, already partitioned for it.
+    """
     if not reports:
         raise ValueError("A search needs at least one work or resource")
-    hits = reduce(DataFrame.union, [kind.select("id_object_day", "is_work") for kind in reports])
-    return _flag_hits(hits.join(filed_days(tables), "id_object_day"), "object_id")
+    days = [kind.select("id_object_day", "is_work") for kind in reports]
+    hits = _flagged(reduce(DataFrame.union, days))
+    for link, table in _JOURNAL_PATH:
+        targets = tables[table].select(*TABLE_SCHEMAS[table].names)
+        hits = _merged(hits, link).join(targets.withColumnRenamed("id", link), link)
+    return hits.withColumnRenamed("id_building_object", "object_id")
 
 
-def _flag_hits(hits: DataFrame, *keys: str) -> DataFrame:
-    return hits.groupBy(*keys).agg(
-        F.bool_or("is_work").alias("by_work"), F.bool_or(~F.col("is_work")).alias("by_resource")
-    )
+def _flagged(hits: DataFrame) -> DataFrame:
+    return hits.withColumns({"by_work": F.col("is_work"), "by_resource": ~F.col("is_work")})
+
+
+def _merged(hits: DataFrame, *keys: str) -> DataFrame:
+    flags = [F.bool_or(flag).alias(flag) for flag in ("by_work", "by_resource")]
+    return hits.groupBy(*keys).agg(*flags)

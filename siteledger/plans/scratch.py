@@ -1,7 +1,6 @@
 """Intermediate results in shared storage, where they outlive the loss of an executor."""
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It goes away when the application ends."""
-    return make_temporary_folder(
-        spark, f"{_shared_folder(spark)}/siteledger-{purpose}-{uuid.uuid4().hex}"
-    )
+    return make_temporary_folder(spark, _shared_folder(spark), f"siteledger-{purpose}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -63,7 +63,9 @@ PULL_SCHEDULES_ANCHORED = f"""
 
 UNMATCHED_PULLS = f"""
     WITH {EXACT_DAYS}
-    SELECT pull_id, name_level, works, 'pull not found ' || to_json(works) AS log_line
+    SELECT pull_id, name_level, works, concat(
+        'pull not found [', array_to_string([coalesce(w, 'null') FOR w IN works], '; '), ']'
+    ) AS log_line
     FROM pulls ANTI JOIN exact_days USING (pull_id)"""
 
 MISS_REASONS = f"""

@@ -1,13 +1,14 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> str:
-    """Create ``folder``, which must be new, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

@@ -35,7 +35,11 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in ``folder`` that can be replaced as a whole or appended to."""
+    """A table in ``folder`` that can be replaced as a whole or appended to.
+
+    With ``compact_after``, a table made of that many writes is rewritten in one piece before the
+    next append, to keep reads cheap.
+    """
 
     spark: SparkSession
     folder: str
@@ -43,6 +47,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    compact_after: int | None = None
 
     def replace(self, rows: DataFrame, number: int | None = None) -> bool:
         """Make ``rows`` the whole table. See `append` for ``number``."""
@@ -101,9 +106,12 @@ class StoredTable:
     def _commit(self, rows: DataFrame, number: int | None, full: bool) -> bool:
         upcoming = self.next_number()
         number = upcoming if number is None else number
-        if number >= upcoming:
-            self._write(rows, number, full)
-        return number >= upcoming
+        if number < upcoming:
+            return False
+        if not full and self.compact_after and len(self.commits()) >= self.compact_after:
+            self.compact()
+        self._write(rows, number, full)
+        return True
 
     def _write(self, rows: DataFrame, number: int, full: bool) -> None:
         attempt = f"{'full' if full else 'part'}-{uuid.uuid4().hex}"
@@ -127,19 +135,15 @@ class KeyedTable(StoredTable):
     """A stored table in which newly written rows replace all older rows with the same ``key``.
 
     An upsert writes only the rows that it is given, and reading settles which rows are current.
-    After ``compact_after`` writes the table is rewritten in one piece to keep reads cheap.
     ``unique`` declares that no write holds a key twice, which allows a cheaper read.
     """
 
     key: Sequence[str]
     unique: bool = True
-    compact_after: int = 32
+    compact_after: int | None = 32
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
         """Insert ``rows``, whose keys must not be null, in place of stored rows with those keys."""
-        commits = self.commits()
-        if len(commits) >= self.compact_after and (number is None or number > commits[-1].number):
-            self.compact()
         return self.append(rows, number)
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ _CONVERTIBLE = {
     "bigint": (T.ByteType, T.ShortType, T.IntegerType),
     "double": (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DecimalType),
     "string": (T.StringType, T.VarcharType),
+    "timestamp_ntz": (T.TimestampType,),
 }
 
 

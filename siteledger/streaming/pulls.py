@@ -71,7 +71,7 @@ class StandingSearches(StreamJob):
     @cached_property
     def notices(self) -> StoredTable:
         """One notice for each search and site, with the dates known when it was found."""
-        return StoredTable(self.spark, f"{self.folder}/notices", self._FIND)
+        return StoredTable(self.spark, f"{self.folder}/notices", self._FIND, compact_after=32)
 
     def start(self, works: DataFrame, resources: DataFrame, searches: DataFrame) -> StreamingQuery:
         """Follow streams of work rows and resource rows. ``searches`` is shaped like ``pulls``."""

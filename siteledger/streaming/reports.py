@@ -20,7 +20,6 @@ from siteledger.model import (
 from siteledger.operators.facts import both_views, since
 from siteledger.operators.journal import link_work_reports
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.scratch import materialize
 from siteledger.sources.store import KeyedTable, StoredTable
 from siteledger.sources.tables import Tables
 from siteledger.streaming.job import StreamJob
@@ -51,10 +50,13 @@ class WorkFactFeed(StreamJob):
         return self.facts.read()
 
     def _store(self, tables: Tables, batch: DataFrame, number: int) -> bool:
-        linked = materialize(link_work_reports(batch, tables))
-        links = linked.select(*_LINKS).distinct()
-        self.quarantine.append(splittable_join(batch, links, _LINKS, "left_anti"), number)
-        return self.facts.append(linked, number)
+        linked = link_work_reports(batch, tables).persist()
+        try:
+            links = linked.select(*_LINKS).distinct()
+            self.quarantine.append(splittable_join(batch, links, _LINKS, "left_anti"), number)
+            return self.facts.append(linked, number)
+        finally:
+            linked.unpersist()
 
 
 class LatestReports(StreamJob):

@@ -20,7 +20,8 @@ NAMES = {
     ],
     Level.TYPED_LVL2: [*schedules.TRADES, "Roofing"],
 }
-RAW_NAMES = [*AWKWARD_NAMES, "PADDED", "No break", "Мой сарай", "Мои\u0306 сараи\u0306", "Screw pile"]
+SPELLING_VARIANTS = ["PADDED", "No break", "Мой сарай", "Мои\u0306 сараи\u0306"]
+RAW_NAMES = [*AWKWARD_NAMES, *SPELLING_VARIANTS, "Screw pile"]
 MACHINES = [*schedules.WELDING_PLANT, *schedules.HEAVY_PLANT, "Автокран", ""]
 SITES = [-7, 0, *range(2, 22), 2**40]
 STRAY_DATES = [datetime.date(1899, 12, 30), datetime.date(1969, 12, 31), datetime.date(1970, 1, 1)]

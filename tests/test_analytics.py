@@ -156,13 +156,14 @@ def test_suggestions_equal_comparing_every_pair(spark, data_dir):
 
 
 def test_a_suggestion_uses_the_end_of_a_long_name(spark):
-    name = "1. " * 2000 + "СВАЙ: забивка"
+    name = "1. " * 2000 + "СВАИ\N{COMBINING BREVE}: забивка"
     tables = tables_of(spark, works=[(1, name)], work_levels=[(1, "any", "Забивка свай")])
     assert rows_of(suggest_names(tables.works, tables.work_levels)) == [(name, "Забивка свай", 1.0)]
 
 
 def test_folding_covers_unicode_blanks_case_and_composition(spark):
-    spellings = ["Café  ТРИ", " café три\t", "CAFÉ\n\x85ТРИ", "CAFÉ\n\x85ТРИ"]
+    decomposed = "cafe\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}три\t"
+    spellings = ["\N{EM SPACE}Café  ТРИ", decomposed, *["CAFÉ\n\N{NEXT LINE}ТРИ"] * 2]
     works = tables_of(spark, works=list(enumerate([*spellings, "cafe три", " ", "", None]))).works
     variants = rows_of(spelling_variants(works))
     expected = [(name, "café три", n, spellings[-1]) for name, n in Counter(spellings).items()]

@@ -99,8 +99,8 @@ def test_misses_are_appended_to_the_log_and_the_rest_goes_on(spark, history, tmp
     pivots = history.pull_schedules(trades, level=Level.TYPED_LVL2, log_path=log)
     assert [label for label, _ in pivots] == [{"pull_id": 1}]
     assert sorted(rows_of(miss_log(spark, log).read(), "pull_id", "log_line")) == [
-        (0, 'pull not found ["weld"]'),
-        (0, 'pull not found ["Сваи"]'),
+        (0, "pull not found [weld]"),
+        (0, "pull not found [Сваи]"),
         (2, "pull not found []"),
     ]
     assert any("Сваи" in part.read_text(encoding="utf-8") for part in tmp_path.rglob("*.json"))
