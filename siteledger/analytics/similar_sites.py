@@ -6,8 +6,8 @@ exhaustively, and the best finds of all trees are merged. The work is linear in
 distinct sets. Similarities are exact, but a neighbour that shares no leaf is missed.
 """
 
+import itertools
 from functools import reduce
-from itertools import count as depths
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +67,7 @@ def _forest(sets: DataFrame, n_trees: int, leaf_size: int) -> DataFrame:
     """Place every set in one ``branch`` of each tree, none holding over ``leaf_size`` sets."""
     crowded = sets.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(n_trees))))
     leaves = []
-    for depth in depths():
+    for depth in itertools.count():
         if depth < _MINHASH_DEPTH:
             fork = F.array_min(F.transform("works", lambda work: F.xxhash64("branch", work)))
         else:

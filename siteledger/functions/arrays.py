@@ -43,6 +43,17 @@ def amounts_by_date() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("date", "fraction")))
 
 
+def scattered(entries: Column) -> Column:
+    """Lay sorted ``(slot, value)`` entries out as an array, slots from 1, with nulls between."""
+
+    def padded(entry: Column, place: Column) -> Column:
+        previous = F.coalesce(F.get(entries, place - 1)["slot"], F.lit(0))
+        gap = F.array_repeat(F.lit(None).cast("double"), entry["slot"] - previous - 1)
+        return F.array_append(gap, entry["value"])
+
+    return F.flatten(F.transform(entries, padded))
+
+
 def heaviest(value: str, weight: str) -> Column:
     """Aggregate to the ``value`` of greatest ``weight``; ties go to the smallest value."""
     return F.min(F.struct(-F.col(weight), F.col(value)))[value]

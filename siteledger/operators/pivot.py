@@ -1,21 +1,20 @@
 """From long cells to the shapes that people read: wide pivots, dense series and month sheets.
 
-A line stays a sparse map of its own cells through every shuffle and sort, and is widened only in
-the last projection. No map or date list is longer than the calendar.
+A line holds only its own cells through every shuffle and sort, and is widened in the last
+projection. No list of cells or dates is longer than the calendar.
 """
 
 import datetime
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.arrays import amounts_by_date, sorted_set
+from siteledger.functions.arrays import amounts_by_date, constant_array, scattered, sorted_set
 from siteledger.model import PIVOT_KEYS, SITE_LINE
 from siteledger.operators.facts import complete, mean_cells
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize
 from siteledger.plans.vocabulary import collect_sorted
 
@@ -62,7 +61,9 @@ class Pivots:
     def _keys(self) -> list[str]:
         return [name for name in self.cells.columns if name not in ("date", "fraction")]
 
-    def _one(self, cells: DataFrame, label: dict, dates: list | None, fill: float | None):
+    def _one(
+        self, cells: DataFrame, label: dict, dates: list | None, fill: float | None
+    ) -> DataFrame:
         for name, value in label.items():
             cells = cells.where(F.col(name) == value)
         return widen(cells, [key for key in self._keys() if key not in label], dates, fill)
@@ -84,10 +85,10 @@ def widen(
     Passing ``dates`` saves the job that finds them and fixes the schema. Empty cells hold ``fill``.
     """
     dates = dates_present(cells) if dates is None else sorted(set(dates))
-    columns = [f"_amounts[DATE '{date}'] AS `{date}`" for date in dates]
+    slot = F.array_position(constant_array(map(str, dates), "date"), F.col("date")).cast("int")
     # One shuffle by key range serves both the grouping and the sort.
-    lines = _sparse_lines(cells.repartitionByRange(*keys), keys)
-    wide = lines.orderBy(*keys).selectExpr(*keys, *columns)
+    lines = _slotted_lines(cells.repartitionByRange(*keys), keys, slot).orderBy(*keys)
+    wide = _with_slot_columns(lines, keys, [str(date) for date in dates])
     return wide if fill is None else wide.fillna(float(fill))
 
 
@@ -119,21 +120,38 @@ def resource_series(rows: DataFrame) -> DataFrame:
 
 
 def previews(rows: DataFrame, n_lines: int = 5) -> DataFrame:
-    """Give the first lines of each site's sorted pivot, with one of ``cells`` for each date."""
-    keys = ["object_id", *PIVOT_KEYS]
-    lines = _sparse_lines(mean_cells(rows, keys), keys)
-    first = top_per_group(lines, ["object_id"], PIVOT_KEYS, n_lines)
-    return first.join(pivot_dates(rows, ["object_id"]), "object_id").select(
-        "object_id", "position", *PIVOT_KEYS, _dense(None).alias("cells")
+    """Give the first lines of each site's sorted pivot, with one of ``cells`` for each date.
+
+    Spark applies the limit on the rank in each task too, so only cells of likely lines move on.
+    """
+    position = F.dense_rank().over(Window.partitionBy("object_id").orderBy(*PIVOT_KEYS))
+    shown = (
+        mean_cells(rows, ["object_id", *PIVOT_KEYS])
+        .withColumn("position", position)
+        .where(F.col("position") <= n_lines)
     )
+    keys = ["object_id", "position", *PIVOT_KEYS]
+    dated = _sparse_lines(shown, keys).join(pivot_dates(rows, ["object_id"]), "object_id")
+    return dated.select(*keys, _dense(None).alias("cells"))
 
 
 def month_sheets(rows: DataFrame) -> DataFrame:
     """Give one row for each site, ``month`` and line, with the cells in ``d01`` to ``d31``."""
     keys = ["object_id", "month", *PIVOT_KEYS]
     cells = mean_cells(rows, ["object_id", *PIVOT_KEYS]).withColumn("month", F.trunc("date", "MM"))
-    days = [f"_amounts[date_add(month, {gap})] AS {name}" for gap, name in enumerate(DAY_COLUMNS)]
-    return _sparse_lines(cells, keys).selectExpr(*keys, *days)
+    return _with_slot_columns(_slotted_lines(cells, keys, F.dayofmonth("date")), keys, DAY_COLUMNS)
+
+
+def _slotted_lines(cells: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
+    """Gather each line's cells with the number of their column, from 1. Slot 0 has no column."""
+    entry = F.when(F.col("slot") > 0, F.struct("slot", F.col("fraction").alias("value")))
+    lines = cells.withColumn("slot", slot).groupBy(*keys)
+    return lines.agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+
+
+def _with_slot_columns(lines: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    columns = [f"get(_row, {place}) AS `{name}`" for place, name in enumerate(names)]
+    return lines.withColumn("_row", scattered(F.col("_entries"))).selectExpr(*keys, *columns)
 
 
 def _sparse_lines(cells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -28,8 +28,9 @@ def schedule_rows(
     key = schedule_labels(sites, page_size)[0]
     works, resources = since(works, start), since(resources, start)
     if sites is not None:
-        works = splittable_join(works, sites, "object_id")
-        resources = splittable_join(resources, sites, "object_id")
+        how = "inner" if key == "batch_id" else "left_semi"
+        works = splittable_join(works, sites, "object_id", how)
+        resources = splittable_join(resources, sites, "object_id", how)
     if page_size == NO_LIMIT:
         return both_views(works, interval_join(resources, work_ranges(works, key), key))
     pages = date_aligned_pages(works, page_size, key)

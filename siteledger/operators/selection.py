@@ -82,7 +82,8 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
         placed = reports.select(item, "id_object_day").join(days, "id_object_day")
         return placed.select("object_id", item).distinct()
 
-    links = tables.work_info.select("id_work", *[F.col(lv.link).alias(lv.column) for lv in Level])
+    level_ids = [F.col(level.link).alias(level.column) for level in Level]
+    links = tables.work_info.select("id_work", *level_ids)
     work_entries = (
         splittable_join(site_items(tables.work_completeness, "id_work"), links, "id_work")
         .unpivot("object_id", list(LEVEL_COLUMNS), "catalogue", "id")

@@ -14,6 +14,9 @@ from siteledger.plans.scratch import materialize_measured
 #: Dates are matched to intervals within blocks of ``2 ** _BLOCK_BITS`` days.
 _BLOCK_BITS = 5
 
+#: Block numbers repeat after this many, so that an interval from a placeholder date stays cheap.
+_BLOCK_CYCLE = 32
+
 
 def splittable_join(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -39,11 +42,15 @@ def interval_join(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     of the result. Joining on the key and a block of days spreads a hot key over its blocks and
     compares a row only with the intervals near it.
     """
-    blocks = intervals.where(F.col("from_date") <= F.col("to_date")).withColumn(
-        "_block", F.explode(F.sequence(_block("from_date"), _block("to_date")))
+    first = _block("from_date")
+    last = F.least(_block("to_date"), first + _BLOCK_CYCLE - 1)
+    blocks = (
+        intervals.where(F.col("from_date") <= F.col("to_date"))
+        .withColumn("_block", F.explode(F.sequence(first, last)))
+        .withColumn("_block", F.pmod("_block", F.lit(_BLOCK_CYCLE)))
     )
     return (
-        rows.withColumn("_block", _block("date"))
+        rows.withColumn("_block", F.pmod(_block("date"), F.lit(_BLOCK_CYCLE)))
         .join(blocks, [key, "_block"])
         .where(F.col("date").between(F.col("from_date"), F.col("to_date")))
         .drop("_block", "from_date", "to_date")

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siteledger.plans.joins import splittable_join
@@ -71,7 +71,7 @@ def _bucket(value: Column) -> Column:
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
 
 
-def _count_before(window) -> Column:
+def _count_before(window: WindowSpec) -> Column:
     return F.sum("_count").over(window) - F.col("_count")
 
 

@@ -4,22 +4,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution measures a join side before broadcasting it and splits hot partitions.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording a Python call site for every column expression dominates the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a hot partition even where that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams keep state for all of history, which must not have to fit into the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session. Leave ``master`` out when ``spark-submit`` provides it."""
-    builder = SparkSession.builder.appName("siteledger").config(map=SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. Leave ``master`` out when ``spark-submit`` provides it.
+
+    SQL settings given here or by the cluster win over the library's.
+    """
+    at_start = _AT_START | dict(settings or {})
+    builder = SparkSession.builder.appName("siteledger").config(map=at_start)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    defaults = dict(_UNLESS_SET)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -54,6 +54,7 @@ class StandingPulls(StreamJob):
         return self._start(days.select(*DAY, "pull_ids"), "update", self.matches.upsert)
 
     def result(self) -> DataFrame:
+        """One row for each pull and exact day."""
         return self.matches.read().select(F.explode("pull_ids").alias("pull_id"), *DAY)
 
 
@@ -91,6 +92,7 @@ class StandingSearches(StreamJob):
         return self._start(firsts.dropna(), "update", self._store)
 
     def result(self) -> DataFrame:
+        """One row for each search and site found."""
         return self.finds.read()
 
     def _store(self, batch: DataFrame, number: int) -> bool:

@@ -47,6 +47,7 @@ class WorkFactFeed(StreamJob):
         return self._start(reports, "append", partial(self._store, tables))
 
     def result(self) -> DataFrame:
+        """The view rows appended so far."""
         return self.facts.read()
 
     def _store(self, tables: Tables, batch: DataFrame, number: int) -> bool:
@@ -77,6 +78,7 @@ class LatestReports(StreamJob):
         return self._start(latest.select(*_LINKS, "latest.*"), "update", self.reports.upsert)
 
     def result(self) -> DataFrame:
+        """The latest reports."""
         return self.reports.read()
 
 
@@ -122,4 +124,5 @@ class ReportingDelay(StreamJob):
         return self._start(delays, "complete", self.delays.replace)
 
     def result(self) -> DataFrame:
+        """The delays of all reports so far."""
         return self.delays.read()

@@ -36,6 +36,7 @@ class LiveSchedules(StreamJob):
         return self._start(means, "update", self.cells.upsert)
 
     def result(self) -> DataFrame:
+        """The cells of every site, as a batch query over the rows so far would give them."""
         cells, is_work = self.cells.read(), F.col("is_work")
         in_range = schedule_rows(cells.where(is_work), cells.where(~is_work))
         return complete(in_range).select(*CELL_SCHEMA.names)
@@ -65,6 +66,7 @@ class WorkSpells(StreamJob):
         return self._start(productive.select(*DAY), "append", self._store)
 
     def result(self) -> DataFrame:
+        """The first and last date of each spell, with its numbers of dates and rows."""
         return self.spells.read().select(
             "object_id",
             F.array_min("dates").alias("first_date"),

@@ -135,6 +135,15 @@ def test_the_command_line_writes_a_query(spark, messy_dir, tmp_path):
     assert spark.read.parquet(out).columns == ["object_id", "from_date", "to_date"]
 
 
+@pytest.mark.parametrize(
+    "command",
+    ["export", "export-sheets", "export-pages", "build-facts", "refresh-views", "check-links"],
+)
+def test_the_command_line_runs_a_batch_job(spark, messy_dir, tmp_path, command):
+    cli.main([command, "--data", messy_dir, "--out", str(tmp_path)])
+    assert any(tmp_path.rglob("_SUCCESS")) and any(tmp_path.rglob("part-*"))
+
+
 def test_the_command_line_runs_a_stream(spark, messy_dir, tmp_path):
     write_table(tmp_path / "in/works_names_mv/1.parquet", "works_names_mv", [fact(1, 1, "drill")])
     out = str(tmp_path / "out")

@@ -59,7 +59,8 @@ def test_interval_join_equals_comparing_every_pair(spark):
     chance = random.Random(0)
 
     def day():
-        return jan(chance.randrange(-19_800, -19_650))
+        """Dates around 1970-01-01, and others whole cycles of blocks away from those."""
+        return jan(chance.randrange(-19_800, -19_650) + 1024 * chance.choice([0, 0, 1, 19]))
 
     rows = [(chance.randrange(3), day()) for _ in range(200)] + [(0, None)]
     intervals = [(chance.randrange(4), number, day(), day()) for number in range(40)]
