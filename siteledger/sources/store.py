@@ -143,7 +143,10 @@ class KeyedTable(StoredTable):
     compact_after: int | None = 32
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Insert ``rows``, whose keys must not be null, in place of stored rows with those keys."""
+        """Insert ``rows`` in place of the stored rows with their keys.
+
+        A key may hold a null only in a ``unique`` table.
+        """
         return self.append(rows, number)
 
     def read(self) -> DataFrame:

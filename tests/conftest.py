@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, which the optimising compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Checksum files would double the file operations, which dominate on a local disk.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from siteledger.operators.pulls import pull_table
 from siteledger.streaming.job import file_stream
 from siteledger.streaming.pulls import StandingPulls, StandingSearches
@@ -13,6 +15,12 @@ from tests.comparison import assert_same_rows, rows_of
 VIEWS = ["works_names_mv", "resource_names_mv"]
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(settings):
+    with settings({"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 class Feed:
     """Delivers one batch at a time, each to a newly started job."""
 
@@ -29,9 +37,7 @@ class Feed:
 
     def replay_last_batch(self):
         """Act as if the job had died after its writes but before Spark recorded the batch."""
-        commits, last = self.folder / "job/checkpoint/commits", self.n_batches - 1
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink()
+        (self.folder / f"job/checkpoint/commits/{self.n_batches - 1}").unlink()
         return self._run()
 
     def _run(self):
