@@ -46,7 +46,7 @@ _STREAMS = {
 }
 
 _ARGUMENTS = {
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "a query from the list below"},
     "job": {"choices": _STREAMS},
     "--data": {"required": True, "help": "folder of the input tables, each <table>.parquet"},
     "--out": {"required": True, "help": "folder to write to"},
@@ -141,9 +141,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="siteledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, arguments in _COMMANDS.items():
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=function.__doc__)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"),
+            help=function.__doc__,
+            description=function.__doc__,
+            epilog=_query_list() if function is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = vars(parser.parse_args(argv))
     options.pop("function")(build_session(), **options)
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())

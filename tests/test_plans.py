@@ -15,9 +15,12 @@ from siteledger.plans.joins import broadcast_if_small, interval_join, splittable
 from siteledger.plans.quantiles import exact_quantiles
 from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize, scratch_folder
+from siteledger.queries import pulls_sql, schedules_sql
+from siteledger.queries.pulls import pull_schedules_anchored
+from siteledger.queries.schedules import schedule_batches
 from siteledger.sources.tables import local_table
 from tests.builders import jan
-from tests.comparison import assert_same_rows, plan_of, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -40,6 +43,19 @@ def test_a_hot_key_is_split_between_aggregates_on_the_same_key(spark, settings):
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (schedule_batches, schedules_sql.SCHEDULE_BATCHES),
+        (pull_schedules_anchored, pulls_sql.PULL_SCHEDULES_ANCHORED),
+    ],
+    ids=["batches", "pulls"],
+)
+def test_results_hold_when_nothing_can_be_broadcast(spark, messy_dir, settings, query, statement):
+    with settings(NO_BROADCAST):
+        assert assert_matches_sql(query(spark, messy_dir), statement, messy_dir) > 0
+
+
 def test_join_keys_may_differ_in_width(spark):
     narrow = spark.range(5).select(F.col("id").cast("int").alias("id"))
     assert splittable_join(spark.range(3, 9), narrow, "id").count() == 2
