@@ -37,7 +37,10 @@ def peak_demand(resources: DataFrame) -> DataFrame:
 
 
 def idle_days(works: DataFrame, resources: DataFrame) -> DataFrame:
-    """The site days with machines but no work, and the site's nearest work days on either side."""
+    """The site days with machines but no work, and the site's nearest work days on either side.
+
+    The windows run over one row for each date of a site, so the calendar bounds them.
+    """
     rows = both_views(works.select(*DAY), resources.select(*DAY, "name", "fraction"))
     days = (
         since(rows)
@@ -58,7 +61,10 @@ def idle_days(works: DataFrame, resources: DataFrame) -> DataFrame:
 
 
 def affinity(works: DataFrame, resources: DataFrame) -> DataFrame:
-    """Association rules from typical works to kinds of machine, over days that report both."""
+    """Association rules from typical works to kinds of machine, over days that report both.
+
+    A day enters with its distinct catalogue names, so its size does not follow its rows.
+    """
     name = F.col("granulary_name")
     days = (
         since(both_views(works, resources))

@@ -1,6 +1,7 @@
 """How each site's work went: as-built bars, progress curves, phases and the critical chain.
 
-Every window here runs over one row for each date of a line or site, so the calendar bounds it.
+Every window and array here holds one entry for each date, or pair of dates, of a line or site. The
+calendar thus bounds them, however many rows a site has.
 """
 
 from pyspark.sql import Column, DataFrame, Window

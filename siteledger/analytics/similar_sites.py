@@ -33,7 +33,8 @@ def similar_sites(
 ) -> DataFrame:
     """Give each site up to ``count`` neighbours with a Jaccard similarity of ``threshold`` or more.
 
-    More trees or larger leaves miss fewer neighbours, at proportional cost.
+    More trees or larger leaves miss fewer neighbours, at proportional cost. A task holds one leaf
+    at a time: at most ``leaf_size`` sets of catalogue names.
     """
     sites = materialize(
         works.where(F.col("granulary_name").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from siteledger.jobs import exports
 from siteledger.jobs.fact_views import StoredViews, store_facts
 from siteledger.jobs.paged_export import PagedExport
-from siteledger.model import HISTORY_START
+from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START
 from siteledger.operators.journal import resource_facts, work_facts
 from siteledger.quality import journal
 from siteledger.queries import analytics, lookups, models, pulls, schedules, steps, upkeep
@@ -54,9 +54,10 @@ _ARGUMENTS = {
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--slices": {"type": int, "default": 8, "help": "parts in which to read the view"},
     "--start": {"type": datetime.date.fromisoformat, "default": HISTORY_START},
-    "--page-size": {"type": int, "default": 1000, "help": "work rows that end a page"},
+    "--page-size": {"type": int, "default": DEFAULT_PAGE_SIZE, "help": "rows that end a page"},
     "--instalments": {"type": int, "default": 4, "help": "steps in which progress is recorded"},
     "--interval": {"help": 'keep running, with a batch every interval such as "5 minutes"'},
+    "--files-per-batch": {"type": int, "default": 1000, "help": "size of a backlog's batches"},
 }
 
 
@@ -113,11 +114,17 @@ def extract(spark: SparkSession, url: str, out: str, slices: int, start: datetim
 
 
 def stream(
-    spark: SparkSession, job: str, inbox: str, data: str, out: str, interval: str | None
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    data: str,
+    out: str,
+    interval: str | None,
+    files_per_batch: int,
 ) -> None:
     """Run a streaming job over the Parquet files that arrive in <inbox>/<table>."""
     job_class, followed, static_input = _STREAMS[job]
-    streams = [file_stream(spark, f"{inbox}/{table}", table) for table in followed]
+    streams = [file_stream(spark, f"{inbox}/{table}", table, files_per_batch) for table in followed]
     static = static_input(Tables.from_parquet(spark, data))
     job_class(spark, out, interval).start(*streams, *static).awaitTermination()
 
@@ -132,7 +139,7 @@ _COMMANDS = {
     check_links: ["--data", "--out"],
     load_replies: ["--inbox", "--out"],
     extract: ["--url", "--out", "--slices", "--start"],
-    stream: ["job", "--inbox", "--data", "--out", "--interval"],
+    stream: ["job", "--inbox", "--data", "--out", "--interval", "--files-per-batch"],
 }
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs.miss_log import log_misses
-from siteledger.model import HISTORY_START, Level
+from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START, Level
 from siteledger.operators import batching, catalogue, pulls, selection
 from siteledger.operators.facts import named, of_sites
 from siteledger.operators.pivot import Pivots
@@ -17,8 +17,6 @@ from siteledger.plans.scratch import materialize, materialize_counted
 from siteledger.sources.sql import run_select
 from siteledger.sources.tables import Tables
 
-DEFAULT_PAGE_SIZE = 1000
-
 
 class NoSitesFound(UserWarning):
     """A search found no site, so its schedules are empty."""

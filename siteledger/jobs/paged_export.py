@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.model import BIGINT, DATE, INT, TAGGED_FACT_SCHEMA, schema
+from siteledger.model import BIGINT, DATE, DEFAULT_PAGE_SIZE, INT, TAGGED_FACT_SCHEMA, schema
 from siteledger.operators.batching import date_aligned_pages
 from siteledger.operators.facts import both_views, during, since
 from siteledger.plans.joins import interval_join
@@ -28,7 +28,7 @@ class PagedExport:
     def run(
         self,
         tables: Tables,
-        page_size: int = 1000,
+        page_size: int = DEFAULT_PAGE_SIZE,
         instalments: int = 4,
         stop_after: int | None = None,
     ) -> bool:

@@ -15,6 +15,9 @@ HISTORY_START = datetime.date(1970, 1, 1)
 #: A page size or batch size that stands for "everything at once".
 NO_LIMIT = -1
 
+#: A page holds fewer work rows than this unless told otherwise.
+DEFAULT_PAGE_SIZE = 1000
+
 #: Amounts that lie this close to zero count as zero.
 ZERO = 1e-9
 

@@ -29,7 +29,10 @@ class ResourceRecommender:
 
     @classmethod
     def fit(cls, works: DataFrame, kinds: DataFrame, count: int = 5) -> "ResourceRecommender":
-        """Learn to recommend ``count`` kinds from the ``work`` and ``resource_kind`` of sites."""
+        """Learn to recommend ``count`` kinds from the ``work`` and ``resource_kind`` of sites.
+
+        Both come from `site_names`, so the catalogues bound what one site contributes.
+        """
         fleets = kinds.groupBy("object_id").agg(F.collect_list("resource_kind").alias("kinds"))
         together = (
             works.join(fleets, "object_id")

@@ -36,7 +36,8 @@ def covering_sites(works: DataFrame, pulls: DataFrame) -> DataFrame:
     """The sites that did every work of a pull, on any dates.
 
     ``covered_on`` is the date by which all had appeared, and ``n_days`` counts the dates with at
-    least one. Rows are reduced to the dates of each site and name before they meet the pulls.
+    least one. Rows are reduced to the distinct dates of each site and name, which the calendar
+    bounds, before they meet the pulls.
     """
     names = _pull_names(pulls)
     mentions = works.where(F.col("date").isNotNull()).unpivot(

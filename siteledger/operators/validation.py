@@ -18,7 +18,10 @@ def work_totals(works: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFram
 
 
 def advancing_totals(works: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
-    """The `work_totals` of the days on which every work of the pull has a non-zero total."""
+    """The `work_totals` of the days on which every work of the pull has a non-zero total.
+
+    The window over a day holds one row for each work of the pull.
+    """
     advancing = _sized_totals(works, pulls, days).where(F.abs("total") > ZERO)
     n_advancing = F.count("*").over(Window.partitionBy(*_PULL_DAY))
     return (

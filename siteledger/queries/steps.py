@@ -7,8 +7,7 @@ break?" without the cost of fetching the schedules.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.history import DEFAULT_PAGE_SIZE
-from siteledger.model import FACT_COLUMNS, Level
+from siteledger.model import DEFAULT_PAGE_SIZE, FACT_COLUMNS, Level
 from siteledger.operators import batching, coverage, pulls, schedules, selection, validation
 from siteledger.operators.facts import since, tagged
 from siteledger.queries import schedules as standard

@@ -12,7 +12,7 @@ from siteledger.model import BIGINT, DATE, DAY, LEVEL_COLUMNS, schema
 from siteledger.operators.catalogue import RESOURCE_CATALOGUE, requested_names
 from siteledger.operators.facts import since
 from siteledger.operators.pulls import pull_sets
-from siteledger.plans.scratch import materialize
+from siteledger.plans.joins import broadcast_if_small
 from siteledger.sources.store import KeyedTable, StoredTable
 from siteledger.streaming.job import StreamJob
 
@@ -32,7 +32,7 @@ class StandingPulls(StreamJob):
 
     def start(self, works: DataFrame, pulls: DataFrame) -> StreamingQuery:
         """Follow a stream of work rows. Other ``pulls`` need a job in another folder."""
-        pulls_by_set = materialize(
+        pulls_by_set = broadcast_if_small(
             pull_sets(pulls)
             .where(F.size("works") > 0)
             .groupBy("name_level", "works")
@@ -82,7 +82,7 @@ class StandingSearches(StreamJob):
         is_work, date = F.col("is_work"), F.col("date")
         firsts = (
             since(mentions)
-            .join(requested_names(searches), ["catalogue", "name"])
+            .join(broadcast_if_small(requested_names(searches)), ["catalogue", "name"])
             .groupBy(*self._KEY)
             .agg(
                 F.min(F.when(is_work, date)).alias("first_work_date"),
