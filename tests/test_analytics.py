@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from siteledger.analytics.name_matching import suggest_names
+from siteledger.analytics.patterns import frequent_sequences
 from siteledger.analytics.progress import critical_chains
 from siteledger.analytics.relevance import rank_sites
 from siteledger.analytics.similar_sites import similar_sites
@@ -52,6 +53,13 @@ def test_critical_chains_with_many_ties(spark):
     assert_same_rows(rows_of(critical_chains(view(spark, rows))), expected)
 
 
+def test_many_works_starting_together_form_no_sequences_among_themselves(spark):
+    together = [fact(site, 1, f"work {n:02}") for site in range(4) for n in range(40)]
+    works = view(spark, together + [fact(site, 2, "handover") for site in range(4)])
+    expected = [([f"work {n:02}", "handover"], 4, 1.0) for n in range(40)]
+    assert sorted(rows_of(frequent_sequences(works))) == expected
+
+
 def test_families_equal_merging_sets(spark, data_dir):
     levels = ("name", "processed_name", "granulary_name")
     statement = f"WITH {CLASSIFIED} SELECT {', '.join(levels)} FROM classified"

@@ -120,6 +120,14 @@ def test_few_distinct_profiles_get_a_type_each(spark):
     assert sorted(types) == [(1, 1, 0.0), (2, 1, 0.0), (3, 0, 0.0)]
 
 
+def test_all_types_are_used_when_most_profiles_nearly_coincide(spark):
+    rows = [fact(site, 1, "a") for site in range(10, 200)] + [fact(200, 1, "c")]
+    for site in range(5):
+        rows += [fact(site, 1, "a")] * (1000 + site) + [fact(site, 1, "b")]
+    types = cluster_profiles(trade_profiles(view(spark, rows)), restarts=1)
+    assert {cluster for (cluster,) in rows_of(types, "cluster")} == set(range(6))
+
+
 def relabelled(row):
     return (row[0], 5, *row[2:]) if row[0] % 5 == 0 else row
 
