@@ -35,6 +35,20 @@ def splittable_join(
     return joined.drop("_tag")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` of one row for each key, dealing a hot key over all tasks.
+
+    The salt is a hash of the column ``spread_by``. A lookup row is copied only for the salts that
+    occur with its key, so rare keys cost nothing extra. ``rows`` is read twice.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = splittable_join(salted.select(key, "_salt").distinct(), lookup, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def interval_join(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     """Pair each row with the intervals of its ``key`` that contain its ``date``.
 
