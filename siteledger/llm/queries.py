@@ -1,13 +1,20 @@
 """The operators of this package, applied to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.llm.bpe import decode_ids, encode_texts
+from siteledger.llm.exact_search import exact_top_k
+from siteledger.llm.graph_search import nearest_neighbours
+from siteledger.llm.mixing import cyclic_weights, mix_sources, word_count
+from siteledger.llm.neighbour_graph import build_graph
+from siteledger.llm.simhash import near_duplicate_groups
 from siteledger.llm.token_counts import count_tokens
 from siteledger.llm.token_files import read_documents, write_token_files
+from siteledger.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from siteledger.llm.vocabulary import Vocabulary
-from siteledger.plans.scratch import scratch_folder
+from siteledger.llm.warc import scan_archives, write_archives
+from siteledger.plans.scratch import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -45,3 +52,98 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its fingerprint and the smallest id among its near duplicates."""
+    docs = read_table(spark, data_dir, "documents")
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return near_duplicate_groups(docs, shingle_words=3, max_distance=3).select(
+        "doc_id", digits.alias("fingerprint"), "component_id"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document how many words `standard_mix` takes from it."""
+    docs = read_table(spark, data_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size")))
+    taken = F.col("mix.copies") * F.col("size")
+    return standard_mix(sized, F.col("size")).select(
+        "doc_id", "size", "mix.source_size", "mix.target", taken.alias("taken")
+    )
+
+
+def standard_mix(docs: DataFrame, size: Column, result: str = "mix") -> DataFrame:
+    """Mix 150% of the corpus from sources that weigh 5, 2 and 1 in turn, with two copies at most.
+
+    A full document is somewhat likelier to be sampled than a fragment of a few words.
+    """
+    weights = cyclic_weights(docs, (5, 2, 1))
+    return mix_sources(
+        docs, weights, size, total_share=1.5, max_copies=2, importance=F.log1p(size), result=result
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the model never saw."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity grammar to the labels of the documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every fiftieth vector the five others with the highest integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_top_k(_search_queries(vectors), vectors, k=5, scale=256)
+
+
+def graph_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all vectors as a neighbour graph, and search five near ones for every fiftieth."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(vectors), _search_queries(vectors), k=5)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and list from the archives what was recorded for each.
+
+    Damage in archives that were only just written is an error rather than a shorter list.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    files = write_archives(pages, scratch_folder(spark, "warc"), min_revisit_bytes=100)
+    header = F.col("headers")
+    damage = F.concat_ws(" ", "problem", F.lit("at byte"), "offset", F.lit("of"), "file")
+    # A revisit holds no payload, but states the length and digest of the one it stands for.
+    is_revisit = header["warc-type"] == "revisit"
+    stated_bytes = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1).cast("bigint")
+    stated_digest = F.substring_index(header["warc-payload-digest"], ":", -1)
+    return (
+        scan_archives(files)
+        .where(F.isnull(F.assert_true(F.isnull("problem"), damage)))
+        .select(
+            header["page-id"].cast("bigint").alias("page_id"),
+            F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+            F.when(is_revisit, stated_digest)
+            .otherwise(F.sha2("payload", 256))
+            .alias("payload_digest"),
+            header["warc-type"].alias("record_type"),
+            header["refers-to-page-id"].cast("bigint").alias("refers_to"),
+        )
+    )
+
+
+def _search_queries(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % 50 == 0)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from siteledger.plans.scratch import scratch_folder
 from siteledger.sources.files import qualified, write_bytes
@@ -65,17 +67,25 @@ def map_batches(rows: DataFrame, transform: Callable, schema: str) -> DataFrame:
     return rows.mapInArrow(transform, schema)
 
 
-def map_blocks(
-    left: DataFrame, right: DataFrame, blocks: int, combine: Callable, schema: str
-) -> DataFrame:
-    """Call ``combine`` with the two Arrow tables of each value of the column ``block``.
+def map_rows(rows: DataFrame, transform: Callable, schema: str) -> DataFrame:
+    """Pass each partition through ``transform`` as a stream of dicts in and of tuples out.
 
-    The caller bounds the size of a block. Tasks are sized by the number of ``blocks``, because
-    few bytes can mean much work here.
+    Rows travel as Arrow batches, and only a few megabytes of them are Python objects at a time.
     """
-    ship_library(left.sparkSession)
-    one, other = (side.repartition(2 * blocks, "block").groupBy("block") for side in (left, right))
-    return one.cogroup(other).applyInArrow(combine, schema)
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def convert(batches):
+        pending, size = [], 0
+        few = (batch[start : start + 64] for batch in batches for start in range(0, len(batch), 64))
+        for row in transform(row for some in few for row in some.to_pylist()):
+            pending.append(row)
+            size += sum(len(value) if isinstance(value, (str, bytes)) else 64 for value in row)
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
+                pending, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
+
+    return map_batches(rows, convert, schema)
 
 
 def unused_name(rows: DataFrame, stem: str = "_result") -> str:
