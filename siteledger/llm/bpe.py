@@ -20,16 +20,21 @@ _NO_MERGE = sys.maxsize
 
 
 def encode_texts(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text: str = "text",
+    packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text.
 
     The ids equal those of the tokenizers library without added special tokens; a special string
     inside a text becomes its one id. They come as an array, or if ``packed`` as a binary value
-    of little-endian unsigned 32-bit integers.
+    of little-endian unsigned 32-bit integers. ``round_trip`` also adds what `decode_ids` would,
+    without a second Python worker for each task.
 
     A null or empty text has no ids. Every row is kept, repeated ones too, and an empty table stays
-    empty. Other columns pass through, except those that the two new ones replace.
+    empty. Other columns pass through, except those that the new ones replace.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(vocabulary))
 
@@ -41,10 +46,13 @@ def encode_texts(
             ids = encoded.cast(pa.binary())
         else:
             ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), data.view("<i4"))
-        return pa.StructArray.from_arrays([ids, np.diff(bounds)], ["token_ids", "n_tokens"])
+        columns = {"token_ids": ids, "n_tokens": np.diff(bounds)}
+        if round_trip:
+            columns["decoded"] = pa.concat_arrays(list(map(codec.value.decode, slices(encoded))))
+        return pa.record_batch(columns).to_struct_array()
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint"
-    return with_computed(docs, encode, fields, text_of(text))
+    return with_computed(docs, encode, fields + ", decoded string" * round_trip, text_of(text))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:

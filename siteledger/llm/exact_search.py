@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.tasks import ship_library
+from siteledger.llm.tasks import prepare_workers
 from siteledger.llm.vectors import as_matrix, usable_vectors
 from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize_counted
@@ -57,7 +57,7 @@ def exact_top_k(
     """
     if min(k, shard_rows, block_rows) < 1:
         raise ValueError("k, shard_rows and block_rows must be positive")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked, n_asked = materialize_counted(_scaled(queries, vec_id, vector, scale))
     stored, n_stored = materialize_counted(_scaled(candidates, vec_id, vector, scale))
     n_blocks = max(1, math.ceil(n_asked / block_rows))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.llm.bpe import decode_ids, encode_texts
+from siteledger.llm.bpe import encode_texts
 from siteledger.llm.exact_search import exact_top_k
 from siteledger.llm.graph_search import nearest_neighbours
 from siteledger.llm.mixing import cyclic_weights, mix_sources, word_count
@@ -46,7 +46,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of the ids and of the text."""
     vocabulary = Vocabulary.load(BYTE_TOKENIZER)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_ids(encode_texts(docs, vocabulary, packed=True), vocabulary).select(
+    return encode_texts(docs, vocabulary, packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -21,16 +21,21 @@ from siteledger.sources.files import qualified, write_bytes
 #: Text is worked on in slices of about this many bytes, which bounds the temporary arrays.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, once for each application.
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable on the executors, and keep their Arrow batches small.
 
-    A library that was itself imported from an archive came with ``--py-files`` and is there.
+    A batch size that the session already sets is left alone. The library is sent once for each
+    application; one that was itself imported from an archive came with ``--py-files`` and is there.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
@@ -52,7 +57,7 @@ def with_computed(
 
     Other columns never leave the JVM; those named like one of ``fields`` are replaced.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     # The mark keeps the optimiser from repeating the call for each use of its result.
     call = F.arrow_udf(compute, f"struct<{fields}>").asNondeterministic()
     result = unused_name(rows)
@@ -63,7 +68,7 @@ def with_computed(
 
 def map_batches(rows: DataFrame, transform: Callable, schema: str) -> DataFrame:
     """Pass each partition through ``transform`` as a stream of Arrow batches."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 

@@ -7,7 +7,7 @@ occurs, through a cache in each worker. Pre-tokens are never exploded into rows
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -134,7 +134,7 @@ class _Counter:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(lambda pretokens: _token_counts(self._vocabulary, pretokens))
+        return PieceCache(partial(_token_counts, self._vocabulary))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces = split_pretokens(texts, list(self._vocabulary.special_ids))

@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -74,16 +74,9 @@ class Vocabulary:
             return self._words.joined(split_words(texts))
         return pa.array(self.encode_pieces(as_list(texts.cast(pa.binary()))), pa.large_binary())
 
-    def encode_pieces(self, pieces: list[bytes], at_once: int = 2048) -> list[bytes]:
+    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The library's packed ids for each piece of UTF-8, encoded on its own."""
-        packed = []
-        for start in range(0, len(pieces), at_once):
-            words = [piece.decode() for piece in pieces[start : start + at_once]]
-            encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            ids = np.array(encoding.ids, PACKED_ID)
-            packed += as_list(cut_bytes(ids, bounds * PACKED_ID.itemsize))
-        return packed
+        return _encode_pieces(self._library, pieces)
 
     @cached_property
     def _steps(self) -> dict:
@@ -98,7 +91,8 @@ class Vocabulary:
 
     @cached_property
     def _words(self) -> PieceCache:
-        return PieceCache(self.encode_pieces)
+        # A reference back to self would keep the cache alive after its broadcast is gone.
+        return PieceCache(partial(_encode_pieces, self._library))
 
     @property
     def _splits_bytes(self) -> bool:
@@ -123,5 +117,15 @@ class Vocabulary:
         )
 
 
+def _encode_pieces(library: Tokenizer, pieces: list[bytes], at_once: int = 1024) -> list[bytes]:
+    packed = []
+    for start in range(0, len(pieces), at_once):
+        words = [piece.decode() for piece in pieces[start : start + at_once]]
+        encoding = library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        packed += as_list(cut_bytes(np.array(encoding.ids, PACKED_ID), bounds * PACKED_ID.itemsize))
+    return packed
+
+
 def _sequence(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []

@@ -2,6 +2,8 @@
 
 import json
 from functools import cache
+from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +14,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from siteledger.llm import token_counts
+from siteledger.llm import queries, token_counts
 from siteledger.llm.bpe import BytePairCodec, decode_ids, encode_texts, merge_symbols
 from siteledger.llm.pretokens import PieceCache
-from siteledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from siteledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, read_table
 from siteledger.llm.tasks import slices
 from siteledger.llm.token_counts import LengthTable, count_tokens, frequent_pretokens
 from siteledger.llm.token_files import TokenSequences, read_documents, write_token_files
@@ -135,6 +137,20 @@ def test_texts_survive_encoding_and_decoding(spark, packed):
         assert (unpacked(ids) if packed else ids, n_tokens) == (expected, len(expected))
 
 
+def test_sample_documents_give_the_librarys_digests(spark, sample_dir):
+    counts, digests, index, start = [], [], [], 0
+    for number, text in sorted(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")):
+        ids = np.array(library_ids(tokenizer(BYTE_TOKENIZER), text), "<u4")
+        counts.append((number, len(text.encode()), len(ids), len(ids) > 512))
+        digests.append((number, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        ids = np.array([*library_ids(tokenizer(WORD_TOKENIZER), text), 1], "<u4")
+        index.append((number, start, len(ids), crc32(ids)))
+        start += len(ids)
+    assert sorted(rows_of(queries.token_counts(spark, sample_dir))) == counts
+    assert sorted(rows_of(queries.bpe_round_trip(spark, sample_dir))) == digests
+    assert sorted(rows_of(queries.token_file_index(spark, sample_dir))) == index
+
+
 def test_null_and_unknown_ids_are_skipped(spark):
     rows = table(spark, [(None,), ([],), ([64, None, -1, 1 << 32, 65],)], "token_ids array<bigint>")
     decoded = decode_ids(rows, vocabulary(BYTE_TOKENIZER))
