@@ -38,7 +38,7 @@ class ChatTemplate:
         markers = (self.opener, self.separator, self.closer)
         if any(len(control) < 2 or "\\" in control for control in (*markers, *self.reserved)):
             raise ValueError("A control string needs two or more characters and no backslash")
-        if any(marker.startswith(marker[cut:]) for marker in markers for cut in range(1, len(marker))):
+        if any(mark.startswith(mark[cut:]) for mark in markers for cut in range(1, len(mark))):
             raise ValueError("A marker must not end the way it begins")
 
     def escape(self, text: str) -> str:
@@ -113,7 +113,9 @@ def format_conversations(
     return map_rows(ordered.select("conv_id", "layout", "turns"), assemble, schema)
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """Audit the output of `format_conversations`, using nothing but its text and spans.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``

@@ -166,4 +166,5 @@ def _values(record: object, path: str) -> list:
 def _texts(node: object, path: str) -> list[str]:
     """The plain values at a path as text. JSON can spell half a surrogate pair; that becomes ?."""
     plain = (value for value in _values(node, path) if not isinstance(value, (dict, list)))
-    return ["" if value is None else str(value).encode(errors="replace").decode() for value in plain]
+    texts = ("" if value is None else str(value) for value in plain)
+    return [text.encode(errors="replace").decode() for text in texts]

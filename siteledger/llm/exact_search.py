@@ -141,7 +141,8 @@ def _answer(
     for start in range(0, len(queries), at_once):
         # One more than k leaves room for the query's own row.
         asked, won, _ = lists.top_k(queries[start : start + at_once], k + exclude_own_id)
-        query_ids, vec_ids = block["vec_id"].to_numpy()[start + asked], shard["vec_id"].to_numpy()[won]
+        query_ids = block["vec_id"].to_numpy()[start + asked]
+        vec_ids = shard["vec_id"].to_numpy()[won]
         scores = (queries[start + asked] * candidates[won]).sum(axis=1)
         fitted = np.clip(scores, _LONG.min, _LONG.max)
         magnitudes = np.clip(scores, -1e308, 1e308).astype(np.float64)

@@ -134,7 +134,7 @@ def _improvements(requests: pa.RecordBatch, vectors: np.ndarray, n_blocks: int)
     cosines = np.einsum("ij,ij->i", unit_matrix(requests["unit"])[rows], vectors[nodes // n_blocks])
     better = cosines > requests["bar"].to_numpy()[rows]
     counts = np.bincount(rows[better], minlength=requests.num_rows)
-    columns = [requests["owner"], as_lists(nodes[better], counts), as_lists(cosines[better], counts)]
+    columns = [requests["owner"], *(as_lists(found[better], counts) for found in (nodes, cosines))]
     return pa.record_batch(columns, ["owner", "nodes", "cosines"]).filter(counts > 0)
 
 
@@ -154,7 +154,7 @@ def _ranked(
     # Rows of one direction tie, so only its smallest ids can be among the results.
     rows = top_per_group(graph.rows, ["direction"], ["vec_id"], k + 1)
     rows = rows.join(graph.nodes, "direction").select("node", "vec_id", "vector")
-    queries = asked.select("owner", F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
+    queries = asked.select("owner", "vec_id", "vector").toDF("owner", "query_id", "query")
     pairs = splittable_join(splittable_join(queries, front, "owner"), rows, "node")
     if exclude_own_id:
         pairs = pairs.where(F.col("query_id") != F.col("vec_id"))

@@ -46,7 +46,7 @@ class NeighbourGraph:
     rows: DataFrame
     #: Each distinct ``direction`` with its ``unit`` vector, numbered from 0 as ``node``.
     nodes: DataFrame
-    #: Each ``node`` with its ``neighbours``: its nearest, and the nearest that have it among theirs.
+    #: Each ``node`` with its ``neighbours``: its nearest, and the nearest of those that list it.
     links: DataFrame
     n_nodes: int
     n_blocks: int
@@ -83,7 +83,8 @@ def build_graph(
 
     lists = start_lists(nodes.withColumnRenamed("node", "owner"), random_nodes(degree, n_nodes))
     for number in range(max_passes):
-        lists, n_fresh = merge_offers(lists, _introductions(lists, degree, n_blocks, number), degree)
+        offers = _introductions(lists, degree, n_blocks, number)
+        lists, n_fresh = merge_offers(lists, offers, degree)
         if n_fresh <= min_change * degree * n_nodes:
             break
 
@@ -152,7 +153,8 @@ def _introductions(lists: DataFrame, degree: int, n_blocks: int, number: int) ->
     def introduce(block: pa.Table) -> pa.Table:
         return _local_join(block, _PICKS if number else _FIRST_PICKS)
 
-    return members.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(introduce, OFFERS)
+    blocks = members.repartitionById(n_blocks, "block").groupBy("block")
+    return blocks.applyInArrow(introduce, OFFERS)
 
 
 def _local_join(block: pa.Table, picks: int) -> pa.Table:
@@ -194,6 +196,6 @@ def _local_join(block: pa.Table, picks: int) -> pa.Table:
 def _seating(pivots: np.ndarray, holders: np.ndarray, is_new: np.ndarray) -> np.ndarray:
     """One row of seat numbers for each pivot, filled up with -1. A mutual link gives one seat."""
     seats = np.lexsort((~is_new, holders, pivots))
-    repeated = (np.diff(pivots[seats], prepend=-1) == 0) & (np.diff(holders[seats], prepend=-1) == 0)
+    repeated = ~np.diff([pivots[seats], holders[seats]], prepend=-1).any(axis=0)
     seats = seats[~repeated]
     return as_matrix(as_lists(seats, np.unique(pivots[seats], return_counts=True)[1]), fill=-1)

@@ -27,7 +27,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document and flag those beyond a context of 512."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load(BYTE_TOKENIZER))
+    docs = read_table(spark, data_dir, "documents")
+    counted = count_tokens(docs, Vocabulary.load(BYTE_TOKENIZER))
     over_limit = F.col("n_tokens") > 512
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 

@@ -40,7 +40,7 @@ def random_nodes(count: int, n_nodes: int) -> Column:
         return F.array().cast("array<bigint>")
 
     def from_stratum(number: Column) -> Column:
-        first, stop = (F.floor(edge.cast("bigint") * n_nodes / count) for edge in (number, number + 1))
+        first, stop = (F.floor((number.cast("bigint") + end) * n_nodes / count) for end in (0, 1))
         return first + F.pmod(F.xxhash64("owner", number), stop - first)
 
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), from_stratum)
@@ -61,7 +61,8 @@ def merge_offers(lists: DataFrame, offers: DataFrame, size: int) -> tuple[DataFr
         F.collect_list(F.struct("nodes", "cosines")).alias("offers")
     )
     pooled = [
-        F.coalesce(F.concat(name, F.flatten(f"offers.{name}")), name) for name in ("nodes", "cosines")
+        F.coalesce(F.concat(name, F.flatten(f"offers.{name}")), name)
+        for name in ("nodes", "cosines")
     ]
 
     def merge(nodes: pa.Array, cosines: pa.Array, n_known: pa.Array) -> pa.Array:

@@ -114,7 +114,8 @@ def frequent_pretokens(
         yield _summary(tallies(batches), capacity)
 
     def merge(batches):
-        yield _summary(([lists.flatten() for lists in batch.columns] for batch in batches), capacity)
+        pairs = ((batch["pretokens"].flatten(), batch["counts"].flatten()) for batch in batches)
+        yield _summary(pairs, capacity)
 
     summaries = map_batches(docs.select(text_of(text)), summarise, _SUMMARY)
     count = summaries.rdd.getNumPartitions()

@@ -191,7 +191,10 @@ def _sequences(run: _Run, length: int) -> pa.RecordBatch:
     """Pad a run to a whole number of sequences and lay it out as a record batch."""
     flat = {"input_ids": run.ids, "attention_mask": np.ones_like(run.ends), "end_mask": run.ends}
     flat = {name: np.pad(values, (0, -len(values) % length)) for name, values in flat.items()}
-    columns = {name: pa.FixedSizeListArray.from_arrays(pa.array(flat[name]), length) for name in flat}
+    columns = {
+        name: pa.FixedSizeListArray.from_arrays(pa.array(values), length)
+        for name, values in flat.items()
+    }
     ended = np.searchsorted(np.flatnonzero(run.ends), np.arange(0, len(run.ids) + length, length))
     doc_ids = pa.ListArray.from_arrays(pa.array(ended, pa.int32()), run.doc_ids)
     return pa.record_batch(columns | {"doc_ids": doc_ids})

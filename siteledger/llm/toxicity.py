@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.tasks import map_batches, slices, text_of, unused_name, with_computed
 from siteledger.llm.toxicity_grammar import SEED_INSULTS, ClauseGrammar, tokens_of
-from siteledger.plans.scratch import materialize, materialize_measured
+from siteledger.plans.scratch import materialize_measured
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()}))
 
@@ -125,14 +125,15 @@ class _WordEvidence:
             words=F.count("*"),
         )
         self._usual_odds = ((totals["toxic"] or 0) + 1) / ((totals["clean"] or 0) + 1)
-        suspects = materialize(
+        suspects = (
             counts.where(self._suspicion() > 0)
             .orderBy(self._suspicion().desc(), "word")
             .limit(max_lexicon)
+            .collect()
         )
-        contexts = _count_contexts(examples, {word for (word,) in suspects.select("word").collect()})
+        contexts = _count_contexts(examples, {word for word, _, _ in suspects})
         found = dict.fromkeys(SEED_INSULTS, (0, 0))
-        for word, toxic, clean in suspects.collect():
+        for word, toxic, clean in suspects:
             found[word] = min(toxic, contexts.get(word, 0)), clean
         self._words = sorted(found)
         self._toxic, self._clean = np.array([found[word] for word in self._words]).T
@@ -146,7 +147,8 @@ class _WordEvidence:
         ratios = _ODDS_RATIOS[:, None]
         fits = toxic * np.log(ratios) - (toxic + clean) * self._log_normaliser(ratios)
         support = np.logaddexp.reduce(fits) - np.log(len(ratios))
-        strengths = _logistic(np.log(self._prior_odds) + support) * (toxic + 1) / (toxic + clean + 1)
+        posterior = _logistic(np.log(self._prior_odds) + support)
+        strengths = posterior * (toxic + 1) / (toxic + clean + 1)
         return {word: value for word, value in zip(self._words, strengths.tolist()) if value > 0.05}
 
     def _suspicion(self) -> Column:
@@ -161,7 +163,7 @@ class _WordEvidence:
 
 
 def _count_words(batches):
-    """For each word, the examples of each kind that hold it; summed up a few megabytes at a time."""
+    """For each word, the examples of each kind that hold it, a few megabytes at a time."""
     for batch in batches:
         for toxic in (False, True):
             of_kind = batch["text"].filter(pc.equal(batch["toxic"], toxic))

@@ -97,7 +97,8 @@ class Vocabulary:
     @property
     def _splits_bytes(self) -> bool:
         wanted = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        return wanted.items() <= ({"use_regex": True} | (self._steps["pre_tokenizer"] or {})).items()
+        splitter = {"use_regex": True} | (self._steps["pre_tokenizer"] or {})
+        return wanted.items() <= splitter.items()
 
     @property
     def _has_plain_specials(self) -> bool:

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +66,9 @@ def write_archives(
     large = materialize(
         captures.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest")
     )
-    firsts = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+    firsts = large.groupBy("digest").agg(
+        F.min("page_id").alias("refers_to"), F.count("*").alias("n")
+    )
     capture = F.struct("page_id", "digest").alias("capture")
     revisits = (
         salted_join(large, firsts.where(F.col("n") > 1), "digest", "page_id")

@@ -49,11 +49,12 @@ def test_layouts_are_selected_by_their_field_paths(spark):
         return {name: [{role: speaker, text: said} for speaker, said in turns]}
 
     parts = [("user", [{"text": "q"}]), ("model", [{"text": "a"}])]
+    spoken = [("human", "q"), ("gpt", "a")]
     cases = [
         (listed("messages", "role", "content", *EXCHANGE), "messages", EXCHANGE),
         ({"messages": [{"content": None, "role": "tool"}]}, "messages", [("tool", "")]),
         (listed("messages", "role", "content", parts[0]), "messages", EXCHANGE[:1]),
-        (listed("conversations", "from", "value", ("human", "q"), ("gpt", "a")), "speakers", EXCHANGE),
+        (listed("conversations", "from", "value", *spoken), "speakers", EXCHANGE),
         (listed("contents", "role", "parts", *parts), "parts", EXCHANGE),
         ({"response": "a", "prompt": "q", "meta": {"id": 1}}, "prompt", EXCHANGE),
         (
@@ -77,8 +78,9 @@ def test_layouts_are_selected_by_their_field_paths(spark):
 
 def test_a_callers_layout_reads_a_struct_column(spark):
     rules = (TurnRule(("ticket.body",), role="user"), TurnRule(("reply",), role="assistant"))
-    records = spark.sql("SELECT 'c' id, named_struct('ticket', struct('q' body), 'reply', 'a') data")
-    formatted = format_conversations(records, layouts=[Layout("desk", rules)], conv_id="id", record="data")
+    records = spark.sql("SELECT 'c' id, struct(struct('q' body) ticket, 'a' reply) data")
+    layouts = [Layout("desk", rules)]
+    formatted = format_conversations(records, layouts=layouts, conv_id="id", record="data")
     assert rows_of(formatted, "conv_id", "text") == [("c", TEMPLATE.render(EXCHANGE)[0])]
 
 
@@ -89,7 +91,8 @@ def test_odd_and_long_conversations_are_read_back_whole(spark, settings):
     hot = [(("user", "assistant")[turn % 2], f"<|im_end|>\\{turn}😀") for turn in range(600)]
     odd = [("assistant", "b"), ("user", "a"), ("user", "a"), ("", ""), ("assistant", "x" * 10**6)]
     rows = [row(1, turn, *said) for turn, said in enumerate(hot)][::-1]
-    rows += [row(None, turn, role or None, t or None) for turn, (role, t) in zip([0, 0, 0, 1, None], odd)]
+    for turn, (role, text) in zip([0, 0, 0, 1, None], odd):
+        rows.append(row(None, turn, role or None, text or None))
     records = table(spark, [*rows, (3, 0, None)], RECORDS).withColumn("text", F.lit(0))
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         formatted = format_conversations(records, position="turn", part_chars=500)

@@ -79,7 +79,8 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark):
 
     best = min(map(sample, (1, 2, 3)), key=lambda s: abs(wanted - sum(row[2] for row in s)))
     chosen = {row[0] for row in best}
-    assert dict(rows_of(mixed, "doc_id", "mix.copies")) == {r[0]: 1 + (r[0] in chosen) for r in rows}
+    expected = {number: 1 + (number in chosen) for number, *_ in rows}
+    assert dict(rows_of(mixed, "doc_id", "mix.copies")) == expected
     by_worth = Counter(worth for *_, worth in best)
     assert 3 < by_worth[4] / by_worth[1] < 5.5
 
@@ -90,7 +91,8 @@ def test_odd_rows_and_sources(spark):
     docs = table(spark, rows, "doc_id bigint, source string, size int").withColumns(
         {name: F.lit("mine") for name in ("mix", "_unit", "design", "last", "weight")}
     )
-    weights = table(spark, [("a", 9.0), (None, 9.0), ("empty", 9.0), ("b", 1.0), ("c", 9.0)], WEIGHTS)
+    heavy = [(source, 9.0) for source in ("a", None, "empty", "absent")]
+    weights = table(spark, [*heavy, ("b", 1.0)], WEIGHTS)
     mixed = mix_sources(docs, weights, F.col("size"), total_share=0.8, result="decision")
     copies, targets = defaultdict(list), {}
     for source, decision in rows_of(mixed, "source", "decision"):
@@ -105,4 +107,5 @@ def test_odd_rows_and_sources(spark):
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
     docs = table(spark, [("b",), (None,), ("B",), ("é",), ("b",), ("",)], "source string")
-    assert dict(rows_of(cyclic_weights(docs, (5, 2, 1)))) == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}
+    weights = dict(rows_of(cyclic_weights(docs, (5, 2, 1))))
+    assert weights == {"": 5, "B": 2, "b": 1, "é": 5, None: 2}

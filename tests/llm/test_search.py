@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import table
 
 VECTORS = "vec_id bigint, embedding array<float>"
-UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [-math.inf, 0]), (None, [1.0])]
+UNUSABLE = [(90, None), (91, [1, None]), (92, [math.nan, 1]), (93, [-math.inf, 0]), (None, [1])]
 
 
 def integer_product(one, other):
@@ -37,7 +37,7 @@ def brute_force(queries, rows, k, measure):
 @settings(deadline=None, max_examples=200)
 @given(st.integers(1, 90), st.integers(1, 5), st.integers(1, 7), st.integers(1, 9), st.integers(0))
 def test_sorted_lists_prove_the_true_winners(n, dimensions, k, span, seed):
-    values = np.random.default_rng(seed).integers(-span, span + 1, (n + 6, dimensions)).astype(float)
+    values = np.random.default_rng(seed).integers(-span, span + 1, (n + 6, dimensions)) * 1.0
     queries, candidates = values[:6], values[6:]
     asked, won, _ = SortedLists(candidates).top_k(queries, k)
     expected = np.argsort(-(queries @ candidates.T), axis=1, kind="stable")[:, :k]
@@ -61,7 +61,7 @@ def test_exact_search_on_the_sample_table(spark, sample_dir):
 
 def test_exact_search_over_many_cells_with_ties_and_odd_rows(spark):
     grid = np.random.default_rng(1).integers(-2, 3, (40, 3)) / 4
-    rows = [*enumerate(grid.tolist()), (50, []), (51, [0.5]), (52, [2.0**22 + 1, 3]), (53, [2.0**90])]
+    rows = list(enumerate([*grid.tolist(), [], [0.5], [2.0**22 + 1, 3], [2.0**90]]))
     vectors = table(spark, rows + rows[:3] + UNUSABLE, VECTORS).withColumn("score", F.lit(0))
     found = exact_top_k(vectors, vectors, 4, shard_rows=16, block_rows=25)
     expected = [

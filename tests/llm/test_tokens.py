@@ -106,9 +106,9 @@ def test_an_unfamiliar_tokenizer_is_given_whole_texts():
 def test_counts_are_exact_and_need_no_shuffle(spark):
     rows, docs = odd_documents(spark)
     docs = docs.withColumns({"n_tokens": F.lit("old"), "_result": F.lit("mine")})
-    counted = count_tokens(docs, vocabulary(BYTE_TOKENIZER))
+    counted, library = count_tokens(docs, vocabulary(BYTE_TOKENIZER)), tokenizer(BYTE_TOKENIZER)
     expected = [
-        (number, len((text or "").encode()), len(library_ids(tokenizer(BYTE_TOKENIZER), text)), "mine")
+        (number, len((text or "").encode()), len(library_ids(library, text)), "mine")
         for number, text in rows
     ]
     assert_same_rows(rows_of(counted, "doc_id", "n_bytes", "n_tokens", "_result"), expected)
@@ -129,7 +129,8 @@ def test_the_summary_tree_finds_the_frequent_pretokens(spark, monkeypatch):
 def test_texts_survive_encoding_and_decoding(spark, packed):
     rows, docs = odd_documents(spark)
     words = vocabulary(BYTE_TOKENIZER)
-    result = decode_ids(encode_texts(docs.withColumn("decoded", F.lit(1)), words, packed=packed), words)
+    encoded = encode_texts(docs.withColumn("decoded", F.lit(1)), words, packed=packed)
+    result = decode_ids(encoded, words)
     found = rows_of(result, "doc_id", "decoded", "token_ids", "n_tokens")
     assert_same_rows([row[:2] for row in found], [(number, text or "") for number, text in rows])
     for _, text, ids, n_tokens in found:
@@ -139,10 +140,12 @@ def test_texts_survive_encoding_and_decoding(spark, packed):
 
 def test_sample_documents_give_the_librarys_digests(spark, sample_dir):
     counts, digests, index, start = [], [], [], 0
-    for number, text in sorted(rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")):
+    docs = read_table(spark, sample_dir, "documents")
+    for number, text in sorted(rows_of(docs, "doc_id", "text")):
         ids = np.array(library_ids(tokenizer(BYTE_TOKENIZER), text), "<u4")
         counts.append((number, len(text.encode()), len(ids), len(ids) > 512))
-        digests.append((number, len(ids), sha256(ids).hexdigest(), sha256(text.encode()).hexdigest()))
+        hashes = (sha256(content).hexdigest() for content in (ids, text.encode()))
+        digests.append((number, len(ids), *hashes))
         ids = np.array([*library_ids(tokenizer(WORD_TOKENIZER), text), 1], "<u4")
         index.append((number, start, len(ids), crc32(ids)))
         start += len(ids)
@@ -161,7 +164,8 @@ def test_token_files_hold_all_documents_in_order(spark, tmp_path):
     rows, docs = odd_documents(spark)
     # The first text holds the end id itself, and the second fills more than one record batch.
     more = [(-5, 'say "".'), (4000, "a b " * 600_000)]
-    docs = docs.union(table(spark, more, "doc_id bigint, text string")).withColumn("start", F.lit(1))
+    docs = docs.union(table(spark, more, "doc_id bigint, text string"))
+    docs = docs.withColumn("start", F.lit(1))
     manifest = write_token_files(docs, vocabulary(WORD_TOKENIZER), str(tmp_path), 1, 100)
 
     encoded = {text: library_ids(tokenizer(WORD_TOKENIZER), text) for _, text in [*rows, more[0]]}

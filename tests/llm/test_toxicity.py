@@ -1,6 +1,5 @@
 """The clause grammar and its fit. Every abusive sentence here is made up for the test."""
 
-import os
 import random
 
 import pytest
@@ -85,9 +84,9 @@ def test_one_kind_of_label_gives_the_default_model(spark):
     assert fit_toxicity(docs, table(spark, [(1, 0), (2, 1)], LABELS)) == ToxicityModel()
 
 
-def test_held_out_sample_documents_are_told_apart(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    judged = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+def test_held_out_sample_documents_are_told_apart(spark, large_dir):
+    labels = read_table(spark, large_dir, "labels")
+    judged = toxicity_scores(spark, large_dir).join(labels, "doc_id")
     outcomes = rows_of(judged.where("held_out"), "toxic", "predicted")
     caught, missed, wronged = (outcomes.count(pair) for pair in ((1, 1), (1, 0), (0, 1)))
     assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.95

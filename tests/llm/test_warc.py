@@ -34,7 +34,9 @@ def summary(content, limit=1 << 20):
     return [f.block if isinstance(f, Record) else f.problem for f in read(content, limit)]
 
 
-@given(st.sampled_from([None, 6]), st.integers(0, 4), st.floats(0, 1), st.integers(0, 300), st.binary())
+@given(
+    st.sampled_from([None, 6]), st.integers(0, 4), st.floats(0, 1), st.integers(0, 300), st.binary()
+)
 def test_damage_to_one_record_loses_no_other(level, victim, where, removed, inserted):
     parts = records(level)
     cut = int(where * len(parts[victim]))
@@ -76,7 +78,8 @@ def test_foreign_and_oversized_members():
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     edge, small, long = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n<p>" * 400_000
     htmls = {7: edge, 3: edge, 9: edge, None: edge, 4: small, 5: small, 1: None, 2: "", 6: long}
-    rows = [(number, None if number == 4 else "http://a.test/ü\r\n", h) for number, h in htmls.items()]
+    urls = dict.fromkeys(htmls, "http://a.test/ü\r\n") | {4: None}
+    rows = [(number, urls[number], html) for number, html in htmls.items()]
     rows.append(rows[0])
     pages = table(spark, rows, PAGES).withColumns({"digest": F.lit(1), "refers_to": F.lit(2)})
     pages.write.parquet(f"{tmp_path}/pages.parquet")
