@@ -3,10 +3,15 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the
 folder of tables. Its result is written as Parquet and read again, so a lost executor never costs
 more than a part of one stage. Every stage gives an empty table for an empty one.
+
+    spark-submit corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger import build_session
 from siteledger.llm.bpe import encode_texts
 from siteledger.llm.mixing import repeat_copies, word_count
 from siteledger.llm.queries import BYTE_TOKENIZER, read_table, standard_mix, toxicity_model
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folder that the command line names, and write the token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
