@@ -10,130 +10,75 @@ and ``follow`` is the chance that the walker follows a link. ``x`` has one entry
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.functions.arrays import constant_array
-from siteledger.model import INT, STRING, schema
 from siteledger.operators.facts import since
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.scratch import materialize, materialize_measured
-from siteledger.plans.vocabulary import collect_sorted
-from siteledger.sources.tables import local_table
+
+#: Rounding keeps the residual from falling much below this.
+_FINEST_TOLERANCE = 1e-13
 
 
 def rank_sites(
-    works: DataFrame,
-    seeds: Sequence[str],
-    restart: float = 0.15,
-    tolerance: float = 1e-11,
-    max_coefficients: int = 100_000,
+    works: DataFrame, seeds: Sequence[str], restart: float = 0.15, tolerance: float = 1e-10
 ) -> DataFrame:
     """Score every site by the time that a walker restarting from ``seeds`` spends there.
 
     Scores sum to 1. Sites out of the seeds' reach score 0, and if no seed occurs there are no
-    rows. Up to ``max_coefficients`` distinct works, ``x`` travels to the tasks as a vector and is
-    found by conjugate gradients in about twenty passes. Beyond that it stays a table and is found
-    by power iteration.
+    rows. ``x`` stays a table at every size. It is found by Richardson iteration with momentum,
+    which cuts the residual to about a third in each pass, until that is ``tolerance`` of the seeds.
     """
-    is_seed = F.col("work").isin(list(seeds))
-    links, measured = materialize_measured(
+    if not 0 < restart <= 1 or tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"restart must be in (0, 1], and tolerance at least {_FINEST_TOLERANCE}")
+    links = materialize(
         since(works)
         .where(F.col("granulary_name").isNotNull())
         .groupBy("object_id", F.col("granulary_name").alias("work"))
-        .agg(F.count_distinct("date").cast("double").alias("weight")),
-        has_seed=F.bool_or(is_seed),
-    )
-    if not measured["has_seed"]:
-        return links.select("object_id", F.lit(0.0).alias("score")).limit(0)
-    degrees = links.groupBy("work").agg(
-        F.sum("weight").alias("degree"), is_seed.cast("double").alias("seed")
+        .agg(F.count_distinct("date").cast("double").alias("weight"))
     )
-    damping = (1 - restart) ** 2
-    vocabulary = collect_sorted(degrees, max_coefficients)
-    if vocabulary is None:
-        return _by_power_iteration(links, materialize(degrees), damping, tolerance)
-    return _by_conjugate_gradients(links, vocabulary, damping, tolerance)
-
-
-def _by_conjugate_gradients(
-    links: DataFrame, vocabulary: list[Row], damping: float, tolerance: float
-) -> DataFrame:
-    names, degrees, seeds = zip(*vocabulary)
-    degrees = np.array(degrees)
-    slots = local_table(links.sparkSession, enumerate(names), schema(slot=INT, work=STRING))
-    sites = materialize(
-        links.join(slots, "work")
-        .groupBy("object_id")
-        .agg(
-            F.collect_list(F.struct("slot", "weight")).alias("links"),
-            F.sum("weight").alias("degree"),
-        )
+    seed = F.col("work").isin(list(seeds)).cast("double")
+    state, start = materialize_measured(
+        links.groupBy("work")
+        .agg(F.sum("weight").alias("degree"))
+        .withColumns({"x": seed / F.col("degree"), "step": F.lit(0.0)}),
+        n_seeds=F.sum(seed),
     )
+    if not start["n_seeds"]:
+        return links.select("object_id", F.lit(0.0).alias("score")).where(F.lit(False))
 
-    def inflow(x: np.ndarray) -> Column:
-        values = constant_array(x.tolist(), "double")
-        return F.aggregate(
-            "links", F.lit(0.0), lambda total, link: total + link["weight"] * values[link["slot"]]
-        )
-
-    def apply_system(x: np.ndarray) -> np.ndarray:
-        outflow = sites.select((inflow(x) / F.col("degree")).alias("share"), "links")
-        returned = (
-            outflow.select("share", F.inline("links"))
-            .groupBy("slot")
-            .agg(F.sum(F.col("share") * F.col("weight")))
-        )
-        return degrees * x - damping * np.array([value for _, value in sorted(returned.collect())])
-
-    x = _solve(apply_system, np.array(seeds), degrees, tolerance).clip(min=0)
-    return sites.select("object_id", inflow(x / (degrees @ x)).alias("score"))
-
-
-def _solve(
-    apply_system: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """Conjugate gradients with a diagonal preconditioner, down to a relative residual."""
-    x, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    error = initial_error = residual @ direction
-    while error > tolerance**2 * initial_error:
-        image = apply_system(direction)
-        step = error / (direction @ image)
-        x, residual = x + step * direction, residual - step * image
-        previous_error, error = error, residual @ (residual / diagonal)
-        direction = residual / diagonal + error / previous_error * direction
-    return x
-
-
-def _by_power_iteration(
-    links: DataFrame, degrees: DataFrame, damping: float, tolerance: float
-) -> DataFrame:
-    def at_sites(x: DataFrame) -> DataFrame:
-        return (
-            splittable_join(links, x.select("work", "x"), "work")
-            .groupBy("object_id")
-            .agg(
-                F.sum(F.col("weight") * F.col("x")).alias("inflow"),
-                F.sum("weight").alias("degree"),
-            )
-        )
-
-    x = degrees.withColumn("x", F.col("seed") / F.col("degree"))
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        returned = (
-            splittable_join(links, at_sites(x), "object_id")
-            .groupBy("work")
-            .agg(F.sum(F.col("weight") * F.col("inflow") / F.col("degree")).alias("returned"))
+    # The best constants for a system whose eigenvalues lie between 1 - damping and 1.
+    damping = (1 - restart) ** 2
+    root = math.sqrt(1 - damping)
+    pace, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2
+    residual = seed + damping * F.col("returned") - F.col("degree") * F.col("x")
+    step = pace * residual / F.col("degree") + momentum * F.col("step")
+    while True:
+        moved = state.join(_returned(links, state), "work").withColumns(
+            {"x": F.col("x") + step, "step": step, "residual": residual}
         )
-        mass = F.col("seed") + damping * F.col("returned")
-        x, measured = materialize_measured(
-            degrees.join(returned, "work").withColumn("x", mass / F.col("degree")), mass=F.sum(mass)
+        state, measured = materialize_measured(
+            moved.drop("returned"),
+            residual=F.sum(F.abs("residual")),
+            mass=F.sum(F.col("degree") * F.greatest("x", F.lit(0.0))),
         )
-    return at_sites(x).select("object_id", (F.col("inflow") / measured["mass"]).alias("score"))
+        if measured["residual"] <= tolerance * start["n_seeds"]:
+            break
+    inflow = F.sum(F.col("weight") * F.greatest("x", F.lit(0.0)))
+    sites = splittable_join(links, state, "work").groupBy("object_id")
+    return sites.agg((inflow / measured["mass"]).alias("score"))
+
+
+def _returned(links: DataFrame, state: DataFrame) -> DataFrame:
+    """``W' inv(Ds) W x``. The window over a site holds one row for each of its typical works."""
+    site = Window.partitionBy("object_id")
+    share = F.sum(F.col("weight") * F.col("x")).over(site) / F.sum("weight").over(site)
+    return (
+        splittable_join(links, state.select("work", "x"), "work")
+        .select("work", (F.col("weight") * share).alias("returned"))
+        .groupBy("work")
+        .agg(F.sum("returned").alias("returned"))
+    )

@@ -11,7 +11,8 @@ def composed_lower(text: Column) -> Column:
     """Compose the text (NFC) and lower-case it, whatever the locale of the machine."""
     composed = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
     lowered = F.collate(F.lower(F.collate(composed, "UNICODE")), "UTF8_BINARY")
-    return F.when(text.isNotNull(), lowered).cast("string")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).when(~is_ascii, lowered.cast("string"))
 
 
 def folded(text: Column) -> Column:
@@ -28,6 +29,12 @@ def wording(text: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(words)), " ")
 
 
+def all_tokens(text: Column) -> Column:
+    """The text's distinct runs of letters and of digits, lower-cased and sorted."""
+    tokens = F.regexp_extract_all(composed_lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
+    return F.sort_array(F.array_distinct(tokens))
+
+
 def letter_trigrams(text: Column | str) -> Column:
     """The distinct runs of three consecutive letters in the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=(\p{L}{3}))"), 1))

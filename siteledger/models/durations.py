@@ -1,26 +1,29 @@
 """Predicting how many working days a work takes, from its names and planned volume."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.model import SITE_LINE
+from siteledger.model import LINE, SITE_LINE
 from siteledger.operators.facts import complete, since
-from siteledger.plans.scratch import materialize_counted
+from siteledger.plans.joins import splittable_join
+from siteledger.plans.scratch import materialize, materialize_measured
 
 #: Residuals of log days below this are weighted as in least squares, larger ones ever less.
 _ROBUST_BEYOND = 0.1
 
-#: The numeric features are scaled up by this, so that the ridge penalty hardly touches them.
-_UNPENALISED = 10.0
+#: The weight, in well-fitting lines, with which a work's pace is pulled towards its unit's.
+_SHRINKAGE = 0.1
+
+#: The factors on log days that are tried for a line found elsewhere too. The first wins ties.
+_ECHO_FACTORS = (1.0, 0.75, 0.5, 0.25, 0.0)
 
 #: A century. It keeps the prediction for a mistyped volume finite.
 _MAX_DAYS = 36_500.0
 
+_PLAN = [column for column in LINE if column != "object_name"]
+
 
 def line_durations(works: DataFrame) -> DataFrame:
     """The number of dates, ``actual_days``, of every site's work lines."""
@@ -30,61 +33,111 @@ def line_durations(works: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Log days as a linear function of log volume, shifted for each typical work and unit."""
+    """Log days as a linear function of log volume, with its own level for each typical work.
+
+    A line whose names, volume and unit all equal those of a lasting line at another site is an
+    *echo*. It is often a few misfiled reports rather than a work of its own, so its log days are
+    scaled by a learned ``echo_factor``.
+    """
 
-    stages: PipelineModel | None
+    regression: "_Regression"
+    lasting: DataFrame
+    echo_factor: float = 1.0
 
     @classmethod
-    def fit(cls, examples: DataFrame, reweightings: int = 2) -> "DurationModel":
-        """Learn from `line_durations` by ridge regression.
+    def fit(cls, examples: DataFrame, reweightings: int = 3) -> "DurationModel":
+        """Learn from `line_durations`.
 
         Refitting with less weight on large errors keeps abandoned and misfiled lines, which last
         a day whatever their volume, from dragging the estimates down.
         """
-        examples, n_examples = materialize_counted(
-            _with_inputs(examples).select(
-                "_classes", "_has_volume", "_log_volume", F.log("actual_days").alias("label")
-            )
+        examples = _with_inputs(examples).withColumn("_log_days", F.log("actual_days"))
+        regression = _Regression.fit(examples, F.lit(1.0))
+        error = F.abs(F.col("_log_days") - F.col("_estimate"))
+        for _ in range(reweightings):
+            weight = _ROBUST_BEYOND / F.greatest(error, F.lit(_ROBUST_BEYOND))
+            regression = _Regression.fit(regression.estimate(examples), weight)
+
+        lasting = examples.where(F.col("actual_days") > 1).groupBy(*_PLAN)
+        sites = F.array(F.min("object_id"), F.max("object_id")).alias("_sites")
+        model = cls(regression, materialize(lasting.agg(sites)))
+        echoes = model._estimate(examples).where(
+            F.exists("_sites", lambda site: site != F.col("object_id"))
         )
-        if n_examples == 0:
-            return cls(None)
-        encoder = Pipeline(
-            stages=[
-                CountVectorizer(inputCol="_classes", outputCol="_indicators"),
-                VectorAssembler(
-                    inputCols=["_indicators", "_has_volume", "_log_volume"], outputCol="features"
-                ),
+        losses = echoes.agg(
+            *[
+                F.coalesce(F.sum(F.abs(F.col("_log_days") - factor * F.col("_estimate"))), F.lit(0))
+                for factor in _ECHO_FACTORS
             ]
-        ).fit(examples)
-        encoded = encoder.transform(examples)
-        ridge = LinearRegression(regParam=1 / n_examples, standardization=False, weightCol="weight")
-        fitted = ridge.fit(encoded.withColumn("weight", F.lit(1.0)))
-        weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(_ROBUST_BEYOND))
-        for _ in range(reweightings):
-            reweighted = fitted.transform(encoded).withColumn("weight", weight)
-            fitted = ridge.fit(reweighted.drop("prediction"))
-        return cls(PipelineModel([*encoder.stages, fitted]))
+        ).first()
+        losses = [round(loss, 6) for loss in losses]
+        return replace(model, echo_factor=_ECHO_FACTORS[losses.index(min(losses))])
 
     def predict(self, lines: DataFrame) -> DataFrame:
         """Add ``predicted_days``, which is at least 1, and just 1 if nothing was learned."""
-        if self.stages is None:
-            return lines.withColumn("predicted_days", F.lit(1.0))
-        days = F.least(F.greatest(F.exp("prediction"), F.lit(1.0)), F.lit(_MAX_DAYS))
-        scored = self.stages.transform(_with_inputs(lines))
+        factor = F.when(F.isnull("_sites"), 1.0).otherwise(self.echo_factor)
+        days = F.least(F.greatest(F.exp(factor * F.col("_estimate")), F.lit(1.0)), F.lit(_MAX_DAYS))
+        scored = self._estimate(_with_inputs(lines))
         return scored.select(*lines.columns, days.alias("predicted_days"))
 
+    def _estimate(self, lines: DataFrame) -> DataFrame:
+        return splittable_join(self.regression.estimate(lines), self.lasting, _PLAN, "left")
+
+
+@dataclass(frozen=True)
+class _Regression:
+    """A fixed-effects regression, solved in closed form by the within estimator.
+
+    All it needs are weighted sums for each work and unit. They stay a table, so any number of
+    works fits, and only two numbers are collected.
+    """
+
+    sums: DataFrame
+    slope: float
+    intercept: float
+
+    @classmethod
+    def fit(cls, examples: DataFrame, weight: Column) -> "_Regression":
+        x, y = F.col("_log_volume"), F.col("_log_days")
+        terms = {"w": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+        totals = {name: F.coalesce(F.sum(name), F.lit(0.0)) for name in terms}
+        sums, overall = materialize_measured(
+            examples.groupBy("_work", "_unit").agg(
+                *[F.sum(weight * term).alias(name) for name, term in terms.items()]
+            ),
+            **totals,
+        )
+        works = sums.groupBy("_work").agg(*[total.alias(name) for name, total in totals.items()])
+        covariance, variance = works.agg(
+            F.sum(F.expr("xy - x * y / w")), F.sum(F.expr("xx - x * x / w"))
+        ).first()
+        slope = (covariance or 0.0) / ((variance or 0.0) + _SHRINKAGE)
+        return cls(sums, slope, (overall["y"] - slope * overall["x"]) / (overall["w"] or 1.0))
+
+    def estimate(self, lines: DataFrame) -> DataFrame:
+        """Add the ``_estimate`` of log days. An unseen work takes the level of its unit."""
+        level = F.lit(self.intercept)
+        for group in ("_unit", "_work"):
+            offset = F.sum(F.col("y") - self.slope * F.col("x")).alias("offset")
+            seen = F.struct(offset, F.sum("w").alias("weight")).alias(f"{group}_seen")
+            lines = splittable_join(lines, self.sums.groupBy(group).agg(seen), group, "left")
+            own = F.col(f"{group}_seen")
+            pooled = (own["offset"] + _SHRINKAGE * level) / (own["weight"] + _SHRINKAGE)
+            level = F.coalesce(pooled, level)
+        return lines.withColumn("_estimate", level + self.slope * F.col("_log_volume"))
+
 
 def _with_inputs(lines: DataFrame) -> DataFrame:
-    """A work's shift stands for its pace, so it says nothing about a line without a volume."""
+    """A work's level stands for its pace, so all lines without a volume form one class instead."""
     has_volume = F.col("physical_volume") > 0
-    classes = F.array(
-        F.concat_ws(":", F.lit("work"), "granulary_name"),
-        F.concat_ws(":", F.lit("unit"), "measurement_unit"),
-    )
+
+    def class_of(column: str) -> Column:
+        return F.struct(F.when(has_volume, F.col(column)).alias("name"))
+
     return lines.withColumns(
         {
-            "_classes": F.when(has_volume, classes).otherwise(F.array(F.lit("no volume"))),
-            "_has_volume": F.when(has_volume, _UNPENALISED).otherwise(0.0),
-            "_log_volume": _UNPENALISED * F.coalesce(F.log("physical_volume"), F.lit(0.0)),
+            "_work": class_of("granulary_name"),
+            "_unit": class_of("measurement_unit"),
+            "_log_volume": F.coalesce(F.log("physical_volume"), F.lit(0.0)),
         }
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from siteledger.operators.facts import during
 
-#: The usual demand of a weekday is its mean over at most this many recent weeks.
-_USUAL_WEEKS = 52
+#: All weeks count towards the usual demand of a weekday. The weight halves with this many.
+_HALF_LIFE_WEEKS = 26
 
 #: The share of today's departure from the usual demand that is left after one more day.
 _PERSISTENCE = 0.96
@@ -31,17 +31,19 @@ def forecast(
     A day's forecast is the usual demand of its weekday, scaled by how busy the last week was.
     That scale fades towards 1 as the jobs now running come to an end.
     """
-    weeks = min(_USUAL_WEEKS, ((last - first).days + 1) // 7)
-    if weeks < 1:
+    if (last - first).days < 6:
         raise ValueError("A forecast needs at least a week of history")
     age = F.datediff(F.lit(last), "date")
+    decay = 0.5 ** (1 / _HALF_LIFE_WEEKS)
 
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("demand")).otherwise(0))
+    def weekday_mean(day: int) -> Column:
+        ages = range((last.weekday() - day) % 7, (last - first).days + 1, 7)
+        weight = F.pow(F.lit(decay), F.floor(age / 7)) / sum(decay ** (days // 7) for days in ages)
+        return F.sum(F.when(F.weekday("date") == day, weight * F.col("demand")).otherwise(0))
 
-    recent = age < 7 * weeks
-    usual = F.array(*[total(recent & (F.weekday("date") == day)) / weeks for day in range(7)])
-    busy = F.coalesce(F.try_divide(total(age < 7), total(recent) / weeks), F.lit(1.0))
+    means = [weekday_mean(day) for day in range(7)]
+    last_week = F.sum(F.when(age < 7, F.col("demand")).otherwise(0))
+    usual, busy = F.array(*means), F.coalesce(F.try_divide(last_week, sum(means)), F.lit(1.0))
     kinds = (
         during(demand, first, last)
         .groupBy("resource_kind")

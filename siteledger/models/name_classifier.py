@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import heaviest
-from siteledger.functions.text import wording
+from siteledger.functions.text import all_tokens
 from siteledger.model import Level
 from siteledger.operators.catalogue import with_level_names
 from siteledger.plans.joins import broadcast_if_small, splittable_join
@@ -16,6 +16,10 @@ from siteledger.sources.tables import Tables
 #: The share of a name's words taken to be noise, drawn from all names instead of its label's.
 _NOISE_SHARE = 0.3
 
+#: Numbers and words of under three letters may be sizes, but are mostly drawing marks. They are
+#: trusted by the share of a label's works that bear them, after this many works are set aside.
+_MARK_DISCOUNT = 0.9
+
 
 def labelled_works(tables: Tables) -> DataFrame:
     """The ``work_id`` and ``name`` of every named work, and its ``label`` if it has just one."""
@@ -31,7 +35,7 @@ def labelled_works(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class NameClassifier:
-    """Naive Bayes over the words of a name.
+    """Naive Bayes over all words and numbers of a name.
 
     The model is a table of the ``evidence`` that a word gives for a label, because the words grow
     with the data. Smoothing towards the words of all names keeps that table sparse: a word never
@@ -46,7 +50,7 @@ class NameClassifier:
         """Learn from rows with a ``name`` and a ``label``."""
         names = examples.groupBy("name", "label").count()
         # Every name also yields one null word, which counts the works of its label.
-        words = F.array_append(_words(wording(F.col("name"))), F.lit(None).cast("string"))
+        words = F.array_append(all_tokens(F.col("name")), F.lit(None).cast("string"))
         counts = materialize(
             names.withColumn("word", F.explode(words))
             .groupBy("label", "word")
@@ -63,20 +67,23 @@ class NameClassifier:
         )
         overall = counts.groupBy("word").agg((F.sum(n) / F.lit(totals["n_words"])).alias("usual"))
         odds = (1 - _NOISE_SHARE) / _NOISE_SHARE * n / F.col("label_words") / F.col("usual")
+        borne = (n - _MARK_DISCOUNT) / F.col("n_works")
+        trust = F.when(F.col("word").rlike(r"\p{L}{3}"), 1.0).otherwise(borne * borne)
+        weight = (trust * F.log1p(odds)).alias("weight")
         evidence = (
             splittable_join(counts, overall, "word")
             .join(labels, "label")
-            .select("word", "label", F.log1p(odds).alias("weight"), F.log("n_works").alias("prior"))
+            .select("word", "label", weight, F.log("n_works").alias("prior"))
         )
         return cls(broadcast_if_small(evidence), totals["commonest"])
 
     def predict(self, works: DataFrame) -> DataFrame:
         """Add the ``predicted`` label of each row's ``name``. Each wording is scored once."""
-        worded = materialize(works.withColumn("_wording", wording(F.col("name"))))
+        worded = materialize(works.withColumn("_wording", all_tokens(F.col("name"))))
         best = (
             worded.select("_wording")
             .distinct()
-            .withColumn("word", F.explode(_words(F.col("_wording"))))
+            .withColumn("word", F.explode("_wording"))
             .join(self.evidence, "word")
             .groupBy("_wording", "label")
             .agg(F.round(F.sum("weight") + F.max("prior"), 9).alias("score"))
@@ -87,7 +94,3 @@ class NameClassifier:
         return splittable_join(worded, best, "_wording", "left").select(
             *works.columns, predicted.alias("predicted")
         )
-
-
-def _words(worded: Column) -> Column:
-    return F.array_remove(F.split(worded, " "), "")

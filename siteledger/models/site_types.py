@@ -1,36 +1,43 @@
 """Grouping sites into types by their mix of trades."""
 
+from itertools import accumulate
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import constant_array
-from siteledger.plans.scratch import materialize
+from siteledger.model import schema
+from siteledger.plans.joins import splittable_join
+from siteledger.plans.ranking import numbered
+from siteledger.plans.scratch import materialize, materialize_measured
 from siteledger.plans.vocabulary import collect_sorted
 
-#: Profiles are dense vectors with one entry for each trade, of which a catalogue has dozens.
-MAX_TRADES = 4096
-
 
 def trade_profiles(works: DataFrame) -> DataFrame:
-    """Give each site a ``profile``: the share of its rows in each trade, trades in name order."""
+    """Give each site a sparse ``profile``: the ``slot`` of each of its trades and its ``share``.
+
+    Slots number the trades in name order. A profile lists only the site's own trades, so there may
+    be any number overall.
+    """
     counts = materialize(
         works.groupBy("object_id", F.col("typed_lvl2_name").alias("trade")).count().dropna()
     )
-    trades = collect_sorted(counts.select("trade").distinct(), MAX_TRADES)
-    if trades is None:
-        raise ValueError(f"Over {MAX_TRADES} distinct trades; typed_lvl2_name is no classification")
-    sites = counts.groupBy("object_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("trade", "count"))).alias("counts"),
-        F.sum("count").alias("total"),
-    )
+    slots = numbered(counts.select("trade").distinct(), "trade", "slot")
+    entries = F.sort_array(F.collect_list(F.struct("slot", "count")))
+    sites = splittable_join(counts, slots, "trade").groupBy("object_id")
     profile = F.transform(
-        constant_array([row["trade"] for row in trades], "string"),
-        lambda trade: F.coalesce(F.col("counts")[trade], F.lit(0)) / F.col("total"),
+        "entries",
+        lambda own: F.struct(
+            own["slot"].cast("int").alias("slot"), (own["count"] / F.col("total")).alias("share")
+        ),
+    )
+    return sites.agg(entries.alias("entries"), F.sum("count").alias("total")).select(
+        "object_id", profile.alias("profile")
     )
-    return sites.select("object_id", profile.alias("profile"))
 
 
 def cluster_profiles(
@@ -39,10 +46,11 @@ def cluster_profiles(
     """Give each site a ``cluster`` and the ``distance`` of its profile to the cluster's mean.
 
     The best of ``restarts`` runs of k-means is kept. Every cluster is used if there are enough
-    distinct profiles.
+    distinct profiles. Only the ``n_types`` centres are dense.
     """
-    profiles = materialize(profiles)
-    points = profiles.groupBy("profile").count().withColumn("features", array_to_vector("profile"))
+    profiles, measured = materialize_measured(profiles, last=F.max(F.array_max("profile.slot")))
+    features = _sparse_vector((measured["last"] or 0) + 1)
+    points = profiles.groupBy("profile").count().withColumn("features", features)
     points.persist()
     try:
         centres = _centres(points, n_types, restarts, seed)
@@ -50,14 +58,25 @@ def cluster_profiles(
     finally:
         points.unpersist()
     clustered = profiles.withColumn("cluster", _nearest(centres))
-    mean = constant_array(means, "array<double>")[F.col("cluster")]
-    return clustered.select("object_id", "cluster", F.sqrt(_squared_gap(mean)).alias("distance"))
+    distance = F.sqrt(_squared_gaps(means)[F.col("cluster")])
+    return clustered.select("object_id", "cluster", distance.alias("distance"))
+
+
+def _sparse_vector(size: int) -> Column:
+    """The profile as an MLlib vector. JSON is the one way to build that type inside the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("profile.slot").alias("indices"),
+        F.col("profile.share").alias("values"),
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), schema(v=VectorUDT()))["v"]
 
 
 def _centres(points: DataFrame, n_types: int, restarts: int, seed: int) -> list[list[float]]:
-    few = collect_sorted(points.select("profile"), n_types)
+    few = collect_sorted(points.select("profile", "features"), n_types)
     if few is not None:
-        return [row["profile"] for row in few]
+        return sorted(row["features"].toArray().tolist() for row in few)
     k_means = KMeans(k=n_types, weightCol="count", maxIter=100)
     models = (k_means.setSeed(seed + run).fit(points) for run in range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
@@ -65,7 +84,7 @@ def _centres(points: DataFrame, n_types: int, restarts: int, seed: int) -> list[
     # K-means may leave a cluster empty. The worst served profile then opens a new one.
     while len(means := _cluster_means(points, centres)) < n_types:
         farthest = points.orderBy(F.desc(F.array_min(_squared_gaps(means)))).first()
-        centres = [*means, farthest["profile"]]
+        centres = [*means, farthest["features"].toArray().tolist()]
     return centres
 
 
@@ -76,16 +95,24 @@ def _cluster_means(points: DataFrame, centres: list[list[float]]) -> list[list[f
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(
+    with_numbers = F.transform(
         _squared_gaps(centres), lambda gap, number: F.struct(gap, number.alias("number"))
     )
-    return F.array_min(numbered)["number"]
+    return F.array_min(with_numbers)["number"]
 
 
 def _squared_gaps(centres: list[list[float]]) -> Column:
-    return F.transform(constant_array(centres, "array<double>"), _squared_gap)
+    """The gap on the site's own trades, plus what each centre has of all other trades."""
+    # Summed one by one in slot order, as below, so that a profile's gap to itself is exactly 0.
+    norms = [max(accumulate(share * share for share in centre)) for centre in centres]
+
+    def over_own(term) -> Column:
+        return F.aggregate("profile", F.lit(0.0), lambda total, own: total + term(own) * term(own))
 
+    def gap(centre: Column, norm: Column) -> Column:
+        elsewhere = norm - over_own(lambda own: centre[own["slot"]])
+        on_own = over_own(lambda own: own["share"] - centre[own["slot"]])
+        return on_own + F.greatest(elsewhere, F.lit(0.0))
 
-def _squared_gap(centre: Column) -> Column:
-    squares = F.zip_with("profile", centre, lambda own, other: (own - other) * (own - other))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    dense = constant_array(centres, "array<double>")
+    return F.zip_with(dense, constant_array(norms, "double"), gap)

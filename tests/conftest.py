@@ -39,6 +39,19 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The sample tables with nulls, repeated rows and misfiled reports, where they are provided."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else pytest.skip("TEST_DATA_DIR has no odd tables")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Tables of 3,000 sites."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     """Small tables with every kind of dirt that the schemas allow."""

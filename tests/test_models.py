@@ -1,12 +1,13 @@
 """The models beat simple baselines on held-out data, ignore that data, and cope with odd input."""
 
 import datetime
-import os
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from siteledger.models.fleet_forecast import daily_demand, forecast
+from siteledger.models.name_classifier import NameClassifier
 from siteledger.models.site_types import cluster_profiles, trade_profiles
 from siteledger.queries import models
 from siteledger.queries.shared_sql import COMPLETE, DATED, LINE
@@ -54,12 +55,14 @@ def test_machine_hours_beat_the_training_median(spark, sample_dir):
     assert np.abs(predicted - actual).mean() <= 0.7 * np.abs(median - actual).mean()
 
 
-def test_durations_beat_the_training_median(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "large_dir"])
+def test_durations_beat_the_training_median(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     statement = f"""
         SELECT object_id, {LINE}, count(DISTINCT date) FROM works_names_mv
         WHERE {COMPLETE} AND {DATED} GROUP BY ALL"""
-    lines = sql_rows(statement, sample_dir)
-    result = rows_of(models.predict_work_duration(spark, sample_dir))
+    lines = sql_rows(statement, folder)
+    result = rows_of(models.predict_work_duration(spark, folder))
     assert_same_rows([row[:-1] for row in result], [line for line in lines if line[0] % 5 == 0])
     median = np.log(np.median([line[-1] for line in lines if line[0] % 5]))
     actual, predicted = np.log([row[-2:] for row in result]).T
@@ -84,13 +87,12 @@ def test_recommendations_beat_the_most_popular_kinds(spark, sample_dir):
     assert sum(used for *_, used in result) >= 2 * held_out.kind.isin(popular).sum()
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_the_forecast_beats_repeating_the_last_week(spark, large_dir):
     statement = """
         SELECT granulary_name, date, count(DISTINCT object_id) FROM resource_names_mv
         WHERE granulary_name IS NOT NULL GROUP BY ALL"""
-    demand = {(kind, date): sites for kind, date, sites in sql_rows(statement, folder)}
-    result = rows_of(models.forecast_fleet_demand(spark, folder))
+    demand = {(kind, date): sites for kind, date, sites in sql_rows(statement, large_dir)}
+    result = rows_of(models.forecast_fleet_demand(spark, large_dir))
     assert len(result) == 28 * len({kind for kind, _ in demand})
     error = baseline_error = 0
     for kind, date, actual, predicted in result:
@@ -194,3 +196,24 @@ def test_durations_can_be_learned_from_a_single_line(spark, tmp_path):
     rows = [fact(1, 1, "drill"), fact(1, 2, "drill"), fact(5, 1, "pile", physical_volume=1e300)]
     result = models.predict_work_duration(spark, write_tables(tmp_path, works_names_mv=rows))
     assert_same_rows(rows_of(result, "predicted_days"), [(2.0,)])
+
+
+def test_the_first_training_day_counts_towards_the_forecast(spark):
+    first, last = models.DEMAND_TRAINING
+    demand = daily_demand(view(spark, [fact(1, first, "crane")]))
+    predicted = dict(rows_of(forecast(demand, first, last, 7), "date", "predicted"))
+    assert [date.weekday() for date, value in predicted.items() if value > 0] == [first.weekday()]
+
+
+def test_labels_that_differ_only_in_a_number_are_told_apart(spark):
+    examples = spark.sql("VALUES ('Pile Ø180', 'thin'), ('Pile Ø400', 'thick') known(name, label)")
+    asked = spark.sql("VALUES ('pile 400 A7'), ('Ø180 PILE') AS asked(name)")
+    predicted = dict(rows_of(NameClassifier.fit(examples).predict(asked)))
+    assert predicted == {"pile 400 A7": "thick", "Ø180 PILE": "thin"}
+
+
+def test_thousands_of_trades_can_be_clustered(spark):
+    rows = [fact(number % 100, 1, f"rare {number}") for number in range(5000)]
+    rows += [fact(site, 1, f"main {site % 2}") for site in range(100)] * 30
+    types = cluster_profiles(trade_profiles(view(spark, rows)), n_types=2, restarts=1)
+    assert len({(site % 2, cluster) for site, cluster, _ in rows_of(types)}) == 2
