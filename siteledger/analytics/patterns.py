@@ -71,7 +71,9 @@ def frequent_sequences(
         if n_followed == 0:
             break
         candidates = (
-            steps.withColumn("next", F.explode("steps"))
+            _tiled(followed, "steps", "object_id", "prefix")
+            .select("*", F.inline("tile"))
+            .withColumn("next", F.explode("steps"))
             .where(F.col("next.start") > F.col("start"))
             .select("object_id", pattern.alias("prefix"), "next.work", "next.start")
         )
@@ -89,17 +91,16 @@ def precedence(works: DataFrame, min_sites: int = 3) -> DataFrame:
     """
     spans = materialize(_work_spans(works))
     common = spans.groupBy("work").count().where(F.col("count") >= min_sites)
-    tiles = (
+    sites = (
         splittable_join(spans, common, "work", "left_semi")
         .groupBy("object_id")
         .agg(F.collect_list(F.struct("work", "start", "finish")).alias("spans"))
         .select("object_id", F.sort_array("spans").alias("spans"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(1), F.size("spans"), F.lit(_TILE_WORKS))))
     )
     overlap = (F.col("a.start") <= F.col("b.finish")) & (F.col("b.start") <= F.col("a.finish"))
     lags = (
-        spread(tiles, "object_id", "tile")
-        .select("spans", F.explode(F.slice("spans", F.col("tile"), _TILE_WORKS)).alias("a"))
+        _tiled(sites, "spans", "object_id")
+        .select("spans", F.explode("tile").alias("a"))
         .select("a", F.explode("spans").alias("b"))
         .where(F.col("a.work") < F.col("b.work"))
         .groupBy(
@@ -123,6 +124,13 @@ def precedence(works: DataFrame, min_sites: int = 3) -> DataFrame:
     )
 
 
+def _tiled(rows: DataFrame, works: str, *key: str) -> DataFrame:
+    """Repeat each row for every ``tile`` of its array ``works``, dealt over all tasks."""
+    firsts = F.explode(F.sequence(F.lit(1), F.size(works), F.lit(_TILE_WORKS)))
+    dealt = spread(rows.withColumn("tile", firsts), *key, "tile")
+    return dealt.withColumn("tile", F.slice(works, F.col("tile"), _TILE_WORKS))
+
+
 def _work_spans(works: DataFrame) -> DataFrame:
     return (
         since(works)

@@ -1,7 +1,7 @@
 """How each site's work went: as-built bars, progress curves, phases and the critical chain.
 
-Every window and array here holds one entry for each date, or pair of dates, of a line or site. The
-calendar thus bounds them, however many rows a site has.
+Every window and array here holds one entry for each date of a line or site, or a block of fixed
+size. The calendar thus bounds them, however many rows a site has.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from siteledger.model import SITE_LINE, ZERO, Level
 from siteledger.operators.facts import day_sets, since, work_cells
+from siteledger.plans.scratch import materialize, materialize_measured
 
 #: A line with no more than this left of its planned volume is finished.
 FINISHED_WITHIN = 1e-6
@@ -74,12 +75,15 @@ def phases(works: DataFrame, level: Level = Level.PROCESSED) -> DataFrame:
     )
 
 
-def critical_chains(works: DataFrame) -> DataFrame:
+def critical_chains(works: DataFrame, block_intervals: int = 20_000) -> DataFrame:
     """Find each site's longest total duration of tasks done strictly one after another.
 
     A task is a name with a planned volume, and runs from its first productive date to its last.
     Of equally long chains the one with the fewest tasks counts. Tasks with the same dates are
     interchangeable, so a site is reduced to its distinct date intervals before the search.
+
+    The search takes those in blocks of about ``block_intervals``, and carries only the best chain
+    for each finish date from one block to the next.
     """
     productive = since(works).where(F.col("name").isNotNull() & (F.col("fraction") > 0))
     intervals = (
@@ -88,26 +92,26 @@ def critical_chains(works: DataFrame) -> DataFrame:
         .groupBy("object_id", "start", "finish")
         .agg(F.count("*").alias("n_tasks"))
     )
-    steps = (
-        _with_predecessors(intervals)
-        .withColumn("days", _days("start", "finish"))
-        .groupBy("object_id", "finish")
-        .agg(
-            F.collect_list(F.struct("n_before", "days")).alias("tasks"),
-            F.sum("n_tasks").alias("n_tasks"),
-            F.min("start").alias("start"),
-        )
+    blocks, measured = materialize_measured(
+        _finish_blocks(materialize(intervals), block_intervals), last=F.max("block")
     )
-    sites = steps.groupBy("object_id").agg(
+    nothing = F.array(_chain(F.lit(0), F.lit(0))).cast("array<struct<days:int,minus_tasks:int>>")
+    sites = blocks.groupBy("object_id").agg(
         F.sum("n_tasks").alias("n_tasks"),
-        _best_chain(F.sort_array(F.collect_list(F.struct("finish", "tasks")))).alias("chain"),
         _days(F.min("start"), F.max("finish")).alias("span_days"),
+        nothing.alias("best"),
     )
+    for number in range((measured["last"] or 0) + 1):
+        block = blocks.where(F.col("block") == number).select("object_id", "steps")
+        sites = (materialize(sites) if number else sites).join(block, "object_id", "left")
+        best = F.coalesce(F.aggregate("steps", "best", _add_finish), "best")
+        sites = sites.withColumn("best", best).drop("steps")
+    chain = F.element_at("best", -1)
     return sites.select(
         "object_id",
         "n_tasks",
-        F.col("chain.days").alias("chain_days"),
-        (-F.col("chain.minus_tasks")).alias("chain_tasks"),
+        chain["days"].alias("chain_days"),
+        (-chain["minus_tasks"]).alias("chain_tasks"),
         "span_days",
     )
 
@@ -116,31 +120,47 @@ def _days(first: Column | str, last: Column | str) -> Column:
     return F.datediff(last, first) + 1
 
 
-def _with_predecessors(intervals: DataFrame) -> DataFrame:
-    """Add ``n_before``: how many distinct finish dates of the site precede an interval's start."""
-    finishes = intervals.select("object_id", F.col("finish").alias("start")).distinct()
-    is_finish = F.col("finish").isNull()
-    timeline = Window.partitionBy("object_id").orderBy("start", is_finish)
+def _finish_blocks(intervals: DataFrame, block_intervals: int) -> DataFrame:
+    """Gather intervals into ``steps`` by finish date, and consecutive steps into blocks.
+
+    Each interval learns ``n_before``: how many of its site's finish dates precede its start.
+    """
+    earlier = Window.partitionBy("object_id").orderBy("date")
+    calendar = (
+        intervals.unpivot("object_id", ["start", "finish"], "end", "date")
+        .groupBy("object_id", "date")
+        .agg(F.count_if(F.col("end") == "finish").alias("n"))
+        .select(
+            "object_id",
+            "date",
+            (F.count_if(F.col("n") > 0).over(earlier) - F.sign("n")).cast("int").alias("n_before"),
+            F.floor((F.sum("n").over(earlier) - F.col("n")) / block_intervals).alias("block"),
+        )
+    )
+    for end, known in (("start", "n_before"), ("finish", "block")):
+        dates = calendar.select("object_id", F.col("date").alias(end), known)
+        intervals = intervals.join(dates, ["object_id", end])
+    totals = [F.sum("n_tasks").alias("n_tasks"), F.min("start").alias("start")]
+    tasks = F.collect_list(F.struct("n_before", _days("start", "finish").alias("days")))
+    steps = F.sort_array(F.collect_list(F.struct("finish", "tasks")))
     return (
-        intervals.unionByName(finishes, allowMissingColumns=True)
-        .withColumn("n_before", F.count_if(is_finish).over(timeline).cast("int"))
-        .where(~is_finish)
+        intervals.groupBy("object_id", "block", "finish")
+        .agg(tasks.alias("tasks"), *totals)
+        .groupBy("object_id", "block")
+        .agg(steps.alias("steps"), F.max("finish").alias("finish"), *totals)
     )
 
 
-def _best_chain(steps: Column) -> Column:
-    """Weighted interval scheduling: ``best[k]`` is the best chain within the first k finishes."""
+def _chain(days: Column, minus_tasks: Column) -> Column:
+    return F.struct(days.alias("days"), minus_tasks.alias("minus_tasks"))
 
-    def chain(days: Column, minus_tasks: Column) -> Column:
-        return F.struct(days.alias("days"), minus_tasks.alias("minus_tasks"))
 
-    def add_finish(best: Column, step: Column) -> Column:
-        def ending_with(task: Column) -> Column:
-            before = best[task["n_before"]]
-            return chain(before["days"] + task["days"], before["minus_tasks"] - 1)
+def _add_finish(best: Column, step: Column) -> Column:
+    """Weighted interval scheduling: ``best[k]`` is the best chain within the first k finishes."""
 
-        longest = F.array_max(F.transform(step["tasks"], ending_with))
-        return F.array_append(best, F.greatest(F.element_at(best, -1), longest))
+    def ending_with(task: Column) -> Column:
+        before = best[task["n_before"]]
+        return _chain(before["days"] + task["days"], before["minus_tasks"] - 1)
 
-    nothing = F.array(chain(F.lit(0), F.lit(0))).cast("array<struct<days:int,minus_tasks:int>>")
-    return F.element_at(F.aggregate(steps, nothing, add_finish), -1)
+    longest = F.array_max(F.transform(step["tasks"], ending_with))
+    return F.array_append(best, F.greatest(F.element_at(best, -1), longest))

@@ -3,11 +3,15 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.model import TABLE_SCHEMAS
 
+#: Tables that a batch must look into are filed in this many folders. A stored table fixes it.
+SITE_BUCKETS = 32
+
 
 def file_stream(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
@@ -19,6 +23,22 @@ def file_stream(
     return reader.parquet(path)
 
 
+def site_bucket() -> Column:
+    """The ``bucket`` in which the rows of a site are filed."""
+    return F.pmod(F.hash("object_id"), F.lit(SITE_BUCKETS)).alias("bucket")
+
+
+def in_buckets_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow a stored table to the folders of the batch's sites. The others are not opened."""
+    touched = [bucket for (bucket,) in batch.select(site_bucket()).distinct().collect()]
+    return stored.where(F.col("bucket").isin(touched))
+
+
+def filed_by_site(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket``, and gather the rows of each so that it gets few files."""
+    return rows.select("*", site_bucket()).hint("rebalance", "bucket")
+
+
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables lie together in ``folder``.
 

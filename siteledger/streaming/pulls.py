@@ -8,13 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.functions.arrays import empty_array, sorted_set
-from siteledger.model import BIGINT, DATE, DAY, LEVEL_COLUMNS, schema
+from siteledger.model import BIGINT, DATE, DAY, INT, LEVEL_COLUMNS, schema
 from siteledger.operators.catalogue import RESOURCE_CATALOGUE, requested_names
 from siteledger.operators.facts import since
 from siteledger.operators.pulls import pull_sets
 from siteledger.plans.joins import broadcast_if_small
 from siteledger.sources.store import KeyedTable, StoredTable
-from siteledger.streaming.job import StreamJob
+from siteledger.streaming.job import StreamJob, filed_by_site, in_buckets_of
 
 
 class StandingPulls(StreamJob):
@@ -72,7 +72,8 @@ class StandingSearches(StreamJob):
     @cached_property
     def notices(self) -> StoredTable:
         """One notice for each search and site, with the dates known when it was found."""
-        return StoredTable(self.spark, f"{self.folder}/notices", self._FIND, compact_after=32)
+        rows = schema(self._FIND, bucket=INT)
+        return StoredTable(self.spark, f"{self.folder}/notices", rows, ["bucket"], compact_after=32)
 
     def start(self, works: DataFrame, resources: DataFrame, searches: DataFrame) -> StreamingQuery:
         """Follow streams of work rows and resource rows. ``searches`` is shaped like ``pulls``."""
@@ -98,5 +99,6 @@ class StandingSearches(StreamJob):
     def _store(self, batch: DataFrame, number: int) -> bool:
         written = self.finds.upsert(batch, number)
         found = self.finds.read_last_write()
-        self.notices.append(found.join(self.notices.read(), self._KEY, "left_anti"), number)
+        announced = in_buckets_of(self.notices.read(), found)
+        self.notices.append(filed_by_site(found.join(announced, self._KEY, "left_anti")), number)
         return written

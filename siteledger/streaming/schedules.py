@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from siteledger.model import BIGINT, CELL_SCHEMA, DATE, DAY, PIVOT_KEYS, schema
+from siteledger.model import BIGINT, CELL_SCHEMA, DATE, DAY, INT, PIVOT_KEYS, schema
 from siteledger.operators.facts import both_views, complete, since
 from siteledger.operators.schedules import schedule_rows
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.store import KeyedTable
-from siteledger.streaming.job import StreamJob
+from siteledger.streaming.job import StreamJob, filed_by_site, in_buckets_of
 
 
 class LiveSchedules(StreamJob):
@@ -55,10 +55,9 @@ class WorkSpells(StreamJob):
     @cached_property
     def spells(self) -> KeyedTable:
         """The spells of every site, each with its ``dates``."""
-        rows = schema(object_id=BIGINT, dates=T.ArrayType(DATE), n_rows=BIGINT)
-        return KeyedTable(
-            self.spark, f"{self.folder}/spells", rows, key=["object_id"], unique=False
-        )
+        rows = schema(object_id=BIGINT, dates=T.ArrayType(DATE), n_rows=BIGINT, bucket=INT)
+        folder, key = f"{self.folder}/spells", ["bucket", "object_id"]
+        return KeyedTable(self.spark, folder, rows, ["bucket"], key=key, unique=False)
 
     def start(self, works: DataFrame) -> StreamingQuery:
         """Follow a stream of work rows."""
@@ -77,8 +76,9 @@ class WorkSpells(StreamJob):
 
     def _store(self, batch: DataFrame, number: int) -> bool:
         sites = batch.select("object_id").distinct()
+        nearby = in_buckets_of(self.spells.read(), batch)
         known_days = (
-            splittable_join(self.spells.read(), sites, "object_id", "left_semi")
+            splittable_join(nearby, sites, "object_id", "left_semi")
             .select("*", F.posexplode("dates").alias("place", "date"))
             .select(*DAY, F.when(F.col("place") == 0, F.col("n_rows")).otherwise(0).alias("n_rows"))
         )
@@ -94,4 +94,4 @@ class WorkSpells(StreamJob):
             .groupBy("object_id", "spell")
             .agg(F.collect_list("date").alias("dates"), F.sum("n_rows").alias("n_rows"))
         )
-        return self.spells.upsert(spells, number)
+        return self.spells.upsert(filed_by_site(spells), number)

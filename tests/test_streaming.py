@@ -5,11 +5,11 @@ import datetime
 import pytest
 
 from siteledger.operators.pulls import pull_table
-from siteledger.streaming.job import file_stream
+from siteledger.streaming.job import file_stream, in_buckets_of
 from siteledger.streaming.pulls import StandingPulls, StandingSearches
 from siteledger.streaming.reports import LatestReports, ReportingDelay, WorkFactFeed
 from siteledger.streaming.schedules import LiveSchedules, WorkSpells
-from tests.builders import fact, jan, tables_of, write_table
+from tests.builders import fact, jan, tables_of, view, write_table
 from tests.comparison import assert_same_rows, rows_of
 
 VIEWS = ["works_names_mv", "resource_names_mv"]
@@ -124,4 +124,14 @@ def test_a_site_is_announced_once_although_its_dates_move(spark, tmp_path):
     assert rows_of(feed.deliver([], [fact(1, 7, "crane")])) == [(0, 1, jan(5), jan(7))]
     feed.replay_last_batch()
     assert rows_of(feed.deliver([fact(1, 2, "pile")], [])) == [(0, 1, jan(2), jan(7))]
-    assert rows_of(feed.job.notices.read()) == [(0, 1, jan(5), jan(7))]
+    assert rows_of(feed.job.notices.read().drop("bucket")) == [(0, 1, jan(5), jan(7))]
+
+
+def test_a_batch_opens_only_the_bucket_of_its_site(spark, tmp_path):
+    feed = Feed(spark, tmp_path, WorkSpells, VIEWS[:1])
+    feed.deliver([fact(1, 1, "drill")])
+    (first_site,) = tmp_path.glob("job/spells/*/*/bucket=*/*.parquet")
+    first_site.write_bytes(b"corrupted on purpose for the test")
+    feed.deliver([fact(2, 1, "drill")])
+    nearby = in_buckets_of(feed.job.spells.read(), view(spark, [fact(2, 9, "pile")]))
+    assert rows_of(nearby, "object_id", "dates") == [(2, [jan(1)])]
