@@ -1,13 +1,14 @@
 """Construction schedule history on Spark. `SiteHistory` is the place to start."""
 
 from siteledger.history import NoSitesFound, SiteHistory
-from siteledger.model import NO_LIMIT, Level
+from siteledger.model import NO_LIMIT, CustomLevel, Level
 from siteledger.operators.pivot import Pivots
 from siteledger.session import build_session
 from siteledger.sources.tables import SchemaError, Tables
 
 __all__ = [
     "NO_LIMIT",
+    "CustomLevel",
     "Level",
     "NoSitesFound",
     "Pivots",

@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from siteledger.jobs import exports
-from siteledger.jobs.fact_views import StoredViews, store_facts
+from siteledger.history import SiteHistory
+from siteledger.jobs import exports, fact_views, repairs
 from siteledger.jobs.paged_export import PagedExport
-from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START
+from siteledger.jobs.sheets import write_sheets
+from siteledger.model import DEFAULT_PAGE_SIZE, FACT_VIEWS, HISTORY_START, LEVEL_COLUMNS, Level
 from siteledger.operators.journal import resource_facts, work_facts
 from siteledger.quality import journal
 from siteledger.queries import analytics, lookups, models, pulls, schedules, steps, upkeep
@@ -32,17 +33,16 @@ QUERIES: dict[str, Callable] = {
 }
 
 _JOURNAL = ["work_completeness", "resource_usage"]
-_VIEWS = ["works_names_mv", "resource_names_mv"]
 
 #: Each streaming job with the tables that it follows and the static input that it takes.
 _STREAMS = {
     "work-facts": (WorkFactFeed, _JOURNAL[:1], lambda tables: [tables]),
     "latest-reports": (LatestReports, _JOURNAL[:1], lambda tables: []),
     "reporting-delay": (ReportingDelay, _JOURNAL, lambda tables: [tables.object_day]),
-    "schedules": (LiveSchedules, _VIEWS, lambda tables: []),
-    "spells": (WorkSpells, _VIEWS[:1], lambda tables: []),
-    "pulls": (StandingPulls, _VIEWS[:1], lambda tables: [tables.pulls]),
-    "searches": (StandingSearches, _VIEWS, lambda tables: [tables.pulls]),
+    "schedules": (LiveSchedules, FACT_VIEWS, lambda tables: []),
+    "spells": (WorkSpells, FACT_VIEWS[:1], lambda tables: []),
+    "pulls": (StandingPulls, FACT_VIEWS[:1], lambda tables: [tables.pulls]),
+    "searches": (StandingSearches, FACT_VIEWS, lambda tables: [tables.pulls]),
 }
 
 _ARGUMENTS = {
@@ -50,6 +50,17 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "--data": {"required": True, "help": "folder of the input tables, each <table>.parquet"},
     "--out": {"required": True, "help": "folder to write to"},
+    "--views": {"help": "folder of stored fact views to use instead of those in --data"},
+    "--sites": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
+    "--work-ids": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
+    "--resource-ids": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
+    "--works": {"nargs": "+", "default": (), "metavar": "NAME"},
+    "--resources": {"nargs": "+", "default": (), "metavar": "NAME"},
+    "--pull": {"nargs": "+", "action": "append", "metavar": "WORK", "help": "repeat for each pull"},
+    "--level": {"choices": LEVEL_COLUMNS, "default": Level.GRANULARY.column},
+    "--both": {"action": "store_true", "help": "require a named work and a named resource"},
+    "--batch-size": {"type": int, "default": 1, "help": "sites that share a pivot; -1 for all"},
+    "--log": {"help": "log of the pulls not found; by default <out>/_misses"},
     "--inbox": {"required": True, "help": "folder in which files arrive"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--slices": {"type": int, "default": 8, "help": "parts in which to read the view"},
@@ -83,19 +94,71 @@ def export_pages(
     PagedExport(spark, out).run(Tables.from_parquet(spark, data), page_size, instalments)
 
 
+def search_sheets(
+    spark: SparkSession,
+    data: str,
+    views: str | None,
+    out: str,
+    sites: Sequence[int],
+    work_ids: Sequence[int],
+    resource_ids: Sequence[int],
+    works: Sequence[str],
+    resources: Sequence[str],
+    level: str,
+    both: bool,
+    **sizes: int,
+) -> None:
+    """Save one sheet for each page of listed sites, or of those found by ids or by names."""
+    if [bool(sites), bool(work_ids or resource_ids), bool(works or resources)].count(True) != 1:
+        raise SystemExit("Give either sites, or work and resource ids, or work and resource names")
+    if both and not (works and resources):
+        raise SystemExit("--both needs --works and --resources")
+    history = SiteHistory.from_parquet(spark, data, views)
+    if sites:
+        pivots = history.schedules_of(sites, **sizes)
+    elif works or resources:
+        pivots = history.search_by_names(works, resources, level, both, **sizes)
+    else:
+        pivots = history.search_by_ids(work_ids, resource_ids, level, **sizes)
+    write_sheets(pivots, out)
+
+
+def pull_sheets(
+    spark: SparkSession,
+    data: str,
+    views: str | None,
+    out: str,
+    pull: Sequence[Sequence[str]] | None,
+    resources: Sequence[str],
+    level: str,
+    log: str | None,
+) -> None:
+    """Save one sheet for each given pull, or for each standing one, and log those not found."""
+    history = SiteHistory.from_parquet(spark, data, views)
+    log_path = log or f"{out}/_misses"
+    pivots = history.pull_schedules(pull or history.tables.pulls, resources, level, log_path)
+    write_sheets(pivots, out)
+
+
 def build_facts(spark: SparkSession, data: str, out: str) -> None:
-    """Turn the journal into work and resource view rows."""
+    """Turn the journal into work and resource views that --views can name."""
     tables = Tables.from_parquet(spark, data)
-    store_facts(work_facts(tables), f"{out}/works")
-    store_facts(resource_facts(tables), f"{out}/resources")
+    fact_views.store_views(work_facts(tables), resource_facts(tables), out)
 
 
 def refresh_views(spark: SparkSession, data: str, out: str) -> None:
-    """Merge the journal into working copies of the views, making the copies if there are none."""
-    tables, views = Tables.from_parquet(spark, data), StoredViews(spark, out)
-    if not views.table.commits():
-        views.copy_from(tables)
-    views.refresh(tables)
+    """Merge the journal into copies of the views that --views can name."""
+    fact_views.refresh_views(Tables.from_parquet(spark, data), out)
+
+
+def merge_sites(spark: SparkSession, data: str, out: str) -> None:
+    """Fold sites that are registered twice into one id, in views that --views can name."""
+    repairs.merge_sites(Tables.from_parquet(spark, data), out)
+
+
+def fill_names(spark: SparkSession, data: str, out: str) -> None:
+    """Copy the work view with its missing granulary names predicted."""
+    repairs.fill_granulary_names(Tables.from_parquet(spark, data), out)
 
 
 def check_links(spark: SparkSession, data: str, out: str) -> None:
@@ -134,8 +197,15 @@ _COMMANDS = {
     export: ["--data", "--out"],
     export_sheets: ["--data", "--out"],
     export_pages: ["--data", "--out", "--page-size", "--instalments"],
+    search_sheets: [
+        *("--data", "--views", "--out", "--sites", "--work-ids", "--resource-ids", "--works"),
+        *("--resources", "--level", "--both", "--page-size", "--batch-size"),
+    ],
+    pull_sheets: ["--data", "--views", "--out", "--pull", "--resources", "--level", "--log"],
     build_facts: ["--data", "--out"],
     refresh_views: ["--data", "--out"],
+    merge_sites: ["--data", "--out"],
+    fill_names: ["--data", "--out"],
     check_links: ["--data", "--out"],
     load_replies: ["--inbox", "--out"],
     extract: ["--url", "--out", "--slices", "--start"],

@@ -38,20 +38,18 @@ def jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
     return shared / (size_a + size_b - shared)
 
 
-def amounts_by_date() -> Column:
-    """Aggregate the cells of one line into a map from ``date`` to ``fraction``."""
-    return F.map_from_entries(F.collect_list(F.struct("date", "fraction")))
+def scattered(slots: Column, values: Column) -> Column:
+    """Lay ``values`` out at their ascending ``slots``, counted from 1, with nulls between."""
 
+    def laid_out(known: Column) -> Column:
+        def padded(value: Column, place: Column) -> Column:
+            gap = known[place] - F.coalesce(F.get(known, place - 1), F.lit(0)) - 1
+            return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), value)
 
-def scattered(entries: Column) -> Column:
-    """Lay sorted ``(slot, value)`` entries out as an array, slots from 1, with nulls between."""
+        return F.flatten(F.transform(values, padded))
 
-    def padded(entry: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get(entries, place - 1)["slot"], F.lit(0))
-        gap = F.array_repeat(F.lit(None).cast("double"), entry["slot"] - previous - 1)
-        return F.array_append(gap, entry["value"])
-
-    return F.flatten(F.transform(entries, padded))
+    # Passing the slots as an argument has them worked out once, not once for every value.
+    return F.transform(F.array(slots), laid_out)[0]
 
 
 def heaviest(value: str, weight: str) -> Column:

@@ -4,11 +4,12 @@ import datetime
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs.miss_log import log_misses
-from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START, Level
+from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START, AnyLevel, Level, as_level
 from siteledger.operators import batching, catalogue, pulls, selection
 from siteledger.operators.facts import named, of_sites
 from siteledger.operators.pivot import Pivots
@@ -38,9 +39,13 @@ class SiteHistory:
     start: datetime.date = HISTORY_START
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "SiteHistory":
-        """Open the history kept as ``<folder>/<table>.parquet``."""
-        return cls(Tables.from_parquet(spark, folder))
+    def from_parquet(cls, spark: SparkSession, folder: str, views: str | None = None) -> Self:
+        """Open the history kept as ``<folder>/<table>.parquet``.
+
+        ``views`` names a folder of built, refreshed or merged fact views to use instead.
+        """
+        tables = Tables.from_parquet(spark, folder)
+        return cls(tables.with_views_in(views) if views else tables)
 
     def schedules_of(
         self, object_ids: Sequence[int], page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1
@@ -63,7 +68,7 @@ class SiteHistory:
         self,
         work_ids: Sequence[int],
         resource_ids: Sequence[int] = (),
-        level: Level | str = Level.GRANULARY,
+        level: AnyLevel = Level.GRANULARY,
         page_size: int = DEFAULT_PAGE_SIZE,
         batch_size: int = 1,
     ) -> Pivots:
@@ -80,7 +85,7 @@ class SiteHistory:
         self,
         works: Sequence[str] = (),
         resources: Sequence[str] = (),
-        level: Level | str = Level.GRANULARY,
+        level: AnyLevel = Level.GRANULARY,
         require_both: bool = False,
         page_size: int = DEFAULT_PAGE_SIZE,
         batch_size: int = 1,
@@ -97,7 +102,7 @@ class SiteHistory:
         self,
         work_pulls: DataFrame | Sequence[Sequence[str]],
         resources: Sequence[str] = (),
-        level: Level | str = Level.GRANULARY,
+        level: AnyLevel = Level.GRANULARY,
         log_path: str | None = None,
         anchored: bool = False,
         separate_sites: bool = False,
@@ -115,10 +120,11 @@ class SiteHistory:
         if isinstance(work_pulls, DataFrame):
             if len(resources) > 0:
                 raise ValueError("A table of pulls lists its resources in its own rows")
-            table, levels = work_pulls, tuple(Level)
+            by_column = {known.column: known for known in (*Level, as_level(level))}
+            table, levels = work_pulls, list(by_column.values())
         else:
             table = pulls.pull_table(self.tables.spark, work_pulls, resources, level)
-            levels = (Level(level),)
+            levels = (as_level(level),)
             if len(resources) > 0:
                 # The same list holds for all pulls, so it can already filter the scan.
                 resource_view = named(resource_view, resources)
@@ -128,9 +134,9 @@ class SiteHistory:
         build = pulls.anchored_pull_schedules if anchored else pulls.pull_schedules
         return build(work_view, resource_view, table, days, separate_sites)
 
-    def work_names(self, level: Level | str = Level.GRANULARY) -> DataFrame:
+    def work_names(self, level: AnyLevel = Level.GRANULARY) -> DataFrame:
         """The distinct catalogue names at a level."""
-        return catalogue.work_names(self.tables.work_levels, level)
+        return catalogue.work_names(self.tables, level)
 
     def resource_names(self, resource_type: str = "granulary") -> DataFrame:
         """The distinct names in the resource catalogue."""

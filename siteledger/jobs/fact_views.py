@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.model import DAY, FACT_SCHEMA, TAGGED_FACT_SCHEMA
+from siteledger.model import DAY, FACT_COLUMNS, FACT_VIEWS, TAGGED_FACT_SCHEMA
 from siteledger.operators.facts import both_views
 from siteledger.operators.journal import resource_facts, work_facts
-from siteledger.sources.store import KeyedTable, StoredTable
+from siteledger.sources.publishing import publish, publish_table
+from siteledger.sources.store import KeyedTable
 from siteledger.sources.tables import Tables
 
 _SITE = ["is_work", "object_id"]
@@ -17,9 +18,29 @@ def store_facts(facts: DataFrame, folder: str) -> DataFrame:
 
     Each file is sorted by site and date, so that a lookup of a few sites skips most row groups.
     """
-    table = StoredTable(facts.sparkSession, folder, FACT_SCHEMA)
-    table.replace(facts.sortWithinPartitions(*DAY))
-    return table.read()
+    return publish_table(_filed(facts), folder)
+
+
+def store_views(works: DataFrame, resources: DataFrame, folder: str) -> None:
+    """Make these the two views in ``folder``, for `Tables.with_views_in` or any Parquet reader."""
+
+    def write(path: str) -> None:
+        for name, facts in zip(FACT_VIEWS, (works, resources)):
+            _filed(facts).write.parquet(f"{path}/{name}.parquet")
+
+    publish(works.sparkSession, folder, write)
+
+
+def refresh_views(tables: Tables, folder: str) -> None:
+    """Merge the journal into the working copies under ``folder``, and `store_views` the result.
+
+    The first run makes the working copies from the views in ``tables``.
+    """
+    working = StoredViews(tables.spark, f"{folder}/_working")
+    if not working.table.commits():
+        working.copy_from(tables)
+    working.refresh(tables)
+    store_views(*working.views(), folder)
 
 
 class StoredViews:
@@ -55,6 +76,10 @@ class StoredViews:
         return tuple(rows.where(F.col("is_work") == flag).drop("is_work") for flag in (True, False))
 
 
+def _filed(facts: DataFrame) -> DataFrame:
+    return facts.select(*FACT_COLUMNS).sortWithinPartitions(*DAY)
+
+
 def _changes(old: DataFrame, fresh: DataFrame) -> DataFrame:
     def marked(rows: DataFrame, is_fresh: bool) -> DataFrame:
         return rows.select(*_SITE, "date", F.lit(is_fresh).alias("is_fresh"))

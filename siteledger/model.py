@@ -5,8 +5,10 @@ site's schedule, and a *cell* is the mean amount reported for a line on one date
 """
 
 import datetime
+from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Schedules start here unless told otherwise. Earlier dates are data-entry placeholders.
@@ -56,6 +58,27 @@ class Level(Enum):
         return level
 
 
+@dataclass(frozen=True, eq=False)
+class CustomLevel:
+    """A caller's own classification, accepted wherever a search, pull or listing takes a level.
+
+    It is a ``column`` of the work view, a ``catalogue`` of ``id`` and ``name``, and the ``link``
+    column of ``work_info`` that points into the catalogue.
+    """
+
+    column: str
+    catalogue: DataFrame
+    link: str
+
+
+AnyLevel = Level | CustomLevel | str
+
+
+def as_level(level: AnyLevel) -> Level | CustomLevel:
+    """A level as given, or the built-in one with that column."""
+    return level if isinstance(level, CustomLevel) else Level(level)
+
+
 LEVEL_COLUMNS = tuple(level.column for level in Level)
 
 BIGINT = T.LongType()
@@ -93,6 +116,8 @@ CELL_SCHEMA = schema(
     schema(object_id=BIGINT, is_work=BOOLEAN), LINE_SCHEMA, date=DATE, fraction=DOUBLE
 )
 
+FACT_VIEWS = ("works_names_mv", "resource_names_mv")
+
 TABLE_SCHEMAS = {
     "works_names_mv": FACT_SCHEMA,
     "resource_names_mv": FACT_SCHEMA,

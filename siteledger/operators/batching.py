@@ -57,14 +57,19 @@ def date_aligned_pages(works: DataFrame, page_size: int, key: str = "object_id")
     Where a page ends depends on where it began, which no window can express. The packing is a
     fold over the daily row counts, whose number is bounded by the calendar.
     """
+    return pages_of_days(works.select(key, "date", F.lit(1).alias("n_rows")), page_size, key)
+
+
+def pages_of_days(counts: DataFrame, page_size: int, key: str = "object_id") -> DataFrame:
+    """The `date_aligned_pages` of work rows that are already counted, as ``n_rows``."""
     check_size(page_size, "page size")
-    dated = works.where(F.col("date").isNotNull())
+    dated = counts.where(F.col("date").isNotNull())
     if page_size == NO_LIMIT:
         return work_ranges(dated, key).select(key, F.lit(0).alias("page"), "from_date", "to_date")
     days = F.sort_array(F.collect_list(F.struct("date", "n_rows")))
     schedules = (
         dated.groupBy(key, "date")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("n_rows").alias("n_rows"))
         .groupBy(key)
         .agg(_page_starts(days, page_size).alias("starts"), F.max("date").alias("last_date"))
     )
@@ -88,6 +93,15 @@ def first_work_rows(works: DataFrame, limit: int, key: str = "object_id") -> Dat
     return top_per_group(early, [key], order, limit).select(*works.columns)
 
 
+def first_page_rows(works: DataFrame, page_size: int, key: str = "object_id") -> DataFrame:
+    """The `first_work_rows`, less their last date if, and only if, they fill the page.
+
+    A short schedule thus comes whole, and no day is cut. A first day that fills the page stays.
+    """
+    pages = date_aligned_pages(works, page_size, key)
+    return interval_join(works, pages.where(F.col("page") == 0), key).select(*works.columns)
+
+
 def without_last_date(works: DataFrame, key: str = "object_id") -> DataFrame:
     """Keep the rows before each schedule's latest date, on which reports may still be coming in."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import empty_array, name_set, sorted_set
-from siteledger.model import Level
+from siteledger.model import AnyLevel, CustomLevel, Level
 from siteledger.operators.facts import named
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.tables import Tables
@@ -23,9 +23,16 @@ def level_entries(work_levels: DataFrame, level: Level | str) -> DataFrame:
     return work_levels.where(F.col("name_level") == Level(level).column).select("id", "name")
 
 
-def work_names(work_levels: DataFrame, level: Level | str = Level.GRANULARY) -> DataFrame:
+def entries_of(tables: Tables, level: AnyLevel) -> DataFrame:
+    """Like `level_entries`, for a built-in level or the caller's own."""
+    if isinstance(level, CustomLevel):
+        return level.catalogue.select("id", "name")
+    return level_entries(tables.work_levels, level)
+
+
+def work_names(tables: Tables, level: AnyLevel = Level.GRANULARY) -> DataFrame:
     """The distinct work names at a level, whether used or not."""
-    return level_entries(work_levels, level).select("name").distinct()
+    return entries_of(tables, level).select("name").distinct()
 
 
 def resource_names(basic_resources: DataFrame, resource_type: str = "granulary") -> DataFrame:

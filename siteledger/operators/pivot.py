@@ -1,112 +1,112 @@
 """From long cells to the shapes that people read: wide pivots, dense series and month sheets.
 
-A line holds only its own cells through every shuffle and sort, and is widened in the last
-projection. No list of cells or dates is longer than the calendar.
+Cells are gathered into sparse lines once, and both the dates and the rows of a pivot are taken from
+those. A line is widened only in the last projection, and no list is longer than the calendar.
 """
 
 import datetime
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.arrays import amounts_by_date, constant_array, scattered, sorted_set
+from siteledger.functions.arrays import constant_array, scattered, sorted_set
 from siteledger.model import PIVOT_KEYS, SITE_LINE
-from siteledger.operators.facts import complete, mean_cells
+from siteledger.operators.facts import mean_cells
 from siteledger.plans.joins import splittable_join
+from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize
 from siteledger.plans.vocabulary import collect_sorted
 
 DAY_COLUMNS = tuple(f"d{day:02}" for day in range(1, 32))
 
 _MAX_WIDTH_SETTING = "spark.sql.pivotMaxValues"
+_SITE_KEYS = ("object_id", *PIVOT_KEYS)
 
 
 @dataclass(frozen=True)
 class Pivots:
     """Any number of pivots, held as one long table.
 
-    ``cells`` has the ``labels`` that tell the pivots apart, the pivot keys, ``date`` and
-    ``fraction``. Use it for bulk work, and `pivot` or iteration to look at pivots one by one.
+    ``all_cells`` has the ``labels`` that tell the pivots apart, the pivot keys, ``date`` and
+    ``fraction``. Use `cells` or `jobs.sheets.write_sheets` for bulk work, and `pivot` or iteration
+    to look at pivots one by one.
     """
 
-    cells: DataFrame
+    all_cells: DataFrame
     labels: Sequence[str]
+    shows_works: bool = True
+
+    @property
+    def cells(self) -> DataFrame:
+        """The cells of the lines shown, in long form."""
+        return self._shown(self.all_cells)
+
+    def resources_only(self) -> "Pivots":
+        """The same pivots, with the same date columns, without their work lines."""
+        return replace(self, shows_works=False)
 
     def wide(
         self, dates: Sequence[datetime.date] | None = None, fill: float | None = None
     ) -> DataFrame:
-        """All pivots in one wide table, with their labels in front."""
-        return widen(self.cells, self._keys(), dates, fill)
+        """All pivots in one sorted table: labels, keys and a ``yyyy-MM-dd`` column for each date.
+
+        Naming ``dates`` fixes the columns and filters the scans; a line without a cell on any of
+        them is left out. Empty cells hold ``fill``.
+        """
+        keys = self.keys()
+        if dates is None:
+            lines = materialize(_sparse_lines(self.all_cells, keys))
+            dates = _dates_present(lines)
+        else:
+            dates = sorted(set(dates))
+            lines = _sparse_lines(self.all_cells.where(F.col("date").isin(dates)), keys)
+        ordered = self._shown(lines).orderBy(*keys)
+        wide = _with_columns(ordered, keys, _slots_by_day(dates), list(map(str, dates)))
+        return wide if fill is None else wide.fillna(float(fill))
 
     def pivot(self, fill: float | None = None, **label: int) -> DataFrame:
         """One pivot with only its own dates, for example ``pivot(object_id=3, page=0)``."""
         if set(label) != set(self.labels):
             raise ValueError(f"A pivot is chosen by {', '.join(self.labels)}")
-        return self._one(self.cells, label, None, fill)
-
-    def resources_only(self) -> "Pivots":
-        """The same pivots without their work lines."""
-        return Pivots(self.cells.where(~F.col("is_work")), self.labels)
+        return replace(self, all_cells=_labelled(self.all_cells, label), labels=()).wide(fill=fill)
 
-    def __iter__(self) -> Iterator[tuple[dict[str, int], DataFrame]]:
-        """Yield each label with its pivot, in order. The cells are computed only once."""
-        stored = materialize(self.cells.orderBy(*self.labels))
-        index = pivot_dates(stored, self.labels).orderBy(*self.labels)
-        for entry in index.toLocalIterator():
-            label = {name: entry[name] for name in self.labels}
-            yield label, self._one(stored, label, entry["dates"], None)
-
-    def _keys(self) -> list[str]:
-        return [name for name in self.cells.columns if name not in ("date", "fraction")]
-
-    def _one(
-        self, cells: DataFrame, label: dict, dates: list | None, fill: float | None
-    ) -> DataFrame:
-        for name, value in label.items():
-            cells = cells.where(F.col(name) == value)
-        return widen(cells, [key for key in self._keys() if key not in label], dates, fill)
-
-
-def pivot_rows(rows: DataFrame, fill: float | None = None) -> DataFrame:
-    """Pivot any view rows that carry ``is_work``. Sites that share a name share their lines."""
-    return widen(mean_cells(rows, PIVOT_KEYS), PIVOT_KEYS, dates_present(complete(rows)), fill)
+    def keys(self) -> list[str]:
+        """The columns that identify a line, labels included."""
+        return [name for name in self.all_cells.columns if name not in ("date", "fraction")]
 
+    def lines_and_dates(self) -> tuple[DataFrame, DataFrame]:
+        """The lines shown, each with its own ``cells``, and the ascending ``dates`` of each pivot.
 
-def widen(
-    cells: DataFrame,
-    keys: Sequence[str],
-    dates: Sequence[datetime.date] | None = None,
-    fill: float | None = None,
-) -> DataFrame:
-    """Give one row for each key, sorted, and one ``yyyy-MM-dd`` column for each date, ascending.
+        The cells are computed once for both.
+        """
+        lines = materialize(_sparse_lines(self.all_cells, self.keys()))
+        days = lines.select(*self.labels, F.explode("cells.date").alias("date")).distinct()
+        return self._shown(lines), days.groupBy(*self.labels).agg(sorted_set("date").alias("dates"))
 
-    Passing ``dates`` saves the job that finds them and fixes the schema. Empty cells hold ``fill``.
-    """
-    dates = dates_present(cells) if dates is None else sorted(set(dates))
-    slot = F.array_position(constant_array(map(str, dates), "date"), F.col("date")).cast("int")
-    # One shuffle by key range serves both the grouping and the sort.
-    lines = _slotted_lines(cells.repartitionByRange(*keys), keys, slot).orderBy(*keys)
-    wide = _with_slot_columns(lines, keys, [str(date) for date in dates])
-    return wide if fill is None else wide.fillna(float(fill))
+    def __iter__(self) -> Iterator[tuple[dict[str, int], DataFrame]]:
+        """Yield each label with its pivot, in order.
 
+        All lines are grouped and stored by label once, so a pivot is one pruned scan by one task.
+        """
+        lines, index = self.lines_and_dates()
+        lines = materialize(lines.orderBy(*self.keys()))
+        keys = [key for key in self.keys() if key not in self.labels]
+        for entry in index.orderBy(*self.labels).toLocalIterator():
+            label, dates = {name: entry[name] for name in self.labels}, entry["dates"]
+            own = _labelled(lines, label).coalesce(1).sortWithinPartitions(*keys)
+            yield label, _with_columns(own, keys, _slots_by_day(dates), list(map(str, dates)))
 
-def dates_present(cells: DataFrame) -> list[datetime.date]:
-    """The distinct dates, ascending. Fails beyond the session's limit on the width of a pivot."""
-    limit = int(cells.sparkSession.conf.get(_MAX_WIDTH_SETTING))
-    dates = collect_sorted(cells.select("date").distinct(), limit)
-    if dates is None:
-        raise ValueError(
-            f"A pivot of over {limit} dates; name the dates wanted or raise {_MAX_WIDTH_SETTING}"
-        )
-    return [row["date"] for row in dates]
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows if self.shows_works else rows.where(~F.col("is_work"))
 
 
-def pivot_dates(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The date columns that each pivot has, as an ascending array ``dates``."""
-    days = complete(rows).select(*labels, "date").distinct()
-    return days.groupBy(*labels).agg(sorted_set("date").alias("dates"))
+def pivot_rows(
+    rows: DataFrame, fill: float | None = None, dates: Sequence[datetime.date] | None = None
+) -> DataFrame:
+    """Pivot any view rows that carry ``is_work``. Sites that share a name share their lines."""
+    return Pivots(mean_cells(rows, PIVOT_KEYS), ()).wide(dates, fill)
 
 
 def resource_series(rows: DataFrame) -> DataFrame:
@@ -114,49 +114,82 @@ def resource_series(rows: DataFrame) -> DataFrame:
 
     ``dates`` are all dates of the site's pivot, and ``fractions`` holds zero in the empty cells.
     """
-    lines = _sparse_lines(mean_cells(rows.where(~F.col("is_work")), SITE_LINE), SITE_LINE)
-    dated = splittable_join(lines, pivot_dates(rows, ["object_id"]), "object_id")
-    return dated.select(*SITE_LINE, "dates", _dense(0.0).alias("fractions"))
+    lines, dates = _site_pivots(rows).resources_only().lines_and_dates()
+    filled = F.transform(dense_cells(), lambda cell: F.coalesce(cell, F.lit(0.0)))
+    dated = splittable_join(lines, dates, "object_id")
+    return dated.select(*SITE_LINE, "dates", filled.alias("fractions"))
 
 
 def previews(rows: DataFrame, n_lines: int = 5) -> DataFrame:
-    """Give the first lines of each site's sorted pivot, with one of ``cells`` for each date.
-
-    Spark applies the limit on the rank in each task too, so only cells of likely lines move on.
-    """
-    position = F.dense_rank().over(Window.partitionBy("object_id").orderBy(*PIVOT_KEYS))
-    shown = (
-        mean_cells(rows, ["object_id", *PIVOT_KEYS])
-        .withColumn("position", position)
-        .where(F.col("position") <= n_lines)
-    )
-    keys = ["object_id", "position", *PIVOT_KEYS]
-    dated = _sparse_lines(shown, keys).join(pivot_dates(rows, ["object_id"]), "object_id")
-    return dated.select(*keys, _dense(None).alias("cells"))
+    """Give the first lines of each site's sorted pivot, with one of ``cells`` for each date."""
+    lines, dates = _site_pivots(rows).lines_and_dates()
+    first = top_per_group(lines, ["object_id"], PIVOT_KEYS, n_lines).join(dates, "object_id")
+    return first.select("object_id", "position", *PIVOT_KEYS, dense_cells().alias("cells"))
 
 
 def month_sheets(rows: DataFrame) -> DataFrame:
     """Give one row for each site, ``month`` and line, with the cells in ``d01`` to ``d31``."""
     keys = ["object_id", "month", *PIVOT_KEYS]
-    cells = mean_cells(rows, ["object_id", *PIVOT_KEYS]).withColumn("month", F.trunc("date", "MM"))
-    return _with_slot_columns(_slotted_lines(cells, keys, F.dayofmonth("date")), keys, DAY_COLUMNS)
+    cells = mean_cells(rows, _SITE_KEYS).withColumn("month", F.trunc("date", "MM"))
+    slots = F.transform("cells.date", lambda date: F.dayofmonth(date))
+    return _with_columns(_sparse_lines(cells, keys), keys, slots, DAY_COLUMNS)
 
 
-def _slotted_lines(cells: DataFrame, keys: Sequence[str], slot: Column) -> DataFrame:
-    """Gather each line's cells with the number of their column, from 1. Slot 0 has no column."""
-    entry = F.when(F.col("slot") > 0, F.struct("slot", F.col("fraction").alias("value")))
-    lines = cells.withColumn("slot", slot).groupBy(*keys)
-    return lines.agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+def dense_cells() -> Column:
+    """A line's own ``cells`` as one amount, or null, for each of its pivot's ``dates``."""
+    slots = F.transform("cells.date", lambda date: F.array_position("dates", date).cast("int"))
+    left = F.size("dates") - F.array_position("dates", F.element_at("cells.date", -1)).cast("int")
+    return F.concat(_in_slots(slots), F.array_repeat(F.lit(None).cast("double"), left))
 
 
-def _with_slot_columns(lines: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    columns = [f"get(_row, {place}) AS `{name}`" for place, name in enumerate(names)]
-    return lines.withColumn("_row", scattered(F.col("_entries"))).selectExpr(*keys, *columns)
+def _site_pivots(rows: DataFrame) -> Pivots:
+    return Pivots(mean_cells(rows, _SITE_KEYS), ["object_id"])
+
+
+def _labelled(rows: DataFrame, label: dict[str, int]) -> DataFrame:
+    for name, value in label.items():
+        rows = rows.where(F.col(name) == value)
+    return rows.drop(*label)
 
 
 def _sparse_lines(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys).agg(amounts_by_date().alias("_amounts"))
+    own_cells = F.sort_array(F.collect_list(F.struct("date", "fraction")))
+    return cells.groupBy(*keys).agg(own_cells.alias("cells"))
+
+
+def _dates_present(lines: DataFrame) -> list[datetime.date]:
+    """The distinct dates, ascending. Fails beyond the session's limit on the width of a pivot."""
+    limit = int(lines.sparkSession.conf.get(_MAX_WIDTH_SETTING))
+    dates = collect_sorted(lines.select(F.explode("cells.date")).distinct(), limit)
+    if dates is None:
+        raise ValueError(
+            f"A pivot of over {limit} dates; name the dates wanted or raise {_MAX_WIDTH_SETTING}"
+        )
+    return [date for (date,) in dates]
+
+
+def _slots_by_day(dates: Sequence[datetime.date]) -> Column:
+    """The column number, from 1, of each cell of a line, looked up by its day number.
+
+    Day numbers wrap around as soon as they can without a clash, so a stray date costs nothing.
+    """
+    days = [(date - datetime.date(1970, 1, 1)).days for date in dates]
+    cycle = len(days) or 1
+    while len({day % cycle for day in days}) < len(days):
+        cycle += 1 + cycle // 8
+    slots = [0] * cycle
+    for slot, day in enumerate(days, 1):
+        slots[day % cycle] = slot
+    table = constant_array(slots, "int")
+    return F.transform("cells.date", lambda date: table[F.pmod(F.unix_date(date), F.lit(cycle))])
+
+
+def _in_slots(slots: Column) -> Column:
+    return scattered(slots, F.col("cells.fraction"))
 
 
-def _dense(fill: float | None) -> Column:
-    return F.transform("dates", lambda date: F.coalesce(F.col("_amounts")[date], F.lit(fill)))
+def _with_columns(
+    lines: DataFrame, keys: Sequence[str], slots: Column, names: Sequence[str]
+) -> DataFrame:
+    columns = [f"get(_row, {place}) AS `{name}`" for place, name in enumerate(names)]
+    return lines.withColumn("_row", _in_slots(slots)).selectExpr(*keys, *columns)

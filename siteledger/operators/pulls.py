@@ -12,7 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import name_set
-from siteledger.model import DAY, FACT_COLUMNS, PIVOT_KEYS, SITE_LINE, TABLE_SCHEMAS, Level
+from siteledger.model import (
+    DAY,
+    FACT_COLUMNS,
+    PIVOT_KEYS,
+    SITE_LINE,
+    TABLE_SCHEMAS,
+    AnyLevel,
+    CustomLevel,
+    Level,
+    as_level,
+)
 from siteledger.operators.facts import both_views, complete, day_sets, mean_cells
 from siteledger.operators.pivot import Pivots
 from siteledger.plans.joins import interval_join, splittable_join
@@ -23,12 +33,12 @@ def pull_table(
     spark: SparkSession,
     pulls: Sequence[Sequence[str]],
     resources: Sequence[str] = (),
-    level: Level | str = Level.GRANULARY,
+    level: AnyLevel = Level.GRANULARY,
 ) -> DataFrame:
     """Turn lists of work names into a table of pulls. ``pull_id`` is the position in the list."""
     if any(isinstance(names, str) for names in (resources, *pulls)):
         raise TypeError("Each pull, and the resources, must be a list of names rather than a name")
-    column = Level(level).column
+    column = as_level(level).column
     rows = [(place, column, list(works), list(resources)) for place, works in enumerate(pulls)]
     return local_table(spark, rows, TABLE_SCHEMAS["pulls"])
 
@@ -45,7 +55,7 @@ def equal_pulls(sets: DataFrame, pulls: DataFrame, how: str = "inner") -> DataFr
 
 
 def exact_days(
-    works: DataFrame, pulls: DataFrame, levels: Sequence[Level] = tuple(Level)
+    works: DataFrame, pulls: DataFrame, levels: Sequence[Level | CustomLevel] = tuple(Level)
 ) -> DataFrame:
     """One row for each pull and exact day, with the day's number of work rows.
 
@@ -59,31 +69,33 @@ def unmatched(pulls: DataFrame, days: DataFrame) -> DataFrame:
     return pulls.join(days.select("pull_id").distinct(), "pull_id", "left_anti")
 
 
-def admitted(resource_rows: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Keep the resource rows that their pull asks for. A pull without a list asks for all."""
-    lists = pulls.select("pull_id", F.col("resources").alias("_wanted"))
-    asks_for_all = F.coalesce(F.array_size("_wanted"), F.lit(0)) == 0
-    return (
-        splittable_join(resource_rows, lists, "pull_id")
-        .where(asks_for_all | F.array_contains("_wanted", F.col("name")))
-        .drop("_wanted")
-    )
+def is_asked_for(wanted: str) -> Column:
+    """Whether a resource's ``name`` is in the list ``wanted``. No list, or an empty one, is all."""
+    asks_for_all = F.coalesce(F.array_size(wanted), F.lit(0)) == 0
+    return asks_for_all | F.array_contains(wanted, F.col("name"))
 
 
 def rows_on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
-    """The distinct view rows of the exact ``days``, once for each pull."""
-    matched = splittable_join(rows, days.select("pull_id", *DAY), DAY)
+    """The distinct view rows of the exact ``days``, once for each pull.
+
+    Repeats share a site day, so they are removed within the join's partitions.
+    """
+    matched = rows.join(days.select("pull_id", *DAY), list(DAY))
     return matched.distinct().select("pull_id", *FACT_COLUMNS)
 
 
 def resources_from_first_day(resources: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
     """The distinct resource rows dated on or after any exact day of their site, once for a pull.
 
-    Only the first exact day matters for that, so no row is paired with each day before it.
+    Only the first exact day matters for that, and a row meets only the pulls that ask for it.
     """
-    firsts = days.groupBy("pull_id", "object_id").agg(F.min("date").alias("_first_day"))
-    wanted = admitted(_from_first_day(resources, firsts), pulls)
-    return wanted.distinct().select("pull_id", *FACT_COLUMNS)
+    # Inside a struct, a null name matches a null name.
+    rows, wanted = (
+        side.withColumn("_name", F.struct("name"))
+        for side in (resources, _wanted_resources(resources, pulls, days))
+    )
+    matched = _from_first_day(rows, wanted.drop("name"), "_name")
+    return matched.distinct().select("pull_id", *FACT_COLUMNS)
 
 
 def pull_rows(
@@ -122,10 +134,11 @@ def anchored_pull_schedules(
     work_sums = complete(rows_on_days(works, days)).select(
         "pull_id", *SITE_LINE, "date", F.col("fraction").alias("_sum"), F.lit(1).alias("_count")
     )
-    anchors = days.select("pull_id", *DAY)
-    resource_sums = interval_join(anchors, _remaining_use(resources, days), "object_id")
+    anchors = _with_wanted(days.select("pull_id", *DAY), pulls)
+    remaining = _remaining_use(resources, _wanted_resources(resources, pulls, days))
+    resource_sums = interval_join(anchors, remaining, "object_id").where(is_asked_for("_wanted"))
     cells = (
-        both_views(work_sums, admitted(resource_sums, pulls))
+        both_views(work_sums, resource_sums)
         .groupBy(*_cell_keys(separate_sites), "date")
         .agg((F.sum("_sum") / F.sum("_count")).alias("fraction"))
     )
@@ -136,19 +149,37 @@ def _cell_keys(separate_sites: bool) -> list[str]:
     return ["pull_id", *(["object_id"] if separate_sites else []), *PIVOT_KEYS]
 
 
-def _from_first_day(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    return splittable_join(rows, firsts, "object_id").where(F.col("date") >= F.col("_first_day"))
+def _with_wanted(days: DataFrame, pulls: DataFrame) -> DataFrame:
+    lists = pulls.select("pull_id", F.col("resources").alias("_wanted"))
+    return splittable_join(days, lists, "pull_id")
+
+
+def _wanted_resources(resources: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
+    """Each site and resource name that a pull asks for, with the pull's first exact day there."""
+    firsts = days.groupBy("pull_id", "object_id").agg(F.min("date").alias("_first_day"))
+    present = resources.groupBy("object_id", "name").agg(F.max("date").alias("_last_day"))
+    return (
+        splittable_join(present, _with_wanted(firsts, pulls), "object_id")
+        .where(is_asked_for("_wanted") & (F.col("_last_day") >= F.col("_first_day")))
+        .select("object_id", "name", "pull_id", "_first_day")
+    )
+
+
+def _from_first_day(rows: DataFrame, firsts: DataFrame, name: str) -> DataFrame:
+    """Joining on the name too spreads a hot site, and keeps each line's rows in one partition."""
+    joined = rows.join(firsts, ["object_id", name])
+    return joined.where(F.col("date") >= F.col("_first_day"))
 
 
-def _remaining_use(resources: DataFrame, days: DataFrame) -> DataFrame:
+def _remaining_use(resources: DataFrame, wanted: DataFrame) -> DataFrame:
     """The sum and count of each resource line's rows from each of its dates to its end.
 
     These hold for every day after the line's previous date. An exact day therefore finds its
     answer in one interval, instead of being paired with all later rows.
     """
-    firsts = days.groupBy("object_id").agg(F.min("date").alias("_first_day"))
+    firsts = wanted.groupBy("object_id", "name").agg(F.min("_first_day").alias("_first_day"))
     daily = (
-        _from_first_day(complete(resources), firsts)
+        _from_first_day(complete(resources), firsts, "name")
         .distinct()
         .groupBy(*SITE_LINE, "_first_day", "date")
         .agg(F.sum("fraction").alias("_sum"), F.count("*").alias("_count"))

@@ -5,11 +5,12 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.model import HISTORY_START, NO_LIMIT, PIVOT_KEYS
-from siteledger.operators.batching import date_aligned_pages, work_ranges
+from siteledger.model import DAY, HISTORY_START, NO_LIMIT, PIVOT_KEYS
+from siteledger.operators.batching import pages_of_days, work_ranges
 from siteledger.operators.facts import both_views, mean_cells, since
 from siteledger.operators.pivot import Pivots
-from siteledger.plans.joins import interval_join, splittable_join
+from siteledger.plans.joins import interval_join
+from siteledger.plans.scratch import materialize
 
 
 def schedule_rows(
@@ -24,17 +25,23 @@ def schedule_rows(
     ``sites`` holds distinct ``object_id`` values. If it also has a ``batch_id``, the sites of a
     batch share one work range and one run of pages. The rows carry ``is_work`` and their
     `schedule_labels`. Repeated and incomplete rows are kept, and count towards ranges and pages.
+
+    Sites, batches and pages are settled on daily counts. The full rows then pass through a single
+    join with date intervals, which both selects and labels them.
     """
-    key = schedule_labels(sites, page_size)[0]
+    labels = schedule_labels(sites, page_size)
     works, resources = since(works, start), since(resources, start)
-    if sites is not None:
-        how = "inner" if key == "batch_id" else "left_semi"
-        works = splittable_join(works, sites, "object_id", how)
-        resources = splittable_join(resources, sites, "object_id", how)
-    if page_size == NO_LIMIT:
-        return both_views(works, interval_join(resources, work_ranges(works, key), key))
-    pages = date_aligned_pages(works, page_size, key)
-    return interval_join(both_views(works, resources), pages, key)
+    if sites is None and page_size == NO_LIMIT:
+        return both_views(works, interval_join(resources, work_ranges(works), "object_id"))
+    rows = both_views(works, resources)
+    if "batch_id" in labels:
+        intervals = _batch_intervals(rows, sites, page_size)
+    else:
+        days = works.groupBy(*DAY).agg(F.count("*").alias("n_rows"))
+        chosen = days if sites is None else days.join(sites, "object_id", "left_semi")
+        intervals = pages_of_days(chosen, page_size)
+    labelled = interval_join(rows, intervals, "object_id")
+    return labelled if "page" in labels else labelled.drop("page")
 
 
 def schedule_labels(sites: DataFrame | None, page_size: int) -> tuple[str, ...]:
@@ -65,3 +72,18 @@ def page_summary(paged_rows: DataFrame) -> DataFrame:
         F.count_if("is_work").alias("work_rows"),
         F.count_if(~F.col("is_work")).alias("resource_rows"),
     )
+
+
+def _batch_intervals(rows: DataFrame, sites: DataFrame, page_size: int) -> DataFrame:
+    """For each site and each page of its batch on which it has rows, the dates that those span."""
+    days = materialize(
+        rows.groupBy(*DAY)
+        .agg(F.count_if("is_work").alias("n_rows"))
+        .join(sites.select("object_id", "batch_id"), "object_id")
+    )
+    pages = pages_of_days(days.where(F.col("n_rows") > 0), page_size, "batch_id")
+    return (
+        interval_join(days, pages, "batch_id")
+        .groupBy("object_id", "batch_id", "page")
+        .agg(F.min("date").alias("from_date"), F.max("date").alias("to_date"))
+    )

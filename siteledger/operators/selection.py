@@ -6,12 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.model import LEVEL_COLUMNS, TABLE_SCHEMAS, Level
+from siteledger.functions.arrays import name_set
+from siteledger.model import LEVEL_COLUMNS, TABLE_SCHEMAS, AnyLevel, Level, as_level
 from siteledger.operators.catalogue import (
     RESOURCE_CATALOGUE,
     all_entries,
+    entries_of,
     ids_named,
-    level_entries,
     requested_names,
 )
 from siteledger.operators.facts import tagged
@@ -31,12 +32,12 @@ def sites_by_ids(
     tables: Tables,
     work_ids: Sequence[int] = (),
     resource_ids: Sequence[int] = (),
-    level: Level | str = Level.GRANULARY,
+    level: AnyLevel = Level.GRANULARY,
 ) -> DataFrame:
     """The sites that reported a work with one of the ids at ``level``, or one of the resources."""
     reports = []
     if len(work_ids) > 0:
-        classified = tables.work_info.where(F.col(Level(level).link).isin(list(work_ids)))
+        classified = tables.work_info.where(F.col(as_level(level).link).isin(list(work_ids)))
         reports.append(_work_reports(tables, classified))
     if len(resource_ids) > 0:
         listed = F.col("id_resource").isin(list(resource_ids))
@@ -48,17 +49,17 @@ def sites_by_names(
     tables: Tables,
     works: Sequence[str] = (),
     resources: Sequence[str] = (),
-    level: Level | str = Level.GRANULARY,
+    level: AnyLevel = Level.GRANULARY,
     require_both: bool = False,
 ) -> DataFrame:
     """The sites that reported a named work or a named resource. Unknown names are ignored.
 
     With ``require_both`` a site needs one of the works and one of the resources, on any days.
     """
-    level = Level(level)
+    level = as_level(level)
     reports = []
     if len(works) > 0:
-        ids = ids_named(level_entries(tables.work_levels, level), works).toDF(level.link)
+        ids = ids_named(entries_of(tables, level), works).toDF(level.link)
         reports.append(_work_reports(tables, tables.work_info.join(ids, level.link, "left_semi")))
     if len(resources) > 0:
         ids = ids_named(tables.basic_resources, resources).toDF("id_resource")
@@ -97,6 +98,18 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
     return _merged(_flagged(hits), "pull_id", "object_id")
 
 
+def sites_by_pull_works(tables: Tables, pulls: DataFrame, level: AnyLevel) -> DataFrame:
+    """Each ``pull_id`` with every site that reported one of its works, all taken at ``level``."""
+    names = pulls.select("pull_id", F.explode(name_set("works")).alias("name"))
+    entries = entries_of(tables, level).join(names, "name")
+    links = tables.work_info.select("id_work", F.col(as_level(level).link).alias("id"))
+    wanted = splittable_join(links, entries, "id").select("pull_id", "id_work").distinct()
+    reports = splittable_join(tables.work_completeness, wanted, "id_work", "left_semi")
+    placed = reports.join(filed_days(tables), "id_object_day").select("object_id", "id_work")
+    found = splittable_join(placed.distinct(), wanted, "id_work")
+    return found.select("pull_id", "object_id").distinct()
+
+
 def _work_reports(tables: Tables, work_info: DataFrame) -> DataFrame:
     return tagged(tables.work_completeness.join(work_info, "id_work", "left_semi"), True)
 

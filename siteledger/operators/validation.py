@@ -1,61 +1,80 @@
-"""Narrowing exact days down to those that are clean examples of a pull."""
+"""Narrowing exact days down to those that are clean examples of a pull.
 
-from pyspark.sql import DataFrame, Window
+A day's cells are those of its works and of the resources that the pull asks for. A cell of either
+kind counts towards the pull's work whose name it bears at the pull's level.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteledger.model import DAY, LEVEL_COLUMNS, SITE_LINE, ZERO
-from siteledger.operators.facts import mean_cells
-from siteledger.operators.pulls import admitted, pull_sets, rows_on_days
+from siteledger.functions.arrays import name_set
+from siteledger.model import DAY, LEVEL_COLUMNS, PIVOT_KEYS, ZERO
+from siteledger.operators.facts import both_views, complete, mean_cells
+from siteledger.operators.pulls import is_asked_for
 from siteledger.plans.joins import splittable_join
 
 _PULL_DAY = ["pull_id", *DAY]
-_TOTALS = [*_PULL_DAY, "work_name", "total"]
 
 
-def work_totals(works: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
+def work_totals(
+    works: DataFrame, resources: DataFrame, pulls: DataFrame, days: DataFrame
+) -> DataFrame:
     """Sum the cells of each pull's works, by ``work_name``, on each of its exact ``days``."""
-    return _sized_totals(works, pulls, days).select(*_TOTALS)
-
+    return _of_days(_totals(works, resources, pulls, days), F.lit(True))
 
-def advancing_totals(works: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
-    """The `work_totals` of the days on which every work of the pull has a non-zero total.
 
-    The window over a day holds one row for each work of the pull.
-    """
-    advancing = _sized_totals(works, pulls, days).where(F.abs("total") > ZERO)
-    n_advancing = F.count("*").over(Window.partitionBy(*_PULL_DAY))
-    return (
-        advancing.withColumn("n_advancing", n_advancing)
-        .where(F.col("n_advancing") == F.col("n_works"))
-        .select(*_TOTALS)
-    )
+def advancing_totals(
+    works: DataFrame, resources: DataFrame, pulls: DataFrame, days: DataFrame
+) -> DataFrame:
+    """The `work_totals` of the days on which every work of the pull has a non-zero total."""
+    return _of_days(_totals(works, resources, pulls, days), _all_advance())
 
 
 def validated_totals(
     works: DataFrame, resources: DataFrame, pulls: DataFrame, days: DataFrame
 ) -> DataFrame:
-    """The `advancing_totals` of the days on which nothing else adds to the day's total.
-
-    Every work cell of an exact day belongs to the pull, so only its resources can add to it.
-    """
-    resource_rows = admitted(rows_on_days(resources, days), pulls)
-    spoiled = (
-        mean_cells(resource_rows, ["pull_id", *SITE_LINE])
-        .groupBy(*_PULL_DAY)
-        .agg(F.sum("fraction").alias("rest"))
-        .where(F.abs("rest") > ZERO)
-    )
-    return advancing_totals(works, pulls, days).join(spoiled, _PULL_DAY, "left_anti")
+    """The `advancing_totals` of the days whose other cells, if any, sum to zero."""
+    is_clean = _all_advance() & (_non_zero_totals(F.isnull("work_name")) == 0)
+    return _of_days(_totals(works, resources, pulls, days), is_clean)
 
 
-def _sized_totals(works: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
-    sizes = pull_sets(pulls).select("pull_id", "name_level", F.size("works").alias("n_works"))
-    cells = mean_cells(rows_on_days(works, days), ["pull_id", *SITE_LINE])
-    work_name = F.coalesce(
-        *[F.when(F.col("name_level") == column, F.col(column)) for column in LEVEL_COLUMNS]
+def _totals(works: DataFrame, resources: DataFrame, pulls: DataFrame, days: DataFrame) -> DataFrame:
+    """One row for each work of a pull and day, and one with a null name for all other cells."""
+    terms = pulls.select(
+        "pull_id",
+        F.col("name_level").alias("_level"),
+        name_set("works").alias("_works"),
+        F.col("resources").alias("_resources"),
+    )
+    requests = splittable_join(days.select(*_PULL_DAY), terms, "pull_id")
+    rows = (
+        complete(both_views(works, resources))
+        .join(requests, list(DAY))
+        .where(F.col("is_work") | is_asked_for("_resources"))
+        .drop("_resources")
+        .distinct()
     )
+    name = F.coalesce(*[F.when(F.col("_level") == level, F.col(level)) for level in LEVEL_COLUMNS])
     return (
-        splittable_join(cells, sizes, "pull_id")
-        .groupBy(*_PULL_DAY, "n_works", work_name.alias("work_name"))
+        mean_cells(rows, ["pull_id", "object_id", "_level", "_works", *PIVOT_KEYS])
+        .groupBy(
+            *_PULL_DAY,
+            F.size("_works").alias("n_works"),
+            F.when(F.array_contains("_works", name), name).alias("work_name"),
+        )
         .agg(F.sum("fraction").alias("total"))
     )
+
+
+def _of_days(totals: DataFrame, condition: Column) -> DataFrame:
+    kept = totals.withColumn("kept", condition).where(F.col("kept") & F.isnotnull("work_name"))
+    return kept.select(*_PULL_DAY, "work_name", "total")
+
+
+def _all_advance() -> Column:
+    return _non_zero_totals(F.isnotnull("work_name")) == F.col("n_works")
+
+
+def _non_zero_totals(among: Column) -> Column:
+    """The window over a day holds one row for each work of the pull, and one more."""
+    return F.count_if(among & (F.abs("total") > ZERO)).over(Window.partitionBy(*_PULL_DAY))

@@ -37,7 +37,7 @@ def exact_quantiles(
         rows.dropna(subset=[*group, value])
         .groupBy(*group, F.col(value).cast("double").alias("_value"))
         .agg(F.count("*").alias("_count"))
-        .withColumn("_bucket", _bucket(F.col("_value")))
+        .withColumn("_bucket", ordered_bucket(F.col("_value")))
     )
     positions = {name: (F.col("_total") - 1) * p for name, p in quantiles.items()}
     ranks = [edge(position) for position in positions.values() for edge in (F.floor, F.ceil)]
@@ -65,7 +65,7 @@ def exact_quantiles(
     )
 
 
-def _bucket(value: Column) -> Column:
+def ordered_bucket(value: Column) -> Column:
     """Number the buckets so that a greater value never gets a smaller number."""
     magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_OFFSET) * _BUCKETS_PER_OCTAVE)
     return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)

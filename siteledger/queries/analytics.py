@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.analytics import estimates, fleet, norms, patterns, progress
 from siteledger.analytics.name_matching import suggest_names
+from siteledger.analytics.precedents import judge_days
 from siteledger.analytics.relevance import rank_sites
 from siteledger.analytics.similar_sites import similar_sites
 from siteledger.operators.catalogue import work_names
@@ -111,7 +112,13 @@ def rank_objects_by_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_names_to_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest granulary catalogue name for every raw work name."""
     tables = Tables.from_parquet(spark, data_dir)
-    return suggest_names(tables.works, work_names(tables.work_levels))
+    return suggest_names(tables.works, work_names(tables))
+
+
+def validate_schedules_against_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's work totals, judged against other sites' days with exactly the same works."""
+    works = _works(spark, data_dir)
+    return judge_days(schedules=works, history=works)
 
 
 def _works(spark: SparkSession, data_dir: str) -> DataFrame:

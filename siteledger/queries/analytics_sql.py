@@ -1,6 +1,6 @@
 """The analytics queries with an exact result, in DuckDB SQL."""
 
-from siteledger.queries.shared_sql import DATED, LINE, WORK_CELLS
+from siteledger.queries.shared_sql import COMPLETE, DATED, LINE, WORK_CELLS
 
 _TYPICAL = f"{DATED} AND granulary_name IS NOT NULL"
 
@@ -184,3 +184,25 @@ FREQUENT_WORK_SEQUENCES = f"""
     )
     SELECT works, count(*) AS n_objects, count(*) / max(n_sites) AS support
     FROM grown WHERE len(works) > 1 GROUP BY ALL"""
+
+JUDGED_DAYS = f"""
+    WITH cells AS (
+        SELECT object_id, {LINE}, date, avg(fraction) AS fraction
+        FROM (SELECT DISTINCT * FROM works_names_mv) WHERE {COMPLETE} GROUP BY ALL
+    ),
+    sets AS (
+        SELECT object_id, date, list_sort(list(DISTINCT processed_name)) AS day_works
+        FROM works_names_mv WHERE processed_name IS NOT NULL GROUP BY ALL
+    ),
+    totals AS (
+        SELECT object_id, date, processed_name AS work_name, day_works, sum(fraction) AS total
+        FROM cells JOIN sets USING (object_id, date) GROUP BY ALL
+    )
+    SELECT own.object_id, own.date, own.work_name, own.total, count(other.total) AS n_precedents,
+        count(*) FILTER (other.total < own.total - 1e-6) AS n_lower,
+        count(*) FILTER (other.total > own.total + 1e-6) AS n_higher,
+        CASE n_precedents WHEN 0 THEN 'unseen' WHEN n_lower THEN 'above' WHEN n_higher THEN 'below'
+            ELSE 'within' END AS verdict
+    FROM totals own LEFT JOIN totals other ON other.work_name = own.work_name
+        AND other.day_works = own.day_works AND other.object_id <> own.object_id
+    GROUP BY own.object_id, own.date, own.work_name, own.total"""

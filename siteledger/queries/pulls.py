@@ -1,11 +1,14 @@
 """Queries that answer the table of pulls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from siteledger.analytics import norms
 from siteledger.history import SiteHistory
 from siteledger.jobs.miss_log import log_misses
-from siteledger.operators import coverage, pulls, validation
+from siteledger.jobs.sheets import read_sheets, write_sheets
+from siteledger.model import CustomLevel
+from siteledger.operators import coverage, pulls, selection, validation
 from siteledger.plans.scratch import materialize, scratch_folder
 from siteledger.sources.tables import Tables
 
@@ -88,3 +91,31 @@ def pull_resource_norms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of machine, and their hours, that accompany each pull on its exact days."""
     tables = Tables.from_parquet(spark, data_dir)
     return norms.resource_norms(tables.resource_names_mv, stored_exact_days(tables))
+
+
+def export_pull_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every pull's pivot as its own sheet, log the misses, and read the filled cells back."""
+    history, folder = SiteHistory.from_parquet(spark, data_dir), scratch_folder(spark, "sheets")
+    log_path = scratch_folder(spark, "misses")
+    write_sheets(history.pull_schedules(history.tables.pulls, log_path=log_path), folder)
+    return read_sheets(spark, folder).withColumns(
+        {
+            "dates": F.filter("dates", lambda _, place: F.isnotnull(F.col("cells")[place])),
+            "cells": F.array_compact("cells"),
+            "n_dates": F.size("dates"),
+        }
+    )
+
+
+def custom_level_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that each pull finds, and their exact days, with raw work names as the level."""
+    tables = Tables.from_parquet(spark, data_dir)
+    raw_names = CustomLevel(column="name", catalogue=tables.works, link="id_work")
+    requests = tables.pulls.withColumn("name_level", F.lit(raw_names.column))
+    found = selection.sites_by_pull_works(tables, requests, raw_names)
+    days = pulls.exact_days(tables.works_names_mv, requests, [raw_names])
+    return (
+        days.unionByName(found, allowMissingColumns=True)
+        .groupBy("pull_id", "object_id")
+        .agg(F.bool_or(F.isnull("date")).alias("found"), F.count("date").alias("exact_days"))
+    )

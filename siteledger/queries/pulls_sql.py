@@ -1,6 +1,6 @@
 """The pull queries in DuckDB SQL. Range joins are written out in full."""
 
-from siteledger.queries.shared_sql import COMPLETE, EXACT_DAYS, FACT, LINE, MENTIONS
+from siteledger.queries.shared_sql import COMPLETE, EXACT_DAYS, FACT, JOURNAL_PATH, LINE, MENTIONS
 
 _ASKED_FOR = "(coalesce(len(resources), 0) = 0 OR list_contains(resources, v.name))"
 
@@ -22,12 +22,16 @@ cells AS (
     SELECT pull_id, is_work, object_id, {LINE}, date, avg(fraction) AS fraction
     FROM pairs WHERE date = anchor AND {COMPLETE} GROUP BY ALL
 ),
-totals AS (
+name_totals AS (
     SELECT pull_id, object_id, date,
         CASE name_level WHEN 'processed_name' THEN processed_name
             WHEN 'granulary_name' THEN granulary_name ELSE typed_lvl2_name END AS work_name,
         sum(fraction) AS total
-    FROM cells JOIN pulls USING (pull_id) WHERE is_work GROUP BY ALL
+    FROM cells JOIN pulls USING (pull_id) GROUP BY ALL
+),
+totals AS (
+    SELECT t.* FROM name_totals t
+    SEMI JOIN pull_names n ON n.pull_id = t.pull_id AND n.work = t.work_name
 ),
 advancing AS (
     SELECT totals.* FROM totals JOIN pull_sizes USING (pull_id)
@@ -139,11 +143,11 @@ PULL_LEVEL_FALLBACK = f"""
 VALIDATED_PULL_DATASET = f"""
     WITH {TOTALS},
     rest AS (
-        SELECT pull_id, object_id, date, coalesce(sum(fraction) FILTER (NOT is_work), 0) AS added
-        FROM cells GROUP BY ALL
+        SELECT pull_id, object_id, date, sum(total) AS added
+        FROM name_totals ANTI JOIN totals USING (pull_id, object_id, date, work_name) GROUP BY ALL
     )
-    SELECT advancing.* FROM advancing JOIN rest USING (pull_id, object_id, date)
-    WHERE abs(added) <= 1e-9"""
+    SELECT advancing.* FROM advancing LEFT JOIN rest USING (pull_id, object_id, date)
+    WHERE abs(coalesce(added, 0)) <= 1e-9"""
 
 PULL_RESOURCE_NORMS = f"""
     WITH {EXACT_DAYS},
@@ -156,3 +160,29 @@ PULL_RESOURCE_NORMS = f"""
     SELECT pull_id, resource_kind, count(*) AS n_days, count(*) / max(n_all) AS day_share,
         avg(hours) AS mean_use, median(hours) AS median_use, max(hours) AS max_use
     FROM uses JOIN all_days USING (pull_id) GROUP BY ALL"""
+
+RAW_NAME_SEARCH = f"""
+    WITH found AS (
+        SELECT DISTINCT pull_id, site.id AS object_id FROM work_completeness report {JOURNAL_PATH}
+        JOIN work_info ON work_info.id_work = report.id_work
+        JOIN works raw ON raw.id = work_info.id_work
+        JOIN pulls ON list_contains(pulls.works, raw.name)
+    ),
+    days AS (
+        SELECT pull_id, object_id, count(*) AS n_days
+        FROM (
+            SELECT object_id, date, list_sort(list(DISTINCT name)) AS day_works FROM works_names_mv
+            WHERE date IS NOT NULL AND name IS NOT NULL GROUP BY ALL
+        ) JOIN pulls ON day_works = list_sort(list_distinct(works)) GROUP BY ALL
+    )
+    SELECT pull_id, object_id, found.pull_id IS NOT NULL AS found, coalesce(n_days, 0) AS exact_days
+    FROM found FULL JOIN days USING (pull_id, object_id)"""
+
+PULL_SHEETS = f"""
+    WITH cells AS ({PULL_SCHEDULES}),
+    widths AS (SELECT pull_id, count(DISTINCT date)::INT AS n_dates FROM cells GROUP BY ALL)
+    SELECT pull_id,
+        row_number() OVER (PARTITION BY pull_id ORDER BY is_work, {LINE})::INT AS position,
+        is_work, {LINE}, list(date ORDER BY date) AS dates, list(fraction ORDER BY date) AS cells,
+        n_dates
+    FROM cells JOIN widths USING (pull_id) GROUP BY pull_id, is_work, {LINE}, n_dates"""

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.history import SiteHistory
 from siteledger.jobs import exports
+from siteledger.jobs.fact_views import refresh_views
 from siteledger.jobs.paged_export import PagedExport
+from siteledger.jobs.sheets import read_sheets, write_sheets
 from siteledger.model import NO_LIMIT, Level
 from siteledger.operators import pivot
 from siteledger.operators.facts import both_views
@@ -24,6 +26,8 @@ TYPICAL_WORKS = (
 WELDING_PLANT = ("Arc welder",)
 TRADES = ("Earthworks", "Piling", "Отделка")
 HEAVY_PLANT = ("Crawler crane", "Bulldozer")
+GROUND_TRADES = ("Earthworks", "Concrete")
+POURING_AND_DIGGING = ("Floor slab pouring", "Cable trench digging")
 TRENCH_AND_SLAB_WORKS = (
     "cable trench staking",
     "cable trench stripping",
@@ -110,3 +114,18 @@ def resume_paged_export(spark: SparkSession, data_dir: str) -> DataFrame:
     continued = PagedExport(spark, folder)
     continued.run(tables)
     return page_summary(continued.rows.read())
+
+
+def export_search_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every page of a search by trades as its own sheet, and read the sheets back."""
+    history, folder = SiteHistory.from_parquet(spark, data_dir), scratch_folder(spark, "sheets")
+    write_sheets(history.search_by_names(GROUND_TRADES, level=Level.TYPED_LVL2), folder)
+    return read_sheets(spark, folder)
+
+
+def search_refreshed_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh both views from the journal, and answer a search from the stored result."""
+    folder = scratch_folder(spark, "views")
+    refresh_views(Tables.from_parquet(spark, data_dir), folder)
+    history = SiteHistory.from_parquet(spark, data_dir, views=folder)
+    return history.search_by_names(POURING_AND_DIGGING, page_size=NO_LIMIT).cells

@@ -6,6 +6,7 @@ from siteledger.queries.shared_sql import (
     BOTH_VIEWS,
     COMPLETE,
     DATED,
+    FRESH_ROWS,
     JOURNAL_PATH,
     LINE,
     listed,
@@ -147,3 +148,29 @@ EXPORTED_PAGES = f"""{paged_rows(WORKING_SITES, 1, 1000)}
         min(date) FILTER (is_work) AS first_date, max(date) FILTER (is_work) AS last_date,
         count(*) FILTER (is_work) AS work_rows, count(*) FILTER (NOT is_work) AS resource_rows
     FROM paged GROUP BY ALL"""
+
+_GROUND_SITES = _sites_with_works(Level.TYPED_LVL2, standard.GROUND_TRADES)
+
+SEARCH_SHEETS = f"""
+    WITH cells AS ({_cells("object_id, page", _GROUND_SITES, 1, 1000)})
+    SELECT object_id, page,
+        row_number() OVER (PARTITION BY object_id, page ORDER BY is_work, {LINE})::INT AS position,
+        is_work, {LINE}, list(date ORDER BY date) AS dates, list(fraction ORDER BY date) AS cells
+    FROM (SELECT DISTINCT object_id, page, is_work, {LINE} FROM cells)
+    JOIN (SELECT DISTINCT object_id, page, date FROM cells) USING (object_id, page)
+    LEFT JOIN cells USING (object_id, page, is_work, {LINE}, date)
+    GROUP BY object_id, page, is_work, {LINE}"""
+
+REFRESHED_SCHEDULES = f"""
+    WITH {FRESH_ROWS},
+    refreshed AS (
+        FROM fresh UNION ALL FROM {BOTH_VIEWS} ANTI JOIN fresh USING (is_work, object_id, date)
+    ),
+    ranges AS (
+        SELECT object_id, min(date) AS first_date, max(date) AS last_date FROM refreshed
+        JOIN ({_sites_with_works(Level.GRANULARY, standard.POURING_AND_DIGGING)}) USING (object_id)
+        WHERE is_work AND {DATED} GROUP BY ALL
+    )
+    SELECT object_id, is_work, {LINE}, date, avg(fraction) AS fraction
+    FROM refreshed JOIN ranges USING (object_id)
+    WHERE date BETWEEN first_date AND last_date AND {COMPLETE} GROUP BY ALL"""

@@ -51,6 +51,15 @@ JOURNAL_RESOURCES = f"""journal_resources AS (
     JOIN basic_resources r ON r.id = report.id_resource
 )"""
 
+#: The journal's dated reports as rows of both views.
+FRESH_ROWS = f"""{JOURNAL_WORKS}, {JOURNAL_RESOURCES},
+fresh AS (
+    FROM (
+        SELECT true AS is_work, {FACT} FROM journal_works
+        UNION ALL SELECT false, {FACT} FROM journal_resources
+    ) WHERE date IS NOT NULL
+)"""
+
 WORK_CELLS = f"""cells AS (
     SELECT object_id, {LINE}, date, avg(fraction) AS fraction
     FROM works_names_mv WHERE {COMPLETE} AND {DATED} GROUP BY ALL

@@ -114,14 +114,14 @@ def pull_resource_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_work_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total of each of a pull's works on each of its exact days."""
     tables = Tables.from_parquet(spark, data_dir)
-    return validation.work_totals(tables.works_names_mv, tables.pulls, stored_exact_days(tables))
+    return validation.work_totals(*tables.fact_views(), tables.pulls, stored_exact_days(tables))
 
 
 def dates_all_works_nonzero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work totals of the exact days on which every work of the pull advanced."""
     tables = Tables.from_parquet(spark, data_dir)
     days = stored_exact_days(tables)
-    return validation.advancing_totals(tables.works_names_mv, tables.pulls, days)
+    return validation.advancing_totals(*tables.fact_views(), tables.pulls, days)
 
 
 def _dated_works(spark: SparkSession, data_dir: str) -> DataFrame:

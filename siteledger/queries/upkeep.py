@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.jobs import repairs
 from siteledger.jobs.fact_views import StoredViews, store_facts
 from siteledger.jobs.schedule_cache import ScheduleCache
 from siteledger.model import Level
@@ -84,3 +85,15 @@ def name_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of raw, processed and granulary names that classifications tie together."""
     tables = Tables.from_parquet(spark, data_dir)
     return names.families(classified_works(tables, [Level.PROCESSED, Level.GRANULARY]))
+
+
+def apply_name_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the work view's missing granulary names, and count the rows that this recovers."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return repairs.fill_granulary_names(tables, scratch_folder(spark, "filled"))
+
+
+def merge_duplicate_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the sites that are registered more than once, and total the merged views by site."""
+    tables = Tables.from_parquet(spark, data_dir)
+    return repairs.merge_sites(tables, scratch_folder(spark, "merged"))

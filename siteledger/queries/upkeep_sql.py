@@ -6,6 +6,7 @@ from siteledger.queries.shared_sql import (
     COMPLETE,
     DATED,
     FACT,
+    FRESH_ROWS,
     JOURNAL_RESOURCES,
     JOURNAL_WORKS,
     LINE,
@@ -18,13 +19,7 @@ WORK_FACTS = f"WITH {JOURNAL_WORKS} SELECT {FACT} FROM journal_works"
 RESOURCE_FACTS = f"WITH {JOURNAL_RESOURCES} SELECT {FACT} FROM journal_resources"
 
 VIEW_REFRESH = f"""
-    WITH {JOURNAL_WORKS}, {JOURNAL_RESOURCES},
-    fresh AS (
-        FROM (
-            SELECT true AS is_work, {FACT} FROM journal_works
-            UNION ALL SELECT false, {FACT} FROM journal_resources
-        ) WHERE date IS NOT NULL
-    ),
+    WITH {FRESH_ROWS},
     fates AS (
         SELECT 'added' AS fate, * FROM fresh
         UNION ALL
@@ -143,3 +138,25 @@ NAME_SPELLING_VARIANTS = r"""
     SELECT name, folded, n_works,
         first(name) OVER (PARTITION BY folded ORDER BY n_works DESC, name) AS preferred
     FROM spellings WHERE folded <> '' QUALIFY count(*) OVER (PARTITION BY folded) > 1"""
+
+MERGED_SITES = f"""
+    WITH ids AS (
+        SELECT id AS object_id,
+            CASE WHEN name <> '' THEN min(id) OVER (PARTITION BY name) ELSE id END AS site
+        FROM (SELECT id FROM building_objects UNION SELECT object_id FROM {BOTH_VIEWS})
+        LEFT JOIN building_objects USING (id)
+    ),
+    fates AS (
+        SELECT site, is_work, fraction, date IS NULL
+            OR object_id = min(object_id) OVER (PARTITION BY is_work, site, date, {LINE}) AS kept
+        FROM {BOTH_VIEWS} JOIN ids USING (object_id)
+    ),
+    sites AS (
+        SELECT site, list(object_id ORDER BY object_id)[2:] AS merged_ids FROM ids GROUP BY ALL
+    )
+    SELECT site AS object_id, merged_ids, count(*) FILTER (NOT kept) AS dropped_rows,
+        count(*) FILTER (kept AND is_work) AS work_rows,
+        count(*) FILTER (kept AND NOT is_work) AS resource_rows,
+        coalesce(sum(fraction) FILTER (kept AND is_work), 0) AS work_total,
+        coalesce(sum(fraction) FILTER (kept AND NOT is_work), 0) AS resource_total
+    FROM sites LEFT JOIN fates USING (site) GROUP BY ALL"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siteledger.model import STRING, TAGGED_FACT_SCHEMA, schema
+from siteledger.plans.joins import broadcast_if_small
 from siteledger.sources.store import StoredTable
 
 LOADED = "loaded"
@@ -27,16 +28,20 @@ class ReplyStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        stored = schema(TAGGED_FACT_SCHEMA, line=STRING, status=STRING)
+        stored = schema(TAGGED_FACT_SCHEMA, line=STRING, file=STRING, status=STRING)
         self._table = StoredTable(spark, folder, stored, partition_by=["status"])
 
     def load(self, path: str) -> None:
-        """Add the records of the files in ``path``. Blank lines are skipped.
+        """Add the records of the files in ``path`` that no earlier load has taken.
 
+        Files are known by their path, so a new delivery needs a new name. Blank lines are skipped.
         A line is quarantined unchanged, and contributes no values, if it is not exactly one JSON
         object, holds a value of the wrong type, or lacks ``object_id`` or ``is_work``.
         """
-        lines = self._table.spark.read.text(path).where(F.col("value").rlike(r"\S"))
+        inbox = self._table.spark.read.text(path).where(F.col("value").rlike(r"\S"))
+        inbox = inbox.select("value", F.col("_metadata.file_path").alias("file"))
+        taken = broadcast_if_small(self._table.read().select("file").distinct())
+        lines = inbox.join(taken, "file", "left_anti")
         # Spark's parser ignores whatever follows a complete document. Inside an envelope, text
         # after the record is an error.
         envelope = F.concat(F.lit('{"records":['), "value", F.lit("]}"))
@@ -52,6 +57,7 @@ class ReplyStore:
             parsed.select(
                 *[F.when(sound, record[name]).alias(name) for name in TAGGED_FACT_SCHEMA.names],
                 F.when(~sound, F.col("value")).alias("line"),
+                "file",
                 F.when(sound, LOADED).otherwise(QUARANTINED).alias("status"),
             )
         )

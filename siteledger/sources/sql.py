@@ -1,6 +1,7 @@
 """A caller's own SELECT statements over the input tables."""
 
 import re
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from siteledger.sources.tables import Tables
 
 
 def register_views(tables: Tables, names: Iterable[str] = tuple(TABLE_SCHEMAS)) -> None:
-    """Make tables available to the session's SQL under their own names."""
+    """Make tables available to all of the session's SQL under their own names."""
     for name in names:
         tables[name].createOrReplaceTempView(name)
 
@@ -20,12 +21,23 @@ def run_select(
 ) -> DataFrame:
     """Run a query with values bound to its ``:name`` or ``?`` markers.
 
-    The values are never pasted into the text, so no quote or line break in them can alter it.
-    Only the tables that the text mentions are opened. Spark's errors reach the caller unchanged.
+    Every table of the source can be read under its own name, in this call alone. The values are
+    never pasted into the text, so no quote or line break in them can alter it. Spark's errors
+    reach the caller unchanged.
     """
-    words = set(re.findall(r"\w+", statement.lower()))
-    register_views(tables, words.intersection(TABLE_SCHEMAS))
     if parameters is not None:
         parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+    # Opening a table costs a request, and only IDENTIFIER can reach one that the text omits.
+    words = set(re.findall(r"\w+", statement.lower()))
+    reachable = [name for name in TABLE_SCHEMAS if words & {name, "identifier"} and name in tables]
+    views = {name: f"{name}_{uuid.uuid4().hex}" for name in reachable}
+    aliases = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
     # Only a query may stand in parentheses, so a statement that changes anything fails to parse.
-    return tables.spark.sql(f"({statement.rstrip().rstrip(';')}\n)", args=parameters)
+    query = f"({statement.rstrip().rstrip(';')}\n)"
+    try:
+        for name, view in views.items():
+            tables[name].createTempView(view)
+        return tables.spark.sql(f"WITH {aliases} {query}" if views else query, args=parameters)
+    finally:
+        for view in views.values():
+            tables.spark.catalog.dropTempView(view)

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from siteledger.model import TABLE_SCHEMAS, Level
+from siteledger.model import FACT_VIEWS, TABLE_SCHEMAS, Level
 
 #: Source types that are accepted, and converted, in place of a declared type.
 _CONVERTIBLE = {
@@ -94,10 +95,29 @@ class Tables:
 
         return Tables(self.spark, open_table)
 
+    def with_views_in(self, folder: str) -> "Tables":
+        """The same tables, but with the fact views that a job has stored in ``folder``."""
+        stored = Tables.from_parquet(self.spark, folder)
+        return Tables(
+            self.spark, lambda name: stored[name] if name in FACT_VIEWS else self._open_table(name)
+        )
+
     def fact_views(self) -> tuple[DataFrame, DataFrame]:
         """The work view and the resource view."""
         return self.works_names_mv, self.resource_names_mv
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the source has the table. Any other failure to open it is raised."""
+        try:
+            self[name]
+        except KeyError:
+            return False
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return False
+        return True
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._bound:
             declared = TABLE_SCHEMAS[name]

@@ -7,15 +7,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from siteledger.analytics.fleet import resource_rates
 from siteledger.analytics.name_matching import suggest_names
 from siteledger.analytics.patterns import frequent_sequences
+from siteledger.analytics.precedents import judge_days
 from siteledger.analytics.progress import critical_chains
 from siteledger.analytics.relevance import rank_sites
 from siteledger.analytics.similar_sites import similar_sites
+from siteledger.quality.journal import drift
 from siteledger.quality.names import spelling_variants
 from siteledger.queries import analytics, upkeep
 from siteledger.queries.shared_sql import BOTH_VIEWS, CLASSIFIED, DATED, MENTIONS
-from tests.builders import fact, tables_of, view
+from tests.builders import fact, jan, tables_of, view
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
 
@@ -42,7 +45,8 @@ def test_critical_chains_of_the_tables(spark, data_dir):
     assert_same_rows(rows_of(analytics.longest_work_chain(spark, data_dir)), expected)
 
 
-def test_critical_chains_with_many_ties(spark):
+@pytest.mark.parametrize("block_intervals", [8, 1000])
+def test_critical_chains_with_many_ties(spark, block_intervals):
     chance = random.Random(0)
     rows, expected = [], []
     for site in range(60):
@@ -50,7 +54,7 @@ def test_critical_chains_with_many_ties(spark):
         tasks = [(start, start + chance.randrange(4)) for start in starts]
         rows += [fact(site, day, f"task {n}") for n, task in enumerate(tasks) for day in task]
         expected.append((site, *best_chain(tasks)))
-    assert_same_rows(rows_of(critical_chains(view(spark, rows))), expected)
+    assert_same_rows(rows_of(critical_chains(view(spark, rows), block_intervals)), expected)
 
 
 def test_many_works_starting_together_form_no_sequences_among_themselves(spark):
@@ -92,14 +96,13 @@ def test_relevance_equals_the_stationary_walk(spark, data_dir):
     assert_same_rows(rows_of(analytics.rank_objects_by_relevance(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("max_coefficients", [100, 1], ids=["vector", "table"])
-def test_relevance_reaches_related_sites_only(spark, max_coefficients):
+def test_relevance_reaches_related_sites_only(spark):
     links = [(1, "drill", 2), (1, "pile", 1), (2, "pile", 3), (2, "weld", 1), (3, "paint", 1)]
     works = view(spark, [fact(site, day, work) for site, work, n in links for day in range(n)])
-    scores = dict(rows_of(rank_sites(works, ["drill", "absent"], 0.15, 0.02, max_coefficients)))
-    assert scores == pytest.approx(dict(walker_scores(links, ["drill"])), abs=0.02)
+    scores = dict(rows_of(rank_sites(works, ["drill", "absent"])))
+    assert scores == pytest.approx(dict(walker_scores(links, ["drill"])), abs=1e-9)
     assert scores[3] == 0 and sum(scores.values()) == pytest.approx(1)
-    assert rank_sites(works, ["absent"], max_coefficients=max_coefficients).isEmpty()
+    assert rank_sites(works, ["absent"]).isEmpty()
 
 
 def neighbour_recall(found, sets):
@@ -216,3 +219,38 @@ def test_common_sets_are_those_above_the_share(spark, data_dir):
     counts = Counter(tuple(works) for (works,) in sql_rows(statement, data_dir))
     expected = [(list(works), n) for works, n in counts.items() if n >= 0.0015 * counts.total()]
     assert_same_rows(rows_of(analytics.approx_common_work_sets(spark, data_dir)), expected)
+
+
+def test_a_planned_day_is_judged_by_other_sites_days_with_the_same_works(spark):
+    history = [fact(1, 1, "drill", 2.0), fact(1, 1, "drill", 2.0), fact(2, 5, "drill", 4.0)]
+    history += [fact(3, 1, "drill", 50.0), fact(3, 1, "pile", None)]
+    amounts = [-1.0, 2 - 1e-7, 3.0, 5.0]
+    planned = [fact(9, day, "drill", amount) for day, amount in enumerate(amounts)]
+    planned += [fact(2, 9, "drill", 3.0), fact(3, 9, "drill", 1.0), fact(3, 9, "pile", None)]
+    judged = judge_days(view(spark, planned), view(spark, history))
+    assert [(row[0], *row[4:]) for row in sorted(rows_of(judged))] == [
+        (2, 1, 1, 0, "above"),
+        (3, 0, 0, 0, "unseen"),
+        (9, 2, 0, 2, "below"),
+        (9, 2, 0, 1, "within"),
+        (9, 2, 1, 1, "within"),
+        (9, 2, 2, 0, "above"),
+    ]
+
+
+def test_drift_is_reported_only_for_days_on_both_sides(spark):
+    stored = [fact(1, 1, "same", 2.0), fact(1, 1, "more"), fact(1, 1, "gone"), fact(1, 2, "old")]
+    filed = [fact(1, 1, "same"), fact(1, 1, "more")] * 2
+    filed += [fact(1, 1, "new", None), fact(1, 3, "late")]
+    assert sorted(rows_of(drift(view(spark, stored), view(spark, filed)))) == [
+        (1, jan(1), "gone", "removed", 1.0, None),
+        (1, jan(1), "more", "changed", 1.0, 2.0),
+        (1, jan(1), "new", "added", None, 0.0),
+    ]
+
+
+def test_rates_are_fitted_on_days_with_one_work(spark):
+    works = [fact(1, day, "drill", float(day)) for day in range(11)] + [fact(1, 10, "pile")]
+    hours = [fact(1, day, "crane", 1 + 2.0 * day if day < 10 else 99.0) for day in range(11)]
+    rates = resource_rates(view(spark, works * 2), view(spark, [*hours, fact(1, 1, "truck")]))
+    assert_same_rows(rows_of(rates), [("drill", "m", "crane", 10, 2.0, 1.0)])

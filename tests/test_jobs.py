@@ -1,21 +1,27 @@
 """Jobs that write can be repeated, stopped and continued."""
 
+import csv
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from siteledger import Tables, cli
-from siteledger.jobs import exports
+from siteledger import SiteHistory, Tables, cli
+from siteledger.jobs import exports, repairs
 from siteledger.jobs.fact_views import StoredViews, store_facts
+from siteledger.jobs.miss_log import miss_log
 from siteledger.jobs.paged_export import PagedExport
 from siteledger.jobs.schedule_cache import ScheduleCache
+from siteledger.jobs.sheets import read_sheets, write_sheets
+from siteledger.model import CELL_SCHEMA, FACT_COLUMNS, PIVOT_KEYS
 from siteledger.operators.facts import both_views
+from siteledger.operators.journal import resource_facts
 from siteledger.operators.schedules import schedule_rows, schedules
 from siteledger.quality.journal import check_links, link_quarantine
 from siteledger.streaming.schedules import WorkSpells
-from tests.builders import AWKWARD_NAMES, fact, jan, tables_of, view, write_table
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import AWKWARD_NAMES, fact, jan, tables_of, view, write_table, write_tables
+from tests.comparison import assert_same_rows, rows_of, sql_rows, tuples
 
 
 @pytest.fixture
@@ -41,18 +47,19 @@ def test_an_export_replaces_the_last_and_keeps_names(spark, messy, awkward, tmp_
     exports.export_cells(messy, str(tmp_path))
     manifest = exports.export_cells(awkward, str(tmp_path))
     assert rows_of(manifest, "object_id", "n_lines", "n_dates") == [(1, len(AWKWARD_NAMES), 2)]
-    (commit,) = exports.exported_cells(spark, str(tmp_path)).commits()
-    names = rows_of(spark.read.parquet(f"{commit.path}/month=2024-02-01"), "name")
-    assert_same_rows(names, [(name,) for name in AWKWARD_NAMES])
+    for plain in (pq.read_table(tmp_path), spark.read.parquet(str(tmp_path)).toArrow()):
+        assert plain.column_names == [*CELL_SCHEMA.names, "month"]
+        assert sorted(plain["name"].to_pylist()) == sorted(AWKWARD_NAMES * 2)
 
 
-def test_sheets_keep_names_zeros_and_precision(spark, awkward, tmp_path):
+def test_sheets_keep_names_zeros_and_precision(spark, messy, awkward, tmp_path):
+    exports.export_month_sheets(messy, str(tmp_path))
     exports.export_month_sheets(awkward, str(tmp_path))
     sheets = exports.read_month_sheets(spark, str(tmp_path))
     expected = [(name, name, jan(1), None, 1 / 3) for name in AWKWARD_NAMES]
     expected += [(name, name, jan(32), 0.0, None) for name in AWKWARD_NAMES]
     assert_same_rows(rows_of(sheets, "name", "measurement_unit", "month", "d29", "d31"), expected)
-    (january,) = tmp_path.glob("*/*/month=2024-01-01/*.csv")
+    (january,) = tmp_path.glob("month=2024-01-01/*.csv")
     assert january.read_text(encoding="utf-8").startswith("object_id,is_work,processed_name,")
 
 
@@ -78,7 +85,7 @@ def test_a_stopped_export_continues_without_touching_finished_pages(spark, messy
 def test_rebuilt_facts_replace_the_table(spark, tmp_path):
     store_facts(view(spark, [fact(1, 1, "drill")]), str(tmp_path))
     rebuilt = store_facts(view(spark, [fact(2, 1, "pile")]), str(tmp_path))
-    assert rows_of(rebuilt) == [fact(2, 1, "pile")]
+    assert rows_of(rebuilt) == tuples(pq.read_table(tmp_path)) == [fact(2, 1, "pile")]
 
 
 def test_a_refresh_replaces_refiled_days_view_by_view_and_can_be_repeated(spark, tmp_path):
@@ -137,7 +144,7 @@ def test_the_command_line_writes_a_query(spark, messy_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["export", "export-sheets", "export-pages", "build-facts", "refresh-views", "check-links"],
+    ["export", "export-sheets", "export-pages", "fill-names", "check-links"],
 )
 def test_the_command_line_runs_a_batch_job(spark, messy_dir, tmp_path, command):
     cli.main([command, "--data", messy_dir, "--out", str(tmp_path)])
@@ -149,3 +156,118 @@ def test_the_command_line_runs_a_stream(spark, messy_dir, tmp_path):
     out = str(tmp_path / "out")
     cli.main(["stream", "spells", "--inbox", f"{tmp_path}/in", "--data", messy_dir, "--out", out])
     assert rows_of(WorkSpells(spark, out).result()) == [(1, jan(1), jan(1), 1, 1)]
+
+
+@pytest.mark.parametrize("command", ["build-facts", "refresh-views", "merge-sites"])
+def test_stored_views_can_be_searched_and_rebuilt(spark, messy_dir, tmp_path, command):
+    results = []
+    for _ in range(2):
+        cli.main([command, "--data", messy_dir, "--out", str(tmp_path)])
+        history = SiteHistory.from_parquet(spark, messy_dir, views=str(tmp_path))
+        assert str(tmp_path) in history.tables.works_names_mv.inputFiles()[0]
+        results.append(rows_of(history.all_schedules().cells))
+    assert results[0]
+    assert_same_rows(*results)
+
+
+def sheet_rows(folder):
+    (sheet,) = folder.glob("part-*")
+    with sheet.open(encoding="utf-8", newline="") as lines:
+        return list(csv.reader(lines))
+
+
+def test_each_sheet_has_its_own_dates_and_any_csv_reader_gets_the_names(spark, awkward, tmp_path):
+    write_sheets(SiteHistory(awkward).schedules_of([1], page_size=20), str(tmp_path))
+    for page, (day, amount) in enumerate([(31, 1 / 3), (60, 0.0)]):
+        header, *lines = sheet_rows(tmp_path / f"object_id=1/page={page}")
+        assert header == [*PIVOT_KEYS, str(jan(day))]
+        assert [(line[7], float(line[8])) for line in lines] == [
+            (name, amount) for name in sorted(AWKWARD_NAMES)
+        ]
+    second = read_sheets(spark, str(tmp_path)).where("page = 1")
+    assert sorted(rows_of(second, "position", "name", "dates", "cells")) == [
+        (position, name, [jan(60)], [0.0]) for position, name in enumerate(sorted(AWKWARD_NAMES), 1)
+    ]
+
+
+def test_many_sheets_take_no_more_jobs_than_few(spark, tmp_path):
+    def jobs_for(n_sites):
+        rows = [fact(site, 1, "drill") for site in range(n_sites)]
+        pivots = SiteHistory(tables_of(spark, works_names_mv=rows)).schedules_of(range(n_sites))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"sheets-{n_sites}")
+        write_sheets(pivots, str(tmp_path))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(list(tmp_path.glob("object_id=*/page=0/part-*"))) == n_sites
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"sheets-{n_sites}"))
+
+    assert jobs_for(40) <= jobs_for(2) + 1
+
+
+def test_the_command_line_takes_the_callers_pulls_and_sites(spark, tmp_path):
+    works = [fact(1, 1, "drill", 2.0), fact(1, 1, "pile", 3.0), fact(2, 4, "weld")]
+    resources = [fact(1, 2, "crane", 8.0), fact(1, 3, "truck")]
+    data = write_tables(tmp_path / "data", works_names_mv=works, resource_names_mv=resources)
+    places = ["--data", data, "--out", str(tmp_path / "out")]
+    pulls = ["--pull", "paint", "--pull", "pile", "drill", "--resources", "crane"]
+    cli.main(["pull-sheets", *places, *pulls, "--log", str(tmp_path / "log")])
+    assert [[line[4], *line[8:]] for line in sheet_rows(tmp_path / "out/pull_id=1")] == [
+        ["name", "2024-01-01", "2024-01-02"],
+        ["crane", "", "8.0"],
+        ["drill", "2.0", ""],
+        ["pile", "3.0", ""],
+    ]
+    assert rows_of(miss_log(spark, str(tmp_path / "log")).read(), "works") == [(["paint"],)]
+    sizes = ["--batch-size", "2", "--page-size", "-1"]
+    cli.main(["search-sheets", *places, "--sites", "2", "1", *sizes])
+    assert [folder.name for folder in (tmp_path / "out").glob("*=*")] == ["batch_id=2"]
+
+
+def test_resource_reports_take_their_own_name_for_a_missing_level(spark):
+    tables = tables_of(
+        spark,
+        building_objects=[(1, "Site 1")],
+        object_schedules=[(5, 1), (6, 2)],
+        object_day=[(11, 5, jan(1)), (12, 6, jan(1))],
+        basic_resources=[(8, "crane", None, "Crane", None, 100.0, "m")],
+        resource_usage=[(8, 11, 2.0, None)] * 2 + [(8, 12, 1.0, None), (9, 11, 1.0, None)],
+    )
+    assert rows_of(resource_facts(tables)) == [fact(1, 1, "crane", 2.0, granulary_name="Crane")] * 2
+
+
+def test_twice_registered_sites_keep_the_reports_of_their_smallest_id(spark, tmp_path):
+    def yard(site, day, item, amount):
+        return fact(site, day, item, amount, object_name="Yard")
+
+    kept = [yard(2, 1, None, 1.0)] * 2 + [yard(3, 2, "a", 4.0), yard(3, None, "a", 8.0)]
+    tables = tables_of(
+        spark,
+        building_objects=[(1, "Yard"), (2, "Yard"), (3, "Yard"), (4, "yard"), (5, ""), (6, "")],
+        works_names_mv=[*kept, yard(3, 1, None, 16.0), yard(2, None, "a", 32.0)],
+        resource_names_mv=[yard(3, 1, None, 2.0), yard(9, 1, "a", None)],
+    )
+    assert sorted(rows_of(repairs.merge_sites(tables, str(tmp_path)))) == [
+        (1, [2, 3], 1, 5, 1, 46.0, 2.0),
+        *[(site, [], 0, 0, 0, 0.0, 0.0) for site in (4, 5, 6)],
+        (9, [], 0, 0, 1, 0.0, 0.0),
+    ]
+    assert rows_of(tables.with_views_in(str(tmp_path)).works_names_mv, "object_id") == [(1,)] * 5
+
+
+def test_missing_names_are_filled_and_nothing_else_changes(spark, sample_dir, tmp_path):
+    tables = Tables.from_parquet(spark, sample_dir)
+    report = rows_of(repairs.fill_granulary_names(tables, str(tmp_path)))
+    others = " AND ".join(f"{name} NOTNULL" for name in FACT_COLUMNS if name != "granulary_name")
+    counts = f"""
+        SELECT object_id, name, processed_name, count(*),
+            count(*) FILTER ({others} AND date >= DATE '1970-01-01')
+        FROM works_names_mv WHERE granulary_name IS NULL GROUP BY ALL"""
+    assert_same_rows([(*row[:3], *row[4:]) for row in report], sql_rows(counts, sample_dir))
+    assert all((name is None) == (predicted is None) for _, name, _, predicted, *_ in report)
+    modes = "SELECT processed_name, mode(granulary_name) FROM works_names_mv GROUP BY ALL"
+    usual = dict(sql_rows(modes, sample_dir))
+    right = [row[3] == usual[row[2]] for row in report if row[1] and row[2] and usual[row[2]]]
+    assert sum(right) >= 0.8 * len(right) > 0
+
+    given = F.when(~F.col("name_was_missing"), F.col("granulary_name"))
+    restored = spark.read.parquet(str(tmp_path)).withColumn("granulary_name", given)
+    assert_same_rows(rows_of(restored, *FACT_COLUMNS), rows_of(tables.works_names_mv))

@@ -1,6 +1,7 @@
 """The building blocks for scale, and the shape of the plans made from them."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,14 +11,16 @@ from pyspark.sql import functions as F
 from siteledger import Level, SiteHistory, Tables
 from siteledger.model import BIGINT, DATE, DOUBLE, STRING, schema
 from siteledger.operators import pulls
+from siteledger.operators.facts import both_views
+from siteledger.operators.pivot import pivot_rows
 from siteledger.plans.components import connected_components
-from siteledger.plans.joins import broadcast_if_small, interval_join, splittable_join
+from siteledger.plans.joins import broadcast_if_small, interval_join, salted_join, splittable_join
 from siteledger.plans.quantiles import exact_quantiles
 from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize, scratch_folder
 from siteledger.queries import pulls_sql, schedules_sql
-from siteledger.queries.pulls import pull_schedules_anchored
-from siteledger.queries.schedules import schedule_batches
+from siteledger.queries.pulls import pull_schedules, pull_schedules_anchored
+from siteledger.queries.schedules import schedule_batches, schedules_by_names_any
 from siteledger.sources.tables import local_table
 from tests.builders import jan
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
@@ -158,3 +161,38 @@ def test_any_number_of_pulls_takes_one_narrow_scan_and_one_shuffle(spark, sample
         "ReadSchema: struct<object_id:bigint,date:date,granulary_name:string>"
     ]
     assert plan.count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "most"),
+    [
+        (schedule_batches, 2),
+        (schedules_by_names_any, 2),
+        (pull_schedules, 3),
+        (pull_schedules_anchored, 4),
+    ],
+)
+def test_full_rows_are_shuffled_few_times(spark, sample_dir, settings, query, most):
+    """The counts are for both views together, which share the last shuffle."""
+    with settings(NO_BROADCAST):
+        plan = plan_of(query(spark, sample_dir))
+    wide = re.findall(r"\) Exchange\nInput .*measurement_unit.*\nArguments: (.*)", plan)
+    assert 0 < len(wide) <= most
+    assert all("object_id" in keys or "object_name" in keys for keys in wide)
+
+
+def test_named_dates_filter_the_scans_of_a_pivot(spark, sample_dir):
+    rows = both_views(*Tables.from_parquet(spark, sample_dir).fact_views())
+    plan = plan_of(pivot_rows(rows, dates=[jan(2), jan(1)]))
+    filters = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert len(filters) == 2 and all("In(date, [2024-01-01,2024-01-02])" in f for f in filters)
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, settings):
+    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") > 9, F.col("id") % 100)
+    rows = spark.range(4000).withColumn("key", key)
+    lookup = spark.range(50).selectExpr("id AS key", "-id AS value")
+    with settings(NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, "key", "id", "left")
+        assert_same_rows(rows_of(joined), rows_of(rows.join(lookup, "key", "left")))
+        assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1000

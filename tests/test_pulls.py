@@ -7,7 +7,7 @@ from siteledger import Level, SiteHistory
 from siteledger.jobs.miss_log import miss_log
 from siteledger.model import PIVOT_KEYS
 from siteledger.operators import coverage, pulls, validation
-from tests.builders import fact, jan, tables_of
+from tests.builders import fact, jan, tables_of, view
 from tests.comparison import rows_of
 
 DRILL_AND_PILE = [["drill", "pile"]]
@@ -130,3 +130,34 @@ def test_malformed_requests_are_rejected(history):
         history.pull_schedules(["drill", "pile"])
     with pytest.raises(ValueError):
         history.pull_schedules(history.tables.pulls, resources=["crane"])
+
+
+def test_a_resource_that_bears_a_works_name_adds_to_its_total(spark):
+    works, resources = (view(spark, [fact(1, 1, "drill", amount)]) for amount in (2.0, 3.0))
+    table = pulls.pull_table(spark, [["drill"]])
+    totals = validation.validated_totals(works, resources, table, pulls.exact_days(works, table))
+    assert rows_of(totals) == [(0, 1, jan(1), "drill", 5.0)]
+
+
+def test_covering_days_and_sites(spark, history):
+    works, table = history.tables.works_names_mv, pulls.pull_table(spark, [["weld", "drill"], []])
+    assert rows_of(coverage.covering_days(works, table)) == [(0, 1, jan(4), ["pile"], False)]
+    assert rows_of(coverage.covering_sites(works, table)) == [(0, 1, jan(1), jan(4), jan(5), 4)]
+
+
+def test_the_nearest_sets_are_ranked_by_similarity(spark, history):
+    table = pulls.pull_table(spark, [["drill", "weld"]])
+    assert sorted(rows_of(coverage.nearest_sets(history.tables.works_names_mv, table))) == [
+        (0, 1, ["drill", "pile", "weld"], 2 / 3, 1),
+        (0, 2, ["drill"], 1 / 2, 2),
+        (0, 3, ["drill", "pile"], 1 / 3, 3),
+    ]
+
+
+def test_a_pull_falls_back_to_the_commonest_granulary_name(spark):
+    pairs = [(1, "bore", "Drilling"), (None, "bore", "Drilling"), (2, "bore", "Boring")]
+    pairs += [(3, "drill", "Drilling"), (4, "auger", "Drilling")]
+    works = view(spark, [fact(1, day, name, granulary_name=kind) for day, name, kind in pairs])
+    table = pulls.pull_table(spark, [["bore"], ["bore", "unknown"]], level=Level.PROCESSED)
+    found = sorted(rows_of(coverage.level_fallback(works, table)))
+    assert found == [(0, ["Drilling"], 2, 3), (1, [], 0, 0)]

@@ -9,9 +9,11 @@ from hypothesis import settings as limits
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from siteledger import NO_LIMIT, Level, NoSitesFound, SiteHistory
+from siteledger import NO_LIMIT, CustomLevel, Level, NoSitesFound, SiteHistory
 from siteledger.model import PIVOT_KEYS
-from siteledger.operators import batching
+from siteledger.operators import batching, catalogue, pulls
+from siteledger.operators.pivot import previews, resource_series
+from siteledger.operators.schedules import schedule_rows
 from siteledger.queries.schedules import schedule_pivot_wide
 from tests.builders import fact, jan, tables_of, view
 from tests.comparison import assert_same_rows, rows_of
@@ -196,3 +198,70 @@ def test_the_wide_pivot_equals_a_pandas_pivot_table(spark, data_dir):
     # A pivot table loses its row order where it has dropped cells without an amount.
     expected = expected.sort_index().rename(columns=str).rename_axis(columns=None).reset_index()
     pd.testing.assert_frame_equal(schedule_pivot_wide(spark, data_dir).toPandas(), expected)
+
+
+def test_resource_lines_keep_all_dates_of_their_pivot(history):
+    resources, filled = history.schedules_of([1]).resources_only(), (1.0, 0.0, 3.0, 0.0, 0.0)
+    dates = [str(jan(day)) for day in range(1, 6)]
+    assert rows_of(resources.pivot(fill=0, object_id=1, page=0), *dates) == [filled]
+    [(_, page)] = resources
+    assert rows_of(page.fillna(0.0), *dates) == [filled]
+    series = resource_series(schedule_rows(*history.tables.fact_views()))
+    assert rows_of(series, "object_id", "dates", "fractions") == [
+        (1, [jan(day) for day in range(1, 6)], list(filled))
+    ]
+
+
+def test_lines_without_a_cell_on_the_named_dates_vanish(history):
+    wide = history.schedules_of([1]).wide([jan(2), datetime.date(1899, 12, 30)])
+    assert rows_of(wide, "name", "1899-12-30", "2024-01-02") == [("drill", None, 1.0)]
+
+
+def test_a_preview_shows_the_first_lines_over_all_dates(history):
+    shown = previews(schedule_rows(*history.tables.fact_views()), n_lines=2)
+    assert sorted(rows_of(shown, "object_id", "position", "name", "cells")) == [
+        (1, 1, "crane", [1.0, None, 3.0, None, None]),
+        (1, 2, "drill", [4.0, 1.0, None, 3.0, 6.0]),
+        (2, 1, "drill", [7.0]),
+        (3, 1, "drill", [5.0]),
+    ]
+
+
+def test_row_limits_and_trimmed_dates(spark):
+    works = view(spark, [*(fact(1, day, "a") for day in (3, 3, 3, 2, 1, None)), fact(2, 1, "a")])
+
+    def days(rows):
+        return sorted((site, date.day) for site, date in rows_of(rows, "object_id", "date"))
+
+    assert days(batching.first_work_rows(works, 3)) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    assert days(batching.without_last_date(works)) == [(1, 1), (1, 2)]
+    assert days(batching.first_page_rows(works, 5)) == [(1, 1), (1, 2), (2, 1)]
+    assert len(days(batching.first_page_rows(works, 6))) == 6
+
+
+def test_a_callers_level_serves_listings_searches_and_pulls(spark, history):
+    names = tables_of(spark, works=[(50, "pile"), (51, "drill")]).works
+    raw = CustomLevel("name", names, "id_work")
+    assert sorted(rows_of(history.work_names(raw))) == [("drill",), ("pile",)]
+    assert sites(history.search_by_names(["pile"], level=raw)) == {1, 2}
+    assert sites(history.search_by_ids([51], level=raw)) == {3}
+    assert sites(history.pull_schedules([["drill", "pile"]], level=raw, separate_sites=True)) == {1}
+
+
+def test_names_map_to_levels_and_resolve_to_ids(spark):
+    levels = [(1, level.column, level.name) for level in Level]
+    levels.append((2, "granulary_name", "GRANULARY"))
+    tables = tables_of(
+        spark,
+        works=[(1, "twice"), (2, "twice"), (3, "half classified")],
+        work_levels=levels,
+        work_info=[(1, 1, 1, 1, 1.0, "m"), (2, 2, 1, 1, 2.0, "m"), (3, 1, None, 1, 1.0, "m")],
+    )
+    mapping = [("twice", "GRANULARY", "TYPED_LVL2", "PROCESSED")]
+    assert rows_of(SiteHistory(tables).name_mapping()) == mapping
+    asked = pulls.pull_table(spark, [["GRANULARY", "PROCESSED"]], ["crane"])
+    assert sorted(rows_of(catalogue.resolve_names(asked, tables))) == [
+        (0, False, "crane", []),
+        (0, True, "GRANULARY", [1, 2]),
+        (0, True, "PROCESSED", []),
+    ]

@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from siteledger import Level, SchemaError, SiteHistory, Tables
 from siteledger.jobs.exports import extract_work_view
 from siteledger.model import BIGINT, FACT_COLUMNS, FACT_SCHEMA, STRING, schema
+from siteledger.sources import publishing
 from siteledger.sources.database import Database
+from siteledger.sources.publishing import publish_table
 from siteledger.sources.replies import ReplyStore
 from siteledger.sources.store import KeyedTable, StoredTable
 from siteledger.sources.tables import local_table
@@ -170,3 +173,57 @@ def test_an_extract_starts_on_its_date_and_replaces_the_last(database, tmp_path)
     extract_work_view(database, str(tmp_path))
     totals = extract_work_view(database, str(tmp_path), start=jan(38))
     assert sorted(rows_of(totals)) == [(site, 2, 1, 10, jan(38), jan(39), 2.0) for site in range(5)]
+
+
+def test_a_late_start_is_still_read_in_balanced_parts(database):
+    works = replace(database, start=jan(28)).tables().works_names_mv
+    assert [size for _, size in rows_of(works.groupBy(F.spark_partition_id()).count())] == [10] * 6
+
+
+def test_a_statement_sees_all_tables_of_its_own_source_and_leaves_none_behind(spark, database):
+    def history_of(n_works):
+        works = tables_of(spark, works=[(number, "x") for number in range(n_works)]).works
+        return SiteHistory(Tables.from_frames(spark, {"works": works}))
+
+    before = spark.sql("SHOW VIEWS").collect()
+    count = "WITH own AS (FROM IDENTIFIER(:t)) SELECT count(*) AS pulls FROM own"
+    histories = {2: history_of(2), 3: history_of(3), 30: SiteHistory(database.tables())}
+    for n_works, history in histories.items():
+        assert rows_of(history.select(count, {"t": "works"})) == [(n_works,)]
+    assert spark.sql("SHOW VIEWS").collect() == before
+
+
+def test_an_inbox_that_is_loaded_again_adds_only_its_new_files(spark, tmp_path):
+    store, inbox = ReplyStore(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("first", "first", "second"):
+        (inbox / name).write_text('{"object_id": 1, "is_work": true}')
+        store.load(str(inbox))
+    assert store.facts().count() == 2
+
+
+def test_publishing_survives_stops_and_spares_other_files(spark, pairs, tmp_path, monkeypatch):
+    folder, move = str(tmp_path), publishing.move
+    (tmp_path / "_notes.txt").write_text("keep me")
+    publish_table(pairs((1, "a")), folder, "value")
+    with pytest.raises(Exception, match="stopped"):
+        failing = pairs((2, "b")).repartition(2).where(F.raise_error("stopped").isNull())
+        publish_table(failing, folder)
+    assert rows_of(spark.read.parquet(folder)) == [(1, "a")]
+
+    def stopping(session, source, target):
+        if source.endswith("value=d"):
+            raise OSError("stopped")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(publishing, "move", stopping)
+        publish_table(pairs((3, "c"), (4, "d")), folder, "value")
+    assert not (tmp_path / "_SUCCESS").exists()
+    assert rows_of(publish_table(pairs((5, "e")), folder, "value")) == [(5, "e")]
+    assert len(list(tmp_path.rglob("value=*/*.parquet"))) == 4
+    assert (tmp_path / "_notes.txt").exists()
+
+    (tmp_path / "value=f").mkdir()
+    with pytest.raises(FileExistsError, match="value=f"):
+        publish_table(pairs((6, "f")), folder, "value")
