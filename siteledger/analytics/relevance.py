@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siteledger.operators.facts import since
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.scratch import materialize, materialize_measured
+from siteledger.plans.scratch import materialize, materialize_measured, release
 
 #: Rounding keeps the residual from falling much below this.
 _FINEST_TOLERANCE = 1e-13
@@ -60,11 +60,13 @@ def rank_sites(
         moved = state.join(_returned(links, state), "work").withColumns(
             {"x": F.col("x") + step, "step": step, "residual": residual}
         )
-        state, measured = materialize_measured(
+        improved, measured = materialize_measured(
             moved.drop("returned"),
             residual=F.sum(F.abs("residual")),
             mass=F.sum(F.col("degree") * F.greatest("x", F.lit(0.0))),
         )
+        release(state)
+        state = improved
         if measured["residual"] <= tolerance * start["n_seeds"]:
             break
     inflow = F.sum(F.col("weight") * F.greatest("x", F.lit(0.0)))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.scratch import materialize, materialize_measured
+from siteledger.plans.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,12 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        links, pass_ = materialize_measured(
-            _small_star(_large_star(links)), n_moved=F.count_if("moved")
+        contracted, pass_ = materialize_measured(
+            _small_star(_large_star(links.drop("moved"))), n_moved=F.count_if("moved")
         )
-        links = links.drop("moved")
+        release(links)
+        links = contracted
         if not pass_["n_moved"]:
-            return links
+            return links.drop("moved")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

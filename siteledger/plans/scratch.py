@@ -1,14 +1,17 @@
 """Intermediate results in shared storage, where they outlive the loss of an executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.sources.files import make_temporary_folder
+from siteledger.sources.files import make_temporary_folder, remove_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It goes away when the application ends."""
@@ -21,9 +24,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     Besides cutting the lineage, this gives later joins a measured size instead of an estimate.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark, "stage")
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the scratch table behind a result of `materialize` that nothing will read again.
+
+    A loop thus holds two tables at a time. Any other DataFrame is left alone.
+    """
+    if folder := _folder_of.pop(stored, None):
+        remove_temporary_folder(stored.sparkSession, folder)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:

@@ -14,6 +14,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove early a folder that `make_temporary_folder` made. Any other is left alone."""
+    file_system, path = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(path):
+        file_system.delete(path, True)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -17,10 +17,11 @@ from siteledger.plans.components import connected_components
 from siteledger.plans.joins import broadcast_if_small, interval_join, salted_join, splittable_join
 from siteledger.plans.quantiles import exact_quantiles
 from siteledger.plans.ranking import numbered
-from siteledger.plans.scratch import materialize, scratch_folder
+from siteledger.plans.scratch import materialize, release, scratch_folder
 from siteledger.queries import pulls_sql, schedules_sql
 from siteledger.queries.pulls import pull_schedules, pull_schedules_anchored
 from siteledger.queries.schedules import schedule_batches, schedules_by_names_any
+from siteledger.sources.files import exists, remove_temporary_folder
 from siteledger.sources.tables import local_table
 from tests.builders import jan
 from tests.comparison import assert_matches_sql, assert_same_rows, plan_of, rows_of
@@ -141,6 +142,16 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    file = stored.inputFiles()[0]
+    release(spark.read.parquet(file))
+    remove_temporary_folder(spark, str(tmp_path))
+    assert exists(spark, file) and tmp_path.exists()
+    release(stored)
+    assert not exists(spark, file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
