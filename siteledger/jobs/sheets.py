@@ -2,7 +2,7 @@
 
 A sheet is the one file in the folder of its labels, such as ``object_id=3/page=0``. Its header is
 the line columns and then its dates. Spark's CSV writer knows only one header, so the text writer
-makes the files and their names end in ``.txt``. The Parquet table ``_contents`` lists the sheets.
+makes the files and their names end in ``.txt``. The Parquet table ``_meta/contents`` lists them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,15 +31,16 @@ def write_sheets(pivots: Pivots, folder: str) -> None:
         return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
     def write(path: str) -> None:
-        dates.withColumn("line_columns", F.lit(keys)).write.parquet(f"{path}/_contents")
-        contents = spark.read.parquet(f"{path}/_contents")
+        dates.withColumn("line_columns", F.lit(keys)).write.parquet(f"{path}/_meta/contents")
+        contents = spark.read.parquet(f"{path}/_meta/contents")
         header = F.concat_ws(",", "line_columns", F.col("dates").cast("array<string>"))
         amounts = F.array_join(dense_cells().cast("array<string>"), ",", "")
         line = F.concat_ws(",", *map(field, keys), amounts)
         position = F.row_number().over(Window.partitionBy(*labels).orderBy(*keys))
-        numbered = lines.join(contents, labels).withColumn("position", position)
+        numbered = lines.withColumn("position", position).join(contents, labels, "left")
         text = F.concat_ws("\n", F.when(F.col("position") == 1, header), line)
-        numbered.select(*labels, text).write.mode("append").partitionBy(*labels).text(path)
+        ordered = numbered.sortWithinPartitions(*labels, *keys).select(*labels, text)
+        ordered.write.mode("append").partitionBy(*labels).text(path)
 
     publish(spark, folder, write)
 
@@ -49,7 +50,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
     ``dates`` are those of the sheet's header, and ``cells`` holds an amount or null for each.
     """
-    contents = spark.read.parquet(f"{folder}/_contents")
+    contents = spark.read.parquet(f"{folder}/_meta/contents")
     labels = contents.drop("dates", "line_columns")
     width, keys = contents.agg(F.max(F.size("dates")), F.first("line_columns")).first()
     keys = keys or list(PIVOT_KEYS)
