@@ -65,6 +65,10 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("order"),
     )
     sheet = Window.partitionBy(*labels.columns).orderBy("order")
+    # A narrower sheet than the widest is read with empty fields at its end.
+    dates = F.array_remove(F.split("header", ","), "")
+    amounts = F.slice(F.split("fields", ","), 1, F.size(dates))
+    cells = F.transform(amounts, lambda text: F.when(text != "", text.cast("double")))
     return (
         rows.fillna("", subset=keys)
         .withColumns(
@@ -75,9 +79,7 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
             *labels.columns,
             "position",
             *[F.col(key).cast(CELL_SCHEMA[key].dataType) for key in keys],
-            F.split("header", ",").cast("array<date>").alias("dates"),
-            F.transform(
-                F.split("fields", ","), lambda text: F.nullif(text, F.lit("")).cast("double")
-            ).alias("cells"),
+            dates.cast("array<date>").alias("dates"),
+            cells.alias("cells"),
         )
     )
