@@ -3,20 +3,20 @@
 import contextlib
 import io
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from siteledger.model import TABLE_SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 
