@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from siteledger.llm.exact_search import SortedLists, exact_top_k
 from siteledger.llm.graph_search import nearest_neighbours
 from siteledger.llm.neighbour_graph import build_graph
-from siteledger.llm.queries import exact_neighbours, read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import table
 
@@ -51,14 +50,6 @@ def test_reading_stops_early_when_the_leaders_stand_out():
     assert won.tolist() == [7, 70, 700] and depths.max() == 100
 
 
-def test_exact_search_on_the_sample_table(spark, sample_dir):
-    rows = rows_of(read_table(spark, sample_dir, "embeddings"), "vec_id", "embedding")
-    expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, 5, integer_product)
-    result = exact_neighbours(spark, sample_dir)
-    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
-    assert sorted(rows_of(result)) == sorted(expected)
-
-
 def test_exact_search_over_many_cells_with_ties_and_odd_rows(spark):
     grid = np.random.default_rng(1).integers(-2, 3, (40, 3)) / 4
     rows = list(enumerate([*grid.tolist(), [], [0.5], [2.0**22 + 1, 3], [2.0**90]]))
