@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from siteledger.llm.neighbour_graph import NeighbourGraph, directions, dot
 from siteledger.llm.shortlists import (
     OFFERS,
+    block_of,
+    by_block,
     entry_bar,
     merge_offers,
     random_nodes,
     start_lists,
     unit_matrix,
+    with_mail,
 )
 from siteledger.llm.tasks import map_batches
 from siteledger.llm.vectors import as_lists, list_rows, usable_vectors
-from siteledger.plans.joins import splittable_join, spread
+from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
 
 #: Random nodes at which a search starts, besides the query's own direction if that is indexed.
@@ -63,17 +66,14 @@ def nearest_neighbours(
         searches.join(graph.nodes.drop("unit"), "direction", "left"),
         F.array_union(entries, F.array_compact(F.array("node"))),
     )
-    reached = beams.select("owner", F.col("fresh").alias("reached"))
+    reached = beams.select("owner", F.col("fresh").alias("neighbours"))
     while True:
-        beams, n_fresh = merge_offers(beams, _score(graph, beams, reached, width), width)
+        offers = _score(graph, beams, reached, width)
+        beams, n_fresh = merge_offers(beams, offers, width, graph.n_blocks)
         if not n_fresh:
             break
         frontier = beams.select("owner", F.explode("fresh").alias("node"))
-        reached = (
-            spread(splittable_join(frontier, graph.links, "node"), "owner")
-            .groupBy("owner")
-            .agg(F.flatten(F.collect_list("neighbours")).alias("reached"))
-        )
+        reached = splittable_join(frontier, graph.links, "node").drop("node")
     return _ranked(graph, asked, beams, k, exclude_own_id)
 
 
@@ -83,22 +83,16 @@ def _score(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: i
     A block's task first receives the block's vectors, and then streams the requests past them.
     """
     n_blocks = graph.n_blocks
-    wanted = beams.join(reached, "owner").select(
-        "owner", "unit", entry_bar(width).alias("bar"), F.array_except("reached", "nodes")
-    )
+    unknown = F.array_except(F.flatten("mail.neighbours"), "nodes")
+    wanted = with_mail(beams, reached, n_blocks).select("owner", "unit", entry_bar(width), unknown)
     requests = map_batches(
         wanted.toDF("owner", "unit", "bar", "nodes"),
         lambda batches: (_by_block(part, n_blocks) for part in _bounded(batches)),
         "owner bigint, unit binary, bar float, nodes array<bigint>, block int",
     )
-    stored = graph.nodes.select(
-        F.col("node").alias("owner"), "unit", (F.col("node") % n_blocks).cast("int").alias("block")
-    )
-    ordered = (
-        requests.unionByName(stored, allowMissingColumns=True)
-        .repartitionById(n_blocks, "block")
-        .sortWithinPartitions("block", F.isnotnull("nodes"), "owner")
-    )
+    stored = graph.nodes.select(F.col("node").alias("owner"), "unit", block_of("node", n_blocks))
+    both = by_block(requests.unionByName(stored, allowMissingColumns=True), n_blocks)
+    ordered = both.sortWithinPartitions("block", F.isnotnull("nodes"), "owner")
     return map_batches(ordered, lambda batches: _answers(batches, n_blocks), OFFERS)
 
 

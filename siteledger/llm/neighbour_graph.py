@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from siteledger.llm.shortlists import (
     NO_COSINE,
     OFFERS,
+    block_of,
+    by_block,
     entry_bar,
     merge_offers,
     random_nodes,
@@ -84,7 +86,7 @@ def build_graph(
     lists = start_lists(nodes.withColumnRenamed("node", "owner"), random_nodes(degree, n_nodes))
     for number in range(max_passes):
         offers = _introductions(lists, degree, n_blocks, number)
-        lists, n_fresh = merge_offers(lists, offers, degree)
+        lists, n_fresh = merge_offers(lists, offers, degree, n_blocks)
         if n_fresh <= min_change * degree * n_nodes:
             break
 
@@ -145,7 +147,7 @@ def _introductions(lists: DataFrame, degree: int, n_blocks: int, number: int) ->
     )
     members = (
         spread(memberships, "owner")
-        .groupBy("owner", (F.col("pivot") % n_blocks).cast("int").alias("block"))
+        .groupBy("owner", block_of("pivot", n_blocks))
         .agg(F.collect_list(F.struct("pivot", "is_new")).alias("seats"))
         .join(lists.select("owner", "unit", entry_bar(degree).alias("bar")), "owner")
     )
@@ -153,8 +155,7 @@ def _introductions(lists: DataFrame, degree: int, n_blocks: int, number: int) ->
     def introduce(block: pa.Table) -> pa.Table:
         return _local_join(block, _PICKS if number else _FIRST_PICKS)
 
-    blocks = members.repartitionById(n_blocks, "block").groupBy("block")
-    return blocks.applyInArrow(introduce, OFFERS)
+    return by_block(members, n_blocks).groupBy("block").applyInArrow(introduce, OFFERS)
 
 
 def _local_join(block: pa.Table, picks: int) -> pa.Table:

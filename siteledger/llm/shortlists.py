@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.tasks import flat_bytes, with_computed
 from siteledger.llm.vectors import as_lists, as_matrix
-from siteledger.plans.joins import spread
-from siteledger.plans.scratch import materialize_measured
+from siteledger.plans.scratch import materialize_measured, release
 
 OFFERS = "owner bigint, nodes array<bigint>, cosines array<float>"
 
@@ -51,19 +50,42 @@ def entry_bar(size: int) -> Column:
     return F.coalesce(F.get("cosines", size - 1), F.lit(NO_COSINE).cast("float"))
 
 
-def merge_offers(lists: DataFrame, offers: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """Keep the best ``size`` distinct nodes for each owner; count those that are new.
+def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each ``block`` a partition of its own, so that the size of a task is known."""
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(max(n_blocks, width), "block")
+
+
+def block_of(number: str, n_blocks: int) -> Column:
+    """The ``block`` of a node or owner."""
+    return F.pmod(number, F.lit(n_blocks)).cast("int").alias("block")
 
-    The result is stored, so that the loss of an executor costs one step at most. The caller bounds
-    the offers to one owner.
+
+def with_mail(lists: DataFrame, mail: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each list the array ``mail`` of the rows addressed to its owner, in one shuffle.
+
+    The caller bounds the rows for one owner.
     """
-    offered = spread(offers, "owner").groupBy("owner").agg(
-        F.collect_list(F.struct("nodes", "cosines")).alias("offers")
+    letters = mail.select("owner", F.struct(*mail.drop("owner").columns).alias("mail"))
+    both = lists.select("owner", F.struct("*").alias("list")).unionByName(
+        letters, allowMissingColumns=True
+    )
+    return (
+        by_block(both.select("*", block_of("owner", n_blocks)), n_blocks)
+        .groupBy("block", "owner")
+        .agg(F.first("list", ignorenulls=True).alias("list"), F.collect_list("mail").alias("mail"))
+        .select("list.*", "mail")
     )
-    pooled = [
-        F.coalesce(F.concat(name, F.flatten(f"offers.{name}")), name)
-        for name in ("nodes", "cosines")
-    ]
+
+
+def merge_offers(
+    lists: DataFrame, offers: DataFrame, size: int, n_blocks: int
+) -> tuple[DataFrame, int]:
+    """Keep the best ``size`` distinct nodes for each owner; count those that are new.
+
+    The result is stored in place of ``lists``, so a lost executor costs one step at most.
+    """
+    pooled = [F.concat(name, F.flatten(f"mail.{name}")) for name in ("nodes", "cosines")]
 
     def merge(nodes: pa.Array, cosines: pa.Array, n_known: pa.Array) -> pa.Array:
         step = max(1, _ENTRIES_AT_ONCE // nodes.value_lengths().to_numpy().max(initial=1))
@@ -71,9 +93,10 @@ def merge_offers(lists: DataFrame, offers: DataFrame, size: int) -> tuple[DataFr
         return pa.concat_arrays([_best(nodes[at], cosines[at], n_known[at], size) for at in parts])
 
     fields = "nodes array<bigint>, cosines array<float>, fresh array<bigint>"
-    joined = lists.join(offered, "owner", "left")
-    merged = with_computed(joined, merge, fields, *pooled, F.size("nodes")).drop("offers")
+    joined = with_mail(lists, offers, n_blocks)
+    merged = with_computed(joined, merge, fields, *pooled, F.size("nodes")).drop("mail")
     stored, measured = materialize_measured(merged, n_fresh=F.sum(F.size("fresh")))
+    release(lists)
     return stored, measured["n_fresh"] or 0
 
 
