@@ -28,6 +28,7 @@ from siteledger.llm.tasks import map_batches
 from siteledger.llm.vectors import as_lists, list_rows, usable_vectors
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
+from siteledger.plans.scratch import materialize
 
 #: Random nodes at which a search starts, besides the query's own direction if that is indexed.
 _ENTRY_POINTS = 32
@@ -62,10 +63,9 @@ def nearest_neighbours(
     asked = asked.withColumn("owner", F.xxhash64("direction"))
     searches = asked.select("owner", "unit", "direction").dropDuplicates(["owner"])
     entries = random_nodes(max(_ENTRY_POINTS, k + 1), graph.n_nodes)
-    beams = start_lists(
-        searches.join(graph.nodes.drop("unit"), "direction", "left"),
-        F.array_union(entries, F.array_compact(F.array("node"))),
-    )
+    placed = searches.join(graph.nodes.drop("unit"), "direction", "left")
+    own_node = F.array_compact(F.array("node"))
+    beams = materialize(start_lists(placed, F.array_union(entries, own_node)))
     reached = beams.select("owner", F.col("fresh").alias("neighbours"))
     while True:
         offers = _score(graph, beams, reached, width)
