@@ -77,12 +77,13 @@ def drop_near_duplicates(
         return F.struct(number.isNull().alias("last"), number.alias("id"), text_hash.alias("hash"))
 
     keepers = groups.groupBy("group_key").agg(
-        F.min(identity(F.col("doc_id"), F.col("text_hash"))).alias(key)
+        F.min(identity(F.col("doc_id"), F.col("text_hash"))).cast("string").alias(key)
     )
-    # Spark thins out repeats before this shuffle, and the join reuses its partitioning.
+    # Spark thins out repeats before this shuffle. The join reuses its partitioning only if both
+    # keys have the very same type, which strings have and structs of unlike nullability lack.
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     return (
-        docs.withColumn(key, identity(F.col(doc_id), F.xxhash64(text_of(text))))
+        docs.withColumn(key, identity(F.col(doc_id), F.xxhash64(text_of(text))).cast("string"))
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
         .join(keepers.select(key), key, "left_semi")

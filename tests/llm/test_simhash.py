@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from siteledger.llm.golay import decode, fuzzy_keys, nearby_indices
 from siteledger.llm.queries import read_table, simhash_groups
 from siteledger.llm.simhash import drop_near_duplicates, fingerprint, near_links
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import ODD_TEXTS, prose, table
 
 
@@ -97,4 +97,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
     )
     result = drop_near_duplicates(docs)
     assert result.columns == docs.columns
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(result))) == 1
     assert_same_rows(rows_of(result, *docs.columns[:4]), [(*row, 1, 2) for row in kept])
