@@ -35,6 +35,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which means the same to every process and library."""
     file_system, path = _resolve(spark, location)

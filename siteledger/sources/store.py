@@ -8,28 +8,29 @@ retention policy may remove. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siteledger.model import BIGINT, schema
 from siteledger.plans.joins import splittable_join
-from siteledger.sources.files import child_names, exists
+from siteledger.sources.files import child_names, exists, size_of
 from siteledger.sources.tables import local_table
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)")
+_ATTEMPT_FOLDER = re.compile(r"attempt=(full|part|from(\d+))-\w+")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Commit(NamedTuple):
-    """One finished write. A ``full`` one holds the whole table and hides all before it."""
+    """One finished write, which stands for all those from number ``first`` up to its own."""
 
     number: int
-    full: bool
+    first: int
     path: str
 
 
@@ -37,8 +38,8 @@ class Commit(NamedTuple):
 class StoredTable:
     """A table in ``folder`` that can be replaced as a whole or appended to.
 
-    With ``compact_after``, a table made of that many writes is rewritten in one piece before the
-    next append, to keep reads cheap.
+    With ``compact_after``, a table made of that many writes is compacted before the next append,
+    to keep reads cheap.
     """
 
     spark: SparkSession
@@ -63,14 +64,21 @@ class StoredTable:
         return self._commit(rows, number, full=False)
 
     def compact(self) -> None:
-        """Rewrite the table in one piece, under the number of its latest write."""
+        """Merge the latest writes, two at least, under the number of the last.
+
+        An older write is left alone until those after it are as large together. A row is thus
+        rewritten a logarithmic number of times, and small batches do not pay for all of history.
+        """
         commits = self.commits()
+        sizes = [size_of(self.spark, commit.path) for commit in commits]
+        while len(commits) > 2 and sizes[0] > sum(sizes[1:]):
+            commits, sizes = commits[1:], sizes[1:]
         if len(commits) > 1:
-            self._write(self.read(), commits[-1].number, full=True)
+            self._write(self._merged(commits), commits[-1].number, f"from{commits[0].first}")
 
     def read(self) -> DataFrame:
         """The table as it is now; empty before the first write. Later writes do not alter it."""
-        return self._scan(self.commits()).drop("commit")
+        return self._merged(self.commits())
 
     def read_last_write(self) -> DataFrame:
         """The rows of the latest write or compaction alone."""
@@ -78,30 +86,35 @@ class StoredTable:
 
     def next_number(self) -> int:
         """The number after that of the latest finished write, or 0."""
-        return next((commit.number + 1 for commit in self._newest_first()), 0)
+        return next((number + 1 for number in self._numbers() if self._finished(number)), 0)
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table now, oldest first. Any tool can read their paths."""
         live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if commit.full:
-                break
+        for number in self._numbers():
+            if not live or number < live[-1].first:
+                live += self._finished(number)[:1]
         return live[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of finished writes that a later one has replaced."""
         live = self.commits()
-        return [commit.path for commit in self._newest_first() if commit not in live]
+        finished = (commit for number in self._numbers() for commit in self._finished(number))
+        return [commit.path for commit in finished if commit not in live]
 
-    def _newest_first(self) -> Iterator[Commit]:
+    def _numbers(self) -> list[int]:
         matches = map(_COMMIT_FOLDER.fullmatch, child_names(self.spark, self.folder))
-        for number in sorted((int(match[1]) for match in matches if match), reverse=True):
-            parent = f"{self.folder}/commit={number}"
-            # "full" sorts before "part", so a compaction hides the write whose number it took.
-            for attempt in sorted(child_names(self.spark, parent)):
-                if exists(self.spark, f"{parent}/{attempt}/_SUCCESS"):
-                    yield Commit(number, attempt.startswith("attempt=full"), f"{parent}/{attempt}")
+        return sorted((int(match[1]) for match in matches if match), reverse=True)
+
+    def _finished(self, number: int) -> list[Commit]:
+        """The writes with this number. A compaction comes before the write that it hides."""
+        parent = f"{self.folder}/commit={number}"
+        firsts = {"full": 0, "part": number}
+        return sorted(
+            Commit(number, int(match[2] or firsts[match[1]]), f"{parent}/{match[0]}")
+            for match in map(_ATTEMPT_FOLDER.fullmatch, child_names(self.spark, parent))
+            if match and exists(self.spark, f"{parent}/{match[0]}/_SUCCESS")
+        )
 
     def _commit(self, rows: DataFrame, number: int | None, full: bool) -> bool:
         upcoming = self.next_number()
@@ -110,17 +123,20 @@ class StoredTable:
             return False
         if not full and self.compact_after and len(self.commits()) >= self.compact_after:
             self.compact()
-        self._write(rows, number, full)
+        self._write(rows, number, "full" if full else "part")
         return True
 
-    def _write(self, rows: DataFrame, number: int, full: bool) -> None:
-        attempt = f"{'full' if full else 'part'}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        attempt = f"{kind}-{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write.format(self.file_format)
         writer.options(**self.options).option(_MARK_SUCCESS, "true").save(
             f"{self.folder}/commit={number}/attempt={attempt}",
             partitionBy=list(self.partition_by) or None,
         )
 
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits).drop("commit")
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         numbered = schema(self.schema, commit=BIGINT)
         if not commits:
@@ -130,16 +146,22 @@ class StoredTable:
         return rows.select(*numbered.names)
 
 
+def _latest_value(column: str) -> Column:
+    return F.max_by(column, "commit")
+
+
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(StoredTable):
     """A stored table in which newly written rows replace all older rows with the same ``key``.
 
     An upsert writes only the rows that it is given, and reading settles which rows are current.
-    ``unique`` declares that no write holds a key twice, which allows a cheaper read.
+    ``unique`` declares that no write holds a key twice, which allows a cheaper read. Such a table
+    may ``combine`` the values of a key by another associative aggregate, such as their sum.
     """
 
     key: Sequence[str]
     unique: bool = True
+    combine: Callable[[str], Column] = _latest_value
     compact_after: int | None = 32
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
@@ -149,17 +171,15 @@ class KeyedTable(StoredTable):
         """
         return self.append(rows, number)
 
-    def read(self) -> DataFrame:
-        """The rows of each key's latest write."""
-        commits = self.commits()
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         return self._current(rows, commits[0]) if len(commits) > 1 else rows.drop("commit")
 
     def _current(self, rows: DataFrame, oldest: Commit) -> DataFrame:
         if self.unique:
             values = [name for name in self.schema.names if name not in self.key]
-            latest = [F.max_by(name, "commit").alias(name) for name in values]
-            return rows.groupBy(*self.key).agg(*latest).select(*self.schema.names)
+            combined = [self.combine(name).alias(name) for name in values]
+            return rows.groupBy(*self.key).agg(*combined).select(*self.schema.names)
         rewritten = (
             rows.where(F.col("commit") > oldest.number)
             .groupBy(*self.key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from siteledger.model import BIGINT, CELL_SCHEMA, DATE, DAY, INT, PIVOT_KEYS, schema
+from siteledger.model import BIGINT, CELL_SCHEMA, DATE, DAY, DOUBLE, INT, PIVOT_KEYS, schema
 from siteledger.operators.facts import both_views, complete, since
 from siteledger.operators.schedules import schedule_rows
 from siteledger.plans.joins import splittable_join
@@ -16,7 +16,10 @@ from siteledger.streaming.job import StreamJob, filed_by_site, in_buckets_of
 
 
 class LiveSchedules(StreamJob):
-    """Keeps the schedule cells of all sites current. A batch rewrites only the cells it touches.
+    """Keeps the schedule cells of all sites current. A batch writes only the cells it touches.
+
+    Sums and counts add up in any order, so a batch reads nothing that is stored and the stream
+    keeps no state, however long its history and however late a row.
 
     Resource cells are stored even while they lie outside their site's work range, and reading
     applies the range. They thus appear as soon as a late work row widens it.
@@ -26,21 +29,28 @@ class LiveSchedules(StreamJob):
 
     @cached_property
     def cells(self) -> KeyedTable:
-        """The running mean of every cell. Incomplete work cells are kept for their dates."""
-        return KeyedTable(self.spark, f"{self.folder}/cells", CELL_SCHEMA, key=self._KEY)
+        """The ``total`` and ``n_amounts`` of every cell. Incomplete ones stay for their dates."""
+        key = T.StructType([CELL_SCHEMA[name] for name in self._KEY])
+        rows = schema(key, total=DOUBLE, n_amounts=BIGINT)
+        return KeyedTable(self.spark, f"{self.folder}/sums", rows, key=self._KEY, combine=F.sum)
 
     def start(self, works: DataFrame, resources: DataFrame) -> StreamingQuery:
         """Follow streams of work rows and resource rows."""
-        rows = since(both_views(works, complete(resources)))
-        means = rows.groupBy(*self._KEY).agg(F.avg("fraction").alias("fraction"))
-        return self._start(means, "update", self.cells.upsert)
+        return self._start(since(both_views(works, complete(resources))), "append", self._store)
 
     def result(self) -> DataFrame:
         """The cells of every site, as a batch query over the rows so far would give them."""
-        cells, is_work = self.cells.read(), F.col("is_work")
+        cells = self.cells.read().withColumn("fraction", F.try_divide("total", "n_amounts"))
+        cells, is_work = cells.select(*CELL_SCHEMA.names), F.col("is_work")
         in_range = schedule_rows(cells.where(is_work), cells.where(~is_work))
         return complete(in_range).select(*CELL_SCHEMA.names)
 
+    def _store(self, batch: DataFrame, number: int) -> bool:
+        sums = batch.groupBy(*self._KEY).agg(
+            F.sum("fraction").alias("total"), F.count("fraction").alias("n_amounts")
+        )
+        return self.cells.append(sums, number)
+
 
 class WorkSpells(StreamJob):
     """Keeps each site's spells of continuous work, so that stoppages show up as gaps.

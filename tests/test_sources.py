@@ -101,6 +101,29 @@ def test_upserts_replace_keys_across_compactions(spark, pairs, tmp_path, unique)
     assert len(table.superseded()) == len(list(tmp_path.glob("*/*"))) - 2
 
 
+@pytest.mark.parametrize("unique", [True, False])
+def test_compacting_small_writes_leaves_a_large_old_one_alone(spark, pairs, tmp_path, unique):
+    table = KeyedTable(spark, str(tmp_path), PAIR, key=["key"], unique=unique, compact_after=3)
+    expected = {key: str(7**key % 10**30) for key in range(2000)}
+    table.replace(pairs(*expected.items()))
+    [history] = table.commits()
+    for changes in [{1: "a", 2: "b"}, {2: None, -1: "c"}, {1: "d"}, {3: "e"}]:
+        table.upsert(pairs(*changes.items()))
+        expected |= changes
+    assert_same_rows(rows_of(table.read()), expected.items())
+    assert [(commit.first, commit.number) for commit in table.commits()] == [(0, 0), (1, 3), (4, 4)]
+    assert table.commits()[0] == history
+
+
+def test_sums_count_each_write_once_across_compactions(spark, tmp_path):
+    ones = spark.range(2).withColumn("total", F.lit(1).cast("bigint"))
+    settings = {"key": ["id"], "combine": F.sum, "compact_after": 3}
+    table = KeyedTable(spark, str(tmp_path), ones.schema, **settings)
+    for number in (0, 1, 2, 3, 3, 4, 5):
+        table.append(ones, number)
+    assert sorted(rows_of(table.read())) == [(0, 6), (1, 6)]
+
+
 def test_an_upsert_replaces_all_rows_of_a_key(spark, pairs, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, key=["key"], unique=False)
     table.replace(pairs((1, "a"), (1, "b"), (1, "c"), (2, "d"), (None, "e")))

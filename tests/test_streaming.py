@@ -96,6 +96,7 @@ def test_a_resource_appears_once_late_work_widens_the_range(spark, tmp_path):
     feed.replay_last_batch()
     cells = feed.deliver([fact(1, 1, "drill", 8.0), fact(1, 4, None)], [])
     assert_same_rows(rows_of(cells, *columns), [("drill", jan(1), 4.0), ("crane", jan(3), 1.0)])
+    assert not (tmp_path / "job/checkpoint/state").exists()
 
 
 def test_a_late_row_joins_two_spells(spark, tmp_path):
