@@ -3,8 +3,12 @@
 Each query keeps a beam of the best nodes seen. In every hop, the newcomers to the beam are joined
 with their links, and the nodes reached are scored in the blocks that hold their vectors. The search
 ends when no beam improves. Neither the graph nor the queries are broadcast or held by one task.
+
+A beam that suits one table misses neighbours in a larger one. So a sample of the queries is also
+answered by brute force, and the search is repeated with a wider beam until it comes close enough.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.neighbour_graph import NeighbourGraph, directions, dot
+from siteledger.llm.recall import LowRecall, RecallProbe
 from siteledger.llm.shortlists import (
     OFFERS,
     block_of,
@@ -28,9 +33,10 @@ from siteledger.llm.tasks import map_batches
 from siteledger.llm.vectors import as_lists, list_rows, usable_vectors
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
-from siteledger.plans.scratch import materialize
+from siteledger.plans.scratch import materialize, release
 
-#: Random nodes at which a search starts, besides the query's own direction if that is indexed.
+#: A search starts at the query's own direction, if that is indexed, and at random nodes: this many,
+#: or a quarter of the beam if that is more.
 _ENTRY_POINTS = 32
 
 #: Nodes of the beam that are scored again in double precision, for each result wanted.
@@ -44,6 +50,9 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int,
     beam_width: int = 128,
+    min_recall: float = 0.93,
+    n_probes: int = 256,
+    max_beam_width: int = 1 << 13,
     exclude_own_id: bool = True,
     vec_id: str = "vec_id",
     vector: str = "embedding",
@@ -51,30 +60,46 @@ def nearest_neighbours(
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. A wider beam finds more of the true neighbours, at a cost in proportion. A query with fewer
-    than ``k`` candidates gets them all. Queries are checked as `build_graph` checks its rows, and
-    an empty graph or an empty table of queries gives an empty result.
+    id. The beam starts at ``beam_width`` and doubles until the recall, measured on ``n_probes`` of
+    the queries against all rows, is ``min_recall``. ``max_beam_width`` bounds the memory for one
+    query; if that beam falls short too, its result comes with the warning `LowRecall`.
+
+    A query with fewer than ``k`` candidates gets them all. Queries are checked as `build_graph`
+    checks its rows, and an empty graph or an empty table of queries gives an empty result.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    width = max(beam_width, k + 1)
+    if min(k, n_probes) < 1:
+        raise ValueError("k and n_probes must be positive")
     asked = directions(usable_vectors(queries, vec_id, vector), graph.dimensions)
     # Queries of one direction share a search.
     asked = asked.withColumn("owner", F.xxhash64("direction"))
-    searches = asked.select("owner", "unit", "direction").dropDuplicates(["owner"])
-    entries = random_nodes(max(_ENTRY_POINTS, k + 1), graph.n_nodes)
-    placed = searches.join(graph.nodes.drop("unit"), "direction", "left")
+    distinct = asked.select("owner", "unit", "direction").dropDuplicates(["owner"])
+    searches = materialize(distinct.join(graph.nodes.drop("unit"), "direction", "left"))
+    probe = RecallProbe(graph.nodes, searches, k, n_probes)
+
+    width = max(beam_width, k + 1)
+    beams = _walk(graph, searches, k, width)
+    while (recall := probe.recall(beams)) < min_recall and width < max_beam_width:
+        release(beams)
+        width = min(2 * width, max_beam_width)
+        beams = _walk(graph, searches, k, width)
+    if recall < min_recall:
+        warnings.warn(f"Recall is {recall:.3f} with a beam of {width}", LowRecall, stacklevel=2)
+    return _ranked(graph, asked, beams, k, exclude_own_id)
+
+
+def _walk(graph: NeighbourGraph, searches: DataFrame, k: int, width: int) -> DataFrame:
+    """The stored beams of all searches, once no hop improves any of them."""
+    entries = random_nodes(max(_ENTRY_POINTS, width // 4, k + 1), graph.n_nodes)
     own_node = F.array_compact(F.array("node"))
-    beams = materialize(start_lists(placed, F.array_union(entries, own_node)))
+    beams = start_lists(searches, F.array_union(entries, own_node))
     reached = beams.select("owner", F.col("fresh").alias("neighbours"))
     while True:
         offers = _score(graph, beams, reached, width)
         beams, n_fresh = merge_offers(beams, offers, width, graph.n_blocks)
         if not n_fresh:
-            break
+            return beams
         frontier = beams.select("owner", F.explode("fresh").alias("node"))
         reached = splittable_join(frontier, graph.links, "node").drop("node")
-    return _ranked(graph, asked, beams, k, exclude_own_id)
 
 
 def _score(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from siteledger.llm.exact_search import SortedLists, exact_top_k
 from siteledger.llm.graph_search import nearest_neighbours
 from siteledger.llm.neighbour_graph import build_graph
+from siteledger.llm.recall import LowRecall
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import table
 
@@ -82,6 +83,22 @@ def test_graph_search_finds_most_neighbours_of_inside_and_outside_queries(spark)
         assert score == pytest.approx(cosine(everything[query_id][1], rows[number][1]), abs=1e-14)
 
 
+def test_a_beam_that_is_too_narrow_is_widened_or_reported(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(400, 32)).astype("f").tolist()))
+    queries, vectors = rows[::8], table(spark, rows, VECTORS)
+    graph, asked = build_graph(vectors, degree=10, max_passes=1), table(spark, queries, VECTORS)
+    expected = {(match[0], match[2]) for match in brute_force(queries, rows, 5, cosine)}
+
+    def recall(**limits):
+        found = nearest_neighbours(graph, asked, 5, beam_width=12, min_recall=0.97, **limits)
+        return len(expected & set(rows_of(found, "query_id", "vec_id"))) / len(expected)
+
+    with pytest.warns(LowRecall) as caught:
+        narrow = recall(max_beam_width=12)
+    assert str(caught.pop(LowRecall).message) == f"Recall is {narrow:.3f} with a beam of 12"
+    assert narrow < 0.97 <= recall()
+
+
 def test_graph_search_gives_all_candidates_of_a_tiny_odd_table(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0]), (4, [-1.0, 1.0])]
     vectors = table(spark, [*rows, rows[0], (5, [0.0, 0.0]), (6, []), *UNUSABLE], VECTORS)
