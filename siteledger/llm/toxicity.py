@@ -1,7 +1,7 @@
 """Scoring documents for toxicity with the clause grammar, and fitting it to labelled examples.
 
-The grammar's structure is fixed. Labels supply two things: which words are insults, in whatever
-language, and how the scores of a document's clauses turn into a probability.
+The grammar's structure is fixed. Labels supply two things: which words and stems are insults, in
+whatever language, and how the scores of a document's clauses turn into a probability.
 """
 
 from collections import Counter
@@ -15,7 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.tasks import map_batches, slices, text_of, unused_name, with_computed
-from siteledger.llm.toxicity_grammar import SEED_INSULTS, ClauseGrammar, tokens_of
+from siteledger.llm.toxicity_grammar import (
+    SEED_INSULTS,
+    STEM_LENGTHS,
+    STEM_MARK,
+    ClauseGrammar,
+    entries_of,
+    tokens_of,
+)
 from siteledger.plans.scratch import materialize_measured
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()}))
@@ -24,6 +31,9 @@ _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "score":
 _EXPECTED_INSULTS = 50
 _SEED_PRIOR_ODDS = 20.0
 
+#: Distinct words that must share a beginning in toxic examples before it can be a stem.
+_LEAST_FORMS = 3
+
 #: An insult multiplies the odds that its document is toxic by one of these.
 _ODDS_RATIOS = np.array([10.0, 300.0])
 
@@ -86,7 +96,7 @@ def fit_toxicity(
     """Learn a model from the documents that ``labels`` marks 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, and the model knows at most
-    ``max_lexicon`` words. These two bounds limit all that is broadcast or collected. Null ids
+    ``max_lexicon`` entries. These two bounds limit all that is broadcast or collected. Null ids
     and labels are ignored. Copies of a text count once, as toxic if any of them is. Without
     examples of both kinds the result is the default model.
     """
@@ -113,7 +123,7 @@ def fit_toxicity(
 
 
 class _WordEvidence:
-    """For the most suspect words, how often each occurs in toxic and in clean examples."""
+    """For the most suspect words and stems, how often each is in toxic and in clean examples."""
 
     def __init__(self, examples: DataFrame, max_lexicon: int):
         counts, totals = materialize_measured(
@@ -126,7 +136,8 @@ class _WordEvidence:
         )
         self._usual_odds = ((totals["toxic"] or 0) + 1) / ((totals["clean"] or 0) + 1)
         suspects = (
-            counts.where(self._suspicion() > 0)
+            counts.unionByName(_count_stems(counts))
+            .where(self._suspicion() > 0)
             .orderBy(self._suspicion().desc(), "word")
             .limit(max_lexicon)
             .collect()
@@ -178,8 +189,27 @@ def _count_words(batches):
                 )
 
 
+def _count_stems(words: DataFrame) -> DataFrame:
+    """Pool the counts of words by their stems, so that unseen forms of an insult are known too.
+
+    Each form in toxic examples counts once, but each use in a clean one counts against the stem.
+    One frequent insult thus does not taint the words that begin like it.
+    """
+    word = F.col("word")
+    stems = [
+        F.when(F.length(word) > length, F.concat(word.substr(1, length), F.lit(STEM_MARK)))
+        for length in STEM_LENGTHS
+    ]
+    return (
+        words.withColumn("word", F.explode(F.array_compact(F.array(*stems))))
+        .groupBy("word")
+        .agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= _LEAST_FORMS)
+    )
+
+
 def _count_contexts(examples: DataFrame, words: set[str]) -> dict[str, int]:
-    """The number of distinct pairs of neighbours that each word has in toxic examples.
+    """Between how many distinct pairs of neighbours a word or stem first occurs in toxic examples.
 
     Near copies of one toxic text repeat its harmless rare words, but always in the same company.
     Capping a word's evidence at its contexts keeps those words out of the lexicon.
@@ -191,10 +221,7 @@ def _count_contexts(examples: DataFrame, words: set[str]) -> dict[str, int]:
             for texts in slices(batch["text"]):
                 found = set()
                 for value in texts:
-                    tokens = tokens_of(value.as_py())
-                    for before, word, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
-                        if word in wanted.value:
-                            found.add((word, f"{before} {after}"))
+                    found.update(_first_contexts(tokens_of(value.as_py()), wanted.value).items())
                 kind = pa.struct({"word": pa.string(), "context": pa.string()})
                 yield pa.RecordBatch.from_struct_array(pa.array(list(found), kind))
 
@@ -202,6 +229,16 @@ def _count_contexts(examples: DataFrame, words: set[str]) -> dict[str, int]:
     return dict(found.groupBy("word").agg(F.count_distinct("context")).collect())
 
 
+def _first_contexts(tokens: list[str], wanted: set[str]) -> dict[str, str]:
+    contexts, seen = {}, set()
+    for before, word, after in zip(["", *tokens], tokens, [*tokens[1:], ""]):
+        if word not in seen:
+            seen.add(word)
+            for entry in wanted.intersection(entries_of(word)):
+                contexts.setdefault(entry, f"{before} {after}")
+    return contexts
+
+
 def _calibrate(examples: DataFrame, evidence: _WordEvidence) -> tuple[float, ...]:
     """Fit the logistic coefficients, pulled towards the prior ones.
 

@@ -9,6 +9,7 @@ more than "what an idiot", and that more than "you are no idiot" or "they called
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from operator import itemgetter
 from typing import NamedTuple
 
 from siteledger.llm.transducers import Arc, Transducer
@@ -33,6 +34,10 @@ SEED_INSULTS = (
     " stupid"
 ).split()
 
+#: A lexicon entry such as "idio-" is a stem of one of these lengths. It stands for the longer words
+#: that begin with it and have no entry of their own.
+STEM_LENGTHS, STEM_MARK = (6, 5, 4, 3), "-"
+
 #: An insult's strength is rounded to this many steps, which keeps the alphabet finite.
 _GRADES = 8
 
@@ -135,6 +140,11 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(_folded(text))
 
 
+def entries_of(word: str) -> list[str]:
+    """The lexicon entries that could stand for a word: itself, then its stems, longest first."""
+    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word))]
+
+
 class ClauseGrammar:
     """`CLAUSE_MACHINE` as a table, with a lexicon in which ``insults`` have strengths up to 1."""
 
@@ -151,17 +161,33 @@ class ClauseGrammar:
         self._codes = {word: alphabet.index(symbol) for word, symbol in symbols.items()}
         self._ends_clause = [symbol.ends_clause for symbol in alphabet]
         self._weighty = {word for word in symbols if symbols[word].kind in ("insult", "violence")}
+        self._stems = {word.removesuffix(STEM_MARK) for word in symbols if word.endswith(STEM_MARK)}
+        self._stem_cuts = [itemgetter(slice(length)) for length in set(map(len, self._stems))]
 
     def read(self, text: str) -> tuple[int, list[Match]]:
         """The number of tokens in a whole text, and its matched clauses."""
         tokens = tokens_of(text)
+        words = set(tokens)
+        inflected = self._inflected(words)
         # No path has any weight without one of these words.
-        return len(tokens), [] if self._weighty.isdisjoint(tokens) else list(self._matches(text))
+        if not inflected and self._weighty.isdisjoint(words):
+            return len(tokens), []
+        return len(tokens), list(self._matches(text, inflected))
+
+    def _inflected(self, words: set[str]) -> dict[str, int]:
+        """The symbols of the ``words`` that begin with a stem, each by its most specific entry."""
+        cuts = [cut for cut in self._stem_cuts if not self._stems.isdisjoint(map(cut, words))]
+        return {
+            word: next(filter(None, map(self._codes.get, entries_of(word))), 0)
+            for cut in cuts
+            for word in words
+            if cut(word) in self._stems
+        }
 
-    def _matches(self, text: str) -> Iterator[Match]:
+    def _matches(self, text: str, inflected: Mapping[str, int]) -> Iterator[Match]:
         state, start, score = 0, None, 0.0
         for token in _TOKEN.finditer(_folded(text) + "\n"):
-            code = self._codes.get(token[0], 0)
+            code = self._codes.get(token[0]) or inflected.get(token[0], 0)
             state, weight = self._table[state][code]
             start = token.start() if start is None else start
             score += weight

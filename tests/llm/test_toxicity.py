@@ -41,6 +41,12 @@ def test_clauses_are_scored_by_their_pattern(text, scores):
     assert [match.score for match in GRAMMAR.read(text)[1]] == pytest.approx(scores)
 
 
+def test_a_word_takes_the_strength_of_its_most_specific_entry():
+    grammar = ClauseGrammar({"idi-": 0.25, "idiot-": 1.0, "idiots": 0.5, "you-": 1.0})
+    matches = grammar.read("Idiotic. Idiots. Idiom. Idi. Not idiotic. Yourself.")[1]
+    assert [match.score for match in matches] == pytest.approx([1, 0.5, 0.25, 0.1])
+
+
 def test_composition_feeds_one_machine_to_the_next_and_adds_weights():
     delay = Transducer(0, lambda held, symbol: Arc(symbol, held, 0.5))
     weigh = Transducer(None, lambda _, symbol: Arc(None, symbol, 10 * symbol))
@@ -79,6 +85,26 @@ def test_insults_are_learned_and_the_words_of_near_copies_are_not(spark):
     assert sorted(rows_of(drop_toxic(fresh, model), "doc_id")) == [(n,) for n in range(0, 200, 2)]
 
 
+def test_unseen_forms_of_an_insult_are_caught_and_words_that_only_begin_alike_are_not(spark):
+    rng = random.Random(7)
+
+    def document(*extra):
+        words = prose(rng, 60) + list(extra)
+        return " ".join(rng.sample(words, len(words)))
+
+    rows = [(n, document(f"grök{n}", f"grök{n}s", "snarf"), 1) for n in range(30)]
+    rows += [(n, document(), 0) for n in range(30, 300)]
+    rows += [(300, document("snarf", "snarf", *(f"ticket{n}" for n in range(40))), 1)]
+    both = table(spark, rows, "doc_id bigint, text string, toxic int")
+    endings = ["ish", "ery", "ing"]
+    fresh = [
+        (number, document(*(stem + ending for ending in endings)))
+        for number, stem in enumerate(["grök", "snarf", "ticket"])
+    ]
+    kept = drop_toxic(table(spark, fresh, DOCS), fit_toxicity(both, both))
+    assert sorted(rows_of(kept, "doc_id")) == [(1,), (2,)]
+
+
 def test_one_kind_of_label_gives_the_default_model(spark):
     docs = table(spark, [(1, "text")], DOCS)
     assert fit_toxicity(docs, table(spark, [(1, 0), (2, 1)], LABELS)) == ToxicityModel()
