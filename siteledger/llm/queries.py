@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.llm.bpe import encode_texts
+from siteledger.llm.collocations import mine_collocations
+from siteledger.llm.decontamination import contamination
 from siteledger.llm.exact_search import exact_top_k
 from siteledger.llm.graph_search import nearest_neighbours
 from siteledger.llm.mixing import cyclic_weights, mix_sources, word_count
 from siteledger.llm.neighbour_graph import build_graph
+from siteledger.llm.positional_index import write_index
 from siteledger.llm.simhash import near_duplicate_groups
 from siteledger.llm.token_counts import count_tokens
 from siteledger.llm.token_files import read_documents, write_token_files
@@ -142,6 +145,36 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and tell for each which benchmark items share ten words with it."""
+    folder = f"{scratch_folder(spark, 'index')}/postings"
+    index = write_index(read_table(spark, data_dir, "documents"), folder)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return contamination(index, read_table(spark, data_dir, "benchmark"), window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank in each language the 2,000 phrases of two to four words that hold together best."""
+    docs = read_table(spark, data_dir, "documents")
+    return mine_collocations(docs, top=2000, min_count=30, max_words=4, nested_percent=80).select(
+        "lang",
+        F.col("rank").cast("bigint").alias("rank"),
+        "phrase",
+        F.col("count").alias("a"),
+        F.col("left_count").alias("l"),
+        F.col("right_count").alias("r"),
+        F.col("lang_words").alias("n"),
+        "score",
+    )
+
+
 def _search_queries(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % 50 == 0)
 

@@ -8,6 +8,8 @@ from tests.comparison import assert_matches_sql
 STATEMENTS = {
     queries.exact_neighbours: queries_sql.INTEGER_NEIGHBOURS,
     queries.warc_round_trip: queries_sql.ARCHIVED_PAGES,
+    queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
+    queries.phrase_collocations: queries_sql.COLLOCATIONS,
 }
 
 
