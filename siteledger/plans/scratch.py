@@ -1,6 +1,9 @@
 """Intermediate results in shared storage, where they outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from siteledger.sources.files import make_temporary_folder, remove_temporary_fol
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_in_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,6 +32,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
     _folder_of[stored] = folder
+    _in_scope.get([]).append(stored)
     return stored
 
 
@@ -40,6 +45,28 @@ def release(stored: DataFrame) -> None:
         remove_temporary_folder(stored.sparkSession, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, `release` everything that this thread materialized within it.
+
+    The block is given a function that materializes a result which is to outlive it.
+    """
+    outer, made = _in_scope.get([]), []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        stored = materialize(frame)
+        outer.append(made.pop())
+        return stored
+
+    token = _in_scope.set(made)
+    try:
+        yield keep
+    finally:
+        _in_scope.reset(token)
+        for stored in made:
+            release(stored)
+
+
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Materialize ``frame`` and evaluate aggregates over all its rows in the same pass."""
     observation = Observation()

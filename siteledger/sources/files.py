@@ -1,15 +1,33 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
+
+def make_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent``."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
+    _made_in_this_run.add(folder)
+    return folder
+
+
+def remove_own_part(spark: SparkSession, folder: str, part: str) -> None:
+    """Remove a subfolder of a folder that `make_folder` made in this run. Any other stays."""
+    if folder in _made_in_this_run:
+        file_system, path = _resolve(spark, f"{folder}/{part}")
+        file_system.delete(path, True)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
+    folder = make_folder(spark, parent, prefix)
+    file_system, path = _resolve(spark, folder)
     file_system.deleteOnExit(path)
     return folder
 
@@ -29,6 +47,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, relative to it, that match a glob."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, path = _resolve(spark, f"{literal}/{pattern}")
+    found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+    return ["/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found]
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder lies at ``location``."""
     file_system, path = _resolve(spark, location)
@@ -41,6 +67,12 @@ def size_of(spark: SparkSession, location: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and from the root, as Spark's readers and SQL take it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """``location`` as a full URI, which means the same to every process and library."""
     file_system, path = _resolve(spark, location)

@@ -7,7 +7,6 @@ retention policy may remove. A table has one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 
 from siteledger.model import BIGINT, schema
 from siteledger.plans.joins import splittable_join
-from siteledger.sources.files import child_names, exists, size_of
+from siteledger.sources.files import child_names, exists, make_folder, size_of
 from siteledger.sources.tables import local_table
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)")
@@ -102,6 +101,13 @@ class StoredTable:
         finished = (commit for number in self._numbers() for commit in self._finished(number))
         return [commit.path for commit in finished if commit not in live]
 
+    def new_attempt(self, full: bool) -> str:
+        """A folder for the next write, for a caller that needs a writer of its own."""
+        return self._attempt(self.next_number(), "full" if full else "part")
+
+    def _attempt(self, number: int, kind: str) -> str:
+        return make_folder(self.spark, f"{self.folder}/commit={number}", f"attempt={kind}")
+
     def _numbers(self) -> list[int]:
         matches = map(_COMMIT_FOLDER.fullmatch, child_names(self.spark, self.folder))
         return sorted((int(match[1]) for match in matches if match), reverse=True)
@@ -127,11 +133,9 @@ class StoredTable:
         return True
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        attempt = f"{kind}-{uuid.uuid4().hex}"
         writer = rows.select(*self.schema.names).write.format(self.file_format)
         writer.options(**self.options).option(_MARK_SUCCESS, "true").save(
-            f"{self.folder}/commit={number}/attempt={attempt}",
-            partitionBy=list(self.partition_by) or None,
+            self._attempt(number, kind), mode="append", partitionBy=list(self.partition_by) or None
         )
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:

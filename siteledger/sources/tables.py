@@ -102,6 +102,12 @@ class Tables:
             self.spark, lambda name: stored[name] if name in FACT_VIEWS else self._open_table(name)
         )
 
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """The same tables, but with the named ones replaced."""
+        return Tables(
+            self.spark, lambda name: frames[name] if name in frames else self._open_table(name)
+        )
+
     def fact_views(self) -> tuple[DataFrame, DataFrame]:
         """The work view and the resource view."""
         return self.works_names_mv, self.resource_names_mv

@@ -79,3 +79,8 @@ def write_tables(folder, **rows):
     for table in TABLE_SCHEMAS:
         write_table(folder / f"{table}.parquet", table, rows.get(table, []))
     return str(folder)
+
+
+def file_states(folder):
+    """When each file below ``folder`` was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}

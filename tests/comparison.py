@@ -3,7 +3,9 @@
 import contextlib
 import io
 import math
+import uuid
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -32,6 +34,45 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Scans(NamedTuple):
+    """What the file scans of a query read in all."""
+
+    rows: int
+    files: int
+    partitions: int
+
+
+def scans_of(frame: DataFrame) -> Scans:
+    """Run a query and add up the metrics of its file scans."""
+
+    def scans(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            metrics = map(node.metrics().get, ("numOutputRows", "numFiles", "numPartitions"))
+            yield [metric.get().value() if metric.isDefined() else 0 for metric in metrics]
+        elif kind == "AdaptiveSparkPlanExec":
+            yield from scans(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from scans(node.plan())
+        for place in range(node.children().size()):
+            yield from scans(node.children().apply(place))
+
+    frame.collect()
+    return Scans(*map(sum, zip(*scans(frame._jdf.queryExecution().executedPlan()))))
+
+
+@contextlib.contextmanager
+def jobs_of(spark):
+    """A list that, after the block, holds the ids of the Spark jobs which it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Assert equal columns, types and rows, in any order; return the number of rows."""
     expected = run_sql(statement, data_dir)

@@ -17,7 +17,7 @@ from siteledger.plans.components import connected_components
 from siteledger.plans.joins import broadcast_if_small, interval_join, salted_join, splittable_join
 from siteledger.plans.quantiles import exact_quantiles
 from siteledger.plans.ranking import numbered
-from siteledger.plans.scratch import materialize, release, scratch_folder
+from siteledger.plans.scratch import materialize, release, scratch_folder, scratch_scope
 from siteledger.queries import pulls_sql, schedules_sql
 from siteledger.queries.pulls import pull_schedules, pull_schedules_anchored
 from siteledger.queries.schedules import schedule_batches, schedules_by_names_any
@@ -152,6 +152,15 @@ def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
     assert not exists(spark, file)
 
 
+def test_a_scope_releases_all_but_the_result_that_it_keeps(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            passing = materialize(spark.range(3))
+            passing_file, kept_file = passing.inputFiles()[0], keep(passing).inputFiles()[0]
+        assert exists(spark, kept_file) and not exists(spark, passing_file)
+    assert not exists(spark, kept_file)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
