@@ -9,8 +9,7 @@ from siteledger.model import DAY, HISTORY_START, NO_LIMIT, PIVOT_KEYS
 from siteledger.operators.batching import pages_of_days, work_ranges
 from siteledger.operators.facts import both_views, mean_cells, since
 from siteledger.operators.pivot import Pivots
-from siteledger.plans.joins import interval_join
-from siteledger.plans.scratch import materialize
+from siteledger.plans.joins import interval_join, splittable_join
 
 
 def schedule_rows(
@@ -33,14 +32,13 @@ def schedule_rows(
     works, resources = since(works, start), since(resources, start)
     if sites is None and page_size == NO_LIMIT:
         return both_views(works, interval_join(resources, work_ranges(works), "object_id"))
-    rows = both_views(works, resources)
+    days = works.groupBy(*DAY).agg(F.count("*").alias("n_rows"))
     if "batch_id" in labels:
-        intervals = _batch_intervals(rows, sites, page_size)
+        intervals = _batch_pages(days, sites.select("object_id", "batch_id"), page_size)
     else:
-        days = works.groupBy(*DAY).agg(F.count("*").alias("n_rows"))
         chosen = days if sites is None else days.join(sites, "object_id", "left_semi")
         intervals = pages_of_days(chosen, page_size)
-    labelled = interval_join(rows, intervals, "object_id")
+    labelled = interval_join(both_views(works, resources), intervals, "object_id")
     return labelled if "page" in labels else labelled.drop("page")
 
 
@@ -74,16 +72,7 @@ def page_summary(paged_rows: DataFrame) -> DataFrame:
     )
 
 
-def _batch_intervals(rows: DataFrame, sites: DataFrame, page_size: int) -> DataFrame:
-    """For each site and each page of its batch on which it has rows, the dates that those span."""
-    days = materialize(
-        rows.groupBy(*DAY)
-        .agg(F.count_if("is_work").alias("n_rows"))
-        .join(sites.select("object_id", "batch_id"), "object_id")
-    )
-    pages = pages_of_days(days.where(F.col("n_rows") > 0), page_size, "batch_id")
-    return (
-        interval_join(days, pages, "batch_id")
-        .groupBy("object_id", "batch_id", "page")
-        .agg(F.min("date").alias("from_date"), F.max("date").alias("to_date"))
-    )
+def _batch_pages(days: DataFrame, batches: DataFrame, page_size: int) -> DataFrame:
+    """Each site with the pages of its batch, whose number the calendar bounds."""
+    pages = pages_of_days(days.join(batches, "object_id"), page_size, "batch_id")
+    return splittable_join(batches, pages, "batch_id")
