@@ -1,9 +1,11 @@
-"""Judging the days of a schedule against other sites' days with exactly the same works."""
+"""Judging the days of a schedule against other sites' days with the same works."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.model import DAY, FACT_COLUMNS, LINE, AnyLevel, Level, as_level
+from siteledger.operators.facts import day_sets
+from siteledger.plans.containment import containment_join, set_key
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.quantiles import ordered_bucket
 from siteledger.plans.scratch import materialize
@@ -54,6 +56,51 @@ def judge_days(
     return counted.withColumn("verdict", verdict.otherwise("within"))
 
 
+def set_precedents(
+    schedules: DataFrame, history: DataFrame, level: AnyLevel = Level.PROCESSED
+) -> DataFrame:
+    """Ask every day set of every site in ``schedules`` as a pull of the other sites in ``history``.
+
+    Both are shaped like the work view. There is one row for each site and set of ``works``, with
+    its ``first_date`` and ``own_days`` there. ``covering_days`` counts the days of other sites with
+    all those works, ``covering_objects`` those sites, and ``exact_days`` the days with no more.
+
+    Only distinct sets are joined. A site's precedents are those of all sites, less its own.
+    """
+    asked = materialize(site_sets(schedules, level))
+    known = asked if history is schedules else materialize(site_sets(history, level))
+    pairs = containment_join(*(sets.select("set", "works").distinct() for sets in (asked, known)))
+    uses = known.select(F.col("set").alias("whole"), "object_id", F.col("own_days").alias("n"))
+    by_site = materialize(
+        splittable_join(pairs, uses, "whole")
+        .groupBy(F.col("part").alias("set"), "object_id")
+        .agg(
+            F.sum("n").alias("covering_days"),
+            F.lit(1).cast("bigint").alias("covering_objects"),
+            F.sum(F.when(F.col("part") == F.col("whole"), F.col("n"))).alias("exact_days"),
+        )
+    )
+    counts = ["covering_days", "covering_objects", "exact_days"]
+    overall = by_site.groupBy("set").agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
+    own = asked.join(by_site, ["set", "object_id"], "left")
+    return (
+        splittable_join(own, overall, "set", "left")
+        .fillna(0)
+        .withColumns({name: F.col(f"all_{name}") - F.col(name) for name in counts})
+        .select("object_id", "first_date", "works", "own_days", *counts)
+    )
+
+
+def site_sets(works: DataFrame, level: AnyLevel = Level.PROCESSED) -> DataFrame:
+    """Each site's distinct day sets: ``works``, its key ``set``, ``first_date`` and ``own_days``."""
+    return (
+        day_sets(works, [as_level(level)])
+        .groupBy("object_id", F.col("day_works").alias("works"))
+        .agg(F.min("date").alias("first_date"), F.count("*").alias("own_days"))
+        .withColumn("set", set_key("works"))
+    )
+
+
 def _day_totals(works: DataFrame, column: str) -> DataFrame:
     """Each day's totals. ``case`` is a digest of the work and the day's whole set of works."""
     is_whole = ~F.greatest(*map(F.isnull, FACT_COLUMNS))

@@ -9,16 +9,32 @@ from siteledger.functions.arrays import empty_array, heaviest, is_subset, jaccar
 from siteledger.model import DAY, LEVEL_COLUMNS, Level
 from siteledger.operators.facts import day_set_counts, day_sets
 from siteledger.operators.pulls import equal_pulls, pull_sets
+from siteledger.plans.containment import containment_join, set_key
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
+from siteledger.plans.scratch import materialize
 
 _NAME = ["name_level", "name"]
 
 
 def covering_days(works: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The site days that have all works of a pull, with the ``other_works`` done beside them."""
+    """The site days that have all works of a pull, with the ``other_works`` done beside them.
+
+    Each distinct set is tested once, however many days had it, and the pulls may be as many.
+    """
+
+    def names_at_level(names: str) -> Column:
+        return F.transform(names, lambda name: F.concat_ws(" ", "name_level", name))
+
+    days = materialize(day_sets(works).withColumn("whole", set_key("name_level", "day_works")))
+    wanted = pull_sets(pulls)
+    pairs = containment_join(
+        wanted.select("pull_id", names_at_level("works")),
+        days.select("whole", names_at_level("day_works")).distinct(),
+    )
+    covered = splittable_join(pairs.toDF("pull_id", "whole"), wanted.drop("name_level"), "pull_id")
     other_works = F.array_except("day_works", "works")
-    return _supersets(day_sets(works), pulls).select(
+    return splittable_join(days, covered, "whole").select(
         "pull_id",
         *DAY,
         other_works.alias("other_works"),
@@ -162,10 +178,3 @@ def _pull_names(pulls: DataFrame) -> DataFrame:
 def _sharing_a_name(sets: DataFrame, pulls: DataFrame) -> DataFrame:
     """One row for each set, pull and ``name`` that the two share."""
     return sets.withColumn("name", F.explode("day_works")).join(_pull_names(pulls), _NAME)
-
-
-def _supersets(sets: DataFrame, pulls: DataFrame) -> DataFrame:
-    """Pair each pull with the sets that contain it, looked up by the pull's first name alone."""
-    probes = pull_sets(pulls).withColumn("name", F.get("works", 0))
-    candidates = sets.withColumn("name", F.explode("day_works")).join(probes, _NAME)
-    return candidates.where(is_subset("works", "day_works"))
