@@ -10,10 +10,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteledger.functions.arrays import constant_array, scattered, sorted_set
 from siteledger.model import PIVOT_KEYS, SITE_LINE
 from siteledger.operators.facts import mean_cells
+from siteledger.operators.pivot_frames import Analysis, PivotAnalysis
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize
@@ -30,8 +32,8 @@ class Pivots:
     """Any number of pivots, held as one long table.
 
     ``all_cells`` has the ``labels`` that tell the pivots apart, the pivot keys, ``date`` and
-    ``fraction``. Use `cells` or `jobs.sheets.write_sheets` for bulk work, and `pivot` or iteration
-    to look at pivots one by one.
+    ``fraction``. Use `cells`, `apply` or `jobs.sheets.write_sheets` for bulk work, and `pivot` or
+    iteration to look at pivots one by one.
     """
 
     all_cells: DataFrame
@@ -72,6 +74,37 @@ class Pivots:
             raise ValueError(f"A pivot is chosen by {', '.join(self.labels)}")
         return replace(self, all_cells=_labelled(self.all_cells, label), labels=()).wide(fill=fill)
 
+    def apply(
+        self,
+        analysis: Analysis,
+        columns: StructType | str,
+        fill: float | None = None,
+        max_cells: int = 50_000_000,
+    ) -> DataFrame:
+        """Run ``analysis`` on every pivot that has lines, side by side on the executors.
+
+        It is given what iteration gives, as a pandas frame: the sorted lines, with a ``yyyy-MM-dd``
+        column for each of the pivot's own dates and ``fill`` or NaN in the empty cells. It returns
+        a frame of ``columns`` with any number of rows, and those get the pivot's labels in front.
+
+        The number of Spark jobs does not depend on the number of pivots. An error reaches the
+        caller with the label of its pivot. A pivot is held whole, so one that takes more room than
+        ``max_cells`` amounts is an error too, before it can exhaust a task's memory.
+        """
+        columns = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+        prepared = PivotAnalysis(analysis, columns, self.labels, self.shows_works, fill, max_cells)
+        return prepared.over(_sparse_lines(self.all_cells, self.keys()))
+
+    def split_by(self, column: str) -> "Pivots":
+        """Smaller pivots, one for each value of a line column, which becomes a further label."""
+        return replace(self, labels=(*self.labels, column))
+
+    def series(self) -> DataFrame:
+        """The lines shown, each with its own ascending ``dates`` and its ``cells`` on them."""
+        lines = _sparse_lines(self.cells, self.keys())
+        own = [F.col("cells.date").alias("dates"), F.col("cells.fraction").alias("cells")]
+        return lines.select(*self.keys(), *own)
+
     def keys(self) -> list[str]:
         """The columns that identify a line, labels included."""
         return [name for name in self.all_cells.columns if name not in ("date", "fraction")]
