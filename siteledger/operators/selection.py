@@ -77,6 +77,13 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
     ``by_resource``. The journal is reduced to the catalogue entries of each site before it meets
     the searches, so their number multiplies no report.
     """
+    wanted = requested_names(searches).join(all_entries(tables), ["catalogue", "name"])
+    hits = reported_entries(tables).join(wanted, ["catalogue", "id"])
+    return _merged(_flagged(hits), "pull_id", "object_id")
+
+
+def reported_entries(tables: Tables) -> DataFrame:
+    """Each ``object_id`` with the ``catalogue`` and ``id`` of all that its journal reports."""
     days = filed_days(tables)
 
     def site_items(reports: DataFrame, item: str) -> DataFrame:
@@ -93,9 +100,7 @@ def search_sites(tables: Tables, searches: DataFrame) -> DataFrame:
     resource_entries = site_items(tables.resource_usage, "id_resource").select(
         "object_id", F.lit(RESOURCE_CATALOGUE), "id_resource"
     )
-    wanted = requested_names(searches).join(all_entries(tables), ["catalogue", "name"])
-    hits = work_entries.union(resource_entries).join(wanted, ["catalogue", "id"])
-    return _merged(_flagged(hits), "pull_id", "object_id")
+    return work_entries.union(resource_entries)
 
 
 def sites_by_pull_works(tables: Tables, pulls: DataFrame, level: AnyLevel) -> DataFrame:

@@ -1,14 +1,28 @@
-"""A caller's own SELECT statements over the input tables."""
+"""A caller's own SELECT statements over the input tables and the library's table functions."""
 
+import datetime
 import re
+import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siteledger.model import TABLE_SCHEMAS
+from siteledger.model import HISTORY_START, TABLE_SCHEMAS
+from siteledger.operators.table_functions import TABLE_FUNCTIONS
 from siteledger.sources.tables import Tables
 
+#: Matches comments and semicolons, and in its group everything else, quoted text in one piece.
+_CONTENT = re.compile(
+    r"""--[^\r\n]*|/\*.*?\*/|;|(\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\S)""",
+    re.DOTALL,
+)
+
+#: Functions have their plain names while a statement is analysed, so statements take turns.
+_analysing = threading.Lock()
+
 
 def register_views(tables: Tables, names: Iterable[str] = tuple(TABLE_SCHEMAS)) -> None:
     """Make tables available to all of the session's SQL under their own names."""
@@ -17,27 +31,50 @@ def register_views(tables: Tables, names: Iterable[str] = tuple(TABLE_SCHEMAS))
 
 
 def run_select(
-    tables: Tables, statement: str, parameters: Mapping | Sequence | None = None
+    tables: Tables,
+    statement: str,
+    parameters: Mapping | Sequence | None = None,
+    start: datetime.date = HISTORY_START,
 ) -> DataFrame:
     """Run a query with values bound to its ``:name`` or ``?`` markers.
 
-    Every table of the source can be read under its own name, in this call alone. The values are
-    never pasted into the text, so no quote or line break in them can alter it. Spark's errors
-    reach the caller unchanged.
+    Every table of the source and each of `TABLE_FUNCTIONS` can be used under its own name, in this
+    call alone; a function that the session already has keeps its meaning. The session's views,
+    functions and cached tables are left as they were. The values are never pasted into the text,
+    so no quote or line break in them can alter it. Spark's errors reach the caller unchanged.
     """
+    spark = tables.spark
     if parameters is not None:
         parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
     # Opening a table costs a request, and only IDENTIFIER can reach one that the text omits.
     words = set(re.findall(r"\w+", statement.lower()))
     reachable = [name for name in TABLE_SCHEMAS if words & {name, "identifier"} and name in tables]
-    views = {name: f"{name}_{uuid.uuid4().hex}" for name in reachable}
-    aliases = ", ".join(f"{name} AS (SELECT * FROM {view})" for name, view in views.items())
-    # Only a query may stand in parentheses, so a statement that changes anything fails to parse.
-    query = f"({statement.rstrip().rstrip(';')}\n)"
-    try:
-        for name, view in views.items():
-            tables[name].createTempView(view)
-        return tables.spark.sql(f"WITH {aliases} {query}" if views else query, args=parameters)
-    finally:
-        for view in views.values():
-            tables.spark.catalog.dropTempView(view)
+    called = TABLE_FUNCTIONS.keys() & re.findall(r"(\w+)`?\s*\(", statement.lower())
+    with _analysing, ExitStack() as undo:
+        aliases = [f"{name} AS (TABLE {_passing_view(tables[name], undo)})" for name in reachable]
+        for name in called:
+            if not spark.catalog.functionExists(name):
+                source = TABLE_FUNCTIONS[name].source(tables, start)
+                spark.sql(TABLE_FUNCTIONS[name].definition(name, source, _passing_view(source, undo)))
+                undo.callback(spark.sql, f"DROP TEMPORARY FUNCTION {name}")
+        # Only a query may stand in parentheses, so a statement that changes anything fails to parse.
+        query = f"({_without_ending(statement)}\n)"
+        return spark.sql(f"WITH {', '.join(aliases)} {query}" if aliases else query, parameters)
+
+
+def _passing_view(frame: DataFrame, undo: ExitStack) -> str:
+    """Name ``frame`` until ``undo`` unwinds.
+
+    Dropping a view also drops the cache of any equal plan. A filter that holds for every row
+    makes this plan unlike all others, and still lets it read from their caches.
+    """
+    name = f"siteledger_{uuid.uuid4().hex}"
+    frame.where(F.lit(name).isNotNull()).createTempView(name)
+    undo.callback(frame.sparkSession.catalog.dropTempView, name)
+    return name
+
+
+def _without_ending(statement: str) -> str:
+    """The statement without the semicolons and comments that follow it."""
+    ends = [match.end() for match in _CONTENT.finditer(statement) if match[1]]
+    return statement[: max(ends, default=0)]
