@@ -1,48 +1,74 @@
 """Handing over any number of pivots in one run, as a CSV sheet each with its own date columns.
 
-A sheet is the one file in the folder of its labels, such as ``object_id=3/page=0``. Its header is
-the line columns and then its dates. Spark's CSV writer knows only one header, so the text writer
-makes the files and their names end in ``.txt``. The Parquet table ``_meta/contents`` lists them.
+A sheet lies in the folder of its labels, such as ``object_id=3/page=0``. It is ``part-00000.csv``
+and, if it is long, continues in ``part-00001.csv`` and so on. Every part begins with the sheet's
+header: the line columns, then its dates. The Parquet table ``_meta/contents`` lists the sheets.
 """
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby
+from posixpath import basename, dirname
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siteledger.jobs.exports import CSV_OPTIONS
-from siteledger.model import CELL_SCHEMA, PIVOT_KEYS, STRING, schema
+from siteledger.model import STRING, schema
 from siteledger.operators.pivot import Pivots, dense_cells
+from siteledger.plans.joins import splittable_join
+from siteledger.plans.ranking import numbered
+from siteledger.plans.scratch import scratch_scope
+from siteledger.sources.files import matching, move
 from siteledger.sources.publishing import publish
 
+#: The task and the file within the task, in the names that Spark gives.
+_WRITTEN_PART = re.compile(r"part-(\d+)-.*c(\d+)\.txt")
+
+_RENAMES_AT_ONCE = 8
 
-def write_sheets(pivots: Pivots, folder: str) -> None:
+
+def write_sheets(pivots: Pivots, folder: str, lines_per_part: int = 50_000) -> None:
     """Write one sorted sheet for each pivot with lines, in place of any earlier sheets.
 
-    The number of Spark jobs does not depend on the number of sheets. Cells are reduced to lines by
-    all tasks; a sheet, being one file, then streams through one.
+    The number of Spark jobs does not depend on the number of sheets. All tasks share the sorting
+    and numbering of the lines, and none needs to write more of a sheet than one part.
     """
+    if lines_per_part < 1:
+        raise ValueError("lines_per_part must be positive")
     spark, labels = pivots.all_cells.sparkSession, list(pivots.labels)
     keys = [key for key in pivots.keys() if key not in labels]
-    lines, dates = pivots.lines_and_dates()
-
-    def field(name: str) -> Column:
-        if not isinstance(lines.schema[name].dataType, T.StringType):
-            return F.col(name).cast("string")
-        return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
 
     def write(path: str) -> None:
-        dates.withColumn("line_columns", F.lit(keys)).write.parquet(f"{path}/_meta/contents")
+        lines, dates = pivots.lines_and_dates()
+        lines = numbered(lines, [*labels, *keys], "number")
+        extents = lines.groupBy(*labels).agg(
+            F.min("number").alias("lines_before"), F.count("*").alias("n_lines")
+        )
+        # A null of this type records the line columns, even if there is no sheet.
+        line_columns = F.lit(None).cast(lines.select(*keys).schema)
+        extents.join(dates, labels).withColumns(
+            {"lines_per_part": F.lit(lines_per_part), "line_columns": line_columns}
+        ).write.parquet(f"{path}/_meta/contents")
+
         contents = spark.read.parquet(f"{path}/_meta/contents")
-        header = F.concat_ws(",", "line_columns", F.col("dates").cast("array<string>"))
-        amounts = F.array_join(dense_cells().cast("array<string>"), ",", "")
-        line = F.concat_ws(",", *map(field, keys), amounts)
-        position = F.row_number().over(Window.partitionBy(*labels).orderBy(*keys))
-        numbered = lines.withColumn("position", position).join(contents, labels, "left")
-        text = F.concat_ws("\n", F.when(F.col("position") == 1, header), line)
-        ordered = numbered.sortWithinPartitions(*labels, *keys).select(*labels, text)
-        ordered.write.mode("append").partitionBy(*labels).text(path)
+        place = F.col("number") - F.col("lines_before")
+        header = F.concat_ws(",", *map(F.lit, keys), F.col("dates").cast("array<string>"))
+        text = F.concat_ws("\n", F.when(place % lines_per_part == 0, header), _csv_line(lines, keys))
+        (
+            splittable_join(lines, contents, labels)
+            .withColumn("part", F.floor(place / lines_per_part))
+            .repartitionByRange(_width(spark), *labels, "part")
+            .sortWithinPartitions(*labels, "number")
+            .select(*labels, text)
+            .write.partitionBy(*labels)
+            .save(path, "text", "append", maxRecordsPerFile=lines_per_part, compression="none")
+        )
+        _name_parts(spark, path, len(labels))
 
-    publish(spark, folder, write)
+    with scratch_scope():
+        publish(spark, folder, write)
 
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,35 +77,78 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     ``dates`` are those of the sheet's header, and ``cells`` holds an amount or null for each.
     """
     contents = spark.read.parquet(f"{folder}/_meta/contents")
-    labels = contents.drop("dates", "line_columns")
-    width, keys = contents.agg(F.max(F.size("dates")), F.first("line_columns")).first()
-    keys = keys or list(PIVOT_KEYS)
+    labels = contents.select(*contents.columns[: contents.columns.index("lines_before")])
+    keys = contents.schema["line_columns"].dataType
+    width, lines_per_part = contents.agg(F.max(F.size("dates")), F.max("lines_per_part")).first()
     days = [f"_{place}" for place in range(width or 1)]
-    declared = schema(schema(**dict.fromkeys([*keys, *days], STRING)), labels.schema)
+    declared = schema(schema(**dict.fromkeys([*keys.names, *days], STRING)), labels.schema)
     reader = spark.read.schema(declared).options(**CSV_OPTIONS, maxColumns=len(declared) + 1)
-    # A sheet is never split between tasks, so this number ascends with its lines.
+    # A part is never split between tasks, so this number ascends with its lines.
     rows = reader.csv(folder, header=False).select(
         *labels.columns,
-        *keys,
+        *keys.names,
         F.expr(f"array_join(array({', '.join(days)}), ',', '')").alias("fields"),
+        F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("int").alias("part"),
         F.monotonically_increasing_id().alias("order"),
     )
-    sheet = Window.partitionBy(*labels.columns).orderBy("order")
+    part = Window.partitionBy(*labels.columns, "part").orderBy("order")
     # A narrower sheet than the widest is read with empty fields at its end.
     dates = F.array_remove(F.split("header", ","), "")
     amounts = F.slice(F.split("fields", ","), 1, F.size(dates))
     cells = F.transform(amounts, lambda text: F.when(text != "", text.cast("double")))
     return (
-        rows.fillna("", subset=keys)
-        .withColumns(
-            {"position": F.row_number().over(sheet) - 1, "header": F.first("fields").over(sheet)}
-        )
-        .where(F.col("position") > 0)
+        rows.fillna("", subset=keys.names)
+        .withColumns({"line": F.row_number().over(part) - 1, "header": F.first("fields").over(part)})
+        .where(F.col("line") > 0)
         .select(
             *labels.columns,
-            "position",
-            *[F.col(key).cast(CELL_SCHEMA[key].dataType) for key in keys],
+            (F.col("part") * (lines_per_part or 0) + F.col("line")).alias("position"),
+            *[F.col(key.name).cast(key.dataType) for key in keys],
             dates.cast("array<date>").alias("dates"),
             cells.alias("cells"),
         )
     )
+
+
+def filled_cells(sheets: DataFrame) -> DataFrame:
+    """Reduce each line of `read_sheets` to its own dates and cells; add the sheet's ``n_dates``."""
+    return sheets.withColumns(
+        {
+            "dates": F.filter("dates", lambda _, place: F.isnotnull(F.col("cells")[place])),
+            "cells": F.array_compact("cells"),
+            "n_dates": F.size("dates"),
+        }
+    )
+
+
+def _csv_line(lines: DataFrame, keys: list[str]) -> Column:
+    def field(name: str) -> Column:
+        if not isinstance(lines.schema[name].dataType, T.StringType):
+            return F.col(name).cast("string")
+        return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    amounts = F.array_join(dense_cells().cast("array<string>"), ",", "")
+    return F.concat_ws(",", *map(field, keys), amounts)
+
+
+def _width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _name_parts(spark: SparkSession, path: str, depth: int) -> None:
+    """Number each sheet's files in order, as CSV.
+
+    Spark's CSV writer knows only one width, so the text writer made them.
+    """
+
+    def order(file: str) -> tuple:
+        return dirname(file), *map(int, _WRITTEN_PART.fullmatch(basename(file)).groups())
+
+    written = sorted(matching(spark, path, "*=*/" * depth + "part-*.txt"), key=order)
+    renames = [
+        (f"{path}/{file}", f"{path}/{sheet}/part-{number:05d}.csv")
+        for sheet, parts in groupby(written, dirname)
+        for number, file in enumerate(parts)
+    ]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda names: move(spark, *names), renames))
