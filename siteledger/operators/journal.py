@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from siteledger.model import FACT_COLUMNS, LEVEL_COLUMNS, TABLE_SCHEMAS, Level
 from siteledger.operators.catalogue import classified_works
+from siteledger.operators.facts import both_views
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.tables import Tables
 
@@ -64,3 +65,8 @@ def resource_facts(tables: Tables) -> DataFrame:
     reports = tables.resource_usage.select("id_resource", "id_object_day", "fraction")
     placed = reports.join(filed_days(tables), "id_object_day")
     return placed.join(resources, "id_resource").select(*FACT_COLUMNS)
+
+
+def journal_rows(tables: Tables) -> DataFrame:
+    """Turn both kinds of report into view rows, told apart by ``is_work``."""
+    return both_views(work_facts(tables), resource_facts(tables))
