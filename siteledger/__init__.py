@@ -5,6 +5,7 @@ from siteledger.model import NO_LIMIT, CustomLevel, Level
 from siteledger.operators.pivot import Pivots
 from siteledger.session import build_session
 from siteledger.sources.tables import SchemaError, Tables
+from siteledger.warehouse.upkeep import Warehouse
 
 __all__ = [
     "NO_LIMIT",
@@ -15,5 +16,6 @@ __all__ = [
     "SchemaError",
     "SiteHistory",
     "Tables",
+    "Warehouse",
     "build_session",
 ]

@@ -14,7 +14,7 @@ from siteledger.jobs.sheets import write_sheets
 from siteledger.model import DEFAULT_PAGE_SIZE, FACT_VIEWS, HISTORY_START, LEVEL_COLUMNS, Level
 from siteledger.operators.journal import resource_facts, work_facts
 from siteledger.quality import journal
-from siteledger.queries import analytics, lookups, models, pulls, schedules, steps, upkeep
+from siteledger.queries import analytics, lookups, models, pulls, schedules, steps, stored, upkeep
 from siteledger.session import build_session
 from siteledger.sources.database import Database
 from siteledger.sources.replies import ReplyStore
@@ -23,11 +23,12 @@ from siteledger.streaming.job import file_stream
 from siteledger.streaming.pulls import StandingPulls, StandingSearches
 from siteledger.streaming.reports import LatestReports, ReportingDelay, WorkFactFeed
 from siteledger.streaming.schedules import LiveSchedules, WorkSpells
+from siteledger.warehouse.upkeep import Warehouse
 
 #: The ready-made queries by name.
 QUERIES: dict[str, Callable] = {
     name: function
-    for module in (schedules, pulls, lookups, steps, upkeep, analytics, models)
+    for module in (schedules, pulls, lookups, steps, upkeep, stored, analytics, models)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
 }
@@ -50,7 +51,9 @@ _ARGUMENTS = {
     "job": {"choices": _STREAMS},
     "--data": {"required": True, "help": "folder of the input tables, each <table>.parquet"},
     "--out": {"required": True, "help": "folder to write to"},
-    "--views": {"help": "folder of stored fact views to use instead of those in --data"},
+    "--views": {"help": "warehouse, or stored fact views, to use instead of those in --data"},
+    "--number": {"required": True, "type": int, "help": "number of the delivery, from 1"},
+    "--validated": {"action": "store_true", "help": "only clean days, as totals by site and work"},
     "--sites": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
     "--work-ids": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
     "--resource-ids": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
@@ -132,12 +135,13 @@ def pull_sheets(
     resources: Sequence[str],
     level: str,
     log: str | None,
+    validated: bool,
 ) -> None:
     """Save one sheet for each given pull, or for each standing one, and log those not found."""
     history = SiteHistory.from_parquet(spark, data, views)
+    fetch = history.validated_days if validated else history.pull_schedules
     log_path = log or f"{out}/_misses"
-    pivots = history.pull_schedules(pull or history.tables.pulls, resources, level, log_path)
-    write_sheets(pivots, out)
+    write_sheets(fetch(pull or history.tables.pulls, resources, level, log_path), out)
 
 
 def build_facts(spark: SparkSession, data: str, out: str) -> None:
@@ -148,7 +152,26 @@ def build_facts(spark: SparkSession, data: str, out: str) -> None:
 
 def refresh_views(spark: SparkSession, data: str, out: str) -> None:
     """Merge the journal into copies of the views that --views can name."""
-    fact_views.refresh_views(Tables.from_parquet(spark, data), out)
+    Warehouse(spark, out).refresh(Tables.from_parquet(spark, data))
+
+
+def build_warehouse(spark: SparkSession, data: str, out: str) -> None:
+    """Store the views by site, with indexes for searches and pulls, for --views to name."""
+    Warehouse(spark, out).build(Tables.from_parquet(spark, data))
+
+
+def deliver(spark: SparkSession, data: str, out: str, number: int) -> None:
+    """Apply the reports in --data to a warehouse as one delivery, and show what changed."""
+    days = Warehouse(spark, out).deliver(Tables.from_parquet(spark, data), number)
+    days.groupBy("is_work").sum("removed_rows", "added_rows").show()
+
+
+def list_superseded(spark: SparkSession, out: str) -> None:
+    """Print the folders of a warehouse that are no longer read, for a retention policy."""
+    warehouse = Warehouse(spark, out)
+    for table in (warehouse.facts.partitions, warehouse.sites.table, warehouse.pulls.table):
+        for folder in table.superseded():
+            print(folder)
 
 
 def merge_sites(spark: SparkSession, data: str, out: str) -> None:
@@ -201,9 +224,14 @@ _COMMANDS = {
         *("--data", "--views", "--out", "--sites", "--work-ids", "--resource-ids", "--works"),
         *("--resources", "--level", "--both", "--page-size", "--batch-size"),
     ],
-    pull_sheets: ["--data", "--views", "--out", "--pull", "--resources", "--level", "--log"],
+    pull_sheets: [
+        *("--data", "--views", "--out", "--pull", "--resources", "--level", "--log", "--validated")
+    ],
     build_facts: ["--data", "--out"],
     refresh_views: ["--data", "--out"],
+    build_warehouse: ["--data", "--out"],
+    deliver: ["--data", "--out", "--number"],
+    list_superseded: ["--out"],
     merge_sites: ["--data", "--out"],
     fill_names: ["--data", "--out"],
     check_links: ["--data", "--out"],

@@ -9,14 +9,26 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.jobs.miss_log import log_misses
-from siteledger.model import DEFAULT_PAGE_SIZE, HISTORY_START, AnyLevel, Level, as_level
-from siteledger.operators import batching, catalogue, pulls, selection
+from siteledger.model import (
+    DEFAULT_PAGE_SIZE,
+    FACT_VIEWS,
+    HISTORY_START,
+    AnyLevel,
+    CustomLevel,
+    Level,
+    as_level,
+)
+from siteledger.operators import batching, catalogue, pulls, selection, validation
 from siteledger.operators.facts import named, of_sites
 from siteledger.operators.pivot import Pivots
 from siteledger.operators.schedules import schedules
 from siteledger.plans.scratch import materialize, materialize_counted
 from siteledger.sources.sql import run_select
 from siteledger.sources.tables import Tables
+from siteledger.warehouse.facts import SiteFacts
+from siteledger.warehouse.pull_index import PullIndex
+from siteledger.warehouse.site_index import SiteIndex
+from siteledger.warehouse.upkeep import Warehouse
 
 
 class NoSitesFound(UserWarning):
@@ -33,20 +45,43 @@ class SiteHistory:
 
     A search selects sites. Their schedules then hold all their works and resources, not only the
     ones searched for.
+
+    ``facts`` and the two indexes come from a `Warehouse`. With them a request reads only what
+    concerns it; without them it scans ``tables``. The answers are the same.
     """
 
     tables: Tables
     start: datetime.date = HISTORY_START
+    facts: SiteFacts | None = None
+    site_index: SiteIndex | None = None
+    pull_index: PullIndex | None = None
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str, views: str | None = None) -> Self:
         """Open the history kept as ``<folder>/<table>.parquet``.
 
-        ``views`` names a folder of built, refreshed or merged fact views to use instead.
+        ``views`` names a warehouse, or a folder of built or merged fact views, to use instead.
         """
         tables = Tables.from_parquet(spark, folder)
+        if views and Warehouse(spark, views).facts.exists():
+            return cls.from_warehouse(spark, views, tables)
         return cls(tables.with_views_in(views) if views else tables)
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, folder: str, tables: Tables | None = None) -> Self:
+        """Open the `Warehouse` in ``folder``, which alone answers searches, schedules and pulls.
+
+        The base ``tables`` are needed only for listing names, for custom levels and in `select`.
+        """
+        stored = Warehouse(spark, folder)
+        views = dict(zip(FACT_VIEWS, stored.facts.views()))
+        return cls(
+            tables.with_frames(**views) if tables else Tables.from_frames(spark, views),
+            facts=stored.facts,
+            site_index=stored.sites if stored.sites.exists() else None,
+            pull_index=stored.pulls if stored.pulls.exists() else None,
+        )
+
     def schedules_of(
         self, object_ids: Sequence[int], page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1
     ) -> Pivots:
@@ -56,8 +91,11 @@ class SiteHistory:
         batches = None
         if batch_size != 1:
             batches = batching.listed_batches(self.tables.spark, object_ids, batch_size)
-        works, resources = (of_sites(view, object_ids) for view in self.tables.fact_views())
-        return schedules(works, resources, batches, page_size, self.start)
+        if self.facts:
+            views = self.facts.views_of(object_ids)
+        else:
+            views = (of_sites(view, object_ids) for view in self.tables.fact_views())
+        return schedules(*views, batches, page_size, self.start)
 
     def all_schedules(self, page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1) -> Pivots:
         """The schedules of every registered site."""
@@ -78,7 +116,10 @@ class SiteHistory:
         """
         if len(work_ids) == 0:
             raise ValueError("List at least one work id")
-        sites = selection.sites_by_ids(self.tables, work_ids, resource_ids, level)
+        if self.site_index and not isinstance(level, CustomLevel):
+            sites = self.site_index.sites_by_ids(work_ids, resource_ids, level)
+        else:
+            sites = selection.sites_by_ids(self.tables, work_ids, resource_ids, level)
         return self._schedules(_found(sites), page_size, batch_size)
 
     def search_by_names(
@@ -95,7 +136,10 @@ class SiteHistory:
         With ``require_both`` a site needs one of each. Names match exactly, and unknown ones are
         ignored. Warns with `NoSitesFound` if no site qualifies.
         """
-        sites = selection.sites_by_names(self.tables, works, resources, level, require_both)
+        if self.site_index and not isinstance(level, CustomLevel):
+            sites = self.site_index.sites_by_names(works, resources, level, require_both)
+        else:
+            sites = selection.sites_by_names(self.tables, works, resources, level, require_both)
         return self._schedules(_found(sites), page_size, batch_size)
 
     def pull_schedules(
@@ -116,23 +160,25 @@ class SiteHistory:
         A resource row appears on its own date. With ``anchored``, each exact day instead shows
         the mean of the rows on or after it.
         """
-        work_view, resource_view = self.tables.fact_views()
-        if isinstance(work_pulls, DataFrame):
-            if len(resources) > 0:
-                raise ValueError("A table of pulls lists its resources in its own rows")
-            by_column = {known.column: known for known in (*Level, as_level(level))}
-            table, levels = work_pulls, list(by_column.values())
-        else:
-            table = pulls.pull_table(self.tables.spark, work_pulls, resources, level)
-            levels = (as_level(level),)
-            if len(resources) > 0:
-                # The same list holds for all pulls, so it can already filter the scan.
-                resource_view = named(resource_view, resources)
-        days = materialize(pulls.exact_days(work_view, table, levels))
-        if log_path is not None:
-            log_misses(pulls.unmatched(table, days), log_path)
+        inputs = self._pulled(work_pulls, resources, level, log_path)
         build = pulls.anchored_pull_schedules if anchored else pulls.pull_schedules
-        return build(work_view, resource_view, table, days, separate_sites)
+        return build(*inputs, separate_sites)
+
+    def validated_days(
+        self,
+        work_pulls: DataFrame | Sequence[Sequence[str]],
+        resources: Sequence[str] = (),
+        level: Level | str = Level.GRANULARY,
+        log_path: str | None = None,
+    ) -> Pivots:
+        """For each pull, its clean examples: a line for each site and work, with daily totals.
+
+        These are the exact days on which every work of the pull advanced and nothing else added to
+        the total. The arguments are those of `pull_schedules`.
+        """
+        inputs = self._pulled(work_pulls, resources, Level(level), log_path)
+        totals = validation.validated_totals(*inputs)
+        return Pivots(totals.withColumnRenamed("total", "fraction"), ["pull_id"])
 
     def work_names(self, level: AnyLevel = Level.GRANULARY) -> DataFrame:
         """The distinct catalogue names at a level."""
@@ -147,13 +193,48 @@ class SiteHistory:
         return catalogue.name_mapping(self.tables)
 
     def select(self, statement: str, parameters: Mapping | Sequence | None = None) -> DataFrame:
-        """Run a SELECT over the tables, with values for its ``:name`` or ``?`` markers."""
-        return run_select(self.tables, statement, parameters)
+        """Run a SELECT over the tables, with values for its ``:name`` or ``?`` markers.
+
+        It may call the table functions ``exact_days(works, level)``, ``schedule_cells(site)``,
+        ``work_cells(level)`` and ``sites_reporting(item, level)``, also in LATERAL joins.
+        """
+        return run_select(self.tables, statement, parameters, self.start)
 
     def _schedules(self, sites: DataFrame, page_size: int, batch_size: int) -> Pivots:
         if batch_size != 1:
             sites = batching.site_batches(sites, batch_size)
-        return schedules(*self.tables.fact_views(), sites, page_size, self.start)
+        return schedules(*self._views_for(sites), sites, page_size, self.start)
+
+    def _views_for(self, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self.facts.views_around(sites) if self.facts else self.tables.fact_views()
+
+    def _pulled(
+        self,
+        work_pulls: DataFrame | Sequence[Sequence[str]],
+        resources: Sequence[str],
+        level: AnyLevel,
+        log_path: str | None,
+    ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        """Both views, the table of pulls and their stored exact days. The misses are logged."""
+        if isinstance(work_pulls, DataFrame):
+            if len(resources) > 0:
+                raise ValueError("A table of pulls lists its resources in its own rows")
+            by_column = {known.column: known for known in (*Level, as_level(level))}
+            table, levels = work_pulls, list(by_column.values())
+        else:
+            table = pulls.pull_table(self.tables.spark, work_pulls, resources, level)
+            levels = (as_level(level),)
+        if self.pull_index and not isinstance(level, CustomLevel):
+            days = materialize(self.pull_index.exact_days(table))
+        else:
+            days = materialize(pulls.exact_days(self.tables.works_names_mv, table, levels))
+        if log_path is not None:
+            log_misses(pulls.unmatched(table, days), log_path)
+        work_view, resource_view = self._views_for(days)
+        if len(resources) > 0:
+            # The same list holds for all pulls, so it can already filter the scan.
+            resource_view = named(resource_view, resources)
+        return work_view, resource_view, table, days
 
 
 def _found(sites: DataFrame) -> DataFrame:

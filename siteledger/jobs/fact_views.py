@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siteledger.model import DAY, FACT_COLUMNS, FACT_VIEWS, TAGGED_FACT_SCHEMA
 from siteledger.operators.facts import both_views
-from siteledger.operators.journal import resource_facts, work_facts
+from siteledger.operators.journal import journal_rows
 from siteledger.sources.publishing import publish, publish_table
 from siteledger.sources.store import KeyedTable
 from siteledger.sources.tables import Tables
@@ -16,7 +16,8 @@ _SITE = ["is_work", "object_id"]
 def store_facts(facts: DataFrame, folder: str) -> DataFrame:
     """Make ``facts`` the table in ``folder`` and read it back.
 
-    Each file is sorted by site and date, so that a lookup of a few sites skips most row groups.
+    Each file holds one range of sites and dates, so a lookup of a few sites skips all others, and
+    a large site spans many. `Warehouse` keeps views in buckets, for searches and deliveries.
     """
     return publish_table(_filed(facts), folder)
 
@@ -31,18 +32,6 @@ def store_views(works: DataFrame, resources: DataFrame, folder: str) -> None:
     publish(works.sparkSession, folder, write)
 
 
-def refresh_views(tables: Tables, folder: str) -> None:
-    """Merge the journal into the working copies under ``folder``, and `store_views` the result.
-
-    The first run makes the working copies from the views in ``tables``.
-    """
-    working = StoredViews(tables.spark, f"{folder}/_working")
-    if not working.table.commits():
-        working.copy_from(tables)
-    working.refresh(tables)
-    store_views(*working.views(), folder)
-
-
 class StoredViews:
     """Working copies of both fact views in ``folder``, into which the journal is merged.
 
@@ -65,8 +54,7 @@ class StoredViews:
         Returns, for each view and site, the rows kept, removed and added, and its new totals.
         """
         before = self.table.read()
-        fresh = both_views(work_facts(tables), resource_facts(tables))
-        self.table.upsert(fresh.where(F.col("date").isNotNull()))
+        self.table.upsert(journal_rows(tables).where(F.col("date").isNotNull()))
         changes = _changes(before, self.table.read_last_write())
         return changes.join(_totals(self.table.read()), _SITE)
 
@@ -77,7 +65,7 @@ class StoredViews:
 
 
 def _filed(facts: DataFrame) -> DataFrame:
-    return facts.select(*FACT_COLUMNS).sortWithinPartitions(*DAY)
+    return facts.select(*FACT_COLUMNS).orderBy(*DAY)
 
 
 def _changes(old: DataFrame, fresh: DataFrame) -> DataFrame:

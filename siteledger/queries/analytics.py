@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siteledger.analytics import estimates, fleet, norms, patterns, progress
 from siteledger.analytics.name_matching import suggest_names
-from siteledger.analytics.precedents import judge_days
+from siteledger.analytics.precedents import judge_days, set_precedents
 from siteledger.analytics.relevance import rank_sites
 from siteledger.analytics.similar_sites import similar_sites
 from siteledger.operators.catalogue import work_names
+from siteledger.operators.facts import since
 from siteledger.sources.tables import Tables
 
 #: The works by whose neighbourhood the standard ranking orders the sites.
@@ -121,5 +122,11 @@ def validate_schedules_against_history(spark: SparkSession, data_dir: str) -> Da
     return judge_days(schedules=works, history=works)
 
 
+def work_set_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site's day sets, with how often other sites did all those works together."""
+    works = since(_works(spark, data_dir))
+    return set_precedents(schedules=works, history=works)
+
+
 def _works(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables.from_parquet(spark, data_dir).works_names_mv

@@ -206,3 +206,28 @@ JUDGED_DAYS = f"""
     FROM totals own LEFT JOIN totals other ON other.work_name = own.work_name
         AND other.day_works = own.day_works AND other.object_id <> own.object_id
     GROUP BY own.object_id, own.date, own.work_name, own.total"""
+
+WORK_SET_PRECEDENTS = f"""
+    WITH names AS (
+        SELECT DISTINCT object_id, date, processed_name AS work FROM works_names_mv
+        WHERE {DATED} AND work IS NOT NULL
+    ),
+    phases AS MATERIALIZED (
+        SELECT object_id, min(date) AS first_date, works, count(*) AS own_days, len(works) AS size
+        FROM (SELECT object_id, date, list(work ORDER BY work) AS works FROM names GROUP BY ALL)
+        GROUP BY object_id, works
+    ),
+    members AS (SELECT * EXCLUDE (works), unnest(works) AS work FROM phases),
+    covering AS (
+        SELECT asked.object_id, asked.first_date, known.object_id AS site,
+            known.own_days AS n_days, known.size = asked.size AS is_exact
+        FROM members asked
+        JOIN members known ON known.work = asked.work AND known.object_id <> asked.object_id
+        GROUP BY asked.object_id, asked.first_date, asked.size, site, known.first_date,
+            known.size, n_days
+        HAVING count(*) = asked.size
+    )
+    SELECT object_id, first_date, works, own_days, coalesce(sum(n_days), 0)::BIGINT AS covering_days,
+        count(DISTINCT site) AS covering_objects,
+        coalesce(sum(n_days) FILTER (is_exact), 0)::BIGINT AS exact_days
+    FROM phases LEFT JOIN covering USING (object_id, first_date) GROUP BY ALL"""

@@ -1,7 +1,14 @@
 """The lookup queries in DuckDB SQL."""
 
 from siteledger.queries.lookups import LOOKUP_WORKS
-from siteledger.queries.shared_sql import CLASSIFIED, DATED, JOURNAL_PATH, listed
+from siteledger.queries.shared_sql import (
+    CLASSIFIED,
+    DATED,
+    EXACT_DAYS,
+    JOURNAL_PATH,
+    WORK_CELLS,
+    listed,
+)
 
 WORK_NAME_MAPPING = f"""
     WITH {CLASSIFIED}
@@ -51,3 +58,19 @@ SITE_LOOKUP = f"""
     FROM works_names_mv JOIN building_objects site ON site.id = object_id
     WHERE granulary_name IN {listed(LOOKUP_WORKS)} AND {DATED}
     GROUP BY object_id, site.name"""
+
+PULL_PRODUCTIVITY = f"""
+    WITH {EXACT_DAYS}, {WORK_CELLS},
+    named AS (
+        UNPIVOT cells ON processed_name, granulary_name, typed_lvl2_name
+        INTO NAME name_level VALUE work
+    ),
+    compared AS (
+        SELECT pull_id, work, measurement_unit, fraction, exact_days.date IS NOT NULL AS is_exact
+        FROM pull_names JOIN named USING (name_level, work)
+        LEFT JOIN exact_days USING (pull_id, object_id, date)
+    )
+    SELECT pull_id, work AS work_name, measurement_unit,
+        count(*) FILTER (is_exact) AS n_cells, avg(fraction) FILTER (is_exact) AS mean_output,
+        count(*) FILTER (NOT is_exact) AS n_other, avg(fraction) FILTER (NOT is_exact) AS mean_other
+    FROM compared GROUP BY ALL HAVING n_cells > 0"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siteledger.analytics import norms
 from siteledger.history import SiteHistory
 from siteledger.jobs.miss_log import log_misses
-from siteledger.jobs.sheets import read_sheets, write_sheets
+from siteledger.jobs.sheets import filled_cells, read_sheets, write_sheets
 from siteledger.model import CustomLevel
 from siteledger.operators import coverage, pulls, selection, validation
 from siteledger.plans.scratch import materialize, scratch_folder
@@ -98,13 +98,15 @@ def export_pull_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     history, folder = SiteHistory.from_parquet(spark, data_dir), scratch_folder(spark, "sheets")
     log_path = scratch_folder(spark, "misses")
     write_sheets(history.pull_schedules(history.tables.pulls, log_path=log_path), folder)
-    return read_sheets(spark, folder).withColumns(
-        {
-            "dates": F.filter("dates", lambda _, place: F.isnotnull(F.col("cells")[place])),
-            "cells": F.array_compact("cells"),
-            "n_dates": F.size("dates"),
-        }
-    )
+    return filled_cells(read_sheets(spark, folder))
+
+
+def export_validated_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every pull's validated days as a training sheet, log the misses, and read it back."""
+    history, folder = SiteHistory.from_parquet(spark, data_dir), scratch_folder(spark, "sheets")
+    log_path = scratch_folder(spark, "misses")
+    write_sheets(history.validated_days(history.tables.pulls, log_path=log_path), folder)
+    return filled_cells(read_sheets(spark, folder)).withColumnRenamed("cells", "totals")
 
 
 def custom_level_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from siteledger.analytics.companions import closest_resources
 from siteledger.history import SiteHistory
 from siteledger.jobs import exports
-from siteledger.jobs.fact_views import refresh_views
 from siteledger.jobs.paged_export import PagedExport
 from siteledger.jobs.sheets import read_sheets, write_sheets
-from siteledger.model import NO_LIMIT, Level
+from siteledger.model import DEFAULT_PAGE_SIZE, NO_LIMIT, Level
 from siteledger.operators import pivot
 from siteledger.operators.facts import both_views
-from siteledger.operators.schedules import page_summary, schedule_rows
+from siteledger.operators.schedules import page_summary, schedule_rows, schedules
 from siteledger.plans.scratch import scratch_folder
 from siteledger.sources.tables import Tables
+from siteledger.warehouse.upkeep import Warehouse
 
 # The standard searches: the sites, catalogue ids and names that they ask for.
 LISTED_SITES = (2, 3, 4, 5)
@@ -126,6 +127,12 @@ def export_search_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_refreshed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh both views from the journal, and answer a search from the stored result."""
     folder = scratch_folder(spark, "views")
-    refresh_views(Tables.from_parquet(spark, data_dir), folder)
+    Warehouse(spark, folder).refresh(Tables.from_parquet(spark, data_dir))
     history = SiteHistory.from_parquet(spark, data_dir, views=folder)
     return history.search_by_names(POURING_AND_DIGGING, page_size=NO_LIMIT).cells
+
+
+def analyse_each_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On every page of every site, the resource whose daily use follows each work most closely."""
+    views = Tables.from_parquet(spark, data_dir).fact_views()
+    return closest_resources(schedules(*views, page_size=DEFAULT_PAGE_SIZE))

@@ -174,3 +174,33 @@ REFRESHED_SCHEDULES = f"""
     SELECT object_id, is_work, {LINE}, date, avg(fraction) AS fraction
     FROM refreshed JOIN ranges USING (object_id)
     WHERE date BETWEEN first_date AND last_date AND {COMPLETE} GROUP BY ALL"""
+
+CLOSEST_RESOURCES = f"""
+    WITH cells AS MATERIALIZED ({_cells("object_id, page", WORKING_SITES, 1, 1000)}),
+    lines AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS line
+        FROM (SELECT DISTINCT object_id, page, is_work, {LINE} FROM cells)
+    ),
+    dates AS (SELECT DISTINCT object_id, page, date FROM cells),
+    varying AS (
+        SELECT line, object_id, page, is_work, name, date, coalesce(fraction, 0) AS amount
+        FROM lines JOIN dates USING (object_id, page)
+        LEFT JOIN cells USING (object_id, page, is_work, {LINE}, date)
+        QUALIFY max(amount) OVER (PARTITION BY line) - min(amount) OVER (PARTITION BY line) > 1e-6
+    ),
+    pairs AS (
+        SELECT work.line, machine.name, corr(work.amount, machine.amount) AS raw,
+            CASE WHEN abs(raw) <= 1e-9 THEN 0 ELSE raw END AS correlation
+        FROM varying work JOIN varying machine USING (object_id, page, date)
+        WHERE work.is_work AND NOT machine.is_work GROUP BY work.line, machine.line, machine.name
+    ),
+    closest AS (
+        SELECT line, min(name) AS resource_name, max(correlation) AS correlation
+        FROM (FROM pairs QUALIFY correlation >= max(correlation) OVER (PARTITION BY line) - 1e-9)
+        GROUP BY line
+    )
+    SELECT object_id, page, {LINE}, n_dates, resource_name, correlation
+    FROM lines LEFT JOIN closest USING (line)
+    JOIN (SELECT object_id, page, count(*)::INT AS n_dates FROM dates GROUP BY ALL)
+        USING (object_id, page)
+    WHERE is_work"""

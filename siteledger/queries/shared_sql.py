@@ -46,7 +46,7 @@ JOURNAL_RESOURCES = f"""journal_resources AS (
         coalesce(processed_name, r.name) AS processed_name,
         coalesce(granulary_name, r.name) AS granulary_name,
         coalesce(typed_lvl2_name, r.name) AS typed_lvl2_name,
-        physical_volume, measurement_unit, fraction
+        physical_volume, measurement_unit, fraction, reported_at
     FROM resource_usage report {JOURNAL_PATH}
     JOIN basic_resources r ON r.id = report.id_resource
 )"""

@@ -1,14 +1,16 @@
 """Jobs that write can be repeated, stopped and continued."""
 
 import csv
+import io
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from siteledger import SiteHistory, Tables, cli
-from siteledger.jobs import exports, repairs
+from siteledger.jobs import exports, repairs, sheets
 from siteledger.jobs.fact_views import StoredViews, store_facts
 from siteledger.jobs.miss_log import miss_log
 from siteledger.jobs.paged_export import PagedExport
@@ -20,7 +22,16 @@ from siteledger.operators.journal import resource_facts
 from siteledger.operators.schedules import schedule_rows, schedules
 from siteledger.quality.journal import check_links, link_quarantine
 from siteledger.streaming.schedules import WorkSpells
-from tests.builders import AWKWARD_NAMES, fact, jan, tables_of, view, write_table, write_tables
+from tests.builders import (
+    AWKWARD_NAMES,
+    fact,
+    file_states,
+    jan,
+    tables_of,
+    view,
+    write_table,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, rows_of, sql_rows, tuples
 
 
@@ -39,10 +50,6 @@ def awkward(spark):
     return tables_of(spark, works_names_mv=rows)
 
 
-def file_states(folder):
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
 def test_an_export_replaces_the_last_and_keeps_names(spark, messy, awkward, tmp_path):
     exports.export_cells(messy, str(tmp_path))
     manifest = exports.export_cells(awkward, str(tmp_path))
@@ -55,10 +62,10 @@ def test_an_export_replaces_the_last_and_keeps_names(spark, messy, awkward, tmp_
 def test_sheets_keep_names_zeros_and_precision(spark, messy, awkward, tmp_path):
     exports.export_month_sheets(messy, str(tmp_path))
     exports.export_month_sheets(awkward, str(tmp_path))
-    sheets = exports.read_month_sheets(spark, str(tmp_path))
+    months = exports.read_month_sheets(spark, str(tmp_path))
     expected = [(name, name, jan(1), None, 1 / 3) for name in AWKWARD_NAMES]
     expected += [(name, name, jan(32), 0.0, None) for name in AWKWARD_NAMES]
-    assert_same_rows(rows_of(sheets, "name", "measurement_unit", "month", "d29", "d31"), expected)
+    assert_same_rows(rows_of(months, "name", "measurement_unit", "month", "d29", "d31"), expected)
     (january,) = tmp_path.glob("month=2024-01-01/*.csv")
     assert january.read_text(encoding="utf-8").startswith("object_id,is_work,processed_name,")
 
@@ -88,6 +95,14 @@ def test_rebuilt_facts_replace_the_table(spark, tmp_path):
     assert rows_of(rebuilt) == tuples(pq.read_table(tmp_path)) == [fact(2, 1, "pile")]
 
 
+def test_each_file_of_built_facts_holds_its_own_range_of_sites(spark, messy, tmp_path, settings):
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store_facts(messy.works_names_mv, str(tmp_path))
+    sites = [pq.read_table(file)["object_id"].to_pylist() for file in sorted(tmp_path.glob("part-*"))]
+    assert sum(sites, []) == sorted(sum(sites, []))
+    assert sum(3 in of_file for of_file in sites) > 2
+
+
 def test_a_refresh_replaces_refiled_days_view_by_view_and_can_be_repeated(spark, tmp_path):
     kept = [fact(1, 2, "drill"), fact(1, None, "drill")]
     tables = tables_of(
@@ -190,6 +205,42 @@ def test_each_sheet_has_its_own_dates_and_any_csv_reader_gets_the_names(spark, a
     ]
 
 
+def test_a_long_sheet_is_written_by_many_tasks_as_ordered_parts(spark, tmp_path, monkeypatch):
+    names = sorted(f"{name}{number}" for name in AWKWARD_NAMES for number in range(12))
+    rows = [fact(1, 1 + place % 2, name, float(place)) for place, name in enumerate(names)]
+    history = SiteHistory(tables_of(spark, works_names_mv=[*rows[::-1], fact(2, 9, "drill")]))
+    writers, move = set(), sheets.move
+
+    def noting_the_task(session, source, target):
+        writers.add(re.search(r"object_id=(\d).*/part-(\d+)", source).groups())
+        move(session, source, target)
+
+    monkeypatch.setattr(sheets, "move", noting_the_task)
+    write_sheets(history.schedules_of([1, 2]), str(tmp_path), lines_per_part=10)
+    assert len({task for site, task in writers if site == "1"}) >= 6
+
+    parts = sorted(tmp_path.glob("object_id=1/page=0/*"))
+    assert [part.name for part in parts] == [f"part-{number:05d}.csv" for number in range(23)]
+    tables = [list(csv.reader(io.StringIO(part.read_bytes().decode(), ""))) for part in parts]
+    assert all(table[0] == [*PIVOT_KEYS, "2024-01-01", "2024-01-02"] for table in tables)
+    assert [line[4] for table in tables for line in table[1:]] == names
+    read = read_sheets(spark, str(tmp_path)).where("object_id = 1")
+    assert sorted(rows_of(read, "position", "name")) == list(enumerate(names, 1))
+
+
+def test_validated_sheets_hold_the_clean_days_of_each_site(spark, tmp_path):
+    works = [fact(10, 1, "drill", 2.0), fact(9, 2, "drill", 3.0), fact(9, 3, "drill", 0.0)]
+    data = write_tables(tmp_path / "data", works_names_mv=works)
+    places = ["--data", data, "--out", str(tmp_path / "out"), "--log", str(tmp_path / "log")]
+    cli.main(["pull-sheets", "--validated", *places, "--pull", "drill", "--pull", "paint"])
+    assert sheet_rows(tmp_path / "out/pull_id=0") == [
+        ["object_id", "work_name", "2024-01-01", "2024-01-02"],
+        ["9", "drill", "", "3.0"],
+        ["10", "drill", "2.0", ""],
+    ]
+    assert rows_of(miss_log(spark, str(tmp_path / "log")).read(), "works") == [(["paint"],)]
+
+
 def test_many_sheets_take_no_more_jobs_than_few(spark, tmp_path):
     def jobs_for(n_sites):
         rows = [fact(site, 1, "drill") for site in range(n_sites)]
