@@ -1,11 +1,7 @@
 """Running this package's Arrow and NumPy code inside Spark tasks."""
 
-import io
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siteledger.plans.scratch import scratch_folder
-from siteledger.sources.files import qualified, write_bytes
+from siteledger.plans.workers import ship_library
 
 #: Text is worked on in slices of about this many bytes, which bounds the temporary arrays.
 SLICE_BYTES = 4 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make the library importable on the executors, and keep their Arrow batches small.
 
-    A batch size that the session already sets is left alone. The library is sent once for each
-    application; one that was itself imported from an archive came with ``--py-files`` and is there.
+    A batch size that the session already sets is left alone.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
-        location = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
-        write_bytes(spark, location, content.getvalue())
-        context.addPyFile(qualified(spark, location))
-        _shipped_to.add(context.applicationId)
+    ship_library(spark)
 
 
 def with_computed(
