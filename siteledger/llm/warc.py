@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,9 @@ _SCAN = (
 #: A longer gap takes several rows.
 _GAP_ROW_BYTES = 4 << 20
 
+#: No value in a Spark row is longer, so no page that can be written is either.
+_VALUE_BYTES = 2**31 - 1
+
 
 def write_archives(
     pages: DataFrame,
@@ -52,7 +56,8 @@ def write_archives(
 
     Null html is an empty payload, a null URL becomes ``about:blank``, and what a header cannot
     hold of a URL is percent-encoded. A null id is left out and is never the smallest. Repeated
-    rows are all written alike. An empty table gives no file. Other columns are ignored.
+    rows are all written alike. A page of any size is one record, which `scan_archives` reads back.
+    An empty table gives no file. Other columns are ignored.
     """
     spark = pages.sparkSession
     archives_uri = qualified(spark, f"{folder}/archives")
@@ -99,17 +104,21 @@ def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
     return listed.select(F.col("_metadata.file_path").alias("path"))
 
 
-def scan_archives(files: DataFrame, max_record_bytes: int = 256 << 20) -> DataFrame:
+def scan_archives(files: DataFrame, max_record_bytes: int = _VALUE_BYTES) -> DataFrame:
     """Read the files in column ``path``: a row for each sound record and for each damaged gap.
 
     Rows tell their ``file``, ``offset`` and ``length``, and together cover every byte. A record
     has its ``headers`` by lower-case name, its ``payload`` and, if HTTP, its ``http_head``. A gap
     has the ``problem`` that opened it and its bytes as ``payload``.
 
-    A record is sound if its gzip checksum, version line, header, length and block digest all hold.
-    A record or gzip member that unpacks to over ``max_record_bytes`` is a gap, which bounds the
-    memory of a task. An archive inside the payload of a damaged plain record is taken for records.
-    Files are streamed, each by one task. Null paths are skipped and repeated ones are read once.
+    A record is sound if its version line, header, length and block digest all hold, and the
+    checksum of a gzip member that it has to itself. The records of a shared member, as in a file
+    gzipped as a whole, are recovered up to any damage, and many of them have a ``length`` of 0.
+    An archive inside the payload of a damaged record is taken for records.
+
+    Files are streamed, each by one task that holds a few records at a time. To bound its memory,
+    lower ``max_record_bytes``; larger records then become gaps. Null paths are skipped and repeated
+    ones are read once.
     """
 
     def scan(rows: Iterable[dict]) -> Iterator[tuple]:
@@ -176,13 +185,21 @@ def _scan(path: str, max_record_bytes: int) -> Iterable[tuple]:
     with open_file(path) as source:
         for found in salvage(source, max_record_bytes):
             if isinstance(found, Gap):
-                stop = found.offset + found.length
-                for offset in range(found.offset, stop, _GAP_ROW_BYTES):
-                    damaged = source.read_at(min(_GAP_ROW_BYTES, stop - offset), offset)
-                    yield path, offset, len(damaged), found.problem, None, None, damaged
+                for offset, length, damaged in _gap_pieces(source, found):
+                    yield path, offset, length, found.problem, None, None, damaged
                 continue
             http_head, payload = None, found.block
             if found.headers.get("content-type", "").startswith("application/http"):
                 head, _, payload = found.block.partition(BLANK_LINE)
                 http_head = head.decode("latin-1")
             yield path, found.offset, found.length, None, found.headers, http_head, payload
+
+
+def _gap_pieces(source: pa.NativeFile, gap: Gap) -> Iterator[tuple[int, int, bytes]]:
+    if gap.content is not None:
+        yield gap.offset, gap.length, gap.content
+        return
+    stop = gap.offset + gap.length
+    for offset in range(gap.offset, stop, _GAP_ROW_BYTES):
+        length = min(_GAP_ROW_BYTES, stop - offset)
+        yield offset, length, source.read_at(length, offset)

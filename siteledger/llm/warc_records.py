@@ -4,7 +4,11 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from copy import copy
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +22,10 @@ _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.patte
 _FOLD = re.compile(r"\r\n[ \t]+")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
+_CORRUPT, _TRUNCATED = "corrupt gzip member", "truncated gzip member"
+
 _MAX_HEADER_BYTES, _STEP_BYTES, _WINDOW_BYTES = 1 << 20, 1 << 13, 4 << 20
+_VERSION_BYTES, _INNER_GAP_BYTES = len(b"WARC/1.1\r\n"), 1 << 18
 
 
 class Record(NamedTuple):
@@ -34,11 +41,15 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes between sound records, and the check that failed at their start."""
+    """Bytes between sound records, and the check that failed at their start.
+
+    A gap among the records of one gzip member has its unpacked bytes as ``content``.
+    """
 
     offset: int
     length: int
     problem: str
+    content: bytes | None = None
 
 
 class _Damaged(Exception):
@@ -63,21 +74,30 @@ def salvage(source: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | G
     After a failed check, reading resumes at the next gzip member or version line whose record
     passes all checks. The search starts one byte into the failed record, because a wrong length
     may have swallowed sound ones.
+
+    A member may hold any number of records. They are checked and given while it is unpacked, so
+    damage costs only what follows it, and they share out the member's bytes among them.
     """
-    window, position, damage = _Window(source), 0, None
+    window, position, covered, unpacked, problem = _Window(source), 0, 0, 0, None
     while position < window.size:
         try:
-            records = _records_at(window, position, max_record_bytes)
+            if window.read(position, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                member = _Member(window, position)
+                sound = _member_contents(member, max_record_bytes)
+            else:
+                member, sound = None, [_plain_record(window, position, max_record_bytes)]
+            for found in sound:
+                if found.offset > covered:
+                    yield Gap(covered, found.offset - covered, problem)
+                yield found
+                covered, problem = found.offset + found.length, None
+                unpacked = member.inflater.position if member else 0
+            position = covered
         except _Damaged as failure:
-            damage = damage or Gap(position, 0, str(failure))
-            position = _next_start(window, position + 1)
-            continue
-        if damage:
-            yield damage._replace(length=position - damage.offset)
-        yield from records
-        position, damage = position + records[0].length, None
-    if damage:
-        yield damage._replace(length=window.size - damage.offset)
+            problem = problem or str(failure)
+            position = _next_start(window, max(position + 1, covered), unpacked)
+    if covered < window.size:
+        yield Gap(covered, window.size - covered, problem)
 
 
 class _Window:
@@ -97,42 +117,123 @@ class _Window:
         return self._held[offset - self._start : offset - self._start + count]
 
 
-def _next_start(window: _Window, position: int) -> int:
-    overlap = len(b"WARC/1.1\r\n")
+class _Inflater:
+    """Unpacks the gzip member at ``position`` of a file, a few kilobytes at a time."""
+
+    def __init__(self, window: _Window, position: int):
+        self.position, self.problem = position, None
+        self._window, self._state = window, zlib.decompressobj(_GZIP_WINDOW)
+
+    @property
+    def ended(self) -> bool:
+        return self._state.eof or self.problem is not None
+
+    def step(self) -> bytes:
+        """The next unpacked bytes. Those before an error are kept by redoing the step slowly."""
+        if not (piece := self._window.read(self.position, _STEP_BYTES)):
+            self.problem = _TRUNCATED
+        before = self._state.copy()
+        try:
+            return self._feed(piece)
+        except zlib.error:
+            self._state, self.problem, content = before, _CORRUPT, bytearray()
+        with suppress(zlib.error):
+            for place in range(len(piece)):
+                content += self._feed(piece[place : place + 1])
+        return bytes(content)
+
+    def fork(self) -> "_Inflater":
+        """One that goes on from here without moving this one."""
+        forked = copy(self)
+        forked._state = self._state.copy()
+        return forked
+
+    def _feed(self, piece: bytes) -> bytes:
+        content = self._state.decompress(piece)
+        self.position += len(piece) - len(self._state.unused_data)
+        return content
+
+
+class _Member:
+    """Reads the unpacked bytes of a gzip member, holding only those not yet passed."""
+
+    def __init__(self, window: _Window, offset: int):
+        self.offset, self.inflater = offset, _Inflater(window, offset)
+        self._start, self._held = 0, bytearray()
+        # For each step whose bytes are held: where they end, and where it began in the file.
+        self._steps: deque[tuple[int, int]] = deque()
+
+    def read(self, offset: int, count: int) -> bytes:
+        skipped = offset - self._start - len(self._held)
+        if skipped > _WINDOW_BYTES:
+            return self._peek(skipped, count)
+        while self._start + len(self._held) < offset + count and not self.inflater.ended:
+            began = self.inflater.position
+            self._held += self.inflater.step()
+            self._steps.append((self._start + len(self._held), began))
+        return bytes(memoryview(self._held)[offset - self._start :][:count])
+
+    def pass_to(self, offset: int) -> int:
+        """Let go of the bytes before ``offset``. Returns how far into the file those reach at least."""
+        del self._held[: offset - self._start]
+        self._start = offset
+        while self._steps[0][0] < offset:
+            self._steps.popleft()
+        return self._steps[0][1]
+
+    def _peek(self, skipped: int, count: int) -> bytes:
+        """Look far ahead without holding what lies between, which a wrong length may make huge."""
+        ahead, found = self.inflater.fork(), b""
+        while len(found) < count and not ahead.ended:
+            content = ahead.step()
+            found, skipped = found + content[skipped:], max(skipped - len(content), 0)
+        return found[:count]
+
+
+def _next_start(window: _Window, position: int, unpacked: int) -> int:
+    """Before ``unpacked``, a version line belongs to a record that its member has already given."""
     for start in range(position, window.size, _STEP_BYTES):
-        if found := _POSSIBLE_START.search(window.read(start, _STEP_BYTES + overlap)):
-            return start + found.start()
+        for found in _POSSIBLE_START.finditer(window.read(start, _STEP_BYTES + _VERSION_BYTES)):
+            if found[0] == _GZIP_MAGIC or start + found.start() >= unpacked:
+                return start + found.start()
     return window.size
 
 
-def _records_at(window: _Window, offset: int, limit: int) -> list[Record]:
-    """The plain record at ``offset``, or all records of the gzip member there."""
-    if window.read(offset, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-        return [_plain_record(window, offset, limit)]
-    content, length = _inflate(window, offset, limit)
-    member = _Window(pa.BufferReader(content))
-    records = [_plain_record(member, 0, limit)]
-    while (end := records[-1].offset + records[-1].length) < member.size:
-        records.append(_plain_record(member, end, limit))
-    return [record._replace(offset=offset, length=length) for record in records]
+def _member_contents(member: _Member, limit: int) -> Iterator[Record | Gap]:
+    """What a member holds, and then its failure, if any.
 
-
-def _inflate(window: _Window, offset: int, limit: int) -> tuple[bytearray, int]:
-    inflater, content, consumed = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0
-    while not inflater.eof:
-        if not (piece := window.read(offset + consumed, _STEP_BYTES)):
-            raise _Damaged("truncated gzip member")
+    A member without a sound record fails as a whole. So does one whose checksum fails over a single
+    record, because the fault may lie in that record's header.
+    """
+    contents, inflater = _unpacked(member, limit), member.inflater
+    first = list(islice(contents, 3))
+    n_records = sum(isinstance(found, Record) for found in first)
+    if len(first) < 3 and n_records <= (inflater.problem == _CORRUPT):
+        raise _Damaged(inflater.problem or (first[0].problem if first else "empty gzip member"))
+    for found, following in pairwise(chain(first, contents, [None])):
+        is_last = following is None and not inflater.problem
+        yield found._replace(length=inflater.position - found.offset) if is_last else found
+    if inflater.problem:
+        raise _Damaged(inflater.problem)
+
+
+def _unpacked(member: _Member, limit: int) -> Iterator[Record | Gap]:
+    position, covered = 0, member.offset
+    while member.read(position, 1):
         try:
-            content += inflater.decompress(piece)
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        if len(content) > limit:
-            raise _Damaged("record too large")
-        consumed += len(piece)
-    return content, consumed - len(inflater.unused_data)
+            found = _plain_record(member, position, limit)
+        except _Damaged as failure:
+            stretch = member.read(position, _INNER_GAP_BYTES + _VERSION_BYTES)
+            resumed = _VERSION_LINE.search(stretch, 1)
+            content = stretch[: resumed.start() if resumed else _INNER_GAP_BYTES]
+            found = Gap(position, len(content), str(failure), content)
+        position += found.length
+        reached = member.pass_to(position)
+        yield found._replace(offset=covered, length=reached - covered)
+        covered = reached
 
 
-def _plain_record(window: _Window, offset: int, limit: int) -> Record:
+def _plain_record(window: _Window | _Member, offset: int, limit: int) -> Record:
     start = window.read(offset, _STEP_BYTES)
     if not _VERSION_LINE.match(start):
         raise _Damaged("no version line")

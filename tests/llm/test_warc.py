@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -34,6 +35,15 @@ def summary(content, limit=1 << 20):
     return [f.block if isinstance(f, Record) else f.problem for f in read(content, limit)]
 
 
+def assert_covers(found, n_bytes):
+    offsets = [*(item.offset for item in found), n_bytes]
+    assert offsets == list(accumulate((item.length for item in found), initial=0))
+
+
+def plain_records(blocks):
+    return [record_bytes({"WARC-Type": "resource"}, block, None) for block in blocks]
+
+
 @given(
     st.sampled_from([None, 6]), st.integers(0, 4), st.floats(0, 1), st.integers(0, 300), st.binary()
 )
@@ -44,8 +54,7 @@ def test_damage_to_one_record_loses_no_other(level, victim, where, removed, inse
     found = read(b"".join(parts))
     recovered = [item.block for item in found if isinstance(item, Record)]
     assert recovered in (BLOCKS, BLOCKS[:victim] + BLOCKS[victim + 1 :])
-    offsets = [*(item.offset for item in found), sum(map(len, parts))]
-    assert offsets == list(accumulate((item.length for item in found), initial=0))
+    assert_covers(found, sum(map(len, parts)))
 
 
 @pytest.mark.parametrize(
@@ -71,10 +80,46 @@ def test_foreign_and_oversized_members():
     assert read(foreign)[0].headers["note"] == "a b"
     assert summary(gzip.compress(foreign * 2) + foreign) == [b"hi"] * 3
     assert summary(b"".join(records(6)), 1000) == [*BLOCKS[:3], "record too large", b"last"]
-    assert summary(b"".join(records(6))[:-3]) == [*BLOCKS[:4], "truncated gzip member"]
+    assert summary(b"".join(records(6))[:-3]) == [*BLOCKS, "truncated gzip member"]
+    assert summary(b"".join(records(6))[:-30]) == [*BLOCKS[:4], "truncated gzip member"]
     assert summary(b"") == []
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_gzipped_as_a_whole_gives_its_records_up_to_the_damage(level):
+    blocks = [f"page {number}".encode() for number in range(1000)]
+    whole = gzip.compress(b"".join(plain_records(blocks)), level)
+    assert summary(whole) == blocks
+    assert summary(whole[:-4]) == [*blocks, "truncated gzip member"]
+    assert summary(whole[:-6] + whole) == [*blocks, "corrupt gzip member", *blocks]
+    *recovered, cut_record, cut_member = summary(whole[: len(whole) // 2])
+    assert recovered == blocks[: len(recovered)] and len(recovered) > 490
+    assert (cut_record, cut_member) == ("malformed header", "truncated gzip member")
+    for content in (whole, whole[:-4], whole[:-6] + whole):
+        assert_covers(read(content), len(content))
+
+
+def test_reading_resumes_at_the_next_version_line_inside_a_member():
+    parts = plain_records([b"one", b"two", b"x" * 6_000_000, b"four"])
+    parts[1] = parts[1].replace(b"Length: 3", b"Length: 5000000")
+    content = gzip.compress(b"junk" + b"".join(parts))
+    assert summary(content, 1 << 30) == [
+        *("no version line", b"one", "wrong length", b"x" * 6_000_000, b"four")
+    ]
+    gaps = [found.content for found in read(content, 1 << 30) if isinstance(found, Gap)]
+    assert gaps == [b"junk", parts[1]]
+
+
+def test_a_member_of_260_megabytes_is_read_as_a_stream():
+    (record,) = plain_records([bytes(range(256)) * 4096])
+    source = pa.BufferReader(gzip.compress(record * 260, 1))
+    tracemalloc.start()
+    kinds = [type(found) for found in salvage(source, 2**31 - 1)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kinds == [Record] * 260 and peak < 30 << 20
+
+
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     edge, small, long = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n<p>" * 400_000
     htmls = {7: edge, 3: edge, 9: edge, None: edge, 4: small, 5: small, 1: None, 2: "", 6: long}
