@@ -90,7 +90,8 @@ def format_conversations(
 
     Null is a ``conv_id`` like any other. Null positions come last, ties are ordered by role and
     text, and repeated records all count. ``n_unread`` counts a part's records that `with_turns`
-    could not read. An empty table stays empty, and other columns are ignored.
+    could not read, or not whole; call that to see their ``unread_paths``. An empty table stays
+    empty, and other columns are ignored.
     """
     order = [F.col("conv_id"), F.col("position").asc_nulls_last()]
     placed = records.select(
@@ -110,7 +111,8 @@ def format_conversations(
         f"conv_id {placed.dtypes[0][1]}, part bigint, text string,"
         " loss_spans array<struct<start int, stop int>>, n_unread bigint"
     )
-    return map_rows(ordered.select("conv_id", "layout", "turns"), assemble, schema)
+    is_unread = (F.isnull("layout") | (F.size("unread_paths") > 0)).alias("is_unread")
+    return map_rows(ordered.select("conv_id", is_unread, "turns"), assemble, schema)
 
 
 def conversation_digests(
@@ -153,7 +155,7 @@ def _parts(records: Iterable[dict], part_chars: int) -> Iterator[tuple[list, int
         if size > part_chars:
             yield turns, n_unread
             turns, n_unread, size = [], 0, 0
-        n_unread += record["layout"] is None
+        n_unread += record["is_unread"]
         for turn in record["turns"]:
             turns.append((turn["role"], turn["text"]))
             size += 1 + len(turn["role"]) + len(turn["text"])

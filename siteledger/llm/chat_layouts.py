@@ -21,7 +21,16 @@ from siteledger.llm.tasks import text_of, with_computed
 _REMEMBERED = 100_000
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
-_READING = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS})
+_PATHS = pa.list_(pa.string())
+_READING = pa.struct(
+    {"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS, "unread_paths": _PATHS}
+)
+
+#: Fields that describe a record or a turn rather than say anything, with all that is below them.
+DESCRIPTIVE_FIELDS = frozenset(
+    "id uuid idx index source dataset split category lang language license url model timestamp"
+    " created_at meta metadata type weight".split()
+)
 
 
 @dataclass(frozen=True)
@@ -39,8 +48,14 @@ class TurnRule:
 
     @property
     def paths(self) -> set[str]:
-        own = filter(None, (*self.text, self.role_at))
-        return {f"{self.each}.{path}".lstrip(".") for path in own}
+        return self._from_root(*self.text, self.role_at)
+
+    def is_complete(self, paths: set[str]) -> bool:
+        """Whether a record with these paths has both a text and a role for this rule."""
+        return bool(self._from_root(*self.text) & paths) and self._from_root(self.role_at) <= paths
+
+    def _from_root(self, *own: str | None) -> set[str]:
+        return {f"{self.each}.{path}".lstrip(".") for path in own if path}
 
 
 @dataclass(frozen=True)
@@ -55,6 +70,16 @@ class Layout:
     def paths(self) -> set[str]:
         return set().union(*(rule.paths for rule in self.rules))
 
+    def fit(self, paths: set[str]) -> tuple[bool, int] | None:
+        """How well the layout suits a record's paths; a list of turns beats any single fields.
+
+        None if it would find no text beside a system prompt, or turns without their text or role.
+        """
+        used = [rule for rule in self.rules if rule.paths & paths and rule.role != "system"]
+        if not used or not all(rule.is_complete(paths) for rule in used):
+            return None
+        return any(rule.each for rule in used), len(self.paths & paths)
+
     def turns(self, record: object) -> Iterator[tuple[str, str]]:
         for rule in self.rules:
             for node in _values(record, rule.each):
@@ -66,12 +91,13 @@ class Layout:
 
 
 _SYSTEM = TurnRule(("system", "system_prompt"), role="system")
+_MESSAGE_TEXT = ("content", "content[].text", "text")
 
 #: The layouts in which public instruction and chat data sets commonly come.
 LAYOUTS = (
     Layout(
         "messages",
-        (_SYSTEM, TurnRule(("content", "content[].text"), role_at="role", each="messages[]")),
+        (_SYSTEM, TurnRule(_MESSAGE_TEXT, role_at="role", each="messages[]")),
     ),
     Layout(
         "speakers",
@@ -96,40 +122,55 @@ LAYOUTS = (
         (
             _SYSTEM,
             TurnRule(("prompt", "question"), role="user"),
-            TurnRule(("completion", "response", "answer"), role="assistant"),
+            TurnRule(("completion", "response", "answer", "chosen"), role="assistant"),
         ),
     ),
-    Layout("turn", (TurnRule(("text", "content"), role_at="role"),)),
+    Layout("turn", (TurnRule(_MESSAGE_TEXT, role_at="role"),)),
 )
 
 
 def with_turns(
-    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, record: str = "record"
+    records: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    record: str = "record",
+    descriptive: frozenset[str] = DESCRIPTIVE_FIELDS,
 ) -> DataFrame:
-    """Add the ``fingerprint``, ``layout`` and canonical ``turns`` of a JSON or struct column.
+    """Add ``fingerprint``, ``layout``, ``turns`` and ``unread_paths`` of a JSON or struct column.
+
+    A fingerprint selects the layout that fits it best, the first in a tie. Nothing is lost
+    silently: ``unread_paths`` lists every path with a value that the layout did not read, except
+    those in ``descriptive`` fields.
 
-    A fingerprint selects the layout that reads the most of its paths, the first in a tie, so
-    further fields do no harm. A null role or text becomes empty. A record that no layout reads has
-    a null layout and no turns; if it is null or not JSON, its fingerprint is null too. Every row is
-    kept, an empty table stays empty, and other columns pass through unless they are replaced.
+    A null role or text becomes empty. A record that no layout fits has a null layout and no turns;
+    if it is null or not JSON, its fingerprint is null too. Every row is kept, an empty table stays
+    empty, and other columns pass through unless they are replaced.
     """
-    selected: dict[str, Layout | None] = {}
+    selected: dict[str, tuple[Layout | None, list[str]]] = {}
+
+    def select(paths: set[str]) -> tuple[Layout | None, list[str]]:
+        fitting = [layout for layout in layouts if layout.fit(paths)]
+        best = max(fitting, key=lambda layout: layout.fit(paths), default=None)
+        left = sorted(paths - best.paths if best else paths)
+        return best, [p for p in left if descriptive.isdisjoint(p.replace("[]", "").split("."))]
 
     def read(source: str) -> tuple:
         try:
             parsed = json.loads(source, parse_int=str, parse_float=str, parse_constant=str)
-            paths = set(field_paths(parsed))
+            fields = list(leaves(parsed))
         except (ValueError, RecursionError):
-            return None, None, []
+            return None, None, [], []
+        paths = {path for path, _ in fields}
         fingerprint = xxhash.xxh64_hexdigest(json.dumps(sorted(paths)).encode())
         if fingerprint not in selected:
             if len(selected) >= _REMEMBERED:
                 selected.clear()
-            best = max(layouts, key=lambda layout: len(layout.paths & paths))
-            selected[fingerprint] = best if best.paths & paths else None
-        if not (layout := selected[fingerprint]):
-            return fingerprint, None, []
-        return fingerprint, layout.name, list(layout.turns(parsed))
+            selected[fingerprint] = select(paths)
+        layout, left = selected[fingerprint]
+        filled = {path for path, value in fields if value not in (None, "")} if left else ()
+        unread = [_encodable(path) for path in left if path in filled]
+        if not layout:
+            return fingerprint, None, [], unread
+        return fingerprint, layout.name, list(layout.turns(parsed)), unread
 
     def convert(sources: pa.Array) -> pa.Array:
         return pa.array([read(source.as_py()) for source in sources], _READING)
@@ -137,20 +178,23 @@ def with_turns(
     source = F.col(record)
     if not isinstance(records.select(source).schema[0].dataType, StringType):
         source = F.to_json(source)
-    fields = "fingerprint string, layout string, turns array<struct<role string, text string>>"
-    return with_computed(records, convert, fields, text_of(source))
+    columns = (
+        "fingerprint string, layout string, turns array<struct<role string, text string>>,"
+        " unread_paths array<string>"
+    )
+    return with_computed(records, convert, columns, text_of(source))
 
 
-def field_paths(node: object, path: str = "") -> Iterator[str]:
-    """The path to every value of a parsed record, with ``[]`` for any place in a list."""
+def leaves(node: object, path: str = "") -> Iterator[tuple[str, object]]:
+    """Every plain value of a parsed record after its path, with ``[]`` for any place in a list."""
     if isinstance(node, dict):
         for name, child in node.items():
-            yield from field_paths(child, f"{path}.{name}" if path else name)
+            yield from leaves(child, f"{path}.{name}" if path else name)
     elif isinstance(node, list):
         for child in node:
-            yield from field_paths(child, f"{path}[]")
+            yield from leaves(child, f"{path}[]")
     else:
-        yield path
+        yield path, node
 
 
 def _values(record: object, path: str) -> list:
@@ -164,7 +208,11 @@ def _values(record: object, path: str) -> list:
 
 
 def _texts(node: object, path: str) -> list[str]:
-    """The plain values at a path as text. JSON can spell half a surrogate pair; that becomes ?."""
+    """The plain values at a path as text."""
     plain = (value for value in _values(node, path) if not isinstance(value, (dict, list)))
-    texts = ("" if value is None else str(value) for value in plain)
-    return [text.encode(errors="replace").decode() for text in texts]
+    return ["" if value is None else _encodable(str(value)) for value in plain]
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair; that becomes a question mark."""
+    return text.encode(errors="replace").decode()

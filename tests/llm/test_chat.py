@@ -76,6 +76,39 @@ def test_layouts_are_selected_by_their_field_paths(spark):
     assert prints[0] == prints[1] and len(set(prints[:9])) == 8 and prints[9:] == [None] * 3
 
 
+def test_a_record_is_read_whole_or_counted_with_its_unread_paths(spark):
+    def messages(key, turns=EXCHANGE):
+        return [{"role": role, key: text} for role, text in turns]
+
+    calling = {"role": "assistant", "content": None, "tool_calls": [{"name": "sum", "id": "1"}]}
+    asked = EXCHANGE[:1]
+    cases = [
+        ({"messages": messages("text"), "id": 4, "meta": {"by": "x"}, "tools": None}, EXCHANGE, []),
+        ({"prompt": "q", "chosen": "a", "rejected": "b"}, EXCHANGE, ["rejected"]),
+        ({"prompt": "q", "solution": "a"}, asked, ["solution"]),
+        (
+            {"messages": [*messages("content", asked), calling]},
+            [*asked, ("assistant", "")],
+            ["messages[].tool_calls[].name"],
+        ),
+        (
+            {"messages": messages("content") * 2, "prompt": "p", "question": "p", "answer": "r"},
+            EXCHANGE * 2,
+            ["answer", "prompt", "question"],
+        ),
+        ({"messages": messages("body")}, [], ["messages[].body", "messages[].role"]),
+        ({"system": "s", "dialogue": "q"}, [], ["dialogue", "system"]),
+    ]
+    rows = [(number, 0, json.dumps(case[0])) for number, case in enumerate(cases)]
+    records = table(spark, rows, RECORDS)
+    found = rows_of(with_turns(records), "turns", "unread_paths")
+    assert [([tuple(turn.values()) for turn in turns], paths) for turns, paths in found] == [
+        case[1:] for case in cases
+    ]
+    counts = sorted(rows_of(format_conversations(records), "conv_id", "n_unread"))
+    assert [n_unread for _, n_unread in counts] == [0, 1, 1, 1, 1, 1, 1]
+
+
 def test_a_callers_layout_reads_a_struct_column(spark):
     rules = (TurnRule(("ticket.body",), role="user"), TurnRule(("reply",), role="assistant"))
     records = spark.sql("SELECT 'c' id, struct(struct('q' body) ticket, 'a' reply) data")
