@@ -4,8 +4,10 @@ Both directions are narrow steps: the vocabulary is broadcast and no row is shuf
 """
 
 import sys
-from collections.abc import Mapping, Sequence
+from array import array
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from siteledger.llm.pretokens import PieceCache, as_list, split_pretokens
 from siteledger.llm.tasks import cut_bytes, flat_bytes, slices, text_of, with_computed
 from siteledger.llm.vocabulary import PACKED_ID, Vocabulary
 
-_NO_MERGE = sys.maxsize
+_NO_MERGE, _NO_SYMBOL = sys.maxsize, -1
 
 
 def encode_texts(
@@ -33,13 +35,17 @@ def encode_texts(
     of little-endian unsigned 32-bit integers. ``round_trip`` also adds what `decode_ids` would,
     without a second Python worker for each task.
 
-    A null or empty text has no ids. Every row is kept, repeated ones too, and an empty table stays
-    empty. Other columns pass through, except those that the new ones replace.
+    A null or empty text has no ids. A long text is never cut; its longest pre-token takes about
+    30 bytes of memory for each of its bytes. Every row is kept, and equal texts in one batch are
+    encoded once. An empty table stays empty. Other columns pass through, except those that the new
+    ones replace.
     """
     codec = docs.sparkSession.sparkContext.broadcast(BytePairCodec(vocabulary))
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = pa.concat_arrays([codec.value.encode(part) for part in slices(texts)])
+        distinct = texts.dictionary_encode()
+        parts = [codec.value.encode(part) for part in slices(distinct.dictionary)]
+        encoded = pa.concat_arrays(parts).take(distinct.indices)
         data, offsets = flat_bytes(encoded)
         bounds = offsets // PACKED_ID.itemsize
         if packed:
@@ -71,8 +77,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids")
 
 
 def merge_symbols(
-    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
-) -> list[int]:
+    symbols: Iterable[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
+) -> array:
     """Apply the leftmost merge of lowest rank until none is left, in O(n log n).
 
     ``ranks`` gives the rank of each mergeable pair and ``merged`` the symbol that a rank makes.
@@ -80,14 +86,15 @@ def merge_symbols(
     every inner node the least of its children. The root is therefore always the next merge, and a
     merge changes three leaves at most.
     """
+    symbols = array("i", symbols)
     n = len(symbols)
     if n < 2:
-        return list(symbols)
+        return symbols
     # One position past the end stands for "no neighbour" on both sides.
-    symbols = [*symbols, None]
-    before, after = list(range(-1, n)), list(range(1, n + 2))
-    tree = [_NO_MERGE] * (2 * n)
-    for place, rank in enumerate(map(ranks.get, zip(symbols, symbols[1:]))):
+    symbols.append(_NO_SYMBOL)
+    before, after = array("i", range(-1, n)), array("i", range(1, n + 2))
+    tree = array("q", [_NO_MERGE]) * (2 * n)
+    for place, rank in enumerate(map(ranks.get, pairwise(symbols))):
         if rank is not None:
             tree[n + place] = rank * n + place
     for node in range(n - 1, 0, -1):
@@ -106,13 +113,13 @@ def merge_symbols(
         right = after[left]
         previous, following = before[left], after[right]
         symbol = symbols[left] = merged[rank]
-        symbols[right] = None
+        symbols[right] = _NO_SYMBOL
         after[left], before[following] = following, left
         update(right, None)
         update(left, ranks.get((symbol, symbols[following])))
         if previous >= 0:
             update(previous, ranks.get((symbols[previous], symbol)))
-    return [symbol for symbol in symbols if symbol is not None]
+    return array("i", (symbol for symbol in symbols if symbol != _NO_SYMBOL))
 
 
 class BytePairCodec:
@@ -151,7 +158,7 @@ class BytePairCodec:
             if pretoken in special:
                 ids = [special[pretoken]]
             else:
-                ids = merge_symbols([byte_ids[byte] for byte in pretoken], ranks, merged)
+                ids = merge_symbols(map(byte_ids.__getitem__, pretoken), ranks, merged)
             return np.array(ids, PACKED_ID).tobytes()
 
         return PieceCache(lambda pretokens: list(map(encode, pretokens)))

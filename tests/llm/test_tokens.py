@@ -1,6 +1,7 @@
 """Token counts, BPE and token files, against the tokenizers library."""
 
 import json
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from zlib import crc32
@@ -67,7 +68,17 @@ def test_the_tree_merges_like_a_linear_scan(symbols, pairs):
     while found := [(ranks[p], i) for i, p in enumerate(zip(expected, expected[1:])) if p in ranks]:
         rank, place = min(found)
         expected[place : place + 2] = [merged[rank]]
-    assert merge_symbols(symbols, ranks, merged) == expected
+    assert merge_symbols(symbols, ranks, merged).tolist() == expected
+
+
+def test_one_long_pretoken_takes_under_40_bytes_for_each_of_its_own():
+    n = 1 << 16
+    ranks = {(symbol, symbol): symbol for symbol in range(3)}
+    tracemalloc.start()
+    ids = merge_symbols((0 for _ in range(n)), ranks, [1, 2, 3])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.tolist() == [3] * (n // 8) and peak < 40 * n
 
 
 @given(st.sets(st.binary(min_size=1, max_size=15)), st.lists(st.binary(min_size=1, max_size=20)))
