@@ -6,6 +6,9 @@ proportional to size", 1997): a document with inclusion probability p draws a un
 ranked by ``(u / (1 - u)) / (p / (1 - p))``. The sample size is fixed beforehand as the sum of all
 p, and exactly that many documents are taken from the front.
 
+One giant document could throw such a sample far off its target. So the few documents that are
+large against their source are settled first, and the sample size is fixed for what they leave.
+
 No source is sorted or gathered. A histogram of the ranks locates the last document of a sample,
 and each row then compares its own rank with that one.
 """
@@ -15,11 +18,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from siteledger.functions.arrays import empty_array
 from siteledger.llm.tasks import text_of, unused_name
 from siteledger.plans.joins import broadcast_if_small, splittable_join
 from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize
 
+#: A document is large if it has over 1/128 of its source's size and over 8 times the mean size.
+#: A source therefore has fewer than 128 large documents.
+_LARGE_SHARE, _LARGE_FACTOR = 1 / 128, 8
+
 
 def word_count(text: str = "text") -> Column:
     """The number of runs between ASCII blanks; 0 for a null text."""
@@ -62,8 +70,9 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight or size gives nothing. Null
     or negative sizes and importances count as zero. Rows with one id, null included, share their
-    draws, so repeated rows are taken or left together. Every row is returned, with all its other
-    columns, and an empty table stays empty.
+    draws, so repeated rows are taken or left together. A very long document is never cut: it is
+    left if it would overshoot the target, taken if the others cannot reach it, and else drawn.
+    Every row is returned, with all its other columns, and an empty table stays empty.
     """
     if total_share < 0 or min(max_copies, draws, bin_rows) < 1:
         raise ValueError("total_share must not be negative, and the other numbers must be positive")
@@ -84,7 +93,9 @@ def mix_sources(
     row, design, last = F.col(own), F.col(plan)["design"], F.col(plan)["last"]
     rank = _pareto_rank(row["id"], last["draw"], _inclusion(row["merit"], design))
     sampled = F.struct(rank.alias("rank"), row["id"].alias("id")) <= last["position"]
-    copies = design["whole"] + F.coalesce(sampled.cast("int"), F.lit(0))
+    is_large = row["size"] > design["large_above"]
+    taken = F.when(is_large, F.array_contains(design["large_taken"], row["id"])).otherwise(sampled)
+    copies = design["whole"] + F.coalesce(taken.cast("int"), F.lit(0))
     return (
         docs.withColumn(own, unit)
         .withColumn(key, row["source"])
@@ -110,13 +121,24 @@ def repeat_copies(mixed: DataFrame, result: str = "mix") -> DataFrame:
 def _designs(
     units: DataFrame, weights: DataFrame, total_share: float, max_copies: int
 ) -> DataFrame:
-    """Each source's target, certain copies, inclusion probabilities and sample size."""
-    totals = units.groupBy("source").agg(
-        F.count("*").alias("n_rows"),
-        F.sum("size").alias("source_size"),
-        F.sum(F.col("merit").cast("decimal(20)")).cast("double").alias("merit_sum"),
-        F.sum(F.col("merit").cast("decimal(20)") * F.col("size")).cast("double").alias("moment"),
-        F.max("merit").alias("top_merit"),
+    """Each source's target, certain copies, large documents taken, and sample of the others."""
+    large_above = F.greatest(F.sum("size") * _LARGE_SHARE, F.sum("size") / F.count("*") * _LARGE_FACTOR)
+    sizes = units.groupBy("source").agg(
+        F.sum("size").alias("source_size"), large_above.alias("large_above")
+    )
+    is_small = F.col("size") <= F.col("large_above")
+    merit = F.when(is_small, F.col("merit").cast("decimal(20)"))
+    totals = (
+        splittable_join(units, broadcast_if_small(sizes), "source")
+        .groupBy(*sizes.columns)
+        .agg(
+            F.count(merit).alias("n_rows"),
+            F.sum(F.when(is_small, F.col("size"))).alias("small_size"),
+            F.sum(merit).cast("double").alias("merit_sum"),
+            F.sum(merit * F.col("size")).cast("double").alias("moment"),
+            F.max(merit).cast("double").alias("top_merit"),
+            F.collect_list(F.when(~is_small, F.struct("size", "id"))).alias("large"),
+        )
     )
     name = F.col("source").cast(units.schema["source"].dataType["name"].dataType).alias("name")
     given = weights.groupBy(F.struct(name).alias("source")).agg(F.max("weight").alias("weight"))
@@ -125,18 +147,26 @@ def _designs(
             "weight", F.greatest(F.col("weight").cast("decimal(28, 12)"), F.lit(0))
         )
     )
-    target = _target(sources, total_share, max_copies)
-    rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    rest = rate - F.floor(rate)
-    centre = F.coalesce(F.try_divide("moment", "source_size"), F.lit(0.0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
+    sources = materialize(
+        sources.withColumn("target", _target(sources, total_share, max_copies))
+        .withColumn("whole", whole)
+        .withColumn("large", _settled_large())
+    )
+    share = F.coalesce(F.try_divide("large.open", "small_size"), F.lit(0.0))
+    rest = F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+    centre = F.coalesce(F.try_divide("moment", "small_size"), F.lit(0.0))
     steepest = F.try_divide(1 - rest, F.col("top_merit") - centre)
     slope = F.coalesce(F.least(F.try_divide(rest, centre), F.abs(steepest)), F.lit(0.0))
     base = rest - slope * centre
     design = F.struct(
         "n_rows",
         "source_size",
-        target.alias("target"),
-        F.floor(rate).cast("int").alias("whole"),
+        "target",
+        "whole",
+        "large_above",
+        F.col("large.taken").alias("large_taken"),
+        F.col("large.open").alias("open"),
         base.alias("base"),
         slope.alias("slope"),
         F.when(rest > 0, F.round(base * F.col("n_rows") + slope * F.col("merit_sum")))
@@ -147,6 +177,34 @@ def _designs(
     return sources.select("source", design.alias("design"))
 
 
+def _settled_large() -> Column:
+    """Decide on a source's ``large`` documents, largest first: those ``taken``, and what is ``open``.
+
+    Each choice is the one after which the rest can come nearest to the target. If both can meet
+    it, the document is drawn at the rate that is still needed.
+    """
+
+    def state(still_open: Column, undecided: Column, taken: Column) -> Column:
+        return F.struct(still_open.alias("open"), undecided.alias("undecided"), taken.alias("taken"))
+
+    def with_repeats(doc: Column) -> Column:
+        repeats = F.size(F.filter("large", lambda other: other == doc))
+        return doc.withField("size", doc["size"] * repeats)
+
+    def decide(before: Column, doc: Column) -> Column:
+        rest, open_if_taken = before["undecided"] - doc["size"], before["open"] - doc["size"]
+        miss_if_taken = F.greatest(-open_if_taken, F.lit(0.0))
+        miss_if_left = F.greatest(before["open"] - rest, F.lit(0.0))
+        drawn = _uniform(doc["id"], F.lit(0)) * before["undecided"] < before["open"]
+        take = F.when(miss_if_taken == miss_if_left, drawn).otherwise(miss_if_taken < miss_if_left)
+        if_taken = state(open_if_taken, rest, F.array_append(before["taken"], doc["id"]))
+        return F.when(take, if_taken).otherwise(state(before["open"], rest, before["taken"]))
+
+    in_turn = F.sort_array(F.transform(F.array_distinct("large"), with_repeats), asc=False)
+    at_first = F.col("target") - F.col("whole") * F.col("source_size")
+    return F.aggregate(in_turn, state(at_first, F.col("source_size"), empty_array("bigint")), decide)
+
+
 def _target(sources: DataFrame, total_share: float, max_copies: int) -> Column:
     """Raise the amount for each unit of weight until it makes no further source reach its cap."""
     cap, weight = F.col("source_size") * max_copies, F.col("weight").cast("double")
@@ -173,15 +231,15 @@ def _last_taken(units: DataFrame, designs: DataFrame, draws: int, bin_rows: int)
     evened = 1 - 1 / (1 + F.col("rank") * wanted / (design["n_rows"] - wanted + 1))
     ranked = (
         splittable_join(units, broadcast_if_small(designs.where(wanted > 0)), "source")
+        .where(F.col("size") <= design["large_above"])
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .withColumn("rank", rank)
         .withColumn("bin", F.floor(evened * F.ceil(design["n_rows"] / bin_rows)))
     )
     cell = ["source", "draw", "bin"]
     so_far = Window.partitionBy("source", "draw").orderBy("bin")
-    still_open = design["target"] - design["whole"] * design["source_size"]
     last_bins = (
-        ranked.groupBy(*cell, wanted.alias("wanted"), still_open.alias("open"))
+        ranked.groupBy(*cell, wanted.alias("wanted"), design["open"].alias("open"))
         .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
         .select(
             *cell,
@@ -214,5 +272,9 @@ def _inclusion(merit: Column, design: Column) -> Column:
 
 
 def _pareto_rank(identity: Column, draw: Column, inclusion: Column) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(identity, draw), 12) + 0.5) / 2.0**52
+    uniform = _uniform(identity, draw)
     return uniform / (1 - uniform) / (inclusion / (1 - inclusion))
+
+
+def _uniform(identity: Column, draw: Column) -> Column:
+    return (F.shiftrightunsigned(F.xxhash64(identity, draw), 12) + 0.5) / 2.0**52

@@ -85,6 +85,29 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark):
     assert 3 < by_worth[4] / by_worth[1] < 5.5
 
 
+def test_giant_documents_are_settled_before_the_sample_is_sized(spark):
+    small = [100] * 1000
+    sizes = {
+        "overshoots": [*small, 100_000],
+        "is needed": [*small, 100_000],
+        "either way": [*small, 40_000, 30_000, 30_000],
+        "nearest miss": [*small[:100], 190_000],
+    }
+    targets = {"overshoots": 295_000, "is needed": 330_000, "either way": 90_000}
+    targets["nearest miss"] = 185_000
+    rows = [(source, size) for source in sizes for size in sizes[source]]
+    docs = table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, size int")
+    weights = table(spark, [(source, float(t)) for source, t in targets.items()], WEIGHTS)
+    mixed = mix_sources(docs, weights, F.col("size"), sum(targets.values()) / 800_000)
+    taken = dict(rows_of(mixed.groupBy("source").agg(F.sum(F.col("mix.copies") * F.col("size")))))
+    assert taken == targets | {"nearest miss": 190_000}
+
+
+def test_an_empty_table_stays_empty(spark):
+    docs = table(spark, [], "doc_id bigint, source string, size int")
+    assert mix_sources(docs, table(spark, [], WEIGHTS), F.col("size")).count() == 0
+
+
 def test_odd_rows_and_sources(spark):
     rows = [(1, "a", 10), (1, "a", 10), (None, "a", None), (2, None, 5), (3, "empty", 0)]
     rows += [(4, "unlisted", 15), *((10 + number, "b", 1) for number in range(60))]
