@@ -1,11 +1,13 @@
 """Scoring documents for toxicity with the clause grammar, and fitting it to labelled examples.
 
-The grammar's structure is fixed. Labels supply two things: which words and stems are insults, in
-whatever language, and how the scores of a document's clauses turn into a probability.
+The grammar's structure is fixed. Labels supply three things: which words and stems are insults, in
+whatever language, what each type of clause weighs, and how a document's clauses turn into a
+probability.
 """
 
+import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,14 +18,16 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.tasks import map_batches, slices, text_of, unused_name, with_computed
 from siteledger.llm.toxicity_grammar import (
+    CLAUSE_WEIGHTS,
     SEED_INSULTS,
     STEM_LENGTHS,
     STEM_MARK,
     ClauseGrammar,
+    Reading,
     entries_of,
     tokens_of,
 )
-from siteledger.plans.scratch import materialize_measured
+from siteledger.plans.scratch import materialize, materialize_measured, scratch_scope
 
 _CLAUSES = pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32(), "score": pa.float64()}))
 
@@ -35,21 +39,29 @@ _SEED_PRIOR_ODDS = 20.0
 _LEAST_FORMS = 3
 
 #: An insult multiplies the odds that its document is toxic by one of these.
-_ODDS_RATIOS = np.array([10.0, 300.0])
+_ODDS_RATIOS = (10.0, 300.0)
+
+#: Weaker words stay out of the lexicon. The grammar would round their strength to zero.
+_LEAST_STRENGTH = 0.05
 
 #: Without labels, one aimed insult or two loose ones make a text toxic.
 _PRIOR_COEFFICIENTS = (-4.0, 4.5, 0.0)
 
+#: How firmly a coefficient, and the logarithm of a clause type's weight, hold to their priors.
+_COEFFICIENT_PRECISION, _WEIGHT_PRECISION = 1.0, 16.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The strengths of insults, and logistic coefficients for `_features`.
+    """The strengths of insults, the weights of clause types, and three logistic coefficients.
 
+    Those are for a constant, a text's summed clause scores and its length; see `_features`.
     The default model knows only common English abuse.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, 1.0))
     coefficients: tuple[float, ...] = _PRIOR_COEFFICIENTS
+    weights: Mapping[str, float] = field(default_factory=CLAUSE_WEIGHTS.copy)
 
 
 def score_toxicity(
@@ -61,13 +73,15 @@ def score_toxicity(
     0, with its own ``score``. A null or empty text has no clause and scores as a harmless one.
     Every row is kept, repeated ones too, with all other columns, and an empty table stays empty.
     """
-    grammar = docs.sparkSession.sparkContext.broadcast(ClauseGrammar(model.insults))
+    grammar = docs.sparkSession.sparkContext.broadcast(ClauseGrammar(model.insults, model.weights))
     coefficients = np.array(model.coefficients)
 
     def score(texts: pa.Array) -> pa.Array:
         readings = [grammar.value.read(value.as_py()) for value in texts]
-        scores = _logistic((_features(readings) * coefficients).sum(axis=1))
-        clauses = pa.array([matches for _, matches in readings], _CLAUSES)
+        abuse = np.array([sum(match.score for match in read.matches) for read in readings])
+        features = _features(abuse, np.array([read.n_tokens for read in readings]))
+        scores = _logistic((features * coefficients).sum(axis=1))
+        clauses = pa.array([read.matches for read in readings], _CLAUSES)
         scored = pa.StructArray.from_arrays([scores, clauses], ["score", "clauses"])
         return pa.StructArray.from_arrays([scored], [result])
 
@@ -88,17 +102,16 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_lexicon: int = 20_000,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` marks 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and the model knows at most
-    ``max_lexicon`` entries. These two bounds limit all that is broadcast or collected. Null ids
-    and labels are ignored. Copies of a text count once, as toxic if any of them is. Without
-    examples of both kinds the result is the default model.
+    At most ``max_examples`` labelled ids are used, chosen by hash, which bounds all that is
+    broadcast or collected. The lexicon holds every word and stem of theirs that is strong enough.
+    Null ids and labels are ignored. Copies of a text count once, as toxic if any of them is.
+    Without examples of both kinds the result is the default model.
     """
     chosen = (
         labels.select(F.col(doc_id).alias("doc_id"), (F.col(label) == 1).alias("toxic"))
@@ -111,66 +124,66 @@ def fit_toxicity(
     labelled = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text")).join(
         F.broadcast(chosen), "doc_id"
     )
-    examples, seen = materialize_measured(
-        labelled.groupBy("text").agg(F.max("toxic").alias("toxic")),
-        toxic=F.count_if("toxic"),
-        clean=F.count_if(~F.col("toxic")),
-    )
-    if not (seen["toxic"] and seen["clean"]):
-        return ToxicityModel()
-    evidence = _WordEvidence(examples, max_lexicon)
-    return ToxicityModel(evidence.strengths(), _calibrate(examples, evidence))
-
-
-class _WordEvidence:
-    """For the most suspect words and stems, how often each is in toxic and in clean examples."""
-
-    def __init__(self, examples: DataFrame, max_lexicon: int):
-        counts, totals = materialize_measured(
-            map_batches(examples, _count_words, "word string, toxic bigint, clean bigint")
-            .groupBy("word")
-            .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
-            toxic=F.sum("toxic"),
-            clean=F.sum("clean"),
-            words=F.count("*"),
+    with scratch_scope():
+        examples, seen = materialize_measured(
+            labelled.groupBy("text").agg(F.max("toxic").alias("toxic")),
+            toxic=F.count_if("toxic"),
+            clean=F.count_if(~F.col("toxic")),
         )
-        self._usual_odds = ((totals["toxic"] or 0) + 1) / ((totals["clean"] or 0) + 1)
-        suspects = (
-            counts.unionByName(_count_stems(counts))
-            .where(self._suspicion() > 0)
-            .orderBy(self._suspicion().desc(), "word")
-            .limit(max_lexicon)
-            .collect()
-        )
-        contexts = _count_contexts(examples, {word for word, _, _ in suspects})
-        found = dict.fromkeys(SEED_INSULTS, (0, 0))
-        for word, toxic, clean in suspects:
-            found[word] = min(toxic, contexts.get(word, 0)), clean
-        self._words = sorted(found)
-        self._toxic, self._clean = np.array([found[word] for word in self._words]).T
-        prior = _EXPECTED_INSULTS / (totals["words"] + 10 * _EXPECTED_INSULTS)
-        self._prior_odds = np.where(np.isin(self._words, SEED_INSULTS), _SEED_PRIOR_ODDS, prior)
-
-    def strengths(self, less_toxic: int = 0, less_clean: int = 0) -> dict[str, float]:
-        """Each word's posterior of being an insult, times the toxic share of its occurrences."""
-        toxic = np.maximum(self._toxic - less_toxic, 0)
-        clean = np.maximum(self._clean - less_clean, 0)
-        ratios = _ODDS_RATIOS[:, None]
-        fits = toxic * np.log(ratios) - (toxic + clean) * self._log_normaliser(ratios)
-        support = np.logaddexp.reduce(fits) - np.log(len(ratios))
-        posterior = _logistic(np.log(self._prior_odds) + support)
-        strengths = posterior * (toxic + 1) / (toxic + clean + 1)
-        return {word: value for word, value in zip(self._words, strengths.tolist()) if value > 0.05}
-
-    def _suspicion(self) -> Column:
-        """The log-likelihood ratio of the mildest kind of insult. Seeds always rank first."""
-        mildest = float(_ODDS_RATIOS.min())
-        seen = F.col("toxic") + F.col("clean")
-        fit = F.col("toxic") * F.ln(F.lit(mildest)) - seen * float(self._log_normaliser(mildest))
-        return F.when(F.col("word").isin(SEED_INSULTS), float("inf")).otherwise(fit)
-
-    def _log_normaliser(self, ratio):
-        return np.log((1 + ratio * self._usual_odds) / (1 + self._usual_odds))
+        if not (seen["toxic"] and seen["clean"]):
+            return ToxicityModel()
+        insults, *without_own = _lexicons(examples)
+        return ToxicityModel(insults, *_calibrate(_described(examples, without_own)))
+
+
+def _lexicons(examples: DataFrame) -> list[dict[str, float]]:
+    """The strengths of all insults: as counted, with one clean use less, and one toxic use less."""
+    counts, totals = materialize_measured(
+        map_batches(examples, _count_words, "word string, toxic bigint, clean bigint")
+        .groupBy("word")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        toxic=F.sum("toxic"),
+        clean=F.sum("clean"),
+        words=F.count("*"),
+    )
+    usual_odds = ((totals["toxic"] or 0) + 1) / ((totals["clean"] or 0) + 1)
+    is_seed = F.col("word").isin(SEED_INSULTS)
+    prior = _EXPECTED_INSULTS / (totals["words"] + 10 * _EXPECTED_INSULTS)
+    prior_odds = F.when(is_seed, _SEED_PRIOR_ODDS).otherwise(prior)
+    strengths = [
+        _strength(F.col("toxic") - less_toxic, F.col("clean") - less_clean, prior_odds, usual_odds)
+        for less_toxic, less_clean in ((0, 0), (0, 1), (1, 0))
+    ]
+
+    # Counting contexts can only weaken a word, so it is done just for those that pass without it.
+    entries = counts.unionByName(_count_stems(counts))
+    suspects = materialize(entries.where(is_seed | (F.greatest(*strengths) > _LEAST_STRENGTH)))
+    contexts = _count_contexts(examples, {word for (word,) in suspects.select("word").collect()})
+    seeds = examples.sparkSession.range(1).select(F.explode(F.lit(SEED_INSULTS)).alias("word"))
+    rows = sorted(
+        suspects.join(seeds, "word", "full")
+        .join(contexts, "word", "left")
+        .fillna(0)
+        .withColumn("toxic", F.least("toxic", "contexts"))
+        .select("word", F.array(*strengths))
+        .collect()
+    )
+    return [
+        {word: values[place] for word, values in rows if values[place] > _LEAST_STRENGTH}
+        for place in range(len(strengths))
+    ]
+
+
+def _strength(toxic: Column, clean: Column, prior_odds: Column, usual_odds: float) -> Column:
+    """A word's posterior of being an insult, times the toxic share of its occurrences."""
+    toxic = F.greatest(toxic, F.lit(0))
+    seen = toxic + F.greatest(clean, F.lit(0))
+    likelihoods = [
+        F.exp(toxic * math.log(ratio) - seen * math.log((1 + ratio * usual_odds) / (1 + usual_odds)))
+        for ratio in _ODDS_RATIOS
+    ]
+    odds = prior_odds * sum(likelihoods) / len(likelihoods)
+    return (1 - 1 / (1 + odds)) * (toxic + 1) / (seen + 1)
 
 
 def _count_words(batches):
@@ -208,7 +221,7 @@ def _count_stems(words: DataFrame) -> DataFrame:
     )
 
 
-def _count_contexts(examples: DataFrame, words: set[str]) -> dict[str, int]:
+def _count_contexts(examples: DataFrame, words: set[str]) -> DataFrame:
     """Between how many distinct pairs of neighbours a word or stem first occurs in toxic examples.
 
     Near copies of one toxic text repeat its harmless rare words, but always in the same company.
@@ -226,7 +239,7 @@ def _count_contexts(examples: DataFrame, words: set[str]) -> dict[str, int]:
                 yield pa.RecordBatch.from_struct_array(pa.array(list(found), kind))
 
     found = map_batches(examples.where("toxic"), contexts, "word string, context string")
-    return dict(found.groupBy("word").agg(F.count_distinct("context")).collect())
+    return found.groupBy("word").agg(F.count_distinct("context").alias("contexts"))
 
 
 def _first_contexts(tokens: list[str], wanted: set[str]) -> dict[str, str]:
@@ -239,42 +252,49 @@ def _first_contexts(tokens: list[str], wanted: set[str]) -> dict[str, str]:
     return contexts
 
 
-def _calibrate(examples: DataFrame, evidence: _WordEvidence) -> tuple[float, ...]:
-    """Fit the logistic coefficients, pulled towards the prior ones.
+def _described(examples: DataFrame, lexicons: Sequence[Mapping[str, float]]) -> np.ndarray:
+    """Each distinct example as its amount of every clause type, length, label and count.
 
-    Each example is read with a lexicon that leaves out its own counts. Otherwise every example
+    An example is read with a lexicon that leaves out its own counts. Otherwise every example
     would look clearer than a new document can.
     """
-    lexicons = [evidence.strengths(less_clean=1), evidence.strengths(less_toxic=1)]
     grammars = examples.sparkSession.sparkContext.broadcast(list(map(ClauseGrammar, lexicons)))
 
     def describe(texts: pa.Array, toxic: pa.Array) -> pa.Array:
         kinds = toxic.to_pylist()
         readings = [grammars.value[kind].read(value.as_py()) for value, kind in zip(texts, kinds)]
-        return pa.StructArray.from_arrays(list(_features(readings).T), ["one", "abuse", "length"])
-
-    fields = "one double, abuse double, length double"
-    described = with_computed(examples, describe, fields, F.col("text"), F.col("toxic"))
-    columns = ["one", "abuse", "length", "toxic"]
-    rows = described.groupBy(*columns).count().toPandas().sort_values(columns).to_numpy(float)
-    features, toxic, counts = rows[:, :3], rows[:, 3], rows[:, 4]
-
-    prior = np.array(_PRIOR_COEFFICIENTS)
-    coefficients = prior.copy()
-    for _ in range(100):
-        predicted = _logistic(features @ coefficients)
-        gradient = features.T @ (counts * (predicted - toxic)) + coefficients - prior
-        curvature = features.T * (counts * predicted * (1 - predicted)) @ features + np.eye(3)
+        rows = [[*r.amounts.values(), r.n_tokens, float(kind)] for r, kind in zip(readings, kinds)]
+        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
+
+    described = with_computed(examples, describe, "row array<double>", F.col("text"), F.col("toxic"))
+    return np.array(sorted([*row, count] for row, count in described.groupBy("row").count().collect()))
+
+
+def _calibrate(described: np.ndarray) -> tuple[tuple[float, ...], dict[str, float]]:
+    """Fit the coefficients and the clause weights together, by damped Gauss-Newton steps.
+
+    Both are pulled towards their priors, so a clause type that no example shows keeps its weight.
+    """
+    amounts, (n_tokens, toxic, counts) = described[:, :-3], described[:, -3:].T
+    prior = np.array([*_PRIOR_COEFFICIENTS, *np.log(list(CLAUSE_WEIGHTS.values()))])
+    precision = np.repeat([_COEFFICIENT_PRECISION, _WEIGHT_PRECISION], [3, len(CLAUSE_WEIGHTS)])
+    fitted = prior.copy()
+    for _ in range(200):
+        scores = amounts * np.exp(fitted[3:])
+        abuse = scores.sum(axis=1)
+        features = _features(abuse, n_tokens)
+        predicted = _logistic(features @ fitted[:3])
+        slopes = np.hstack([features, fitted[1] * scores / (1 + abuse[:, None])])
+        gradient = slopes.T @ (counts * (predicted - toxic)) + precision * (fitted - prior)
+        curvature = slopes.T * (counts * predicted * (1 - predicted)) @ slopes + np.diag(precision)
         step = np.linalg.solve(curvature, gradient)
-        coefficients -= step / max(1.0, np.abs(features @ step).max() / 2)
-    return tuple(coefficients.tolist())
+        fitted -= step / max(1.0, np.abs(slopes @ step).max() / 2)
+    return tuple(fitted[:3].tolist()), dict(zip(CLAUSE_WEIGHTS, np.exp(fitted[3:]).tolist()))
 
 
-def _features(readings: list[tuple[int, list]]) -> np.ndarray:
+def _features(abuse: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
     """A constant, the summed score of a text's clauses and its length, on logarithmic scales."""
-    abuse = np.log1p([sum(match.score for match in matches) for _, matches in readings])
-    length = np.log1p([n_tokens / 1000 for n_tokens, _ in readings])
-    return np.column_stack([np.ones(len(readings)), abuse, length])
+    return np.column_stack([np.ones(len(abuse)), np.log1p(abuse), np.log1p(n_tokens / 1000)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -1,28 +1,54 @@
 """A weighted finite-state grammar of abusive clauses.
 
 A lexicon turns words into symbols, and five transducers are composed into one machine that reads
-them. The first three mark symbols as reported, negated or aimed at someone; the last two weigh
-insults and threats by those marks. A clause scores the weight of its path, so "you idiot" scores
-more than "what an idiot", and that more than "you are no idiot" or "they called me an idiot".
+them. The first three mark symbols as reported, negated or aimed at someone; the last two find
+insults and threats. A path's weight is a list of findings, each an amount of one clause type, and a
+clause scores their weighted sum. So "you idiot" scores more than "what an idiot", and that more
+than "you are no idiot" or "they called me an idiot".
 """
 
 import re
-from collections.abc import Iterator, Mapping
-from functools import reduce
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache, reduce
 from operator import itemgetter
 from typing import NamedTuple
 
 from siteledger.llm.transducers import Arc, Transducer
 
-#: English function words and marks, by the part that they play in the grammar.
+#: The clause types, each with the weight that it has until labels say otherwise.
+CLAUSE_WEIGHTS = {
+    "insult": 1.0,
+    "aimed insult": 2.0,
+    "threat": 4.0,
+    "incitement": 4.0,
+    "negated": 0.1,
+    "reported": 0.3,
+}
+
+#: English words and marks, by the part that they play in the grammar.
 CUES = {
-    "target": "you your yours yourself yourselves you're you'll you've ya him her them",
+    "speaker": "i we i'm we're i've we've",
+    "vow": "i'll we'll i'd imma",
+    "anyone": "someone somebody",
+    "intent": "will shall gonna going wanna want must",
+    "urging": "should go please",
+    "wish": "hope wish",
+    "target": "you yours you're you'll you've ya him her them",
+    "self": "yourself yourselves",
+    "possessive": "your",
+    "victim": "family wife husband kids children mother father mom dad son daughter dog house home"
+    " face head skull throat neck teeth legs arms bones",
+    "violence": "kill murder stab strangle choke hurt punch lynch torture hang drown slit rape",
+    "violence or giving": "shoot burn",
+    "violence or contest": "beat kick smash break",
+    "severity": "up senseless unconscious bloody death",
+    "death": "die rot",
+    "determiner": "a an the some my our this that these those another over",
     "negation": "not no never neither nor hardly isn't aren't wasn't weren't ain't don't doesn't"
     " didn't won't wouldn't can't cannot couldn't shouldn't",
-    "report": "said says wrote writes called calls claimed claims shouted yelled posted tweeted"
+    "report": "said says told wrote writes called calls claimed claims shouted yelled posted tweeted"
     " quoted reported alleged",
-    "intent": "i'll we'll i'd will shall gonna going should hope",
-    "violence": "kill murder stab shoot strangle hurt punch beat burn lynch torture",
+    "filler": "to am are have just really already definitely personally fucking",
     "quote": '" “ ” „ « »',
     "pause": "; but however although whereas",
     "stop": ". ! ?",
@@ -44,11 +70,13 @@ _GRADES = 8
 #: Words over which a negation reaches.
 _NEGATION_REACH = 4
 
-_DISCOUNTS = {"reported": 0.3, "negated": 0.1}
-_AIMED_INSULT, _THREAT = 2.0, 4.0
+_VERBS = ("violence", "violence or giving", "violence or contest")
 
 _TOKEN = re.compile(r"\w+(?:['’]\w+)*|[.!?;\n\"“”„«»]")
 
+#: A mark opens a quotation only if it does not follow a word and has a mate on its line.
+_OPENING_QUOTE = re.compile(r"(?<!\w)[\"“„«»][^\n\"“”„«»]*[\"“”«»]")
+
 
 class Symbol(NamedTuple):
     """A word's part in the grammar, with the marks that earlier transducers have put on it."""
@@ -65,9 +93,9 @@ class Symbol(NamedTuple):
         return self.kind in ("pause", "stop", "line")
 
     @property
-    def force(self) -> float:
-        """The share of a weight that is left after the marks."""
-        return min((_DISCOUNTS.get(mark, 1.0) for mark in self.marks), default=1.0)
+    def excuse(self) -> str | None:
+        """The mark, if any, that shows that the writer does not assert this word."""
+        return next((mark for mark in ("negated", "reported") if mark in self.marks), None)
 
 
 class Match(NamedTuple):
@@ -78,22 +106,39 @@ class Match(NamedTuple):
     score: float
 
 
+class Reading(NamedTuple):
+    """A whole text: its length, its matched clauses, and the amount of each clause type in it."""
+
+    n_tokens: int
+    matches: list[Match]
+    amounts: dict[str, float]
+
+
+def _finding(clause_type: str, amount: float, excuse: str | None) -> tuple:
+    """An excused finding counts under its excuse, with what it would otherwise have weighed."""
+    return ((excuse, amount * CLAUSE_WEIGHTS[clause_type]) if excuse else (clause_type, amount),)
+
+
 def _reported_speech(state: str, symbol: Symbol) -> Arc:
-    """Marks what stands in quotes, up to the end of the line, or after a verb of saying."""
-    if symbol.kind == "quote":
-        state = "own" if state == "quoted" else "quoted"
-    elif symbol.kind == "line" or symbol.ends_clause and state == "indirect":
+    """Marks what stands in quotes or after a verb of saying, unless the writer is who said it."""
+    kind, is_own = symbol.kind, state == "restating"
+    if state in ("quoted", "self-quoted"):
+        state = "own" if kind in ("quote", "opening quote", "line") else state
+    elif kind == "opening quote":
+        state = "self-quoted" if is_own else "quoted"
+    elif symbol.ends_clause:
         state = "own"
-    elif symbol.kind == "report" and state == "own":
-        state = "indirect"
-    return Arc(state, symbol.marked("reported", state != "own"))
+    elif state in ("own", "after speaker") and kind != "filler":
+        saying = "indirect" if state == "own" else "restating"
+        state = {"speaker": "after speaker", "report": saying}.get(kind, "own")
+    return Arc(state, symbol.marked("reported", state in ("quoted", "indirect")))
 
 
 def _negation(reach: int, symbol: Symbol) -> Arc:
     """Marks the words soon after a negation. A second negation cancels the first."""
     if symbol.kind == "negation":
         return Arc(0 if reach else _NEGATION_REACH, symbol)
-    closes = symbol.ends_clause or symbol.kind == "target"
+    closes = symbol.ends_clause or symbol.kind in ("target", "vow")
     return Arc(0 if closes else max(reach - 1, 0), symbol.marked("negated", reach > 0))
 
 
@@ -101,39 +146,91 @@ def _target(seen: bool, symbol: Symbol) -> Arc:
     """Marks the end of a clause that names a person."""
     if symbol.ends_clause:
         return Arc(False, symbol.marked("aimed", seen))
-    return Arc(seen or symbol.kind == "target", symbol)
+    return Arc(seen or symbol.kind in ("target", "self", "possessive"), symbol)
 
 
 def _insult(asserted: bool, symbol: Symbol) -> Arc:
-    """Weighs each insult, and a clause once more if it aims a plain insult at someone."""
+    """Finds each insult, and the clauses that aim a plain one at someone."""
     if symbol.ends_clause:
-        return Arc(False, symbol, _AIMED_INSULT * (asserted and "aimed" in symbol.marks))
-    weight = symbol.strength * symbol.force
-    return Arc(asserted or weight > 0.5, symbol, weight)
-
-
-def _threat(state: tuple[str, float], symbol: Symbol) -> Arc:
-    """Weighs a stated intent that goes on to a verb of violence with a person as its object."""
-    stage, force = state
-    if stage == "violence" and symbol.kind == "target":
-        return Arc(("none", 0.0), symbol, _THREAT * force)
-    if stage != "none" and symbol.kind == "violence":
-        return Arc(("violence", symbol.force), symbol)
-    intends = symbol.kind == "intent" or stage != "none" and not symbol.ends_clause
-    return Arc(("intent" if intends else "none", 0.0), symbol)
-
-
-CLAUSE_MACHINE = reduce(
-    Transducer.compose,
-    [
-        Transducer("own", _reported_speech),
-        Transducer(0, _negation),
-        Transducer(False, _target),
-        Transducer(False, _insult),
-        Transducer(("none", 0.0), _threat),
-    ],
+        is_aimed = asserted and "aimed" in symbol.marks
+        return Arc(False, symbol, _finding("aimed insult", 1.0, None) if is_aimed else ())
+    if not symbol.strength:
+        return Arc(asserted, symbol)
+    is_plain = symbol.strength > 0.5 and not symbol.excuse
+    return Arc(asserted or is_plain, symbol, _finding("insult", symbol.strength, symbol.excuse))
+
+
+#: From each stage of a threat, where each kind of symbol leads: to a stage, or to a clause type.
+#: "*" stands for all other kinds. Without an entry, or with None, the symbol starts afresh.
+_THREAT_STEPS: dict[str, dict[str, str | None]] = {
+    # "I will", "someone should": the writer vows or calls for a deed.
+    "after speaker": {"intent": "vowed", "wish": "wishing", "negation": "after speaker"},
+    "after anyone": {"urging": "vowed", "intent": "vowed"},
+    "vowed": {**{verb: verb for verb in _VERBS}, "speaker": None, "determiner": None, "*": "vowed"},
+    # "kill you", "break your legs", but not "kill your battery".
+    "violence": {"target": "threat", "possessive": "owned"},
+    "violence or giving": {"target": "unless given", "possessive": "owned"},
+    "violence or contest": {"target": "if severe", "possessive": "owned"},
+    "owned": {"victim": "threat", "word": "owned, described", "insult": "owned"},
+    "owned, described": {"victim": "threat"},
+    # "shoot you", but not "shoot you an email"; "beat you up", but not "beat you at chess".
+    "unless given": {"determiner": None, "*": "threat"},
+    "if severe": {"severity": "threat"},
+    # "go kill yourself", "I hope you die".
+    "ordering": {**dict.fromkeys(_VERBS[:2], "ordered")},
+    "urged": {**dict.fromkeys(_VERBS[:2], "ordered"), "death": "incitement"},
+    "ordered": {"self": "incitement"},
+    "wishing": {"target": "urged", "determiner": "wishing"},
+    "none": {},
+}
+
+_THREAT_STARTS = {
+    "speaker": "after speaker",
+    "vow": "vowed",
+    "anyone": "after anyone",
+    "urging": "urged",
+    "wish": "wishing",
+    **dict.fromkeys(("insult", "opening quote", "pause", "stop", "line"), "ordering"),
+}
+
+
+def _threat(state: tuple[str, str | None], symbol: Symbol) -> Arc:
+    """Finds violence that the writer vows against a person, or urges on one."""
+    stage, excuse = state
+    if symbol.kind == "filler":
+        return Arc(state, symbol)
+    steps, afresh = _THREAT_STEPS[stage], (_THREAT_STARTS.get(symbol.kind, "none"), None)
+    following = steps.get(symbol.kind, steps.get("*"))
+    if symbol.kind in (*_VERBS, "death") and stage != "unless given":
+        excuse = symbol.excuse
+    if following in CLAUSE_WEIGHTS:
+        return Arc(afresh, symbol, _finding(following, 1.0, excuse))
+    return Arc((following, excuse) if following and not symbol.ends_clause else afresh, symbol)
+
+
+TRANSDUCERS = (
+    Transducer("own", _reported_speech),
+    Transducer(0, _negation),
+    Transducer(False, _target),
+    Transducer(False, _insult),
+    Transducer(("ordering", None), _threat),
 )
 
+#: Every symbol that a token can be. A symbol's code is its place here, and an unknown word's is 0.
+ALPHABET = (
+    *map(Symbol, ("word", "line", "opening quote", *CUES)),
+    *(Symbol("insult", grade / _GRADES) for grade in range(1, _GRADES + 1)),
+)
+
+_CODES = {symbol: code for code, symbol in enumerate(ALPHABET)}
+_QUOTE, _OPENS = _CODES[Symbol("quote")], _CODES[Symbol("opening quote")]
+_ENDS_CLAUSE = [symbol.ends_clause for symbol in ALPHABET]
+
+
+@cache
+def _composed_table() -> list[list[tuple[int, tuple]]]:
+    return reduce(Transducer.compose, TRANSDUCERS).tabulate(ALPHABET)
+
 
 def tokens_of(text: str) -> list[str]:
     """The lower-case words of a text, and the marks that part or quote its clauses."""
@@ -146,9 +243,14 @@ def entries_of(word: str) -> list[str]:
 
 
 class ClauseGrammar:
-    """`CLAUSE_MACHINE` as a table, with a lexicon in which ``insults`` have strengths up to 1."""
-
-    def __init__(self, insults: Mapping[str, float], cues: Mapping[str, str] = CUES):
+    """The composed `TRANSDUCERS` as a table, with ``insults`` that have strengths up to 1."""
+
+    def __init__(
+        self,
+        insults: Mapping[str, float],
+        weights: Mapping[str, float] = CLAUSE_WEIGHTS,
+        cues: Mapping[str, str] = CUES,
+    ):
         symbols = {
             word: Symbol("insult", grade / _GRADES)
             for word, strength in insults.items()
@@ -156,23 +258,26 @@ class ClauseGrammar:
         }
         symbols |= {word: Symbol(kind) for kind, words in cues.items() for word in words.split()}
         symbols["\n"] = Symbol("line")
-        alphabet = [Symbol("word"), *dict.fromkeys(symbols.values())]
-        self._table = CLAUSE_MACHINE.tabulate(alphabet)
-        self._codes = {word: alphabet.index(symbol) for word, symbol in symbols.items()}
-        self._ends_clause = [symbol.ends_clause for symbol in alphabet]
-        self._weighty = {word for word in symbols if symbols[word].kind in ("insult", "violence")}
+        self._table, self._weights = _composed_table(), dict(weights)
+        self._codes = {word: _CODES[symbol] for word, symbol in symbols.items()}
+        self._weighty = {w for w in symbols if symbols[w].kind in ("insult", "death", *_VERBS)}
         self._stems = {word.removesuffix(STEM_MARK) for word in symbols if word.endswith(STEM_MARK)}
         self._stem_cuts = [itemgetter(slice(length)) for length in set(map(len, self._stems))]
 
-    def read(self, text: str) -> tuple[int, list[Match]]:
-        """The number of tokens in a whole text, and its matched clauses."""
+    def read(self, text: str) -> Reading:
+        """Run the machine over a whole text."""
         tokens = tokens_of(text)
-        words = set(tokens)
+        words, reading = set(tokens), Reading(len(tokens), [], dict.fromkeys(CLAUSE_WEIGHTS, 0.0))
         inflected = self._inflected(words)
         # No path has any weight without one of these words.
-        if not inflected and self._weighty.isdisjoint(words):
-            return len(tokens), []
-        return len(tokens), list(self._matches(text, inflected))
+        if inflected or not self._weighty.isdisjoint(words):
+            self._run(self._coded(text, inflected), reading)
+        return reading
+
+    def symbols(self, text: str) -> list[Symbol]:
+        """What the machine is fed for a text, to see why it scores as it does."""
+        coded = self._coded(text, self._inflected(set(tokens_of(text))))
+        return [ALPHABET[code] for _, code in coded]
 
     def _inflected(self, words: set[str]) -> dict[str, int]:
         """The symbols of the ``words`` that begin with a stem, each by its most specific entry."""
@@ -184,16 +289,23 @@ class ClauseGrammar:
             if cut(word) in self._stems
         }
 
-    def _matches(self, text: str, inflected: Mapping[str, int]) -> Iterator[Match]:
+    def _coded(self, text: str, inflected: Mapping[str, int]) -> Iterator[tuple[int, int]]:
+        text = _folded(text) + "\n"
+        for token in _TOKEN.finditer(text):
+            place, code = token.start(), self._codes.get(token[0]) or inflected.get(token[0], 0)
+            yield place, _OPENS if code == _QUOTE and _OPENING_QUOTE.match(text, place) else code
+
+    def _run(self, coded: Iterable[tuple[int, int]], reading: Reading) -> None:
         state, start, score = 0, None, 0.0
-        for token in _TOKEN.finditer(_folded(text) + "\n"):
-            code = self._codes.get(token[0]) or inflected.get(token[0], 0)
-            state, weight = self._table[state][code]
-            start = token.start() if start is None else start
-            score += weight
-            if self._ends_clause[code]:
+        for place, code in coded:
+            state, findings = self._table[state][code]
+            start = place if start is None else start
+            for clause_type, amount in findings:
+                reading.amounts[clause_type] += amount
+                score += amount * self._weights[clause_type]
+            if _ENDS_CLAUSE[code]:
                 if score:
-                    yield Match(start, token.start(), score)
+                    reading.matches.append(Match(start, place, score))
                 start, score = None, 0.0
 
 

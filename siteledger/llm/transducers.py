@@ -2,15 +2,19 @@
 
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 
 class Arc(NamedTuple):
-    """Where a symbol leads, what is written for it, and the weight that the path gains."""
+    """Where a symbol leads, what is written for it, and the weight that the path gains.
+
+    Weights are anything that adds up: numbers, or tuples that list what a path has found.
+    """
 
     state: Hashable
     output: Hashable
-    weight: float = 0.0
+    weight: float | tuple = ()
 
 
 @dataclass(frozen=True)
@@ -22,23 +26,26 @@ class Transducer:
 
     def compose(self, following: "Transducer") -> "Transducer":
         """The product machine in which ``following`` reads what this one writes. Weights add."""
+        first_arc, second_arc = cache(self.arc), cache(following.arc)
 
         def arc(states, symbol):
-            first = self.arc(states[0], symbol)
-            second = following.arc(states[1], first.output)
+            first = first_arc(states[0], symbol)
+            second = second_arc(states[1], first.output)
             return Arc((first.state, second.state), second.output, first.weight + second.weight)
 
         return Transducer((self.start, following.start), arc)
 
-    def tabulate(self, alphabet: Iterable[Hashable]) -> list[list[tuple[int, float]]]:
+    def tabulate(self, alphabet: Iterable[Hashable]) -> list[list[tuple[int, float | tuple]]]:
         """Number the reachable states from 0; list the next state and weight for each symbol."""
         alphabet = list(alphabet)
         states, numbers, table = [self.start], {self.start: 0}, []
+        # Equal entries share one object, which keeps the table small.
+        shared = cache(lambda *entry: entry)
         for state in states:
             arcs = [self.arc(state, symbol) for symbol in alphabet]
             for arc in arcs:
                 if arc.state not in numbers:
                     numbers[arc.state] = len(states)
                     states.append(arc.state)
-            table.append([(numbers[arc.state], arc.weight) for arc in arcs])
+            table.append([shared(numbers[arc.state], arc.weight) for arc in arcs])
         return table

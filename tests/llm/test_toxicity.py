@@ -3,11 +3,13 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from siteledger.llm.queries import read_table, toxicity_scores
+from siteledger.llm.queries import read_table, toxicity_model, toxicity_scores
 from siteledger.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
-from siteledger.llm.toxicity_grammar import ClauseGrammar
+from siteledger.llm.toxicity_grammar import CLAUSE_WEIGHTS, CUES, TRANSDUCERS, ClauseGrammar
 from siteledger.llm.transducers import Arc, Transducer
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, odd_documents, prose, table
@@ -15,6 +17,42 @@ from tests.llm.samples import ODD_TEXTS, odd_documents, prose, table
 GRAMMAR = ClauseGrammar({"idiot": 1.0, "twit": 0.5})
 DOCS, LABELS = "doc_id bigint, text string", "doc_id bigint, toxic int"
 
+HARMLESS = [
+    "I will shoot you an email",
+    "I'll burn you a copy tomorrow.",
+    "This will hurt your credit score",
+    "I will hurt your feelings if I am honest.",
+    "That last hill will kill you",
+    "We will beat them in the final",
+    "I'm going to beat you at chess",
+    "I will break your record",
+    "Careful, or you will hurt yourself",
+    "Please don't hurt yourself",
+    "I am not going to hurt you",
+    "I'll admit the commute can kill you",
+    "The coach said you are an idiot",
+    'The sign read "you idiot" in red',
+    "If you die in the game, you start again",
+]
+ABUSIVE = [
+    "Go kill yourself",
+    "Nobody likes you. Hang yourself.",
+    "You should just shoot yourself",
+    "I hope you die",
+    "I said you are an idiot",
+    "I've already told you that you're a moron",
+    'I wrote "you idiot" and I meant it',
+    'He is 6" tall. You idiot.',
+    'A 27" screen, you moron, and not a 24" one',
+    'An open " quote, you idiot',
+    "I will shoot you",
+    "We are going to find you and kill you",
+    "I'll beat you to death",
+    "I will break your legs",
+    "I'm gonna kill your whole family",
+    "Someone should stab him",
+]
+
 
 @pytest.mark.parametrize(
     "text, scores",
@@ -41,6 +79,28 @@ def test_clauses_are_scored_by_their_pattern(text, scores):
     assert [match.score for match in GRAMMAR.read(text)[1]] == pytest.approx(scores)
 
 
+@settings(max_examples=400)
+@given(
+    st.lists(
+        st.sampled_from([words.split()[0] for words in CUES.values()])
+        | st.sampled_from(["idiot", "twit", "plain", "\n", *HARMLESS, *ABUSIVE]),
+        max_size=14,
+    ).map(" ".join)
+)
+def test_the_table_equals_the_five_transducers_run_one_after_another(text):
+    symbols = GRAMMAR.symbols(text)
+    gains = [0.0] * len(symbols)
+    for transducer in TRANSDUCERS:
+        state = transducer.start
+        for place, symbol in enumerate(symbols):
+            state, symbols[place], findings = transducer.arc(state, symbol)
+            gains[place] += sum(CLAUSE_WEIGHTS[kind] * amount for kind, amount in findings)
+    ends = [place + 1 for place, symbol in enumerate(symbols) if symbol.ends_clause]
+    scores = [sum(gains[start:stop]) for start, stop in zip([0, *ends], ends)]
+    found = [match.score for match in GRAMMAR.read(text).matches]
+    assert found == pytest.approx([score for score in scores if score])
+
+
 def test_a_word_takes_the_strength_of_its_most_specific_entry():
     grammar = ClauseGrammar({"idi-": 0.25, "idiot-": 1.0, "idiots": 0.5, "you-": 1.0})
     matches = grammar.read("Idiotic. Idiots. Idiom. Idi. Not idiotic. Yourself.")[1]
@@ -105,6 +165,38 @@ def test_unseen_forms_of_an_insult_are_caught_and_words_that_only_begin_alike_ar
     assert sorted(rows_of(kept, "doc_id")) == [(1,), (2,)]
 
 
+def test_labels_can_overrule_the_weight_of_a_clause_type(spark):
+    rng = random.Random(8)
+    sayings = [("You idiot.", 1), ("They said I will kill you.", 1), ("Go die.", 0), ("Fine.", 0)]
+    rows = [
+        (number, f"{' '.join(prose(rng, 20))}. {saying}", toxic)
+        for number, (saying, toxic) in enumerate(sayings * 80)
+    ]
+    both = table(spark, rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(both, both)
+    assert model.weights["reported"] > 1.2 * CLAUSE_WEIGHTS["reported"]
+    assert model.weights["incitement"] < CLAUSE_WEIGHTS["incitement"] / 2
+    assert model.weights["threat"] == pytest.approx(CLAUSE_WEIGHTS["threat"])
+    assert rows_of(drop_toxic(both, model), "toxic") == [(0,)] * 160
+
+
+def test_a_fitted_model_tells_threats_from_their_harmless_look_alikes(spark, large_dir):
+    docs = table(spark, list(enumerate(HARMLESS + ABUSIVE)), DOCS)
+    for model in (ToxicityModel(), toxicity_model(spark, large_dir)):
+        assert [text for (text,) in rows_of(drop_toxic(docs, model), "text")] == HARMLESS
+    assert drop_toxic(docs.limit(0), model).count() == 0
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    flipped = F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_table(spark, sample_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    as_given, as_flipped = (toxicity_scores(spark, str(path)) for path in (sample_dir, tmp_path))
+    assert sorted(rows_of(as_given)) == sorted(rows_of(as_flipped))
+
+
 def test_one_kind_of_label_gives_the_default_model(spark):
     docs = table(spark, [(1, "text")], DOCS)
     assert fit_toxicity(docs, table(spark, [(1, 0), (2, 1)], LABELS)) == ToxicityModel()
