@@ -10,14 +10,14 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.llm.golay import GUARANTEED_DISTANCE, fuzzy_keys
 from siteledger.llm.tasks import map_batches, text_of, unused_name, with_computed
 from siteledger.plans.components import connected_components
-from siteledger.plans.joins import salted_join, splittable_join, spread
-from siteledger.plans.scratch import materialize
+from siteledger.plans.joins import broadcast_if_small, salted_join, splittable_join, spread
+from siteledger.plans.scratch import materialize, materialize_measured
 
 _HASH_SEED = 42
 
@@ -69,27 +69,37 @@ def drop_near_duplicates(
 
     That is the row with the smallest id, null last. Among rows of one id, a hash of the text and
     then of the whole row decides; of repeated rows one stays.
+
+    The rows that go are looked up by id and text hash. While their list is small enough to be
+    broadcast, only the texts of repeated rows are shuffled.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, doc_id, text)
     key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
 
-    def identity(number, text_hash):
+    def identity(number: Column, text_hash: Column) -> Column:
         return F.struct(number.isNull().alias("last"), number.alias("id"), text_hash.alias("hash"))
 
-    keepers = groups.groupBy("group_key").agg(
-        F.min(identity(F.col("doc_id"), F.col("text_hash"))).cast("string").alias(key)
-    )
-    # Spark thins out repeats before this shuffle. The join reuses its partitioning only if both
-    # keys have the very same type, which strings have and structs of unlike nullability lack.
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    return (
-        docs.withColumn(key, identity(F.col(doc_id), F.xxhash64(text_of(text))).cast("string"))
-        .withColumn(place, F.row_number().over(repeats))
-        .where(F.col(place) == 1)
-        .join(keepers.select(key), key, "left_semi")
-        .drop(key, place)
+    own = identity(F.col("doc_id"), F.col("text_hash")).alias("own")
+    members = materialize(groups.groupBy("group_key", own).count())
+    firsts = members.groupBy("group_key").agg(F.min("own").alias("first"), F.sum("count").alias("n"))
+    stays = F.col("own") == F.col("first")
+    marked, found = materialize_measured(
+        splittable_join(members, firsts.where(F.col("n") > 1), "group_key")
+        .where(~stays | (F.col("count") > 1))
+        .select(F.col("own").cast("string").alias(key), stays.alias("repeated")),
+        n_repeated=F.count_if("repeated"),
     )
 
+    keyed = docs.withColumn(key, identity(F.col(doc_id), F.xxhash64(text_of(text))).cast("string"))
+    kept = keyed.join(broadcast_if_small(marked.select(key)), key, "left_anti")
+    if found["n_repeated"]:
+        # Spark thins out repeats before this window's shuffle, so many of them do no harm.
+        order = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
+        repeats = keyed.join(broadcast_if_small(marked.where("repeated")), key, "left_semi")
+        chosen = repeats.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1)
+        kept = kept.union(chosen.drop(place))
+    return kept.drop(key)
+
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = 3, text: str = "text") -> DataFrame:
     """Add the 64-bit ``fingerprint`` of each whole text; see `fingerprint`."""

@@ -99,3 +99,11 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert result.columns == docs.columns
     assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(result))) == 1
     assert_same_rows(rows_of(result, *docs.columns[:4]), [(*row, 1, 2) for row in kept])
+
+
+def test_no_text_is_shuffled_to_drop_a_few_copies(spark):
+    docs = table(spark, [(2, "a b c"), (1, "A B C"), (3, "x y z")], "doc_id bigint, text string")
+    result = drop_near_duplicates(docs)
+    assert ") Exchange" not in plan_of(result)
+    assert sorted(rows_of(result)) == [(1, "A B C"), (3, "x y z")]
+    assert drop_near_duplicates(docs.limit(0)).count() == 0
