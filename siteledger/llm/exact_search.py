@@ -1,29 +1,30 @@
 """Exact top-k inner products by no-random-access aggregation.
 
 This is the NRA algorithm of Fagin, Lotem and Naor ("Optimal aggregation algorithms for
-middleware", 2003). Candidates are dealt into shards and queries into blocks, both of bounded size.
-A task sorts its shard by every component and answers one block from those lists. Each query then
-has k winners from each shard, of which Spark keeps the best. Nothing is broadcast or collected.
+middleware", 2003). A task sorts each of its shards of candidates by every component, once, and
+answers all queries from those lists. Each query then has k winners from each shard, of which Spark
+keeps the best.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.tasks import prepare_workers
+from siteledger.llm.shards import scan_shards
 from siteledger.llm.vectors import as_matrix, usable_vectors
 from siteledger.plans.ranking import top_per_group
 from siteledger.plans.scratch import materialize_counted
 
 _LONG = np.iinfo(np.int64)
+_MATCHES = "query_id bigint, vec_id bigint, score bigint, magnitude double"
 
-_MATCHES = pa.schema(
-    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64(), "magnitude": pa.float64()}
-)
+_as_integers = np.frompyfunc(int, 1, 1)
 
 
 class Winners(NamedTuple):
@@ -41,7 +42,7 @@ def exact_top_k(
     scale: float = 256,
     exclude_own_id: bool = True,
     shard_rows: int = 4096,
-    block_rows: int = 2048,
+    block_rows: int = 64,
     vec_id: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
@@ -55,27 +56,12 @@ def exact_top_k(
     bits is null, but still ranks by its size. An empty table gives an empty result, and other
     columns are ignored.
     """
-    if min(k, shard_rows, block_rows) < 1:
-        raise ValueError("k, shard_rows and block_rows must be positive")
-    prepare_workers(queries.sparkSession)
-    asked, n_asked = materialize_counted(_scaled(queries, vec_id, vector, scale))
+    if k < 1:
+        raise ValueError("k must be positive")
+    asked = _scaled(queries, vec_id, vector, scale)
     stored, n_stored = materialize_counted(_scaled(candidates, vec_id, vector, scale))
-    n_blocks = max(1, math.ceil(n_asked / block_rows))
-    n_shards = max(1, math.ceil(n_stored / shard_rows))
-
-    def answer(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _answer(block, shard, k, exclude_own_id)
-
-    def cells(rows: DataFrame, block: Column, shard: Column):
-        placed = rows.withColumn("block", block).withColumn("shard", shard)
-        return placed.repartition(tasks, "block", "shard").groupBy("block", "shard")
-
-    tasks = min(2 * n_blocks * n_shards, 64 * queries.sparkSession.sparkContext.defaultParallelism)
-    matches = (
-        cells(asked, _one_of(n_blocks), _each_of(n_shards))
-        .cogroup(cells(stored, _each_of(n_blocks), _one_of(n_shards)))
-        .applyInArrow(answer, "query_id bigint, vec_id bigint, score bigint, magnitude double")
-    )
+    searcher = partial(_searcher, k=k, exclude_own_id=exclude_own_id)
+    matches = scan_shards(asked, stored, n_stored, searcher, _MATCHES, shard_rows, block_rows)
     order = [F.desc("magnitude"), F.desc("score"), "vec_id"]
     return top_per_group(matches, ["query_id"], order, k).select(
         "query_id", F.col("position").alias("rank"), "vec_id", "score"
@@ -97,78 +83,79 @@ class SortedLists:
     def top_k(self, queries: np.ndarray, k: int) -> Winners:
         """Read on until, for each query, no outsider can still displace one of its k leaders.
 
-        A value that was not read yet lies between its list's last and the last one read, which
-        bounds every score from below and above. Ties go to the earlier candidate. The bounds of
-        all open queries are brought up to date together, after each run of reads.
+        Values count from their list's last. Each run of reads adds what it saw to the lower bounds,
+        and an unread value is at most the last one read, which gives the upper bounds. A candidate
+        that can no longer qualify for any open query is dropped. Ties go to the earlier candidate.
         """
-        n_lists, n = self._values.shape
-        k = min(k, n)
+        values = _as_integers(self._values) if queries.dtype == object else self._values
+        values = values - values[:, -1:]
+        n_lists, n = values.shape
+        k, lists = min(k, n), np.arange(n_lists)[:, None]
         weights = np.maximum(np.hstack([queries, -queries]), 0)
-        known = np.repeat(self._values[:, -1:], n, axis=1)
-        still_open, read, found = np.arange(len(queries)), 0, []
+        still_open, alive, read, found = np.arange(len(queries)), np.arange(n), 0, []
+        lower, unread = np.zeros((len(queries), n), values.dtype), np.ones((n, n_lists), bool)
         while len(still_open):
             depth = min(n, read + max(k, min(3 * read, (n - read) // 2), n // 16))
-            run = slice(read, depth)
-            known[np.arange(n_lists)[:, None], self._owners[:, run]] = self._values[:, run]
-            lower = weights[still_open] @ known
-            upper = weights[still_open] @ np.maximum(known, self._values[:, depth - 1 : depth])
-
-            bar = np.partition(lower, n - k, axis=1)[:, n - k, None]
-            # More than k hopefuls rule a query out cheaply, before ties need to be looked at.
-            near = np.flatnonzero(np.count_nonzero(upper > bar, axis=1) <= k)
-            lower, upper, bar = lower[near], upper[near], bar[near]
-            places = k - np.count_nonzero(lower > bar, axis=1, keepdims=True)
-            wins_tie = np.cumsum(lower == bar, axis=1) - (lower == bar) < places
-            contenders = (upper > bar) | (upper == bar) & wins_tie
-            done = np.count_nonzero(contenders, axis=1) == k
+            seen = np.zeros((n, n_lists), values.dtype)
+            seen[self._owners[:, read:depth], lists] = values[:, read:depth]
+            unread[self._owners[:, read:depth], lists] = False
+            lower += weights @ seen[alive].T
+            upper = lower + (weights * values[:, depth - 1]) @ unread[alive].T.astype(values.dtype)
 
+            contenders = _contenders(lower, upper, k)
+            done = np.count_nonzero(contenders, axis=1) == k
             rows, leaders = np.nonzero(contenders[done])
-            found.append((still_open[near[done]][rows], leaders, np.full(len(rows), depth)))
-            still_open, read = np.delete(still_open, near[done]), depth
+            found.append((still_open[done][rows], alive[leaders], np.full(len(rows), depth)))
+
+            wanted = contenders[~done].any(axis=0)
+            if done.any() or not wanted.all():
+                lower = lower[~done][:, wanted]
+            still_open, weights, alive, read = still_open[~done], weights[~done], alive[wanted], depth
         return Winners(*map(np.concatenate, zip(*found)))
 
 
-def _answer(
-    block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool, at_once: int = 128
-) -> pa.Table:
-    """The winners of a block in a shard. Only their scores are ever worked out in full."""
-    if not (block.num_rows and shard.num_rows):
-        return _MATCHES.empty_table()
+def _contenders(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
+    """For each query, its k leaders and the candidates that could still pass the last of them."""
+    bar = np.partition(lower, -k, axis=1)[:, -k, None]
+    contenders = upper >= bar
+    # Ties matter only where they could decide whether the query is done.
+    near = np.count_nonzero(upper > bar, axis=1) <= k
+    lower, upper, bar = lower[near], upper[near], bar[near]
+    places = k - np.count_nonzero(lower > bar, axis=1, keepdims=True)
+    wins_tie = np.cumsum(lower == bar, axis=1) - (lower == bar) < places
+    contenders[near] = (upper > bar) | (upper == bar) & wins_tie
+    return contenders
+
+
+def _searcher(shard: pa.Table, k: int, exclude_own_id: bool) -> Callable:
     shard = shard.sort_by("vec_id")
-    both = pa.chunked_array([*block["vector"].chunks, *shard["vector"].chunks])
-    queries, candidates = np.split(_exact_integers(as_matrix(both, 1)), [block.num_rows])
-    lists, parts = SortedLists(candidates), []
-    for start in range(0, len(queries), at_once):
+    ids, candidates = shard["vec_id"].to_numpy(), np.floor(as_matrix(shard["vector"], 1))
+    lists, width, largest = SortedLists(candidates), candidates.shape[1], np.abs(candidates).max()
+
+    def answer(block: pa.RecordBatch) -> pa.RecordBatch:
+        """The winners of a block in the shard. Only their scores are ever worked out in full."""
+        queries = np.floor(as_matrix(block["vector"], width))[:, :width]
+        # Doubles serve while every sum is exact in them, and Python integers beyond that.
+        fits = max(largest, np.abs(queries).max()) <= math.isqrt(2**52 // width)
+        exactly = np.asarray if fits else _as_integers
         # One more than k leaves room for the query's own row.
-        asked, won, _ = lists.top_k(queries[start : start + at_once], k + exclude_own_id)
-        query_ids = block["vec_id"].to_numpy()[start + asked]
-        vec_ids = shard["vec_id"].to_numpy()[won]
-        scores = (queries[start + asked] * candidates[won]).sum(axis=1)
-        fitted = np.clip(scores, _LONG.min, _LONG.max)
-        magnitudes = np.clip(scores, -1e308, 1e308).astype(np.float64)
-        columns = [query_ids, vec_ids, pa.array(fitted.astype(np.int64), mask=fitted != scores)]
-        part = pa.table([*columns, magnitudes], schema=_MATCHES)
-        parts.append(part.filter(query_ids != vec_ids) if exclude_own_id else part)
-    return pa.concat_tables(parts)
-
-
-def _exact_integers(scaled: np.ndarray) -> np.ndarray:
-    """Round down. Doubles are kept while every sum is exact in them, else Python integers."""
-    whole = np.floor(scaled)
-    if np.abs(whole).max() <= math.isqrt(2**53 // whole.shape[1]):
-        return whole
-    return np.frompyfunc(int, 1, 1)(whole)
+        asked, won, _ = lists.top_k(exactly(queries), k + exclude_own_id)
+        scores = (exactly(queries[asked]) * exactly(candidates[won])).sum(axis=1)
+        fitted, query_ids = np.clip(scores, _LONG.min, _LONG.max), block["vec_id"].to_numpy()[asked]
+        matches = pa.record_batch(
+            {
+                "query_id": query_ids,
+                "vec_id": ids[won],
+                "score": pa.array(fitted.astype(np.int64), mask=fitted != scores),
+                "magnitude": np.clip(scores, -1e308, 1e308).astype(np.float64),
+            }
+        )
+        return matches.filter(query_ids != ids[won]) if exclude_own_id else matches
+
+    return answer
 
 
 def _scaled(rows: DataFrame, vec_id: str, vector: str, scale: float) -> DataFrame:
     scaled = F.transform(F.col(vector).cast("array<double>"), lambda value: value * scale)
     usable = usable_vectors(rows.select(vec_id, scaled.alias(vector)), vec_id, vector)
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(count))
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
