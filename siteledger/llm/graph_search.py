@@ -1,25 +1,28 @@
 """Greedy search of a neighbour graph, for all queries at once.
 
 Each query keeps a beam of the best nodes seen. In every hop, the newcomers to the beam are joined
-with their links, and the nodes reached are scored in the blocks that hold their vectors. The search
-ends when no beam improves. Neither the graph nor the queries are broadcast or held by one task.
+with their links, and the nodes reached are scored in the blocks that hold their vectors. A search
+ends when its beam no longer improves. Neither the graph nor the queries are broadcast or held by
+one task.
 
 A beam that suits one table misses neighbours in a larger one. So a sample of the queries is also
-answered by brute force, and the search is repeated with a wider beam until it comes close enough.
+answered exactly, and the beams are widened until the rows returned come close enough to that.
 """
 
-import warnings
 from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.neighbour_graph import NeighbourGraph, directions, dot
-from siteledger.llm.recall import LowRecall, RecallProbe
+from siteledger.llm.neighbour_graph import NeighbourGraph, component_type_of, dot, with_points
+from siteledger.llm.recall import exact_fronts, recall_of, tie_bar
 from siteledger.llm.shortlists import (
     OFFERS,
+    as_nearness,
     block_of,
     by_block,
     entry_bar,
@@ -33,19 +36,29 @@ from siteledger.llm.tasks import map_batches
 from siteledger.llm.vectors import as_lists, list_rows, usable_vectors
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
-from siteledger.plans.scratch import materialize, release
+from siteledger.plans.scratch import materialize, scratch_scope
 
-#: A search starts at the query's own direction, if that is indexed, and at random nodes: this many,
+#: A search starts at the query's own vector, if that is indexed, and at random nodes: this many,
 #: or a quarter of the beam if that is more.
 _ENTRY_POINTS = 32
 
-#: Nodes of the beam that are scored again in double precision, for each result wanted.
-_RESCORED = 4
-
 _NODES_AT_ONCE = 1 << 16
 
 
-def nearest_neighbours(
+class Search(NamedTuple):
+    """The rows found, their measured recall, and the beam that it took; None for a full scan."""
+
+    matches: DataFrame
+    recall: float
+    beam_width: int | None
+
+
+def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int, **options) -> DataFrame:
+    """The matches of `search_graph`, which describes the options."""
+    return search_graph(graph, queries, k, **options).matches
+
+
+def search_graph(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int,
@@ -56,50 +69,72 @@ def nearest_neighbours(
     exclude_own_id: bool = True,
     vec_id: str = "vec_id",
     vector: str = "embedding",
-) -> DataFrame:
+) -> Search:
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. The beam starts at ``beam_width`` and doubles until the recall, measured on ``n_probes`` of
-    the queries against all rows, is ``min_recall``. ``max_beam_width`` bounds the memory for one
-    query; if that beam falls short too, its result comes with the warning `LowRecall`.
+    id. The beam starts at ``beam_width`` and doubles until the recall is ``min_recall``. That is
+    measured by id, on ``n_probes`` of the queries against all rows. ``max_beam_width`` bounds the
+    memory for one query; if that beam falls short too, all queries are answered by a full scan.
 
     A query with fewer than ``k`` candidates gets them all. Queries are checked as `build_graph`
     checks its rows, and an empty graph or an empty table of queries gives an empty result.
     """
     if min(k, n_probes) < 1:
         raise ValueError("k and n_probes must be positive")
-    asked = directions(usable_vectors(queries, vec_id, vector), graph.dimensions)
-    # Queries of one direction share a search.
-    asked = asked.withColumn("owner", F.xxhash64("direction"))
-    distinct = asked.select("owner", "unit", "direction").dropDuplicates(["owner"])
-    searches = materialize(distinct.join(graph.nodes.drop("unit"), "direction", "left"))
-    probe = RecallProbe(graph.nodes, searches, k, n_probes)
+    usable = usable_vectors(queries, vec_id, vector)
+    asked = with_points(usable, graph.dimensions, component_type_of(queries, vector))
+    # Queries with one vector share a search, and rows with one vector tie.
+    asked = asked.withColumn("owner", F.xxhash64("digest"))
+    rows = top_per_group(graph.rows.drop("point"), ["digest"], ["vec_id"], k + 1)
+    rows = materialize(rows.join(graph.nodes, "digest").select("node", "vec_id", "vector"))
+    ranked = partial(_ranked, rows, k=k, exclude_own_id=exclude_own_id)
+
+    probes = materialize(asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_probes))
+    exact = ranked(probes, exact_fronts(graph, probes.dropDuplicates(["owner"]), k + 1))
+    true = set(map(tuple, exact.select("query_id", "vec_id").collect()))
 
     width = max(beam_width, k + 1)
-    beams = _walk(graph, searches, k, width)
-    while (recall := probe.recall(beams)) < min_recall and width < max_beam_width:
-        release(beams)
+    beams = _first_beams(graph, asked, max(_ENTRY_POINTS, width // 4, k + 1))
+    while True:
+        beams = _walk(graph, beams, width)
+        matches = materialize(ranked(asked, _fronts(beams, k + 1)))
+        if (recall := recall_of(matches, true)) >= min_recall:
+            return Search(matches, recall, width)
+        if width >= min(max_beam_width, graph.n_nodes):
+            return Search(ranked(asked, exact_fronts(graph, beams, k + 1)), 1.0, None)
         width = min(2 * width, max_beam_width)
-        beams = _walk(graph, searches, k, width)
-    if recall < min_recall:
-        warnings.warn(f"Recall is {recall:.3f} with a beam of {width}", LowRecall, stacklevel=2)
-    return _ranked(graph, asked, beams, k, exclude_own_id)
+        beams = beams.withColumn("fresh", random_nodes(width // 4, graph.n_nodes))
 
 
-def _walk(graph: NeighbourGraph, searches: DataFrame, k: int, width: int) -> DataFrame:
-    """The stored beams of all searches, once no hop improves any of them."""
-    entries = random_nodes(max(_ENTRY_POINTS, width // 4, k + 1), graph.n_nodes)
+def _first_beams(graph: NeighbourGraph, asked: DataFrame, n_entries: int) -> DataFrame:
+    distinct = asked.select("owner", "point", "digest").dropDuplicates(["owner"])
+    searches = distinct.join(graph.nodes.drop("point"), "digest", "left")
     own_node = F.array_compact(F.array("node"))
-    beams = start_lists(searches, F.array_union(entries, own_node))
-    reached = beams.select("owner", F.col("fresh").alias("neighbours"))
-    while True:
-        offers = _score(graph, beams, reached, width)
-        beams, n_fresh = merge_offers(beams, offers, width, graph.n_blocks)
-        if not n_fresh:
-            return beams
-        frontier = beams.select("owner", F.explode("fresh").alias("node"))
-        reached = splittable_join(frontier, graph.links, "node").drop("node")
+    entries = F.array_union(random_nodes(n_entries, graph.n_nodes), own_node)
+    return materialize(start_lists(searches, entries))
+
+
+def _walk(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
+    """Go on from the nodes that the beams hold and their ``fresh`` entry points, until all rest.
+
+    A beam that a hop did not improve takes no part in later hops.
+    """
+
+    def neighbours_of(nodes: str) -> DataFrame:
+        frontier = beams.select("owner", F.explode(nodes).alias("node"))
+        return splittable_join(frontier, graph.links, "node").select("owner", "neighbours")
+
+    with scratch_scope() as keep:
+        reached, finished = neighbours_of("nodes").union(beams.select("owner", "fresh")), []
+        while True:
+            offers = _score(graph, beams, reached, width)
+            merged, n_fresh = merge_offers(beams, offers, width, graph.n_blocks)
+            finished.append(merged.where(F.size("fresh") == 0))
+            if not n_fresh:
+                return keep(reduce(DataFrame.union, finished))
+            beams = merged.where(F.size("fresh") > 0)
+            reached = neighbours_of("fresh")
 
 
 def _score(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: int) -> DataFrame:
@@ -107,15 +142,15 @@ def _score(graph: NeighbourGraph, beams: DataFrame, reached: DataFrame, width: i
 
     A block's task first receives the block's vectors, and then streams the requests past them.
     """
-    n_blocks = graph.n_blocks
+    n_blocks, point_type = graph.n_blocks, dict(beams.dtypes)["point"]
     unknown = F.array_except(F.flatten("mail.neighbours"), "nodes")
-    wanted = with_mail(beams, reached, n_blocks).select("owner", "unit", entry_bar(width), unknown)
+    wanted = with_mail(beams, reached, n_blocks).select("owner", "point", entry_bar(width), unknown)
     requests = map_batches(
-        wanted.toDF("owner", "unit", "bar", "nodes"),
+        wanted.toDF("owner", "point", "bar", "nodes"),
         lambda batches: (_by_block(part, n_blocks) for part in _bounded(batches)),
-        "owner bigint, unit binary, bar float, nodes array<bigint>, block int",
+        f"owner bigint, point {point_type}, bar float, nodes array<bigint>, block int",
     )
-    stored = graph.nodes.select(F.col("node").alias("owner"), "unit", block_of("node", n_blocks))
+    stored = graph.nodes.select(F.col("node").alias("owner"), "point", block_of("node", n_blocks))
     both = by_block(requests.unionByName(stored, allowMissingColumns=True), n_blocks)
     ordered = both.sortWithinPartitions("block", F.isnotnull("nodes"), "owner")
     return map_batches(ordered, lambda batches: _answers(batches, n_blocks), OFFERS)
@@ -142,7 +177,7 @@ def _answers(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Re
         for number, run in zip(blocks, map(batch.slice, starts, sizes)):
             n_stored = run["nodes"].null_count
             if n_stored:
-                more = unit_matrix(run["unit"][:n_stored])
+                more = unit_matrix(run["point"][:n_stored])
                 block, vectors = number, np.vstack([vectors, more]) if number == block else more
             if n_stored < run.num_rows:
                 yield _improvements(run[n_stored:], vectors, n_blocks)
@@ -150,11 +185,12 @@ def _answers(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Re
 
 def _improvements(requests: pa.RecordBatch, vectors: np.ndarray, n_blocks: int) -> pa.RecordBatch:
     rows, nodes = list_rows(requests["nodes"]), requests["nodes"].flatten().to_numpy()
-    cosines = np.einsum("ij,ij->i", unit_matrix(requests["unit"])[rows], vectors[nodes // n_blocks])
-    better = cosines > requests["bar"].to_numpy()[rows]
+    pairs = unit_matrix(requests["point"])[rows], vectors[nodes // n_blocks]
+    nearness = as_nearness(np.einsum("ij,ij->i", *pairs))
+    better = nearness > requests["bar"].to_numpy()[rows]
     counts = np.bincount(rows[better], minlength=requests.num_rows)
-    columns = [requests["owner"], *(as_lists(found[better], counts) for found in (nodes, cosines))]
-    return pa.record_batch(columns, ["owner", "nodes", "cosines"]).filter(counts > 0)
+    columns = [requests["owner"], *(as_lists(found[better], counts) for found in (nodes, nearness))]
+    return pa.record_batch(columns, ["owner", "nodes", "nearness"]).filter(counts > 0)
 
 
 def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +201,17 @@ def _bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(batch.slice, starts, sizes)
 
 
+def _fronts(beams: DataFrame, depth: int) -> DataFrame:
+    """Each beam's best ``depth`` nodes, and all that only rounding may have put behind those."""
+    bar = tie_bar(entry_bar(depth))
+    close = F.filter("nodes", lambda _, place: F.col("nearness")[place] >= bar)
+    return beams.select("owner", F.explode(close).alias("node"))
+
+
 def _ranked(
-    graph: NeighbourGraph, asked: DataFrame, beams: DataFrame, k: int, exclude_own_id: bool
+    rows: DataFrame, asked: DataFrame, front: DataFrame, k: int, exclude_own_id: bool
 ) -> DataFrame:
-    """Turn the front of each beam back into rows, and rank those by their exact cosines."""
-    front = beams.select("owner", F.explode(F.slice("nodes", 1, _RESCORED * (k + 1))).alias("node"))
-    # Rows of one direction tie, so only its smallest ids can be among the results.
-    rows = top_per_group(graph.rows, ["direction"], ["vec_id"], k + 1)
-    rows = rows.join(graph.nodes, "direction").select("node", "vec_id", "vector")
+    """Turn the ``front`` of each search back into rows, and rank those by their exact cosines."""
     queries = asked.select("owner", "vec_id", "vector").toDF("owner", "query_id", "query")
     pairs = splittable_join(splittable_join(queries, front, "owner"), rows, "node")
     if exclude_own_id:

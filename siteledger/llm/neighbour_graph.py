@@ -1,52 +1,63 @@
 """One neighbour graph over all vectors, built by NN-descent.
 
 The method is that of Dong, Charikar and Li ("Efficient k-nearest neighbor graph construction for
-generic similarity measures", 2011): a neighbour's neighbour is likely a neighbour. Starting from
-random links, each pass joins every node's neighbours with their vectors, introduces them to each
-other and keeps the improvements.
-
-Identical directions share one node and in-links are sampled, so no node has an unbounded group.
-Nodes are dealt into blocks, and a vector travels once to each block that needs it.
+generic similarity measures", 2011): a neighbour's neighbour is likely a neighbour. Each pass joins
+every node's neighbours with their vectors, introduces them to each other and keeps the
+improvements, until hardly a link changes.
+
+Random projections sort similar vectors near each other. The first links join nodes that are close
+in such an order, and a block of nodes is a stretch of one. A vector travels once to each block that
+needs it, so on clustered data it travels little. Equal vectors share one node and in-links are
+sampled, so no node has an unbounded group.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siteledger.functions.arrays import empty_array
+from siteledger.llm.shards import in_runs_of
 from siteledger.llm.shortlists import (
-    NO_COSINE,
+    FARTHEST,
     OFFERS,
+    as_nearness,
     block_of,
     by_block,
     entry_bar,
     merge_offers,
-    random_nodes,
     start_lists,
     unit_matrix,
 )
-from siteledger.llm.tasks import cut_bytes, with_computed
+from siteledger.llm.tasks import map_batches, with_computed
 from siteledger.llm.vectors import as_lists, as_matrix, list_rows, usable_vectors
 from siteledger.plans.joins import spread
 from siteledger.plans.ranking import numbered, top_per_group
-from siteledger.plans.scratch import materialize, materialize_counted
+from siteledger.plans.scratch import materialize, materialize_counted, release
+
+#: Best partners that a node takes from each neighbourhood.
+_PICKS = 8
 
-#: Best partners that a node takes from each neighbourhood: when these are random, and later.
-_FIRST_PICKS, _PICKS = 2, 8
+#: The random orders that seed the links, and the nodes that are compared at a time in each.
+_ORDERS, _SEED_RUN = 4, 512
 
-_PIVOTS_AT_ONCE = 256
+#: A place in such an order is this many signs of projections, followed by one projection's value.
+_SIGNS = 31
+
+_PIVOTS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
     """The index, as three stored tables that any number of searches can share."""
 
-    #: Every indexed row: ``vec_id``, its original ``vector`` and the digest of its ``direction``.
+    #: Every indexed row: ``vec_id``, its original ``vector`` and the ``digest`` of that.
     rows: DataFrame
-    #: Each distinct ``direction`` with its ``unit`` vector, numbered from 0 as ``node``.
+    #: Each distinct ``digest`` with its vector as ``point``, numbered from 0 as ``node``.
     nodes: DataFrame
     #: Each ``node`` with its ``neighbours``: its nearest, and the nearest of those that list it.
     links: DataFrame
@@ -58,7 +69,6 @@ class NeighbourGraph:
 def build_graph(
     vectors: DataFrame,
     degree: int = 32,
-    max_passes: int = 5,
     min_change: float = 0.02,
     block_bytes: int = 2 << 20,
     vec_id: str = "vec_id",
@@ -66,60 +76,71 @@ def build_graph(
 ) -> NeighbourGraph:
     """Index every usable row for cosine search, linking each node to ``degree`` near ones.
 
-    The descent ends after ``max_passes``, or once a pass renews less than ``min_change`` of the
-    links. A block's own vectors take ``block_bytes``; a task holds ``2 * degree + 1`` times that.
+    The descent ends once a pass renews no more than ``min_change`` of the links. A block's own
+    vectors take ``block_bytes`` in single precision; a task holds those of up to ``2 * degree + 1``
+    blocks.
 
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take
     no part. Of rows with one id, the least vector counts. A shorter vector is filled up with
     zeros. An empty table gives an empty graph, and other columns are ignored.
     """
-    if min(degree, max_passes) < 1:
-        raise ValueError("degree and max_passes must be positive")
+    if degree < 1 or min_change < 0:
+        raise ValueError("degree must be positive, and min_change must not be negative")
     usable = usable_vectors(vectors, vec_id, vector)
     dimensions = usable.agg(F.max(F.size("vector"))).first()[0] or 1
-    rows = directions(usable, dimensions)
-    distinct = rows.groupBy("direction").agg(F.any_value("unit").alias("unit"))
-    nodes, n_nodes = materialize_counted(numbered(distinct, "direction", "node"))
+    rows = with_points(usable, dimensions, component_type_of(vectors, vector))
+    distinct = rows.groupBy("digest").agg(F.any_value("point").alias("point"))
+    placed, n_nodes = materialize_counted(
+        with_computed(distinct, _places, "places array<bigint>", F.col("point"))
+    )
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(cores, math.ceil(n_nodes * 4 * max(dimensions, 64) / block_bytes))
+    nodes = numbered(placed, ["places", "digest"], "node").withColumn(
+        "node", _dealt_in_stretches(F.col("node"), n_nodes, n_blocks)
+    )
+    release(placed)
 
-    lists = start_lists(nodes.withColumnRenamed("node", "owner"), random_nodes(degree, n_nodes))
-    for number in range(max_passes):
+    lists = start_lists(nodes.withColumnRenamed("node", "owner"), empty_array("bigint"))
+    lists, _ = merge_offers(lists, _seeds(nodes), degree, n_blocks)
+    for number in count():
         offers = _introductions(lists, degree, n_blocks, number)
         lists, n_fresh = merge_offers(lists, offers, degree, n_blocks)
         if n_fresh <= min_change * degree * n_nodes:
             break
 
-    nearest = lists.select("owner", F.inline(F.arrays_zip("nodes", "cosines"))).toDF(
-        "owner", "node", "cosine"
+    nearest = lists.select("owner", F.inline(F.arrays_zip("nodes", "nearness"))).toDF(
+        "owner", "node", "nearness"
     )
-    inward = top_per_group(nearest, ["node"], [F.desc("cosine"), "owner"], degree)
+    inward = top_per_group(nearest, ["node"], [F.desc("nearness"), "owner"], degree)
     links = (
         lists.select(F.col("owner").alias("node"), "nodes")
         .union(inward.select("node", F.array("owner")))
         .groupBy("node")
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("neighbours"))
     )
-    return NeighbourGraph(rows, nodes, materialize(links), n_nodes, n_blocks, dimensions)
+    links = materialize(links)
+    release(lists)
+    nodes = nodes.drop("places")
+    return NeighbourGraph(rows, nodes, links, n_nodes, n_blocks, dimensions)
 
 
-def directions(usable: DataFrame, dimensions: int) -> DataFrame:
-    """Store the rows that have a direction, with its packed ``unit`` vector and its digest."""
+def component_type_of(vectors: DataFrame, vector: str) -> str:
+    """The narrowest type that holds the components of a column of vectors exactly."""
+    return "float" if vectors.select(vector).dtypes[0][1] == "array<float>" else "double"
 
-    def normalise(vectors: pa.Array) -> pa.Array:
-        matrix = as_matrix(vectors, dimensions)
-        matrix = matrix[:, :dimensions] / np.linalg.norm(matrix, axis=1, keepdims=True)
-        units = cut_bytes(matrix.astype(np.float32), np.arange(len(matrix) + 1) * 4 * dimensions)
-        return pa.StructArray.from_arrays([units.cast(pa.binary())], ["unit"])
 
+def with_points(usable: DataFrame, dimensions: int, component_type: str) -> DataFrame:
+    """Store the rows with a direction, each with its ``point`` of that size and its ``digest``."""
     square = dot(F.col("vector"), F.col("vector"))
     rows = (
         usable.where((square > 0) & (square < float("inf")))
         .groupBy("vec_id")
         .agg(F.min("vector").alias("vector"))
     )
-    rows = with_computed(rows, normalise, "unit binary", F.col("vector"))
-    return materialize(rows.withColumn("direction", F.unhex(F.md5("unit"))))
+    sized = F.slice(F.concat("vector", F.array_repeat(F.lit(0.0), dimensions)), 1, dimensions)
+    digest = F.concat_ws(" ", *[F.hex(F.xxhash64(F.lit(half), sized)) for half in (0, 1)])
+    point = sized.cast(f"array<{component_type}>")
+    return materialize(rows.withColumns({"point": point, "digest": digest}))
 
 
 def dot(one: Column, other: Column) -> Column:
@@ -128,6 +149,43 @@ def dot(one: Column, other: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def _places(points: pa.Array) -> pa.Array:
+    """Each vector's place in every random order."""
+    units = unit_matrix(points)
+    planes = np.random.default_rng(0).normal(size=(units.shape[1], _ORDERS * (_SIGNS + 1)))
+    sides = (units @ (planes / np.linalg.norm(planes, axis=0))).reshape(-1, _SIGNS + 1)
+    signs = (sides[:, 1:] > 0) @ (1 << np.arange(_SIGNS))
+    places = signs << 32 | ((sides[:, 0] + 1.5) * 2**30).astype(np.int64)
+    return pa.StructArray.from_arrays([as_lists(places, np.full(len(units), _ORDERS))], ["places"])
+
+
+def _dealt_in_stretches(rank: Column, n_nodes: int, n_blocks: int) -> Column:
+    """Renumber the nodes so that consecutive ranks have one remainder, which is their block."""
+    size, n_longer = divmod(n_nodes, n_blocks)
+    in_longer = rank < n_longer * (size + 1)
+    block = F.when(in_longer, F.floor(rank / (size + 1))).otherwise(
+        F.floor((rank - n_longer) / max(size, 1))
+    )
+    return (rank - block * size - F.least(block, F.lit(n_longer))) * n_blocks + block
+
+
+def _seeds(nodes: DataFrame) -> DataFrame:
+    """Offer each node its best partners among those that lie beside it in each random order."""
+
+    def compare(batches):
+        for run in in_runs_of(_SEED_RUN, batches):
+            owners, units = run["node"].to_numpy(), unit_matrix(run["point"])
+            gram = np.where(owners[:, None] != owners, as_nearness(units @ units.T), FARTHEST)
+            picks = min(_PICKS, len(owners))
+            best = np.argpartition(gram, -picks, axis=1)[:, -picks:]
+            found = (owners[best], np.take_along_axis(gram, best, axis=1))
+            lists = [as_lists(values.ravel(), np.full(len(owners), picks)) for values in found]
+            yield pa.record_batch([owners, *lists], ["owner", "nodes", "nearness"])
+
+    copies = nodes.select("node", "point", F.posexplode("places").alias("order", "place"))
+    return map_batches(copies.orderBy("order", "place").select("node", "point"), compare, OFFERS)
+
+
 def _introductions(lists: DataFrame, degree: int, n_blocks: int, number: int) -> DataFrame:
     """Offer each node the best of its neighbours' neighbours.
 
@@ -149,49 +207,45 @@ def _introductions(lists: DataFrame, degree: int, n_blocks: int, number: int) ->
         spread(memberships, "owner")
         .groupBy("owner", block_of("pivot", n_blocks))
         .agg(F.collect_list(F.struct("pivot", "is_new")).alias("seats"))
-        .join(lists.select("owner", "unit", entry_bar(degree).alias("bar")), "owner")
+        .join(lists.select("owner", "point", entry_bar(degree).alias("bar")), "owner")
     )
-
-    def introduce(block: pa.Table) -> pa.Table:
-        return _local_join(block, _PICKS if number else _FIRST_PICKS)
-
-    return by_block(members, n_blocks).groupBy("block").applyInArrow(introduce, OFFERS)
+    return by_block(members, n_blocks).groupBy("block").applyInArrow(_local_join, OFFERS)
 
 
-def _local_join(block: pa.Table, picks: int) -> pa.Table:
+def _local_join(block: pa.Table) -> pa.Table:
     """Within each neighbourhood of a block, find every member's best partners above its bar.
 
     Two members that are both old have met before and are not compared again.
     """
     block = block.sort_by("owner")
     owners, bars = block["owner"].to_numpy(), block["bar"].to_numpy()
-    units, seats = unit_matrix(block["unit"].combine_chunks()), block["seats"].combine_chunks()
+    units, seats = unit_matrix(block["point"]), block["seats"].combine_chunks()
     holders = list_rows(seats)
     pivots, is_new = (field.to_numpy(zero_copy_only=False) for field in seats.flatten().flatten())
     seating = _seating(pivots, holders, is_new)
 
-    partners = np.zeros((len(holders), picks), np.int32)
-    cosines = np.full((len(holders), picks), NO_COSINE, np.float32)
+    partners = np.zeros((len(holders), _PICKS), np.int32)
+    nearness = np.full((len(holders), _PICKS), FARTHEST, np.float32)
     for start in range(0, len(seating), _PIVOTS_AT_ONCE):
         seated = seating[start : start + _PIVOTS_AT_ONCE]
         width, members, new = seated.shape[1], holders[seated], is_new[seated]
         vectors = units[members]
-        gram = vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1))
+        gram = as_nearness(vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1)))
         meet = (new[:, :, None] | new[:, None, :]) & (seated >= 0)[:, None, :]
-        gram = np.where(meet & ~np.eye(width, dtype=bool), gram, NO_COSINE)
+        gram = np.where(meet & ~np.eye(width, dtype=bool), gram, FARTHEST)
         pivot, place = np.nonzero(seated >= 0)
-        for pick in range(picks):
+        for pick in range(_PICKS):
             best = gram[pivot, place].argmax(axis=1)
             better = gram[pivot, place, best] > bars[members[pivot, place]]
             pivot, place, best = pivot[better], place[better], best[better]
             partners[seated[pivot, place], pick] = members[pivot, best]
-            cosines[seated[pivot, place], pick] = gram[pivot, place, best]
-            gram[pivot, place, best] = NO_COSINE
+            nearness[seated[pivot, place], pick] = gram[pivot, place, best]
+            gram[pivot, place, best] = FARTHEST
 
-    found = cosines > NO_COSINE
+    found = nearness > FARTHEST
     counts = np.bincount(holders, found.sum(axis=1))
-    columns = [owners, as_lists(owners[partners[found]], counts), as_lists(cosines[found], counts)]
-    return pa.table(columns, ["owner", "nodes", "cosines"]).filter(counts > 0)
+    columns = [owners, as_lists(owners[partners[found]], counts), as_lists(nearness[found], counts)]
+    return pa.table(columns, ["owner", "nodes", "nearness"]).filter(counts > 0)
 
 
 def _seating(pivots: np.ndarray, holders: np.ndarray, is_new: np.ndarray) -> np.ndarray:

@@ -1,65 +1,50 @@
-"""Measuring a graph search against brute force, on a bounded sample of its queries."""
+"""Exact answers by a scan of all nodes, which measure a graph search and stand in for a poor one."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.shortlists import unit_matrix
-from siteledger.llm.tasks import map_batches
+from siteledger.llm.neighbour_graph import NeighbourGraph
+from siteledger.llm.shards import scan_shards
+from siteledger.llm.shortlists import as_nearness, unit_matrix
 from siteledger.plans.ranking import top_per_group
-
-#: Single-precision cosines that differ by less than this count as a tie.
-_TIE = 1e-6
-
-
-class LowRecall(UserWarning):
-    """The widest beam allowed found fewer of the true neighbours than were asked for."""
+from siteledger.plans.scratch import materialize
 
 
-class RecallProbe:
-    """The true best cosines of up to ``n_probes`` searches, from one scan of all ``nodes``.
+def tie_bar(nearness: Column | np.ndarray) -> Column | np.ndarray:
+    """The least nearness that might, but for rounding, be as great as this one."""
+    return nearness * (1 + 1e-6) - 4e-15
 
-    Both tables have a ``unit`` vector. The ``owner`` of a search is a hash, so the smallest owners
-    are a random sample. Only ``n_probes`` vectors are broadcast, and ``k + 1`` cosines collected
-    for each.
-    """
 
-    def __init__(self, nodes: DataFrame, searches: DataFrame, k: int, n_probes: int):
-        self._depth = k + 1
-        self._true: dict[int, list[float]] = {}
-        if probes := searches.select("owner", "unit").orderBy("owner").limit(n_probes).collect():
-            for owner, cosine in _best_cosines(nodes, dict(probes), self._depth).collect():
-                self._true.setdefault(owner, []).append(cosine)
+def exact_fronts(graph: NeighbourGraph, searches: DataFrame, depth: int) -> DataFrame:
+    """For each ``owner`` of a search, its ``depth`` nearest ``node`` values and all that tie."""
 
-    def recall(self, beams: DataFrame) -> float:
-        """The share of the true neighbours that the beams hold; 1 if there are none.
+    def searcher(shard: pa.Table) -> Callable:
+        nodes, units = shard["node"].to_numpy(), unit_matrix(shard["point"])
+        last = min(depth, len(nodes))
 
-        One hit of each search is not counted, because an indexed query always finds itself.
-        """
-        wanted = sum(len(cosines) - 1 for cosines in self._true.values())
-        if not wanted:
-            return 1.0
-        probed = beams.where(F.col("owner").isin(list(self._true)))
-        hits = 0
-        for owner, found in probed.select("owner", F.slice("cosines", 1, self._depth)).collect():
-            bar = min(self._true[owner]) - _TIE
-            hits += sum(cosine >= bar for cosine in found[1:])
-        return hits / wanted
+        def answer(block: pa.RecordBatch) -> pa.RecordBatch:
+            nearness = as_nearness(unit_matrix(block["point"]) @ units.T)
+            bars = tie_bar(np.partition(nearness, -last, axis=1)[:, -last, None])
+            asked, found = np.nonzero(nearness >= bars)
+            columns = [block["owner"].take(asked), nodes[found], nearness[asked, found]]
+            return pa.record_batch(columns, ["owner", "node", "nearness"])
 
+        return answer
 
-def _best_cosines(nodes: DataFrame, probes: dict[int, bytes], depth: int) -> DataFrame:
-    """Each task keeps a running best ``depth`` for every probe, and Spark merges those."""
-    owners = np.fromiter(probes, np.int64)
-    shared = nodes.sparkSession.sparkContext.broadcast(unit_matrix(pa.array(probes.values())))
+    queries, nodes = searches.select("owner", "point"), graph.nodes.select("node", "point")
+    schema = "owner bigint, node bigint, nearness float"
+    found = materialize(scan_shards(queries, nodes, graph.n_nodes, searcher, schema))
+    best = top_per_group(found, ["owner"], [F.desc("nearness")], depth)
+    bars = best.groupBy("owner").agg(tie_bar(F.min("nearness")).alias("bar"))
+    return found.join(bars, "owner").where(F.col("nearness") >= F.col("bar")).select("owner", "node")
 
-    def scan(batches):
-        best = np.zeros((len(owners), 0), np.float32)
-        for batch in batches:
-            best = np.hstack([best, shared.value @ unit_matrix(batch["unit"]).T])
-            if best.shape[1] > depth:
-                best = np.partition(best, -depth, axis=1)[:, -depth:]
-        yield pa.record_batch({"owner": np.repeat(owners, best.shape[1]), "cosine": best.ravel()})
 
-    found = map_batches(nodes.select("unit"), scan, "owner bigint, cosine float")
-    return top_per_group(found, ["owner"], [F.desc("cosine")], depth).drop("position")
+def recall_of(found: DataFrame, true: set[tuple[int, int]]) -> float:
+    """The share of the ``true`` pairs of query id and row id that were ``found``; 1 without any."""
+    probed = found.where(F.col("query_id").isin(list({query_id for query_id, _ in true})))
+    hits = true.intersection(map(tuple, probed.select("query_id", "vec_id").collect()))
+    return len(hits) / len(true) if true else 1.0

@@ -1,7 +1,10 @@
 """Tables of bounded best-so-far lists, which the graph's builder and its search both refine.
 
-A row belongs to an ``owner`` with a ``unit`` vector. It lists ``nodes`` by descending ``cosines``,
-and as ``fresh`` those nodes that have not been followed up yet.
+A row belongs to an ``owner`` with a vector, its ``point``. It lists ``nodes`` by descending
+``nearness``, and as ``fresh`` those nodes that have not been followed up yet.
+
+Nearness is the cosine less one, worked out in double precision. Unlike the cosine itself, that
+number still tells near copies apart when it is stored in single precision.
 """
 
 import numpy as np
@@ -9,14 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.llm.tasks import flat_bytes, with_computed
+from siteledger.llm.tasks import with_computed
 from siteledger.llm.vectors import as_lists, as_matrix
 from siteledger.plans.scratch import materialize_measured, release
 
-OFFERS = "owner bigint, nodes array<bigint>, cosines array<float>"
+OFFERS = "owner bigint, nodes array<bigint>, nearness array<float>"
 
-#: Lower than any cosine.
-NO_COSINE = -2.0
+#: Lower than any nearness.
+FARTHEST = -3.0
 
 _ENTRIES_AT_ONCE = 1 << 20
 
@@ -25,9 +28,9 @@ def start_lists(owners: DataFrame, fresh: Column) -> DataFrame:
     """Empty lists, with the nodes ``fresh`` to follow up first."""
     return owners.select(
         "owner",
-        "unit",
+        "point",
         F.array().cast("array<bigint>").alias("nodes"),
-        F.array().cast("array<float>").alias("cosines"),
+        F.array().cast("array<float>").alias("nearness"),
         fresh.alias("fresh"),
     )
 
@@ -46,8 +49,8 @@ def random_nodes(count: int, n_nodes: int) -> Column:
 
 
 def entry_bar(size: int) -> Column:
-    """The cosine that an offer must beat to enter a list of ``size``."""
-    return F.coalesce(F.get("cosines", size - 1), F.lit(NO_COSINE).cast("float"))
+    """The nearness that an offer must beat to enter a list of ``size``."""
+    return F.coalesce(F.get("nearness", size - 1), F.lit(FARTHEST).cast("float"))
 
 
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
@@ -85,14 +88,14 @@ def merge_offers(
 
     The result is stored in place of ``lists``, so a lost executor costs one step at most.
     """
-    pooled = [F.concat(name, F.flatten(f"mail.{name}")) for name in ("nodes", "cosines")]
+    pooled = [F.concat(name, F.flatten(f"mail.{name}")) for name in ("nodes", "nearness")]
 
-    def merge(nodes: pa.Array, cosines: pa.Array, n_known: pa.Array) -> pa.Array:
+    def merge(nodes: pa.Array, nearness: pa.Array, n_known: pa.Array) -> pa.Array:
         step = max(1, _ENTRIES_AT_ONCE // nodes.value_lengths().to_numpy().max(initial=1))
         parts = (slice(start, start + step) for start in range(0, len(nodes), step))
-        return pa.concat_arrays([_best(nodes[at], cosines[at], n_known[at], size) for at in parts])
+        return pa.concat_arrays([_best(nodes[at], nearness[at], n_known[at], size) for at in parts])
 
-    fields = "nodes array<bigint>, cosines array<float>, fresh array<bigint>"
+    fields = "nodes array<bigint>, nearness array<float>, fresh array<bigint>"
     joined = with_mail(lists, offers, n_blocks)
     merged = with_computed(joined, merge, fields, *pooled, F.size("nodes")).drop("mail")
     stored, measured = materialize_measured(merged, n_fresh=F.sum(F.size("fresh")))
@@ -100,21 +103,28 @@ def merge_offers(
     return stored, measured["n_fresh"] or 0
 
 
-def unit_matrix(units: pa.Array) -> np.ndarray:
-    """The rows of a non-empty column of packed unit vectors."""
-    return flat_bytes(units)[0].view(np.float32).reshape(len(units), -1)
+def unit_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of vectors as rows of length one, in double precision. A zero vector stays zero."""
+    matrix = as_matrix(points).astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+    return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
+
+
+def as_nearness(cosines: np.ndarray) -> np.ndarray:
+    """Double-precision cosines as they are stored."""
+    return (cosines - 1).astype(np.float32)
 
 
-def _best(nodes: pa.Array, cosines: pa.Array, n_known: pa.Array, size: int) -> pa.StructArray:
+def _best(nodes: pa.Array, nearness: pa.Array, n_known: pa.Array, size: int) -> pa.StructArray:
     """Each list starts with its ``n_known`` old entries, which win over repeats of them."""
-    nodes, cosines = as_matrix(nodes, fill=-1), as_matrix(cosines, fill=NO_COSINE)
+    nodes, nearness = as_matrix(nodes, fill=-1), as_matrix(nearness, fill=FARTHEST)
     places = np.argsort(nodes, axis=1, kind="stable")
-    nodes, cosines = (np.take_along_axis(values, places, axis=1) for values in (nodes, cosines))
-    cosines[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = NO_COSINE
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :size]
-    nodes, cosines, places = (np.take_along_axis(v, best, axis=1) for v in (nodes, cosines, places))
-    kept = cosines > NO_COSINE
+    nodes, nearness = (np.take_along_axis(values, places, axis=1) for values in (nodes, nearness))
+    nearness[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = FARTHEST
+    best = np.argsort(-nearness, axis=1, kind="stable")[:, :size]
+    nodes, nearness, places = (np.take_along_axis(v, best, axis=1) for v in (nodes, nearness, places))
+    kept = nearness > FARTHEST
     fresh = kept & (places >= n_known.to_numpy()[:, None])
-    chosen = {"nodes": (nodes, kept), "cosines": (cosines, kept), "fresh": (nodes, fresh)}
+    chosen = {"nodes": (nodes, kept), "nearness": (nearness, kept), "fresh": (nodes, fresh)}
     columns = [as_lists(values[mask], mask.sum(axis=1)) for values, mask in chosen.values()]
     return pa.StructArray.from_arrays(columns, list(chosen))

@@ -9,10 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from siteledger.llm.exact_search import SortedLists, exact_top_k
-from siteledger.llm.graph_search import nearest_neighbours
+from siteledger.llm.graph_search import nearest_neighbours, search_graph
 from siteledger.llm.neighbour_graph import build_graph
-from siteledger.llm.recall import LowRecall
-from tests.comparison import assert_same_rows, rows_of
+from siteledger.llm.queries import graph_neighbours
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.llm.samples import table
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -34,6 +34,11 @@ def brute_force(queries, rows, k, measure):
             yield query_id, rank, number, -score
 
 
+def recall(found, expected):
+    true = {(query_id, number) for query_id, _, number, _ in expected}
+    return len(true & set(rows_of(found, "query_id", "vec_id"))) / len(true)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.integers(1, 90), st.integers(1, 5), st.integers(1, 7), st.integers(1, 9), st.integers(0))
 def test_sorted_lists_prove_the_true_winners(n, dimensions, k, span, seed):
@@ -51,7 +56,7 @@ def test_reading_stops_early_when_the_leaders_stand_out():
     assert won.tolist() == [7, 70, 700] and depths.max() == 100
 
 
-def test_exact_search_over_many_cells_with_ties_and_odd_rows(spark):
+def test_exact_search_over_many_shards_with_ties_and_odd_rows(spark):
     grid = np.random.default_rng(1).integers(-2, 3, (40, 3)) / 4
     rows = list(enumerate([*grid.tolist(), [], [0.5], [2.0**22 + 1, 3], [2.0**90]]))
     vectors = table(spark, rows + rows[:3] + UNUSABLE, VECTORS).withColumn("score", F.lit(0))
@@ -61,6 +66,7 @@ def test_exact_search_over_many_cells_with_ties_and_odd_rows(spark):
         for *match, score in brute_force(rows, rows, 4, integer_product)
     ]
     assert sorted(rows_of(found)) == expected
+    assert "Generate" not in plan_of(found)
 
 
 def test_graph_search_finds_most_neighbours_of_inside_and_outside_queries(spark):
@@ -83,20 +89,29 @@ def test_graph_search_finds_most_neighbours_of_inside_and_outside_queries(spark)
         assert score == pytest.approx(cosine(everything[query_id][1], rows[number][1]), abs=1e-14)
 
 
-def test_a_beam_that_is_too_narrow_is_widened_or_reported(spark):
-    rows = list(enumerate(np.random.default_rng(3).normal(size=(400, 32)).astype("f").tolist()))
-    queries, vectors = rows[::8], table(spark, rows, VECTORS)
-    graph, asked = build_graph(vectors, degree=10, max_passes=1), table(spark, queries, VECTORS)
-    expected = {(match[0], match[2]) for match in brute_force(queries, rows, 5, cosine)}
+def test_a_beam_that_is_too_narrow_is_widened_or_gives_way_to_a_full_scan(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(1500, 32)).astype("f").tolist()))
+    queries, vectors = rows[::30], table(spark, rows, VECTORS)
+    graph, asked = build_graph(vectors, degree=6, min_change=1), table(spark, queries, VECTORS)
+    expected = list(brute_force(queries, rows, 5, cosine))
+
+    widened = search_graph(graph, asked, 5, beam_width=12, min_recall=0.97)
+    assert widened.beam_width > 12
+    assert widened.recall == recall(widened.matches, expected) >= 0.97
+
+    scanned = search_graph(graph, asked, 5, beam_width=12, min_recall=0.97, max_beam_width=12)
+    assert scanned.beam_width is None
+    assert_same_rows(rows_of(scanned.matches), expected)
 
-    def recall(**limits):
-        found = nearest_neighbours(graph, asked, 5, beam_width=12, min_recall=0.97, **limits)
-        return len(expected & set(rows_of(found, "query_id", "vec_id"))) / len(expected)
 
-    with pytest.warns(LowRecall) as caught:
-        narrow = recall(max_beam_width=12)
-    assert str(caught.pop(LowRecall).message) == f"Recall is {narrow:.3f} with a beam of 12"
-    assert narrow < 0.97 <= recall()
+def test_near_copies_whose_cosines_differ_only_in_double_precision_are_told_apart(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(10, 64))[rng.integers(10, size=2000)]
+    rows = list(enumerate((points + 1e-4 * rng.normal(size=points.shape)).astype("f").tolist()))
+    table(spark, rows, VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = list(brute_force(rows[::50], rows, 5, cosine))
+    assert {np.float32(match[3]) for match in expected} == {1.0}
+    assert recall(graph_neighbours(spark, str(tmp_path)), expected) >= 0.98
 
 
 def test_graph_search_gives_all_candidates_of_a_tiny_odd_table(spark):
