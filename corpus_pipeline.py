@@ -2,7 +2,8 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the
 folder of tables. Its result is written as Parquet and read again, so a lost executor never costs
-more than a part of one stage. Every stage gives an empty table for an empty one.
+more than a part of one stage. Every stage reads whole texts, however long, and gives an empty table
+for an empty one.
 
     spark-submit corpus_pipeline.py DATA OUT
 """
@@ -19,13 +20,14 @@ from siteledger.llm.simhash import drop_near_duplicates
 from siteledger.llm.tasks import unused_name
 from siteledger.llm.toxicity import drop_toxic
 from siteledger.llm.vocabulary import Vocabulary
-from siteledger.plans.scratch import materialize
+from siteledger.plans.scratch import release, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the grammar, fitted to the folder's labelled ones, rejects.
 
     Other rows stay as they are, including repeated ones and those with a null or empty text.
+    One abusive clause anywhere in a long text counts. Further columns pass through under any name.
     """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
@@ -33,7 +35,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of copies and near copies.
 
-    Texts without words, null included, form one group. Of repeated rows one stays.
+    Texts without words, null included, form one group. Of repeated rows one stays. All shingles of
+    a long text enter its fingerprint. Further columns pass through under any name.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
@@ -42,13 +45,20 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: each row comes out twice, once or not at all.
 
     A second copy keeps its ``doc_id``. Null is a source of its own, and a null text has no words.
+    Repeated rows share one decision, and a long text is taken whole or not at all. Further columns
+    pass through under any name.
     """
     decision = unused_name(docs, "mix")
     return repeat_copies(standard_mix(docs, word_count(), decision), decision)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and ``n_tokens``. A null text has no ids."""
+    """Replace each row's text by its ``token_ids`` and ``n_tokens``.
+
+    A null text has no ids, and a long one is not truncated. Repeated rows all stay, and copies that
+    lie side by side are encoded once. Further columns pass through, unless they have one of the two
+    new names; those are replaced.
+    """
     return encode_texts(docs, Vocabulary.load(BYTE_TOKENIZER)).drop("text")
 
 
@@ -61,10 +71,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
+    """Apply all stages to the ``documents`` table of a folder. Two results are stored at a time."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            result = keep(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = result
     return docs
 
 
