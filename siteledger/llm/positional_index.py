@@ -23,6 +23,9 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: This term closes every text, so its postings are the list of documents with their lengths.
 _END = ""
 
+#: The size of the filter of candidate documents: at most two million words of 64 bits.
+_FILTER_BITS = 1 << 27
+
 _CANDIDATE = ["phrase", "doc", "anchor"]
 
 
@@ -100,8 +103,7 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     survivors = _in_place(index.postings, anchors, second, slop).select(*_CANDIDATE)
     survivors = materialize(survivors.distinct() if slop else survivors)
 
-    running = broadcast_if_small(survivors.select("doc").distinct())
-    postings = index.postings.join(running, "doc", "left_semi")
+    postings = _near_candidates(index.postings, survivors)
     found = _in_place(postings, survivors, plans.select("phrase", F.inline(steps)), slop)
     extents = plans.select(
         "phrase", (-F.array_min("steps.offset")).alias("left"), F.array_max("steps.offset")
@@ -145,6 +147,19 @@ def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     )
 
 
+def _near_candidates(postings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The postings of the candidates' documents, and of the few that share a hashed bit with one.
+
+    The filter has a fixed size, so it is broadcast however many candidates there are.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(_FILTER_BITS))
+    word, bit = F.shiftright(slot, 6).alias("word"), (slot % 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = candidates.groupBy(word).agg(F.bit_or(mask).alias("bits"))
+    tested = postings.select("*", word).join(F.broadcast(words), "word")
+    return tested.where(F.getbit("bits", bit) == 1).select(*postings.columns)
+
+
 def _in_place(postings: DataFrame, candidates: DataFrame, steps: DataFrame, slop: int) -> DataFrame:
     """The candidates' steps whose term stands at its ``offset``, or ``shift`` words further out."""
     position = F.col("anchor") + F.col("offset") + F.sign("offset").cast("int") * F.col("shift")
