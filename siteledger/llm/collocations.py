@@ -1,5 +1,7 @@
 """Mining the phrases whose words belong together, such as names, terms and boilerplate."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from siteledger.plans.ranking import top_per_group
 #: The score of a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
 
+#: A task ranks the winners of at most about this many heats.
+_HEATS_MERGED = 256
+
 _PHRASE = ["lang", "phrase"]
 
 
@@ -31,12 +36,13 @@ def mine_collocations(
     """
     counts = frequent_phrases(docs, min_count, max_words, text=text, lang=lang)
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    # One language may hold most phrases, so each is first ranked in many heats.
+    # One language may hold most phrases, so they are ranked in ever fewer heats.
+    finalists = scored_phrases(counts, nested_percent)
     n_heats = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    heats = scored_phrases(counts, nested_percent).withColumn(
-        "heat", F.pmod(F.xxhash64("phrase"), F.lit(n_heats))
-    )
-    finalists = top_per_group(heats, ["lang", "heat"], order, top).drop("heat", "position")
+    while n_heats > 1:
+        heats = finalists.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(n_heats)))
+        finalists = top_per_group(heats, ["lang", "heat"], order, top).drop("heat", "position")
+        n_heats = math.ceil(n_heats / _HEATS_MERGED)
     totals = counts.where(F.col("n_words") == 0).select("lang", F.col("count").alias("lang_words"))
     ranked = top_per_group(finalists, ["lang"], order, top)
     return ranked.withColumnRenamed("position", "rank").join(totals, "lang")
