@@ -110,7 +110,8 @@ class SortedLists:
             wanted = contenders[~done].any(axis=0)
             if done.any() or not wanted.all():
                 lower = lower[~done][:, wanted]
-            still_open, weights, alive, read = still_open[~done], weights[~done], alive[wanted], depth
+            still_open, weights = still_open[~done], weights[~done]
+            alive, read = alive[wanted], depth
         return Winners(*map(np.concatenate, zip(*found)))
 
 

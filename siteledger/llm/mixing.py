@@ -122,7 +122,8 @@ def _designs(
     units: DataFrame, weights: DataFrame, total_share: float, max_copies: int
 ) -> DataFrame:
     """Each source's target, certain copies, large documents taken, and sample of the others."""
-    large_above = F.greatest(F.sum("size") * _LARGE_SHARE, F.sum("size") / F.count("*") * _LARGE_FACTOR)
+    mean_size = F.sum("size") / F.count("*")
+    large_above = F.greatest(F.sum("size") * _LARGE_SHARE, mean_size * _LARGE_FACTOR)
     sizes = units.groupBy("source").agg(
         F.sum("size").alias("source_size"), large_above.alias("large_above")
     )
@@ -178,14 +179,15 @@ def _designs(
 
 
 def _settled_large() -> Column:
-    """Decide on a source's ``large`` documents, largest first: those ``taken``, and what is ``open``.
+    """Decide on the ``large`` documents, largest first: those ``taken``, and what is ``open``.
 
     Each choice is the one after which the rest can come nearest to the target. If both can meet
     it, the document is drawn at the rate that is still needed.
     """
 
     def state(still_open: Column, undecided: Column, taken: Column) -> Column:
-        return F.struct(still_open.alias("open"), undecided.alias("undecided"), taken.alias("taken"))
+        fields = {"open": still_open, "undecided": undecided, "taken": taken}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
     def with_repeats(doc: Column) -> Column:
         repeats = F.size(F.filter("large", lambda other: other == doc))
@@ -201,8 +203,9 @@ def _settled_large() -> Column:
         return F.when(take, if_taken).otherwise(state(before["open"], rest, before["taken"]))
 
     in_turn = F.sort_array(F.transform(F.array_distinct("large"), with_repeats), asc=False)
-    at_first = F.col("target") - F.col("whole") * F.col("source_size")
-    return F.aggregate(in_turn, state(at_first, F.col("source_size"), empty_array("bigint")), decide)
+    everything = F.col("source_size")
+    start = state(F.col("target") - F.col("whole") * everything, everything, empty_array("bigint"))
+    return F.aggregate(in_turn, start, decide)
 
 
 def _target(sources: DataFrame, total_share: float, max_copies: int) -> Column:

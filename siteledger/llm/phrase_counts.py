@@ -42,7 +42,9 @@ _MAX_CROWDED = 1 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_PARCELS = "lang string, lead int, route bigint, text binary, lengths array<int>, weights array<int>"
+_PARCELS = (
+    "lang string, lead int, route bigint, text binary, lengths array<int>, weights array<int>"
+)
 _COUNTS = "lang string, phrase string, n_words int, count bigint"
 
 

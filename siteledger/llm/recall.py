@@ -1,4 +1,4 @@
-"""Exact answers by a scan of all nodes, which measure a graph search and stand in for a poor one."""
+"""Exact answers by a scan of all nodes, which measure a graph search or stand in for it."""
 
 from collections.abc import Callable
 
@@ -40,7 +40,8 @@ def exact_fronts(graph: NeighbourGraph, searches: DataFrame, depth: int) -> Data
     found = materialize(scan_shards(queries, nodes, graph.n_nodes, searcher, schema))
     best = top_per_group(found, ["owner"], [F.desc("nearness")], depth)
     bars = best.groupBy("owner").agg(tie_bar(F.min("nearness")).alias("bar"))
-    return found.join(bars, "owner").where(F.col("nearness") >= F.col("bar")).select("owner", "node")
+    close = found.join(bars, "owner").where(F.col("nearness") >= F.col("bar"))
+    return close.select("owner", "node")
 
 
 def recall_of(found: DataFrame, true: set[tuple[int, int]]) -> float:

@@ -122,7 +122,7 @@ def _best(nodes: pa.Array, nearness: pa.Array, n_known: pa.Array, size: int) ->
     nodes, nearness = (np.take_along_axis(values, places, axis=1) for values in (nodes, nearness))
     nearness[:, 1:][nodes[:, 1:] == nodes[:, :-1]] = FARTHEST
     best = np.argsort(-nearness, axis=1, kind="stable")[:, :size]
-    nodes, nearness, places = (np.take_along_axis(v, best, axis=1) for v in (nodes, nearness, places))
+    nodes, nearness, places = (np.take_along_axis(v, best, 1) for v in (nodes, nearness, places))
     kept = nearness > FARTHEST
     fresh = kept & (places >= n_known.to_numpy()[:, None])
     chosen = {"nodes": (nodes, kept), "nearness": (nearness, kept), "fresh": (nodes, fresh)}

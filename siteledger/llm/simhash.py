@@ -81,7 +81,9 @@ def drop_near_duplicates(
 
     own = identity(F.col("doc_id"), F.col("text_hash")).alias("own")
     members = materialize(groups.groupBy("group_key", own).count())
-    firsts = members.groupBy("group_key").agg(F.min("own").alias("first"), F.sum("count").alias("n"))
+    firsts = members.groupBy("group_key").agg(
+        F.min("own").alias("first"), F.sum("count").alias("n")
+    )
     stays = F.col("own") == F.col("first")
     marked, found = materialize_measured(
         splittable_join(members, firsts.where(F.col("n") > 1), "group_key")

@@ -178,11 +178,12 @@ def _strength(toxic: Column, clean: Column, prior_odds: Column, usual_odds: floa
     """A word's posterior of being an insult, times the toxic share of its occurrences."""
     toxic = F.greatest(toxic, F.lit(0))
     seen = toxic + F.greatest(clean, F.lit(0))
-    likelihoods = [
-        F.exp(toxic * math.log(ratio) - seen * math.log((1 + ratio * usual_odds) / (1 + usual_odds)))
-        for ratio in _ODDS_RATIOS
-    ]
-    odds = prior_odds * sum(likelihoods) / len(likelihoods)
+
+    def likelihood(ratio: float) -> Column:
+        normaliser = (1 + ratio * usual_odds) / (1 + usual_odds)
+        return F.exp(toxic * math.log(ratio) - seen * math.log(normaliser))
+
+    odds = prior_odds * sum(map(likelihood, _ODDS_RATIOS)) / len(_ODDS_RATIOS)
     return (1 - 1 / (1 + odds)) * (toxic + 1) / (seen + 1)
 
 
@@ -266,8 +267,9 @@ def _described(examples: DataFrame, lexicons: Sequence[Mapping[str, float]]) ->
         rows = [[*r.amounts.values(), r.n_tokens, float(kind)] for r, kind in zip(readings, kinds)]
         return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
-    described = with_computed(examples, describe, "row array<double>", F.col("text"), F.col("toxic"))
-    return np.array(sorted([*row, count] for row, count in described.groupBy("row").count().collect()))
+    inputs = F.col("text"), F.col("toxic")
+    distinct = with_computed(examples, describe, "row array<double>", *inputs).groupBy("row")
+    return np.array(sorted([*row, count] for row, count in distinct.count().collect()))
 
 
 def _calibrate(described: np.ndarray) -> tuple[tuple[float, ...], dict[str, float]]:

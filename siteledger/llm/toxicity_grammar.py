@@ -46,8 +46,8 @@ CUES = {
     "determiner": "a an the some my our this that these those another over",
     "negation": "not no never neither nor hardly isn't aren't wasn't weren't ain't don't doesn't"
     " didn't won't wouldn't can't cannot couldn't shouldn't",
-    "report": "said says told wrote writes called calls claimed claims shouted yelled posted tweeted"
-    " quoted reported alleged",
+    "report": "said says told wrote writes called calls claimed claims shouted yelled posted"
+    " tweeted quoted reported alleged",
     "filler": "to am are have just really already definitely personally fucking",
     "quote": '" “ ” „ « »',
     "pause": "; but however although whereas",
@@ -177,7 +177,7 @@ _THREAT_STEPS: dict[str, dict[str, str | None]] = {
     "unless given": {"determiner": None, "*": "threat"},
     "if severe": {"severity": "threat"},
     # "go kill yourself", "I hope you die".
-    "ordering": {**dict.fromkeys(_VERBS[:2], "ordered")},
+    "ordering": dict.fromkeys(_VERBS[:2], "ordered"),
     "urged": {**dict.fromkeys(_VERBS[:2], "ordered"), "death": "incitement"},
     "ordered": {"self": "incitement"},
     "wishing": {"target": "urged", "determiner": "wishing"},

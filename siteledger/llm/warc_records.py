@@ -174,7 +174,7 @@ class _Member:
         return bytes(memoryview(self._held)[offset - self._start :][:count])
 
     def pass_to(self, offset: int) -> int:
-        """Let go of the bytes before ``offset``. Returns how far into the file those reach at least."""
+        """Let go of the bytes before ``offset``; return a place in the file that they reach."""
         del self._held[: offset - self._start]
         self._start = offset
         while self._steps[0][0] < offset:

@@ -17,6 +17,7 @@ from tests.comparison import rows_of
 from tests.llm.samples import ODD_TEXTS, prose, table
 
 DOCS = "lang string, text string"
+COUNTS = "lang string, phrase string, n_words int, count bigint"
 
 
 def counted(rows, min_count, max_words):
@@ -33,7 +34,7 @@ def counted(rows, min_count, max_words):
 
 def scores(spark, counts):
     rows = [("en", phrase, len(phrase.split()), count) for phrase, count in counts.items()]
-    scored = scored_phrases(table(spark, rows, "lang string, phrase string, n_words int, count long"))
+    scored = scored_phrases(table(spark, rows, COUNTS))
     found = rows_of(scored, "phrase", "score", "left_count", "right_count")
     return {phrase: tuple(rest) for phrase, *rest in found}
 

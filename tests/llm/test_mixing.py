@@ -96,7 +96,8 @@ def test_giant_documents_are_settled_before_the_sample_is_sized(spark):
     targets = {"overshoots": 295_000, "is needed": 330_000, "either way": 90_000}
     targets["nearest miss"] = 185_000
     rows = [(source, size) for source in sizes for size in sizes[source]]
-    docs = table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, size int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    docs = table(spark, numbered, "doc_id bigint, source string, size int")
     weights = table(spark, [(source, float(t)) for source, t in targets.items()], WEIGHTS)
     mixed = mix_sources(docs, weights, F.col("size"), sum(targets.values()) / 800_000)
     taken = dict(rows_of(mixed.groupBy("source").agg(F.sum(F.col("mix.copies") * F.col("size")))))
