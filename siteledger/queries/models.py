@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from siteledger.model import DAY
 from siteledger.models import fleet_forecast, site_types
+from siteledger.models.drafts import ScheduleDrafter, site_tasks
 from siteledger.models.durations import DurationModel, line_durations
 from siteledger.models.machine_hours import MachineHoursModel, daily_hours, daily_tasks
 from siteledger.models.name_classifier import NameClassifier, labelled_works
 from siteledger.models.recommender import ResourceRecommender, site_names
+from siteledger.operators.facts import during
 from siteledger.plans.scratch import materialize
 from siteledger.sources.tables import Tables
 
@@ -20,6 +22,9 @@ HOURS_CUTOFF = datetime.date(2024, 3, 1)
 #: The first and last day from which fleet demand is learned.
 DEMAND_TRAINING = (datetime.date(2023, 1, 1), datetime.date(2024, 6, 2))
 
+#: The first and last day of the schedules from which drafts are learned.
+VIEW_PERIOD = (datetime.date(2023, 1, 1), datetime.date(2024, 6, 30))
+
 
 def classify_work_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted granulary name of every held-out or unclassified work."""
@@ -44,6 +49,13 @@ def predict_work_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return DurationModel.fit(lines.where(~held_out)).predict(lines.where(held_out))
 
 
+def draft_site_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The actual and drafted start and finish of every typical work at the held-out sites."""
+    works = during(Tables.from_parquet(spark, data_dir).works_names_mv, *VIEW_PERIOD)
+    tasks, held_out = materialize(site_tasks(works)), _held_out("object_id")
+    return ScheduleDrafter.fit(tasks.where(~held_out)).draft(tasks.where(held_out))
+
+
 def recommend_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five kinds of machine for every held-out site, and whether it really used them."""
     tables = Tables.from_parquet(spark, data_dir)

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from siteledger.models.drafts import ScheduleDrafter, site_tasks
 from siteledger.models.fleet_forecast import daily_demand, forecast
 from siteledger.models.name_classifier import NameClassifier
 from siteledger.models.site_types import cluster_profiles, trade_profiles
@@ -217,3 +218,45 @@ def test_thousands_of_trades_can_be_clustered(spark):
     rows += [fact(site, 1, f"main {site % 2}") for site in range(100)] * 30
     types = cluster_profiles(trade_profiles(view(spark, rows)), n_types=2, restarts=1)
     assert len({(site % 2, cluster) for site, cluster, _ in rows_of(types)}) == 2
+
+
+def test_drafts_beat_the_median_start_and_finish(spark, large_dir):
+    tasks = run_sql(
+        """
+        SELECT object_id, granulary_name,
+            min(date) - min(min(date)) OVER (PARTITION BY object_id) AS actual_start,
+            max(date) - min(min(date)) OVER (PARTITION BY object_id) AS actual_finish
+        FROM works_names_mv
+        WHERE granulary_name IS NOT NULL AND date BETWEEN '2023-01-01' AND '2024-06-30'
+        GROUP BY object_id, granulary_name""",
+        large_dir,
+    ).to_pandas()
+    held_out, ends = tasks.object_id % 5 == 0, ["actual_start", "actual_finish"]
+    drafts = models.draft_site_schedules(spark, large_dir).toPandas()
+    assert len(drafts) == len(drafts.merge(tasks[held_out])) == held_out.sum()
+    assert (drafts.groupby("object_id").predicted_start.min() == 0).all()
+    assert (drafts.predicted_start <= drafts.predicted_finish).all()
+    error = np.abs(drafts[["predicted_start", "predicted_finish"]].to_numpy() - drafts[ends])
+    baseline = np.abs(tasks[~held_out][ends].median() - drafts[ends])
+    assert error.to_numpy().mean() <= 0.75 * baseline.to_numpy().mean()
+
+
+def test_a_draft_follows_the_learned_order_and_depends_on_the_list_alone(spark):
+    spans = {"dig": (1, 5), "pour": (8, 20), "roof": (30, 40)}
+    rows = [
+        fact(site, day + site % 3 * (day > 1), work)
+        for site in range(30)
+        for work, days in spans.items()
+        for day in days
+    ]
+    lists = [["roof", "dig", "pour"], ["pour", "pour", "roof", "dig"], ["unknown"]]
+    drafts = ScheduleDrafter.fit(site_tasks(view(spark, rows))).draft(lists)
+    first, second, unknown = (
+        sorted(row[1:] for row in rows_of(drafts) if row[0] == site) for site in range(3)
+    )
+    assert first == second and unknown[0][1] == 0
+    assert [days for _, *days in first] == [
+        pytest.approx([start - 1, finish], abs=3) for start, finish in spans.values()
+    ]
+    untrained = ScheduleDrafter.fit(site_tasks(view(spark, [])))
+    assert rows_of(untrained.draft([["dig"]])) == [(0, "dig", 0.0, 0.0)]
