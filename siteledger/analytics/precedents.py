@@ -92,7 +92,7 @@ def set_precedents(
 
 
 def site_sets(works: DataFrame, level: AnyLevel = Level.PROCESSED) -> DataFrame:
-    """Each site's distinct day sets: ``works``, its key ``set``, ``first_date`` and ``own_days``."""
+    """Each site's day sets: ``works``, their key ``set``, ``first_date`` and ``own_days``."""
     return (
         day_sets(works, [as_level(level)])
         .groupBy("object_id", F.col("day_works").alias("works"))

@@ -30,6 +30,9 @@ from siteledger.warehouse.pull_index import PullIndex
 from siteledger.warehouse.site_index import SiteIndex
 from siteledger.warehouse.upkeep import Warehouse
 
+#: On plain tables, the ids of up to this many found sites are passed to the scans.
+_LISTED_SITES = 500
+
 
 class NoSitesFound(UserWarning):
     """A search found no site, so its schedules are empty."""
@@ -100,7 +103,7 @@ class SiteHistory:
     def all_schedules(self, page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1) -> Pivots:
         """The schedules of every registered site."""
         sites = self.tables.building_objects.select("id").toDF("object_id")
-        return self._schedules(sites, page_size, batch_size)
+        return self._schedules(self.tables.fact_views(), sites, page_size, batch_size)
 
     def search_by_ids(
         self,
@@ -120,7 +123,7 @@ class SiteHistory:
             sites = self.site_index.sites_by_ids(work_ids, resource_ids, level)
         else:
             sites = selection.sites_by_ids(self.tables, work_ids, resource_ids, level)
-        return self._schedules(_found(sites), page_size, batch_size)
+        return self._schedules_of_found(sites, page_size, batch_size)
 
     def search_by_names(
         self,
@@ -140,7 +143,7 @@ class SiteHistory:
             sites = self.site_index.sites_by_names(works, resources, level, require_both)
         else:
             sites = selection.sites_by_names(self.tables, works, resources, level, require_both)
-        return self._schedules(_found(sites), page_size, batch_size)
+        return self._schedules_of_found(sites, page_size, batch_size)
 
     def pull_schedules(
         self,
@@ -200,10 +203,24 @@ class SiteHistory:
         """
         return run_select(self.tables, statement, parameters, self.start)
 
-    def _schedules(self, sites: DataFrame, page_size: int, batch_size: int) -> Pivots:
+    def _schedules_of_found(self, sites: DataFrame, page_size: int, batch_size: int) -> Pivots:
+        """Run a search now: its size decides what is read, and the caller hears if it is empty."""
+        sites, n_sites = materialize_counted(sites)
+        if n_sites == 0:
+            warnings.warn("No site matches the search", NoSitesFound, stacklevel=3)
+        views = self._views_for(sites)
+        if not self.facts and n_sites <= _LISTED_SITES:
+            # There are no shards to prune, but ids let files and databases skip what they can.
+            object_ids = [site.object_id for site in sites.collect()]
+            views = [of_sites(view, object_ids) for view in views]
+        return self._schedules(views, sites, page_size, batch_size)
+
+    def _schedules(
+        self, views: Sequence[DataFrame], sites: DataFrame, page_size: int, batch_size: int
+    ) -> Pivots:
         if batch_size != 1:
             sites = batching.site_batches(sites, batch_size)
-        return schedules(*self._views_for(sites), sites, page_size, self.start)
+        return schedules(*views, sites, page_size, self.start)
 
     def _views_for(self, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
         return self.facts.views_around(sites) if self.facts else self.tables.fact_views()
@@ -235,11 +252,3 @@ class SiteHistory:
             # The same list holds for all pulls, so it can already filter the scan.
             resource_view = named(resource_view, resources)
         return work_view, resource_view, table, days
-
-
-def _found(sites: DataFrame) -> DataFrame:
-    """Run a search now: its size decides how it is joined, and the caller hears if it is empty."""
-    sites, n_sites = materialize_counted(sites)
-    if n_sites == 0:
-        warnings.warn("No site matches the search", NoSitesFound, stacklevel=3)
-    return sites

@@ -55,7 +55,8 @@ def write_sheets(pivots: Pivots, folder: str, lines_per_part: int = 50_000) -> N
         contents = spark.read.parquet(f"{path}/_meta/contents")
         place = F.col("number") - F.col("lines_before")
         header = F.concat_ws(",", *map(F.lit, keys), F.col("dates").cast("array<string>"))
-        text = F.concat_ws("\n", F.when(place % lines_per_part == 0, header), _csv_line(lines, keys))
+        opens_part = place % lines_per_part == 0
+        text = F.concat_ws("\n", F.when(opens_part, header), _csv_line(lines, keys))
         (
             splittable_join(lines, contents, labels)
             .withColumn("part", F.floor(place / lines_per_part))
@@ -98,7 +99,8 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     cells = F.transform(amounts, lambda text: F.when(text != "", text.cast("double")))
     return (
         rows.fillna("", subset=keys.names)
-        .withColumns({"line": F.row_number().over(part) - 1, "header": F.first("fields").over(part)})
+        .withColumn("line", F.row_number().over(part) - 1)
+        .withColumn("header", F.first("fields").over(part))
         .where(F.col("line") > 0)
         .select(
             *labels.columns,

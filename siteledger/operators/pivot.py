@@ -24,6 +24,7 @@ from siteledger.plans.vocabulary import collect_sorted
 DAY_COLUMNS = tuple(f"d{day:02}" for day in range(1, 32))
 
 _MAX_WIDTH_SETTING = "spark.sql.pivotMaxValues"
+_LINES_PER_TASK = 100_000
 _SITE_KEYS = ("object_id", *PIVOT_KEYS)
 
 
@@ -121,14 +122,17 @@ class Pivots:
     def __iter__(self) -> Iterator[tuple[dict[str, int], DataFrame]]:
         """Yield each label with its pivot, in order.
 
-        All lines are grouped and stored by label once, so a pivot is one pruned scan by one task.
+        All lines are grouped and stored by label once, so a pivot is one pruned scan. A small one
+        is sorted by a single task, which saves a shuffle.
         """
         lines, index = self.lines_and_dates()
         lines = materialize(lines.orderBy(*self.keys()))
         keys = [key for key in self.keys() if key not in self.labels]
-        for entry in index.orderBy(*self.labels).toLocalIterator():
+        sizes = lines.groupBy(*self.labels).count()
+        for entry in index.join(sizes, list(self.labels)).orderBy(*self.labels).toLocalIterator():
             label, dates = {name: entry[name] for name in self.labels}, entry["dates"]
-            own = _labelled(lines, label).coalesce(1).sortWithinPartitions(*keys)
+            own = _labelled(lines, label)
+            own = (own.coalesce(1) if entry["count"] <= _LINES_PER_TASK else own).orderBy(*keys)
             yield label, _with_columns(own, keys, _slots_by_day(dates), list(map(str, dates)))
 
     def _shown(self, rows: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ class TableFunction(NamedTuple):
 
     def definition(self, name: str, source: DataFrame, view: str) -> str:
         """The statement that creates the function, given a ``view`` of its ``source``."""
-        returned = ", ".join(f"{column} {kind}" for column, kind in source[list(self.columns)].dtypes)
+        returned = ", ".join(map(" ".join, source.select(*self.columns).dtypes))
         return f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {name}({self.parameters})
             RETURNS TABLE ({returned})

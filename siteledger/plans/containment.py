@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteledger.functions.arrays import is_subset
+from siteledger.functions.arrays import empty_array, is_subset
 from siteledger.plans.joins import splittable_join, spread
 from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize
@@ -19,7 +19,7 @@ from siteledger.plans.scratch import materialize
 
 def set_key(*columns: str) -> Column:
     """A short key for a sorted set and whatever else tells it from others."""
-    return F.unhex(F.sha2(F.to_json(F.array(*map(_as_texts, columns))), 224))
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
 
 
 def containment_join(parts: DataFrame, wholes: DataFrame, prefix_length: int = 3) -> DataFrame:
@@ -44,7 +44,7 @@ def containment_candidates(parts: DataFrame, wholes: DataFrame, prefix_length: i
     ranks = numbered(frequencies, ["count", "item"], "rank").select("item", "rank")
     parts, wholes = (materialize(_ranked(sets, ranks)) for sets in (parts, wholes))
 
-    roots = wholes.select("whole", F.slice("ranks", 1, 0).alias("prefix"), F.col("ranks").alias("rest"))
+    roots = wholes.withColumnRenamed("ranks", "rest").withColumn("prefix", empty_array("bigint"))
     levels = [_step(spread(roots, "whole"), F.col("rest"))]
     for depth in range(1, prefix_length):
         branches = (
@@ -63,10 +63,6 @@ def containment_candidates(parts: DataFrame, wholes: DataFrame, prefix_length: i
     return splittable_join(reduce(DataFrame.union, levels), probes, "prefix").drop("prefix")
 
 
-def _as_texts(column: str) -> Column:
-    return F.to_json(F.array(column))
-
-
 def _ranked(sets: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each set as its ascending ``ranks``. A set with an item that no whole has is left out."""
     key = sets.columns[0]

@@ -227,7 +227,8 @@ WORK_SET_PRECEDENTS = f"""
             known.size, n_days
         HAVING count(*) = asked.size
     )
-    SELECT object_id, first_date, works, own_days, coalesce(sum(n_days), 0)::BIGINT AS covering_days,
+    SELECT object_id, first_date, works, own_days,
+        coalesce(sum(n_days), 0)::BIGINT AS covering_days,
         count(DISTINCT site) AS covering_objects,
         coalesce(sum(n_days) FILTER (is_exact), 0)::BIGINT AS exact_days
     FROM phases LEFT JOIN covering USING (object_id, first_date) GROUP BY ALL"""

@@ -192,6 +192,6 @@ VALIDATED_SHEETS = f"""
     widths AS (SELECT pull_id, count(DISTINCT date)::INT AS n_dates FROM kept GROUP BY ALL)
     SELECT pull_id,
         row_number() OVER (PARTITION BY pull_id ORDER BY object_id, work_name)::INT AS position,
-        object_id, work_name, list(date ORDER BY date) AS dates, list(total ORDER BY date) AS totals,
-        n_dates
+        object_id, work_name, list(date ORDER BY date) AS dates,
+        list(total ORDER BY date) AS totals, n_dates
     FROM kept JOIN widths USING (pull_id) GROUP BY pull_id, object_id, work_name, n_dates"""

@@ -54,10 +54,11 @@ def run_select(
         aliases = [f"{name} AS (TABLE {_passing_view(tables[name], undo)})" for name in reachable]
         for name in called:
             if not spark.catalog.functionExists(name):
-                source = TABLE_FUNCTIONS[name].source(tables, start)
-                spark.sql(TABLE_FUNCTIONS[name].definition(name, source, _passing_view(source, undo)))
+                function = TABLE_FUNCTIONS[name]
+                source = function.source(tables, start)
+                spark.sql(function.definition(name, source, _passing_view(source, undo)))
                 undo.callback(spark.sql, f"DROP TEMPORARY FUNCTION {name}")
-        # Only a query may stand in parentheses, so a statement that changes anything fails to parse.
+        # Only a query may stand in parentheses, so whatever would change data fails to parse.
         query = f"({_without_ending(statement)}\n)"
         return spark.sql(f"WITH {', '.join(aliases)} {query}" if aliases else query, parameters)
 

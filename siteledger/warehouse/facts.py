@@ -100,7 +100,8 @@ class SiteFacts:
             if touched := _partitions_of(layout.placed(changed)):
                 marked = self._rows_in(touched).join(changed, _VIEW_DAY, "left")
                 kept = marked.where(F.isnull("changed") | ~replaceable)
-                self.partitions.write(kept.unionByName(fresh.join(changed, _VIEW_DAY)), layout, False)
+                rewritten = kept.unionByName(fresh.join(changed, _VIEW_DAY))
+                self.partitions.write(rewritten, layout, full=False)
             totals = self.rows_on(days).groupBy(*_VIEW_DAY)
             after = totals.agg(F.count("*").alias("n_rows"), F.sum("fraction").alias("total"))
             return keep(days.drop("changed").join(after, _VIEW_DAY))

@@ -8,6 +8,7 @@ and any session can work out from the folder where each partition now lies.
 import hashlib
 import uuid
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from siteledger.warehouse.layout import PARTITION, Layout
 STORED_SCHEMA = schema(FACT_SCHEMA, delivery=INT, is_work=BOOLEAN, period=DATE, shard=INT)
 
 _LAYOUT_FILE = "_layout.json"
+_VIEW_FOLDERS = ("is_work=true", "is_work=false")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 #: The table property that names the last commit which the catalog shows.
@@ -39,8 +41,8 @@ class FactPartitions:
         self.spark = spark
         self._commits = StoredTable(spark, files.absolute(spark, folder), STORED_SCHEMA)
         digest = hashlib.sha256(self._commits.folder.encode()).hexdigest()[:16]
-        self.bucketed_table = f"default.site_facts_{digest}"
-        self.large_table = f"default.large_site_facts_{digest}"
+        self.bucketed_table = f"spark_catalog.default.site_facts_{digest}"
+        self.large_table = f"spark_catalog.default.large_site_facts_{digest}"
 
     def exists(self) -> bool:
         """Whether a first write has finished."""
@@ -61,11 +63,11 @@ class FactPartitions:
 
         Replaced partitions are removed if this run wrote them. See `superseded` for the others.
         """
-        before = self._owners(self._commits.commits())
+        earlier = self._commits.commits()
         attempt = self._commits.new_attempt(full)
         files.write_bytes(self.spark, f"{attempt}/{_LAYOUT_FILE}", layout.to_json())
         # Spark writes buckets only into a table, so the new folder is one for this write.
-        table = f"default.site_facts_{uuid.uuid4().hex}"
+        table = f"spark_catalog.default.site_facts_{uuid.uuid4().hex}"
         self._create(table, attempt, layout.buckets)
         try:
             bucketed = rows.withColumn("_bucket", layout.bucket_of(F.col("object_id")))
@@ -74,8 +76,9 @@ class FactPartitions:
         finally:
             self.spark.sql(f"DROP TABLE {table}")
         self._show_commits()
-        for partition, owner in before.items() - self._owners(self._live()).items():
-            files.remove_own_part(self.spark, owner, partition)
+        replaced = _VIEW_FOLDERS if full else self._owners(self._live()[-1:])
+        for commit, part in product(earlier, replaced):
+            files.remove_own_part(self.spark, commit.path, part)
 
     def superseded(self) -> list[str]:
         """The replaced folders of earlier runs, which a retention policy may remove."""

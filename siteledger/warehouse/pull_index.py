@@ -52,10 +52,9 @@ class PullIndex:
             works = materialize(works.where(F.col("date").isNotNull()))
             days = works.select(*DAY).distinct()
             months = [month for (month,) in works.select(_month()).distinct().collect()]
-            filed = self.table.read().where((F.col("shelf") == _MONTHS) & F.col("shard").isin(months))
-            withdrawn = filed.join(days, list(DAY), "left_semi").select(
-                *_ENTRY.names, (-F.col("weight")).alias("weight")
-            )
+            in_months = (F.col("shelf") == _MONTHS) & F.col("shard").isin(months)
+            filed = self.table.read().where(in_months).join(days, list(DAY), "left_semi")
+            withdrawn = filed.select(*_ENTRY.names, (-F.col("weight")).alias("weight"))
             entered = day_sets(works).withColumn("weight", F.lit(1))
             changes, n_changes = materialize_counted(_settled(withdrawn.unionByName(entered)))
             if n_changes:
@@ -69,7 +68,8 @@ class PullIndex:
         entries = self.table.read().where(F.col("shelf") != _MONTHS)
         signature = _signature("works")
         wanted = pull_sets(pulls).select(signature, _place("name_level", _shard(signature)))
-        if (listed := collect_sorted(wanted.distinct().toDF("key", "place"), _LISTED_PULLS)) is not None:
+        listed = collect_sorted(wanted.distinct().toDF("key", "place"), _LISTED_PULLS)
+        if listed is not None:
             entries = entries.where(
                 _place("shelf", "shard").isin([place for _, place in listed])
                 & F.col("signature").isin([key for key, _ in listed])
@@ -85,9 +85,8 @@ def _filed(entries: DataFrame) -> DataFrame:
         return F.struct(shelf.alias("shelf"), shard.alias("shard"))
 
     places = F.array(place(F.col("name_level"), _shard(signature)), place(F.lit(_MONTHS), _month()))
-    return entries.select(
-        *_ENTRY.names, F.col("weight").cast("bigint"), signature.alias("signature"), F.inline(places)
-    ).orderBy("shelf", "shard", "signature", *DAY)
+    signed = entries.withColumns({"weight": F.col("weight").cast("bigint"), "signature": signature})
+    return signed.select("*", F.inline(places)).orderBy("shelf", "shard", "signature", *DAY)
 
 
 def _settled(entries: DataFrame) -> DataFrame:

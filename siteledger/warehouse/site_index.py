@@ -53,7 +53,7 @@ class SiteIndex:
         level: Level | str = Level.GRANULARY,
     ) -> DataFrame:
         """The sites that reported a work with one of the ids at ``level``, or a listed resource."""
-        return self._sites_by("id", work_ids, resource_ids, level, require_both=False)
+        return self._sites_by("id", work_ids, resource_ids, level, both=False)
 
     def sites_by_names(
         self,
@@ -74,14 +74,14 @@ class SiteIndex:
         return _combined(hits, ["pull_id"], require_both)
 
     def _sites_by(
-        self, column: str, works: Sequence, resources: Sequence, level: Level | str, require_both: bool
+        self, column: str, works: Sequence, resources: Sequence, level: Level | str, both: bool
     ) -> DataFrame:
         if len(works) + len(resources) == 0:
             raise ValueError("A search needs at least one work or resource")
         postings, catalogue = self.table.read(), F.col("catalogue")
         of_works = named(postings.where(catalogue == Level(level).column), works, column)
         of_resources = named(postings.where(catalogue == RESOURCE_CATALOGUE), resources, column)
-        return _combined(of_works.union(of_resources), [], require_both).select("object_id")
+        return _combined(of_works.union(of_resources), [], both).select("object_id")
 
 
 def _postings(tables: Tables) -> DataFrame:

@@ -22,7 +22,8 @@ def test_the_join_equals_testing_every_pair(spark, settings, prefix_length, broa
     chance = random.Random(0)
 
     def some_sets(most):
-        return [{int(30 ** chance.random()) for _ in range(chance.randrange(most))} for _ in range(150)]
+        sizes = chance.choices(range(most), k=150)
+        return [{int(30 ** chance.random()) for _ in range(size)} for size in sizes]
 
     parts, wholes = some_sets(7) + [{1, 99}], some_sets(14) + [set(range(30))]
     tables = (local_table(spark, enumerate(map(list, sets)), SETS) for sets in (parts, wholes))

@@ -98,7 +98,8 @@ def test_rebuilt_facts_replace_the_table(spark, tmp_path):
 def test_each_file_of_built_facts_holds_its_own_range_of_sites(spark, messy, tmp_path, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store_facts(messy.works_names_mv, str(tmp_path))
-    sites = [pq.read_table(file)["object_id"].to_pylist() for file in sorted(tmp_path.glob("part-*"))]
+    files = sorted(tmp_path.glob("part-*"))
+    sites = [pq.read_table(file)["object_id"].to_pylist() for file in files]
     assert sum(sites, []) == sorted(sum(sites, []))
     assert sum(3 in of_file for of_file in sites) > 2
 

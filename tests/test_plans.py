@@ -20,7 +20,7 @@ from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize, release, scratch_folder, scratch_scope
 from siteledger.queries import pulls_sql, schedules_sql
 from siteledger.queries.pulls import pull_schedules, pull_schedules_anchored
-from siteledger.queries.schedules import schedule_batches, schedules_by_names_any
+from siteledger.queries.schedules import TYPICAL_WORKS, schedule_batches, schedules_by_names_any
 from siteledger.sources.files import exists, remove_temporary_folder
 from siteledger.sources.tables import local_table
 from tests.builders import jan
@@ -173,6 +173,12 @@ def test_listed_sites_filter_every_scan(spark, sample_dir):
     assert len(filters) == 3 and all("In(object_id, [2,4])" in line for line in filters)
 
 
+def test_a_few_found_sites_filter_every_scan_of_plain_views(spark, sample_dir):
+    cells = SiteHistory.from_parquet(spark, sample_dir).search_by_names(TYPICAL_WORKS).cells
+    filters = re.findall(r"Location:.*_names_mv.*\nPushedFilters: (.*)", plan_of(cells))
+    assert len(filters) == 3 and all("In(object_id, [" in line for line in filters)
+
+
 def test_any_number_of_pulls_takes_one_narrow_scan_and_one_shuffle(spark, sample_dir):
     works = Tables.from_parquet(spark, sample_dir).works_names_mv
     table = pulls.pull_table(spark, [[f"work {number}"] for number in range(500)])

@@ -42,8 +42,9 @@ def test_functions_take_parameters_and_a_default_level(spark):
 def test_a_search_and_its_schedules_in_one_statement(history):
     statement = """
         SELECT object_id, cell.*
-        FROM (FROM sites_reporting(?, 'typed_lvl2_name') INTERSECT FROM sites_reporting(?, 'resource')),
-            LATERAL schedule_cells(object_id) cell"""
+        FROM (
+            FROM sites_reporting(?, 'typed_lvl2_name') INTERSECT FROM sites_reporting(?, 'resource')
+        ), LATERAL schedule_cells(object_id) cell"""
     search = (["Piling"], ["Bulldozer"], Level.TYPED_LVL2, True)
     assert not selection.sites_by_names(history.tables, *search).isEmpty()
     expected = history.search_by_names(*search, page_size=NO_LIMIT).cells
@@ -53,7 +54,8 @@ def test_a_search_and_its_schedules_in_one_statement(history):
 def test_the_session_and_its_cached_tables_stay_as_they_were(spark):
     works = view(spark, [fact(1, 1, "drill")]).repartition(1).cache()
     derived = works.select("*").cache()
-    history, before = SiteHistory(Tables.from_frames(spark, {"works_names_mv": works})), session_state(spark)
+    history = SiteHistory(Tables.from_frames(spark, {"works_names_mv": works}))
+    before = session_state(spark)
     found = history.select("FROM works_names_mv JOIN exact_days(array('drill')) USING (date)")
     with pytest.raises(AnalysisException):
         history.select("SELECT colour FROM works_names_mv, exact_days(array('drill'))")

@@ -59,7 +59,8 @@ def partitions_of(paths):
 def test_the_layout_sets_a_large_site_apart(sample):
     _, stored, _ = sample
     assert stored.facts.partitions.layout().large_sites[0] == 3
-    assert rows_of(stored.facts.partitions.tables()[1].where("shard = -1")[["object_id"]].distinct()) == [(3,)]
+    _, large = stored.facts.partitions.tables()
+    assert set(rows_of(large.where("shard = -1"), "object_id")) == {(3,)}
     for wrong in ({"buckets": 100}, {"period": "decade"}):
         with pytest.raises(ValueError):
             Layout(**wrong)
@@ -209,7 +210,7 @@ def test_a_delivery_that_stops_partway_can_be_run_again(spark, three_sites, monk
     assert_same_rows(rows_of(facts.views()[0]), works[1:] + fresh)
 
 
-def test_a_later_run_finds_the_tables_and_only_lists_what_it_replaces(spark, three_sites, monkeypatch):
+def test_a_later_run_finds_the_tables_and_removes_no_file(spark, three_sites, monkeypatch):
     facts, works = three_sites
     # What a new application knows: neither the tables nor who made the folders.
     spark.sql(f"DROP TABLE {facts.partitions.bucketed_table}")
