@@ -22,6 +22,12 @@ _UNLESS_SET = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Numbers of tasks whose defaults suit a cluster, but only slow a single machine down.
+_ONE_FOR_EACH_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,7 +41,7 @@ def build_session(
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(_UNLESS_SET)
     if spark.sparkContext.master.startswith("local"):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= dict.fromkeys(_ONE_FOR_EACH_CORE, str(spark.sparkContext.defaultParallelism))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
