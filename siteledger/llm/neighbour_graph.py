@@ -43,7 +43,7 @@ from siteledger.plans.scratch import materialize, materialize_counted, release
 _PICKS = 8
 
 #: The random orders that seed the links, and the nodes that are compared at a time in each.
-_ORDERS, _SEED_RUN = 4, 512
+_ORDERS, _SEED_RUN = 8, 2048
 
 #: A place in such an order is this many signs of projections, followed by one projection's value.
 _SIGNS = 31

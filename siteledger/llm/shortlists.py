@@ -55,8 +55,7 @@ def entry_bar(size: int) -> Column:
 
 def by_block(rows: DataFrame, n_blocks: int) -> DataFrame:
     """Give each ``block`` a partition of its own, so that the size of a task is known."""
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionById(max(n_blocks, width), "block")
+    return rows.repartitionById(n_blocks, "block")
 
 
 def block_of(number: str, n_blocks: int) -> Column:
