@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 from siteledger.llm.shards import scan_shards
 from siteledger.llm.vectors import as_matrix, usable_vectors
 from siteledger.plans.ranking import top_per_group
-from siteledger.plans.scratch import materialize_counted
+from siteledger.plans.scratch import materialize_measured
 
 _LONG = np.iinfo(np.int64)
 _MATCHES = "query_id bigint, vec_id bigint, score bigint, magnitude double"
 
+#: Long vectors get smaller shards, so that a task holds about 100 MB of lists and runs at most.
+_SHARD_COMPONENTS = 1 << 18
+
 _as_integers = np.frompyfunc(int, 1, 1)
 
 
@@ -59,9 +62,12 @@ def exact_top_k(
     if k < 1:
         raise ValueError("k must be positive")
     asked = _scaled(queries, vec_id, vector, scale)
-    stored, n_stored = materialize_counted(_scaled(candidates, vec_id, vector, scale))
+    stored, found = materialize_measured(
+        _scaled(candidates, vec_id, vector, scale), n=F.count("*"), width=F.max(F.size("vector"))
+    )
+    shard_rows = min(shard_rows, math.ceil(_SHARD_COMPONENTS / (found["width"] or 1)))
     searcher = partial(_searcher, k=k, exclude_own_id=exclude_own_id)
-    matches = scan_shards(asked, stored, n_stored, searcher, _MATCHES, shard_rows, block_rows)
+    matches = scan_shards(asked, stored, found["n"], searcher, _MATCHES, shard_rows, block_rows)
     order = [F.desc("magnitude"), F.desc("score"), "vec_id"]
     return top_per_group(matches, ["query_id"], order, k).select(
         "query_id", F.col("position").alias("rank"), "vec_id", "score"
@@ -79,6 +85,8 @@ class SortedLists:
         values = np.vstack([candidates.T, -candidates.T])
         self._owners = np.argsort(-values, axis=1, kind="stable")
         self._values = np.take_along_axis(values, self._owners, axis=1)
+        # All queries read the lists in the same runs, so each run is laid out once.
+        self._runs: dict[tuple, tuple[np.ndarray, np.ndarray]] = {}
 
     def top_k(self, queries: np.ndarray, k: int) -> Winners:
         """Read on until, for each query, no outsider can still displace one of its k leaders.
@@ -87,20 +95,20 @@ class SortedLists:
         and an unread value is at most the last one read, which gives the upper bounds. A candidate
         that can no longer qualify for any open query is dropped. Ties go to the earlier candidate.
         """
-        values = _as_integers(self._values) if queries.dtype == object else self._values
-        values = values - values[:, -1:]
-        n_lists, n = values.shape
-        k, lists = min(k, n), np.arange(n_lists)[:, None]
-        weights = np.maximum(np.hstack([queries, -queries]), 0)
+        n = self._values.shape[1]
+        k, weights = min(k, n), np.maximum(np.hstack([queries, -queries]), 0)
         still_open, alive, read, found = np.arange(len(queries)), np.arange(n), 0, []
-        lower, unread = np.zeros((len(queries), n), values.dtype), np.ones((n, n_lists), bool)
+        lower = np.zeros((len(queries), n), queries.dtype)
         while len(still_open):
             depth = min(n, read + max(k, min(3 * read, (n - read) // 2), n // 16))
-            seen = np.zeros((n, n_lists), values.dtype)
-            seen[self._owners[:, read:depth], lists] = values[:, read:depth]
-            unread[self._owners[:, read:depth], lists] = False
-            lower += weights @ seen[alive].T
-            upper = lower + (weights * values[:, depth - 1]) @ unread[alive].T.astype(values.dtype)
+            if (run := (read, depth, queries.dtype)) not in self._runs:
+                self._runs[run] = self._read(*run)
+            seen, unread = self._runs[run]
+            if len(alive) < n:
+                seen, unread = seen[alive], unread[alive]
+            lower += weights @ seen.T
+            upper = weights @ unread.T
+            upper += lower
 
             contenders = _contenders(lower, upper, k)
             done = np.count_nonzero(contenders, axis=1) == k
@@ -114,6 +122,15 @@ class SortedLists:
             alive, read = alive[wanted], depth
         return Winners(*map(np.concatenate, zip(*found)))
 
+    def _read(self, start: int, stop: int, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+        """By candidate and list: the values in this run, and the most that later ones can be."""
+        values = _as_integers(self._values) if kind == object else self._values
+        values, lists = values[:, start:stop] - values[:, -1:], np.arange(len(values))[:, None]
+        seen, unread = np.zeros((2, *self._values.T.shape), kind)
+        seen[self._owners[:, start:stop], lists] = values
+        unread[self._owners[:, stop:], lists] = values[:, -1:]
+        return seen, unread
+
 
 def _contenders(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
     """For each query, its k leaders and the candidates that could still pass the last of them."""
