@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.pretokens import as_list
 from siteledger.llm.suffix_sort import BLANK, Suffixes, frequent_prefixes, spelled, split_words
-from siteledger.llm.tasks import cut_bytes, flat_bytes, map_batches, slices, text_of
+from siteledger.llm.tasks import SLICE_BYTES, cut_bytes, flat_bytes, map_batches, text_of
 from siteledger.llm.vectors import as_lists
 from siteledger.plans.scratch import materialize, release
 
@@ -72,8 +72,9 @@ def frequent_phrases(
     by spaces, and overlapping occurrences all count. The empty phrase counts a language's words.
     A task sorts the suffixes of about ``group_bytes`` of text at a time.
 
-    A null language is "und", and a null or empty text has no words. Repeated rows count each time.
-    An empty table gives an empty result, and other columns are ignored.
+    A null language is "und", and a null or empty text has no words. A long text is counted whole, a
+    few megabytes of pieces at a time. Repeated rows count each time. An empty table gives an empty
+    result, and other columns are ignored.
     """
     if min(min_count, max_words, group_bytes) < 1:
         raise ValueError("min_count, max_words and group_bytes must be positive")
@@ -131,8 +132,15 @@ def _read(batches) -> Iterator[_Text]:
     for batch in batches:
         by_lang = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
         for lang, texts in zip(by_lang["lang"].to_pylist(), by_lang["text_list"]):
-            for some in slices(texts.values):
-                yield _text(lang, flat_bytes(some)[0])
+            data, _ = flat_bytes(texts.values)
+            for portion in _portions(data) if len(data) > 2 * SLICE_BYTES else [data]:
+                yield _text(lang, portion)
+
+
+def _portions(data: np.ndarray) -> list[np.ndarray]:
+    """Cut a very long text between its pieces, which no phrase reaches across."""
+    ends = np.flatnonzero(_ENDS_PIECE[data]) + 1
+    return np.split(data, ends[np.flatnonzero(np.diff(ends // SLICE_BYTES))])
 
 
 def _text(lang: str, data: np.ndarray) -> _Text:

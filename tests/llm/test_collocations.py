@@ -87,6 +87,13 @@ def test_a_pair_of_words_that_begins_a_third_of_all_suffixes_is_split(spark, mon
     assert groups.agg(F.max("n")).first()[0] < 60_000 / 50
 
 
+def test_a_text_of_many_megabytes_is_counted_whole(spark):
+    n = 500_000
+    docs = table(spark, [("en", "Concrete pump, concrete. " * n)], DOCS)
+    found = dict(rows_of(phrase_counts.frequent_phrases(docs, 30, 4), "phrase", "count"))
+    assert found == {"": 3 * n, "concrete": 2 * n, "pump": n, "concrete pump": n}
+
+
 def test_the_weakest_cut_counts_and_the_first_wins_a_tie_after_rounding(spark):
     parts = {"a": 3_000_000_001, "b": 10**10, "c": 3_000_000_000, "a b": 9000, "b c": 9000}
     assert scores(spark, parts | {"a b c": 6000})["a b c"] == (3, 3_000_000_001, 9000)
