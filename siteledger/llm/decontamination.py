@@ -25,8 +25,9 @@ def contamination(
     counts those words. ``item_ids`` are the distinct items with an occurring window, ascending.
 
     An item with a null text or without words has no window. One with a null id hits words but is
-    not listed. Repeated items count once, while repeated documents each keep their row. With an
-    empty benchmark every document is clean. Other columns are ignored.
+    not listed. Repeated items count once, while repeated documents each keep their row. Items and
+    documents of any length are searched whole, and a document with a null or empty text is clean.
+    So are all with an empty benchmark, and an empty index gives no rows. Other columns are ignored.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")

@@ -39,10 +39,16 @@ BENCHMARK_OVERLAP = f"""
             unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
         FROM items WHERE size > 0
     ),
+    following AS (
+        SELECT doc_id, start, list(word) OVER next_ten AS words
+        FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)
+        WINDOW next_ten AS (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+        )
+    ),
     passages AS (
-        SELECT doc_id, unnest(range(1, len(words) - size + 2)) AS start,
-            unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
-        FROM docs, (SELECT DISTINCT size FROM windows)
+        SELECT doc_id, start, words[:size] AS phrase
+        FROM following, (SELECT DISTINCT size FROM windows)
     ),
     hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS place

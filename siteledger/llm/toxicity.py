@@ -23,7 +23,6 @@ from siteledger.llm.toxicity_grammar import (
     STEM_LENGTHS,
     STEM_MARK,
     ClauseGrammar,
-    Reading,
     entries_of,
     tokens_of,
 )

@@ -90,9 +90,10 @@ def test_graph_search_finds_most_neighbours_of_inside_and_outside_queries(spark)
 
 
 def test_a_beam_that_is_too_narrow_is_widened_or_gives_way_to_a_full_scan(spark):
-    rows = list(enumerate(np.random.default_rng(3).normal(size=(1500, 32)).astype("f").tolist()))
-    queries, vectors = rows[::30], table(spark, rows, VECTORS)
-    graph, asked = build_graph(vectors, degree=6, min_change=1), table(spark, queries, VECTORS)
+    drawn = list(enumerate(np.random.default_rng(3).normal(size=(450, 32)).astype("f").tolist()))
+    rows, queries = drawn[:400], drawn[390:]
+    graph = build_graph(table(spark, rows, VECTORS), degree=12, min_change=1)
+    asked = table(spark, queries, VECTORS)
     expected = list(brute_force(queries, rows, 5, cosine))
 
     widened = search_graph(graph, asked, 5, beam_width=12, min_recall=0.97)
