@@ -21,7 +21,7 @@ from siteledger.sources.replies import ReplyStore
 from siteledger.sources.tables import Tables
 from siteledger.streaming.job import file_stream
 from siteledger.streaming.pulls import StandingPulls, StandingSearches
-from siteledger.streaming.reports import LatestReports, ReportingDelay, WorkFactFeed
+from siteledger.streaming.reports import LatestReports, ReportingDelay, WarehouseFeed, WorkFactFeed
 from siteledger.streaming.schedules import LiveSchedules, WorkSpells
 from siteledger.warehouse.upkeep import Warehouse
 
@@ -37,6 +37,7 @@ _JOURNAL = ["work_completeness", "resource_usage"]
 
 #: Each streaming job with the tables that it follows and the static input that it takes.
 _STREAMS = {
+    "warehouse": (WarehouseFeed, _JOURNAL, lambda tables: [tables]),
     "work-facts": (WorkFactFeed, _JOURNAL[:1], lambda tables: [tables]),
     "latest-reports": (LatestReports, _JOURNAL[:1], lambda tables: []),
     "reporting-delay": (ReportingDelay, _JOURNAL, lambda tables: [tables.object_day]),

@@ -20,13 +20,41 @@ from siteledger.model import (
 from siteledger.operators.facts import both_views, since
 from siteledger.operators.journal import link_work_reports
 from siteledger.plans.joins import splittable_join
+from siteledger.plans.scratch import scratch_scope
 from siteledger.sources.store import KeyedTable, StoredTable
 from siteledger.sources.tables import Tables
 from siteledger.streaming.job import StreamJob
+from siteledger.warehouse.upkeep import Warehouse
 
 _REPORT = TABLE_SCHEMAS["work_completeness"]
 _LINKS = ("id_work", "id_object_day")
 
+#: A stream's deliveries are numbered from here, clear of those that are applied by hand.
+_FIRST_STREAMED_DELIVERY = 1 << 30
+
+
+class WarehouseFeed(StreamJob):
+    """Applies each batch of reports, as one delivery, to the warehouse built in ``folder``."""
+
+    def start(
+        self, work_reports: DataFrame, resource_reports: DataFrame, tables: Tables
+    ) -> StreamingQuery:
+        """Link both streams of reports to the days, works and resources in ``tables``."""
+        reports = both_views(work_reports, resource_reports)
+        return self._start(reports, "append", partial(self._store, tables))
+
+    def result(self) -> DataFrame:
+        """The rows of both stored views, told apart by ``is_work``."""
+        return both_views(*Warehouse(self.spark, self.folder).facts.views())
+
+    def _store(self, tables: Tables, batch: DataFrame, number: int) -> bool:
+        delivery = tables.with_frames(
+            work_completeness=batch.where("is_work"), resource_usage=batch.where("NOT is_work")
+        )
+        with scratch_scope():
+            Warehouse(self.spark, self.folder).deliver(delivery, _FIRST_STREAMED_DELIVERY + number)
+        return True
+
 
 class WorkFactFeed(StreamJob):
     """Appends each work report to the work view, or to a quarantine if it cannot be linked."""

@@ -4,11 +4,13 @@ import datetime
 
 import pytest
 
+from siteledger import Warehouse
 from siteledger.operators.pulls import pull_table
 from siteledger.streaming.job import file_stream, in_buckets_of
 from siteledger.streaming.pulls import StandingPulls, StandingSearches
-from siteledger.streaming.reports import LatestReports, ReportingDelay, WorkFactFeed
+from siteledger.streaming.reports import LatestReports, ReportingDelay, WarehouseFeed, WorkFactFeed
 from siteledger.streaming.schedules import LiveSchedules, WorkSpells
+from siteledger.warehouse.layout import Layout
 from tests.builders import fact, jan, tables_of, view, write_table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -136,3 +138,20 @@ def test_a_batch_opens_only_the_bucket_of_its_site(spark, tmp_path):
     feed.deliver([fact(2, 1, "drill")])
     nearby = in_buckets_of(feed.job.spells.read(), view(spark, [fact(2, 9, "pile")]))
     assert rows_of(nearby, "object_id", "dates") == [(2, [jan(1)])]
+
+
+def test_streamed_reports_reach_the_stored_views_once(spark, tmp_path):
+    tables = tables_of(
+        spark,
+        resource_names_mv=[fact(1, 1, "truck"), fact(1, 2, "truck")],
+        building_objects=[(1, "Site 1")],
+        object_schedules=[(5, 1)],
+        object_day=[(11, 5, jan(1))],
+        basic_resources=[(8, *["crane"] * 4, 100.0, "m")],
+    )
+    feed = Feed(spark, tmp_path, WarehouseFeed, ["work_completeness", "resource_usage"], tables)
+    Warehouse(spark, feed.job.folder).facts.build(*tables.fact_views(), Layout(buckets=2))
+    feed.deliver([], [(8, 11, 2.0, None)])
+    feed.deliver([], [(8, 11, 3.0, None)])
+    expected = [fact(1, 1, "crane", 2.0), fact(1, 1, "crane", 3.0), fact(1, 2, "truck")]
+    assert_same_rows(rows_of(feed.replay_last_batch().drop("is_work")), expected)
