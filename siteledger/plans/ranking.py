@@ -10,7 +10,7 @@ from siteledger.functions.arrays import constant_array
 from siteledger.plans.scratch import materialize
 
 
-def numbered(rows: DataFrame, order: str | list[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: str | list[Column | str], name: str) -> DataFrame:
     """Add column ``name``, numbering all rows from 0 in ascending ``order``.
 
     The rows are sorted across partitions and stored, so that a retried task cannot renumber

@@ -8,12 +8,14 @@ An update appends only differences: a new entry with weight 1, and with weight -
 longer holds. Both lie in the partition of their own set, so a lookup settles them there.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.model import BIGINT, DATE, DAY, INT, NAMES, STRING, schema
+from siteledger.model import BIGINT, DATE, DAY, INT, NAMES, STRING, Level, schema
 from siteledger.operators.facts import day_sets
-from siteledger.operators.pulls import equal_pulls, pull_sets
+from siteledger.operators.pulls import equal_pulls, pull_sets, pull_table
 from siteledger.plans.scratch import materialize, materialize_counted, scratch_scope
 from siteledger.plans.vocabulary import collect_sorted
 from siteledger.sources.store import StoredTable
@@ -60,11 +62,16 @@ class PullIndex:
             if n_changes:
                 self.table.append(_filed(changes))
 
-    def exact_days(self, pulls: DataFrame) -> DataFrame:
+    def exact_days(
+        self, pulls: DataFrame | Sequence[Sequence[str]], level: Level | str = Level.GRANULARY
+    ) -> DataFrame:
         """What `operators.pulls.exact_days` gives, as the index stands now.
 
+        ``pulls`` is a table whose rows bring their own level, or lists of names at ``level``.
         Signatures only choose what is read. A match is decided by comparing the names.
         """
+        if not isinstance(pulls, DataFrame):
+            pulls = pull_table(self.table.spark, pulls, level=level)
         entries = self.table.read().where(F.col("shelf") != _MONTHS)
         signature = _signature("works")
         wanted = pull_sets(pulls).select(signature, _place("name_level", _shard(signature)))

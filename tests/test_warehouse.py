@@ -234,7 +234,7 @@ def test_building_again_replaces_the_store(spark, three_sites, tmp_path):
 def test_a_refiled_day_moves_to_its_new_set_and_may_lose_all_names(spark, tmp_path, monkeypatch):
     # All signatures clash, so only the names can tell the sets apart.
     monkeypatch.setattr("siteledger.warehouse.pull_index._signature", lambda _: F.lit(2**40))
-    index, asked = PullIndex(spark, str(tmp_path)), pulls.pull_table(spark, [["a"], ["b", "a"], []])
+    index, asked = PullIndex(spark, str(tmp_path)), [["a"], ["b", "a"], []]
     index.build(day_sets(view(spark, [fact(1, day, "a") for day in (1, 2, 3)])))
     refiled = view(spark, [fact(1, 1, "a"), fact(1, 1, "b"), fact(1, 2, None), fact(1, None, "b")])
     index.update(refiled)
