@@ -5,8 +5,8 @@ Both directions are narrow steps: the vocabulary is broadcast and no row is shuf
 
 import sys
 from array import array
-from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +20,9 @@ from siteledger.llm.vocabulary import PACKED_ID, Vocabulary
 
 _NO_MERGE, _NO_SYMBOL = sys.maxsize, -1
 
+#: Longer pre-tokens are held in typed arrays, which are slower than lists but far smaller.
+_SHORT = 1024
+
 
 def encode_texts(
     docs: DataFrame,
@@ -36,7 +39,7 @@ def encode_texts(
     without a second Python worker for each task.
 
     A null or empty text has no ids. A long text is never cut; its longest pre-token takes about
-    30 bytes of memory for each of its bytes. Every row is kept, and equal texts in one batch are
+    35 bytes of memory for each of its bytes. Every row is kept, and equal texts in one batch are
     encoded once. An empty table stays empty. Other columns pass through, except those that the new
     ones replace.
     """
@@ -77,8 +80,8 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids")
 
 
 def merge_symbols(
-    symbols: Iterable[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
-) -> array:
+    symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]
+) -> Sequence[int]:
     """Apply the leftmost merge of lowest rank until none is left, in O(n log n).
 
     ``ranks`` gives the rank of each mergeable pair and ``merged`` the symbol that a rank makes.
@@ -86,14 +89,15 @@ def merge_symbols(
     every inner node the least of its children. The root is therefore always the next merge, and a
     merge changes three leaves at most.
     """
-    symbols = array("i", symbols)
     n = len(symbols)
+    narrow, wide = _containers(n)
+    symbols = narrow(symbols)
     if n < 2:
         return symbols
     # One position past the end stands for "no neighbour" on both sides.
     symbols.append(_NO_SYMBOL)
-    before, after = array("i", range(-1, n)), array("i", range(1, n + 2))
-    tree = array("q", [_NO_MERGE]) * (2 * n)
+    before, after = narrow(range(-1, n)), narrow(range(1, n + 2))
+    tree = wide([_NO_MERGE]) * (2 * n)
     for place, rank in enumerate(map(ranks.get, pairwise(symbols))):
         if rank is not None:
             tree[n + place] = rank * n + place
@@ -119,7 +123,12 @@ def merge_symbols(
         update(left, ranks.get((symbol, symbols[following])))
         if previous >= 0:
             update(previous, ranks.get((symbols[previous], symbol)))
-    return array("i", (symbol for symbol in symbols if symbol != _NO_SYMBOL))
+    return narrow(symbol for symbol in symbols if symbol != _NO_SYMBOL)
+
+
+def _containers(n_symbols: int) -> tuple[Callable, Callable]:
+    """What holds the 32-bit and the 64-bit numbers of a pre-token."""
+    return (list, list) if n_symbols <= _SHORT else (partial(array, "i"), partial(array, "q"))
 
 
 class BytePairCodec:
@@ -158,7 +167,8 @@ class BytePairCodec:
             if pretoken in special:
                 ids = [special[pretoken]]
             else:
-                ids = merge_symbols(map(byte_ids.__getitem__, pretoken), ranks, merged)
+                narrow, _ = _containers(len(pretoken))
+                ids = merge_symbols(narrow(map(byte_ids.__getitem__, pretoken)), ranks, merged)
             return np.array(ids, PACKED_ID).tobytes()
 
         return PieceCache(lambda pretokens: list(map(encode, pretokens)))

@@ -68,14 +68,14 @@ def test_the_tree_merges_like_a_linear_scan(symbols, pairs):
     while found := [(ranks[p], i) for i, p in enumerate(zip(expected, expected[1:])) if p in ranks]:
         rank, place = min(found)
         expected[place : place + 2] = [merged[rank]]
-    assert merge_symbols(symbols, ranks, merged).tolist() == expected
+    assert merge_symbols(symbols, ranks, merged) == expected
 
 
 def test_one_long_pretoken_takes_under_40_bytes_for_each_of_its_own():
     n = 1 << 16
-    ranks = {(symbol, symbol): symbol for symbol in range(3)}
+    symbols, ranks = [0] * n, {(symbol, symbol): symbol for symbol in range(3)}
     tracemalloc.start()
-    ids = merge_symbols((0 for _ in range(n)), ranks, [1, 2, 3])
+    ids = merge_symbols(symbols, ranks, [1, 2, 3])
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert ids.tolist() == [3] * (n // 8) and peak < 40 * n
