@@ -1,20 +1,15 @@
 """Mining the phrases whose words belong together, such as names, terms and boilerplate."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.llm.phrase_counts import frequent_phrases
-from siteledger.plans.joins import splittable_join
-from siteledger.plans.ranking import top_per_group
+from siteledger.plans.joins import broadcast_if_small, splittable_join
+from siteledger.plans.ranking import numbered
 
 #: The score of a phrase whose parts never occur apart.
 FULL_SCORE = 1_000_000
 
-#: A task ranks the winners of at most about this many heats.
-_HEATS_MERGED = 256
-
 _PHRASE = ["lang", "phrase"]
 
 
@@ -35,17 +30,17 @@ def mine_collocations(
     gives an empty result, and other columns are ignored.
     """
     counts = frequent_phrases(docs, min_count, max_words, text=text, lang=lang)
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    # One language may hold most phrases, so they are ranked in ever fewer heats.
-    finalists = scored_phrases(counts, nested_percent)
-    n_heats = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    while n_heats > 1:
-        heats = finalists.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(n_heats)))
-        finalists = top_per_group(heats, ["lang", "heat"], order, top).drop("heat", "position")
-        n_heats = math.ceil(n_heats / _HEATS_MERGED)
+    # One language may hold most phrases, so all are numbered by one sort across all tasks.
+    order = ["lang", F.desc("score"), F.desc("count"), "phrase"]
+    ordered = numbered(scored_phrases(counts, nested_percent), order, "rank")
     totals = counts.where(F.col("n_words") == 0).select("lang", F.col("count").alias("lang_words"))
-    ranked = top_per_group(finalists, ["lang"], order, top)
-    return ranked.withColumnRenamed("position", "rank").join(totals, "lang")
+    languages = ordered.groupBy("lang").agg(F.min("rank").alias("before")).join(totals, "lang")
+    return (
+        splittable_join(ordered, broadcast_if_small(languages), "lang")
+        .withColumn("rank", F.col("rank") - F.col("before") + 1)
+        .where(F.col("rank") <= top)
+        .drop("before")
+    )
 
 
 def scored_phrases(counts: DataFrame, nested_percent: int = 80) -> DataFrame:
