@@ -10,6 +10,7 @@ tells which beginnings are crowded. It decides where a phrase is counted, never
 """
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS))
 _FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
 _FOLDED[list(_PIECE_ENDS + _BLANKS)] = BLANK
 
+#: All bytes up to the end of the next word, and the one after it.
+_NEXT_WORD = re.compile(b"[%b]*[^%b]*.?" % (2 * (_PIECE_ENDS + _BLANKS,)), re.DOTALL)
+
 #: The sample holds this much of every group's text, and a beginning that it shows this often is
 #: crowded. In ordinary prose that is about a tenth of a group.
 _SAMPLE_BYTES, _CROWDED_IN_SAMPLE = 1 << 15, 500
@@ -49,7 +53,10 @@ _COUNTS = "lang string, phrase string, n_words int, count bigint"
 
 
 class _Text(NamedTuple):
-    """Texts of one language: the words, their hashes, and the words left in each one's piece."""
+    """Texts of one language: the words, their hashes, and the words left in each one's piece.
+
+    A word without ``room`` starts no suffix here. It only completes those of the words before it.
+    """
 
     lang: str
     words: pa.Array
@@ -73,8 +80,8 @@ def frequent_phrases(
     A task sorts the suffixes of about ``group_bytes`` of text at a time.
 
     A null language is "und", and a null or empty text has no words. A long text is counted whole, a
-    few megabytes of pieces at a time. Repeated rows count each time. An empty table gives an empty
-    result, and other columns are ignored.
+    few megabytes at a time, even if it is all one piece. Repeated rows count each time. An empty
+    table gives an empty result, and other columns are ignored.
     """
     if min(min_count, max_words, group_bytes) < 1:
         raise ValueError("min_count, max_words and group_bytes must be positive")
@@ -86,7 +93,7 @@ def frequent_phrases(
     shared = docs.sparkSession.sparkContext.broadcast(crowded)
 
     def route(batches):
-        for some in _read(batches):
+        for some in _read(batches, max_words):
             yield from _parcels(some, shared.value, n_routes, max_words)
 
     def count(group: pa.Table) -> pa.Table:
@@ -106,7 +113,7 @@ def _plan_routes(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[in
     sample = materialize(measured.sample(min(1.0, _SAMPLE_BYTES / group_bytes), seed=0))
 
     def beginnings(batches):
-        for some in _read(batches):
+        for some in _read(batches, max_words):
             keys = some.hashes
             for lead in range(1, max_words + 1):
                 found, counts = np.unique(keys[some.room >= lead], return_counts=True)
@@ -127,29 +134,39 @@ def _plan_routes(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[in
     return n_routes, np.sort(heaviest["key"].to_numpy().view(np.uint64))
 
 
-def _read(batches) -> Iterator[_Text]:
+def _read(batches, max_words: int) -> Iterator[_Text]:
     """Cut a few megabytes of texts at a time into words, language by language."""
     for batch in batches:
         by_lang = pa.table(batch).group_by("lang", use_threads=False).aggregate([("text", "list")])
         for lang, texts in zip(by_lang["lang"].to_pylist(), by_lang["text_list"]):
             data, _ = flat_bytes(texts.values)
-            for portion in _portions(data) if len(data) > 2 * SLICE_BYTES else [data]:
-                yield _text(lang, portion)
+            for portion, own_bytes in _portions(data, max_words, SLICE_BYTES):
+                yield _text(lang, portion, own_bytes)
 
 
-def _portions(data: np.ndarray) -> list[np.ndarray]:
-    """Cut a very long text between its pieces, which no phrase reaches across."""
-    ends = np.flatnonzero(_ENDS_PIECE[data]) + 1
-    return np.split(data, ends[np.flatnonzero(np.diff(ends // SLICE_BYTES))])
+def _portions(data: np.ndarray, max_words: int, size: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Cut texts between words. Give each portion, and the number of bytes that are its own.
+
+    The rest of it repeats the words of the next portion into which its last phrases reach.
+    """
+    start = 0
+    while start < len(data):
+        reach = stop = _NEXT_WORD.match(data, start + size).end()
+        for _ in range(max_words - 1):
+            reach = _NEXT_WORD.match(data, reach).end()
+        yield data[start:reach], stop - start
+        start = stop
 
 
-def _text(lang: str, data: np.ndarray) -> _Text:
+def _text(lang: str, data: np.ndarray, own_bytes: int) -> _Text:
     folded = _FOLDED[data]
     in_word = folded != BLANK
     after_word = np.roll(in_word, 1) & ~in_word
     words = split_words(folded[in_word | after_word])
-    stops = np.searchsorted(np.flatnonzero(after_word), np.flatnonzero(_ENDS_PIECE[data]), "right")
+    word_ends, piece_ends = np.flatnonzero(after_word), np.flatnonzero(_ENDS_PIECE[data])
+    stops = np.searchsorted(word_ends, np.append(piece_ends, len(data)), "right")
     room = np.repeat(stops, np.diff(stops, prepend=0)) - np.arange(len(words))
+    room[np.searchsorted(word_ends, own_bytes) :] = 0
     encoded = words.dictionary_encode()
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, as_list(encoded.dictionary)), np.uint64)
     return _Text(lang, words, hashes[encoded.indices.to_numpy()], room)
@@ -166,7 +183,8 @@ def _parcels(
 
     A crowded beginning travels without its further words, so all its repeats fold into one.
     """
-    pointers, keys = np.arange(len(text.words)), text.hashes
+    pointers = np.flatnonzero(text.room)
+    keys = text.hashes[pointers]
     for lead in range(1, max_words + 1):
         if not len(pointers):
             return

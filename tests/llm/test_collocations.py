@@ -94,6 +94,28 @@ def test_a_text_of_many_megabytes_is_counted_whole(spark):
     assert found == {"": 3 * n, "concrete": 2 * n, "pump": n, "concrete pump": n}
 
 
+def test_a_piece_of_many_megabytes_loses_no_phrase_where_it_is_cut(spark):
+    n = 700_000
+    docs = table(spark, [("en", "tower crane hire " * n)], DOCS)
+    found = dict(rows_of(phrase_counts.frequent_phrases(docs, 30, 4), "phrase", "count"))
+    within = ["tower", "crane", "hire", "tower crane", "crane hire", "tower crane hire"]
+    across = ["hire tower", "crane hire tower", "hire tower crane", "tower crane hire tower"]
+    across += ["crane hire tower crane", "hire tower crane hire"]
+    assert found == {"": 3 * n} | dict.fromkeys(within, n) | dict.fromkeys(across, n - 1)
+
+
+@given(st.text("abÉ   \t.\n", max_size=80), st.integers(1, 4), st.integers(1, 12))
+def test_portions_of_any_size_hold_every_suffix_once(text, max_words, size):
+    data, found = np.frombuffer(f"{text}\n".encode(), np.uint8), []
+    for portion, own_bytes in phrase_counts._portions(data, max_words, size):
+        _, words, _, room = phrase_counts._text("en", portion, own_bytes)
+        assert len(words) <= size + max_words
+        found += [words[at : at + min(n, max_words)].to_pylist() for at, n in enumerate(room) if n]
+    pieces = [re.findall(r"\S+", piece) for piece in re.split("[.\n]", text)]
+    suffixes = [words[at : at + max_words] for words in pieces for at in range(len(words))]
+    assert found == [[f"{word} ".encode() for word in suffix] for suffix in suffixes]
+
+
 def test_the_weakest_cut_counts_and_the_first_wins_a_tie_after_rounding(spark):
     parts = {"a": 3_000_000_001, "b": 10**10, "c": 3_000_000_000, "a b": 9000, "b c": 9000}
     assert scores(spark, parts | {"a b c": 6000})["a b c"] == (3, 3_000_000_001, 9000)
