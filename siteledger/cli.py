@@ -54,6 +54,7 @@ _ARGUMENTS = {
     "--out": {"required": True, "help": "folder to write to"},
     "--views": {"help": "warehouse, or stored fact views, to use instead of those in --data"},
     "--number": {"required": True, "type": int, "help": "number of the delivery, from 1"},
+    "--anew": {"action": "store_true", "help": "rewrite all views in a newly fitted layout"},
     "--validated": {"action": "store_true", "help": "only clean days, as totals by site and work"},
     "--sites": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
     "--work-ids": {"nargs": "+", "type": int, "default": (), "metavar": "ID"},
@@ -167,6 +168,15 @@ def deliver(spark: SparkSession, data: str, out: str, number: int) -> None:
     days.groupBy("is_work").sum("removed_rows", "added_rows").show()
 
 
+def rebalance(spark: SparkSession, out: str, anew: bool) -> None:
+    """Give the sites of a warehouse that have grown large their own shards, and print their ids."""
+    facts = Warehouse(spark, out).facts
+    if anew:
+        facts.rearrange()
+    for object_id in facts.partitions.layout().large_sites if anew else facts.rebalance():
+        print(object_id)
+
+
 def list_superseded(spark: SparkSession, out: str) -> None:
     """Print the folders of a warehouse that are no longer read, for a retention policy."""
     warehouse = Warehouse(spark, out)
@@ -232,6 +242,7 @@ _COMMANDS = {
     refresh_views: ["--data", "--out"],
     build_warehouse: ["--data", "--out"],
     deliver: ["--data", "--out", "--number"],
+    rebalance: ["--out", "--anew"],
     list_superseded: ["--out"],
     merge_sites: ["--data", "--out"],
     fill_names: ["--data", "--out"],

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from siteledger.model import DAY, FACT_COLUMNS, Level
 from siteledger.operators.facts import both_views, day_sets, of_sites
 from siteledger.plans.scratch import materialize, scratch_scope
-from siteledger.warehouse.layout import PARTITION, Layout
-from siteledger.warehouse.partitions import STORED_SCHEMA, FactPartitions
+from siteledger.warehouse.layout import Layout
+from siteledger.warehouse.partitions import STORED_SCHEMA, FactPartitions, partition_path
 
 #: The delivery numbers of the rows that the views were built from, and of a whole journal.
 _ORIGINAL, _WHOLE_JOURNAL = 0, -1
@@ -39,11 +39,7 @@ class SiteFacts:
 
     def views_of(self, object_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
         """The views of the listed sites. Only their buckets' files are opened."""
-        layout = self.partitions.layout()
-        site = F.explode(F.array(*map(F.lit, object_ids)).cast("array<bigint>"))
-        listed = self.partitions.spark.range(1).select(site.alias("object_id"))
-        shards = [shard for (shard,) in _shards_of(listed, layout).collect()]
-        return _as_views(of_sites(self._rows().where(F.col("shard").isin(shards)), object_ids))
+        return _as_views(self._rows_of(object_ids))
 
     def views_around(self, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The views of the shards that hold the ``object_id`` values of ``sites``.
@@ -88,6 +84,28 @@ class SiteFacts:
         """Like `deliver`, for the whole journal: its days lose all the rows that they had."""
         return self._merge(fresh, _WHOLE_JOURNAL, F.lit(True))
 
+    def rebalance(self) -> tuple[int, ...]:
+        """Move each site that has grown large into a shard of its own, and return their ids.
+
+        Sizes are counted from the ids alone. Only the partitions that held those sites are
+        rewritten, in one commit with the new layout, so a stop leaves either the old or the new.
+        """
+        layout = self.partitions.layout()
+        wider = layout.with_large_sites_of(self._rows())
+        if grown := wider.large_sites[len(layout.large_sites) :]:
+            left = _partitions_of(self._rows_of(grown))
+            moved = wider.placed(self._rows_in(left))
+            self.partitions.write(moved, wider, full=False, vacated=left)
+        return grown
+
+    def rearrange(self, layout: Layout | None = None) -> None:
+        """Rewrite views that have outgrown their buckets, by default in a layout fitted anew.
+
+        Unlike a new `build`, this remembers which delivery brought each row.
+        """
+        layout = layout or Layout.fitting(self._rows())
+        self.partitions.write(layout.placed(self._rows()), layout, full=True)
+
     def _merge(self, fresh: DataFrame, number: int, replaceable: Column) -> DataFrame:
         """Rewrite the partitions of the days whose fresh rows differ from those they replace."""
         layout = self.partitions.layout()
@@ -110,8 +128,14 @@ class SiteFacts:
         ordinary, large = self.partitions.tables()
         return ordinary.union(large)
 
+    def _rows_of(self, object_ids: Sequence[int]) -> DataFrame:
+        site = F.explode(F.array(*map(F.lit, object_ids)).cast("array<bigint>"))
+        listed = self.partitions.spark.range(1).select(site.alias("object_id"))
+        shards = [shard for (shard,) in _shards_of(listed, self.partitions.layout()).collect()]
+        return of_sites(self._rows().where(F.col("shard").isin(shards)), object_ids)
+
     def _rows_in(self, partitions: Sequence[str]) -> DataFrame:
-        return self._rows().where(_partition_name().isin(partitions))
+        return self._rows().where(partition_path().isin(partitions))
 
 
 def _as_views(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,13 +147,9 @@ def _shards_of(sites: DataFrame, layout: Layout) -> DataFrame:
     return sites.select(layout.shard_of(F.col("object_id")).alias("shard")).distinct()
 
 
-def _partition_name() -> Column:
-    return F.concat_ws("/", *[F.col(column).cast("string") for column in PARTITION])
-
-
 def _partitions_of(placed: DataFrame) -> list[str]:
     """The layout and the calendar bound this list, whatever the number of rows."""
-    return [name for (name,) in placed.select(_partition_name()).distinct().collect()]
+    return [name for (name,) in placed.select(partition_path()).distinct().collect()]
 
 
 def _differences(replaced: DataFrame, fresh: DataFrame) -> DataFrame:

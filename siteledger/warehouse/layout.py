@@ -1,7 +1,7 @@
 """Where a view row is stored: in which shard of sites, which period and which bucket."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -46,14 +46,11 @@ class Layout:
     def fitting(cls, rows: DataFrame) -> Self:
         """A layout that suits these rows. It has at most one large site for every four buckets."""
         with scratch_scope():
-            sizes, whole = materialize_measured(rows.groupBy("object_id").count(), n=F.sum("count"))
-            n_rows = whole["n"] or 0
+            sizes, n_rows = _site_sizes(rows)
             wanted = 1 << (n_rows // _BUCKET_ROWS).bit_length()
             buckets = min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS)
-            is_large = F.col("count") > max(_LARGE_BUCKETS * n_rows // buckets, _LARGE_ROWS)
-            large = sizes.where(is_large).orderBy(F.desc("count"), "object_id").collect()
-        period = "month" if n_rows >= _MONTHLY_ROWS else "quarter"
-        return cls(buckets, period, tuple(site.object_id for site in large))
+            large = _large_sites(sizes, n_rows, buckets)
+        return cls(buckets, "month" if n_rows >= _MONTHLY_ROWS else "quarter", large)
 
     @classmethod
     def from_json(cls, text: bytes) -> Self:
@@ -65,6 +62,15 @@ class Layout:
         """A description to keep beside the stored rows."""
         return json.dumps(asdict(self)).encode()
 
+    def with_large_sites_of(self, rows: DataFrame) -> Self:
+        """This layout, with further shards for the sites that are large among ``rows``.
+
+        Every other site stays where it is.
+        """
+        with scratch_scope():
+            large = _large_sites(*_site_sizes(rows), self.buckets)
+        return replace(self, large_sites=tuple(dict.fromkeys([*self.large_sites, *large])))
+
     @property
     def shards(self) -> int:
         """The number of shards of ordinary sites. It divides the number of buckets."""
@@ -87,3 +93,15 @@ class Layout:
         return rows.withColumns(
             {"period": F.trunc("date", self.period), "shard": self.shard_of(F.col("object_id"))}
         )
+
+
+def _site_sizes(rows: DataFrame) -> tuple[DataFrame, int]:
+    sizes, whole = materialize_measured(rows.groupBy("object_id").count(), n=F.sum("count"))
+    return sizes, whole["n"] or 0
+
+
+def _large_sites(sizes: DataFrame, n_rows: int, buckets: int) -> tuple[int, ...]:
+    """Largest first. Each outweighs several buckets, so the buckets bound their number."""
+    is_large = F.col("count") > max(_LARGE_BUCKETS * n_rows // buckets, _LARGE_ROWS)
+    large = sizes.where(is_large).orderBy(F.desc("count"), "object_id").collect()
+    return tuple(site.object_id for site in large)

@@ -7,10 +7,10 @@ and any session can work out from the folder where each partition now lies.
 
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.model import BOOLEAN, DATE, FACT_SCHEMA, INT, schema
@@ -21,7 +21,7 @@ from siteledger.warehouse.layout import PARTITION, Layout
 #: ``delivery`` is the number of the delivery that brought a row.
 STORED_SCHEMA = schema(FACT_SCHEMA, delivery=INT, is_work=BOOLEAN, period=DATE, shard=INT)
 
-_LAYOUT_FILE = "_layout.json"
+_LAYOUT_FILE, _VACATED_FILE = "_layout.json", "_vacated"
 _VIEW_FOLDERS = ("is_work=true", "is_work=false")
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,14 +58,19 @@ class FactPartitions:
         self._show_commits()
         return self.spark.table(self.bucketed_table), self.spark.table(self.large_table)
 
-    def write(self, rows: DataFrame, layout: Layout, full: bool) -> None:
+    def write(
+        self, rows: DataFrame, layout: Layout, full: bool, vacated: Sequence[str] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, or if ``full`` all there are.
 
+        Those whose `partition_path` is in ``vacated`` are replaced even if no row falls into them.
         Replaced partitions are removed if this run wrote them. See `superseded` for the others.
         """
         earlier = self._commits.commits()
         attempt = self._commits.new_attempt(full)
         files.write_bytes(self.spark, f"{attempt}/{_LAYOUT_FILE}", layout.to_json())
+        for partition in vacated:
+            files.write_bytes(self.spark, f"{attempt}/{partition}/{_VACATED_FILE}", b"")
         # Spark writes buckets only into a table, so the new folder is one for this write.
         table = f"spark_catalog.default.site_facts_{uuid.uuid4().hex}"
         self._create(table, attempt, layout.buckets)
@@ -147,6 +152,16 @@ class FactPartitions:
         self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(located)}")
 
 
+def partition_path() -> Column:
+    """The folder of a stored row's partition, relative to its commit."""
+
+    def folder(column: str) -> Column:
+        value = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_FOLDER))
+        return F.concat(F.lit(f"{column}="), value)
+
+    return F.concat_ws("/", *map(folder, PARTITION))
+
+
 def _spec(partition: str) -> str:
     """How SQL names the partition with this relative path."""
     pairs = (folder.split("=") for folder in partition.split("/"))
