@@ -18,8 +18,8 @@ from siteledger.model import (
     Level,
     as_level,
 )
-from siteledger.operators import batching, catalogue, pulls, selection, validation
-from siteledger.operators.facts import named, of_sites
+from siteledger.operators import batching, catalogue, coverage, pulls, selection, validation
+from siteledger.operators.facts import day_set_counts, named, of_sites
 from siteledger.operators.pivot import Pivots
 from siteledger.operators.schedules import schedules
 from siteledger.plans.scratch import materialize, materialize_counted
@@ -28,6 +28,7 @@ from siteledger.sources.tables import Tables
 from siteledger.warehouse.facts import SiteFacts
 from siteledger.warehouse.pull_index import PullIndex
 from siteledger.warehouse.site_index import SiteIndex
+from siteledger.warehouse.table_functions import indexed_functions
 from siteledger.warehouse.upkeep import Warehouse
 
 #: On plain tables, the ids of up to this many found sites are passed to the scans.
@@ -183,6 +184,34 @@ class SiteHistory:
         totals = validation.validated_totals(*inputs)
         return Pivots(totals.withColumnRenamed("total", "fraction"), ["pull_id"])
 
+    def covering_days(
+        self, work_pulls: DataFrame | Sequence[Sequence[str]], level: Level | str = Level.GRANULARY
+    ) -> DataFrame:
+        """For each pull, the site days with all its works, and the ``other_works`` of those days.
+
+        Here and in the next two methods, the pulls are given as for `pull_schedules`.
+        """
+        table = self._pull_table(work_pulls, level)
+        if self.pull_index:
+            return self.pull_index.covering_days(table)
+        return coverage.covering_days(self.tables.works_names_mv, table)
+
+    def explain_misses(
+        self, work_pulls: DataFrame | Sequence[Sequence[str]], level: Level | str = Level.GRANULARY
+    ) -> DataFrame:
+        """The ``reason`` why each pull without an exact day has none."""
+        return coverage.misses_among(self._set_counts(), self._pull_table(work_pulls, level))
+
+    def nearest_sets(
+        self,
+        work_pulls: DataFrame | Sequence[Sequence[str]],
+        level: Level | str = Level.GRANULARY,
+        count: int = 3,
+    ) -> DataFrame:
+        """For each pull, the ``count`` most similar sets of works that some day really had."""
+        table = self._pull_table(work_pulls, level)
+        return coverage.nearest_among(self._set_counts(), table, count)
+
     def work_names(self, level: AnyLevel = Level.GRANULARY) -> DataFrame:
         """The distinct catalogue names at a level."""
         return catalogue.work_names(self.tables, level)
@@ -199,9 +228,23 @@ class SiteHistory:
         """Run a SELECT over the tables, with values for its ``:name`` or ``?`` markers.
 
         It may call the table functions ``exact_days(works, level)``, ``schedule_cells(site)``,
-        ``work_cells(level)`` and ``sites_reporting(item, level)``, also in LATERAL joins.
+        ``work_cells(level)`` and ``sites_reporting(item, level)``, also in LATERAL joins. On a
+        warehouse, the first and the last read only its indexes.
         """
-        return run_select(self.tables, statement, parameters, self.start)
+        functions = indexed_functions(self.site_index, self.pull_index)
+        return run_select(self.tables, statement, parameters, self.start, functions)
+
+    def _pull_table(
+        self, work_pulls: DataFrame | Sequence[Sequence[str]], level: Level | str
+    ) -> DataFrame:
+        if isinstance(work_pulls, DataFrame):
+            return work_pulls
+        return pulls.pull_table(self.tables.spark, work_pulls, level=Level(level))
+
+    def _set_counts(self) -> DataFrame:
+        if self.pull_index:
+            return self.pull_index.set_counts()
+        return day_set_counts(self.tables.works_names_mv)
 
     def _schedules_of_found(self, sites: DataFrame, page_size: int, batch_size: int) -> Pivots:
         """Run a search now: its size decides what is read, and the caller hears if it is empty."""

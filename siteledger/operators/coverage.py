@@ -22,19 +22,33 @@ def covering_days(works: DataFrame, pulls: DataFrame) -> DataFrame:
 
     Each distinct set is tested once, however many days had it, and the pulls may be as many.
     """
+    days = materialize(with_set_key(day_sets(works)))
+    return days_of_covers(days, covers_among(days, pulls))
+
+
+def with_set_key(sets: DataFrame) -> DataFrame:
+    """Add ``whole``, a short key for each row's ``name_level`` and ``day_works``."""
+    return sets.withColumn("whole", set_key("name_level", "day_works"))
+
+
+def covers_among(sets: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Each ``pull_id`` and its ``works``, with the key ``whole`` of every set that has them all."""
 
     def names_at_level(names: str) -> Column:
         return F.transform(names, lambda name: F.concat_ws(" ", "name_level", name))
 
-    days = materialize(day_sets(works).withColumn("whole", set_key("name_level", "day_works")))
     wanted = pull_sets(pulls)
     pairs = containment_join(
         wanted.select("pull_id", names_at_level("works")),
-        days.select("whole", names_at_level("day_works")).distinct(),
+        sets.select("whole", names_at_level("day_works")).distinct(),
     )
-    covered = splittable_join(pairs.toDF("pull_id", "whole"), wanted.drop("name_level"), "pull_id")
+    return splittable_join(pairs.toDF("pull_id", "whole"), wanted.drop("name_level"), "pull_id")
+
+
+def days_of_covers(days: DataFrame, covers: DataFrame) -> DataFrame:
+    """The `covering_days` among keyed day sets, given the `covers_among` them."""
     other_works = F.array_except("day_works", "works")
-    return splittable_join(days, covered, "whole").select(
+    return splittable_join(days, covers, "whole").select(
         "pull_id",
         *DAY,
         other_works.alias("other_works"),
@@ -87,9 +101,14 @@ def explain_misses(works: DataFrame, pulls: DataFrame) -> DataFrame:
     The pull is "empty", has an "unseen_name", or its works were "never_together" or
     "never_alone". ``covering_days`` counts the days that have them all.
     """
+    return misses_among(day_set_counts(works), pulls)
+
+
+def misses_among(sets: DataFrame, pulls: DataFrame) -> DataFrame:
+    """What `explain_misses` gives, from the `day_set_counts` alone."""
     covers = (F.col("name") == F.get("works", 0)) & is_subset("works", "day_works")
     evidence = (
-        _sharing_a_name(day_set_counts(works), pulls)
+        _sharing_a_name(sets, pulls)
         .groupBy("pull_id", "name")
         .agg(
             F.sum(F.when(covers, F.col("n_days"))).alias("n_days"),
@@ -120,10 +139,15 @@ def explain_misses(works: DataFrame, pulls: DataFrame) -> DataFrame:
 
 def nearest_sets(works: DataFrame, pulls: DataFrame, count: int = 3) -> DataFrame:
     """Offer each pull the most similar day sets that occurred; more days break a tie."""
+    return nearest_among(day_set_counts(works), pulls, count)
+
+
+def nearest_among(sets: DataFrame, pulls: DataFrame, count: int = 3) -> DataFrame:
+    """What `nearest_sets` gives, from the `day_set_counts` alone."""
     shared = F.array_intersect("works", "day_works")
     similarity = jaccard(F.size(shared), F.size("works"), F.size("day_works"))
     candidates = (
-        _sharing_a_name(day_set_counts(works), pulls)
+        _sharing_a_name(sets, pulls)
         .where(F.col("name") == F.array_min(shared))
         .select("pull_id", "day_works", similarity.alias("similarity"), "n_days")
     )

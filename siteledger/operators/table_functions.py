@@ -20,6 +20,9 @@ from siteledger.operators.schedules import schedules
 from siteledger.operators.selection import reported_entries
 from siteledger.sources.tables import Tables
 
+#: The argument ``works`` in the form in which a day's set is held.
+ASKED_WORKS = "sort_array(array_except(works, array(NULL)))"
+
 _LEVEL = f"STRING DEFAULT '{Level.GRANULARY.column}'"
 
 
@@ -64,7 +67,7 @@ TABLE_FUNCTIONS = {
         f"works ARRAY<STRING>, level {_LEVEL}",
         _all_day_sets,
         ("object_id", "date", "n_rows"),
-        "name_level = level AND day_works = sort_array(array_except(works, array(NULL)))",
+        f"name_level = level AND day_works = {ASKED_WORKS}",
     ),
     "schedule_cells": TableFunction(
         "site BIGINT", _all_schedule_cells, (*PIVOT_KEYS, "date", "fraction"), "object_id = site"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.model import HISTORY_START, TABLE_SCHEMAS
-from siteledger.operators.table_functions import TABLE_FUNCTIONS
+from siteledger.operators.table_functions import TABLE_FUNCTIONS, TableFunction
 from siteledger.sources.tables import Tables
 
 #: Matches comments and semicolons, and in its group everything else, quoted text in one piece.
@@ -35,10 +35,11 @@ def run_select(
     statement: str,
     parameters: Mapping | Sequence | None = None,
     start: datetime.date = HISTORY_START,
+    functions: Mapping[str, TableFunction] = TABLE_FUNCTIONS,
 ) -> DataFrame:
     """Run a query with values bound to its ``:name`` or ``?`` markers.
 
-    Every table of the source and each of `TABLE_FUNCTIONS` can be used under its own name, in this
+    Every table of the source and each of the ``functions`` can be used under its own name, in this
     call alone; a function that the session already has keeps its meaning. The session's views,
     functions and cached tables are left as they were. The values are never pasted into the text,
     so no quote or line break in them can alter it. Spark's errors reach the caller unchanged.
@@ -49,12 +50,12 @@ def run_select(
     # Opening a table costs a request, and only IDENTIFIER can reach one that the text omits.
     words = set(re.findall(r"\w+", statement.lower()))
     reachable = [name for name in TABLE_SCHEMAS if words & {name, "identifier"} and name in tables]
-    called = TABLE_FUNCTIONS.keys() & re.findall(r"(\w+)`?\s*\(", statement.lower())
+    called = functions.keys() & re.findall(r"(\w+)`?\s*\(", statement.lower())
     with _analysing, ExitStack() as undo:
         aliases = [f"{name} AS (TABLE {_passing_view(tables[name], undo)})" for name in reachable]
         for name in called:
             if not spark.catalog.functionExists(name):
-                function = TABLE_FUNCTIONS[name]
+                function = functions[name]
                 source = function.source(tables, start)
                 spark.sql(function.definition(name, source, _passing_view(source, undo)))
                 undo.callback(spark.sql, f"DROP TEMPORARY FUNCTION {name}")

@@ -2,7 +2,8 @@
 
 An entry is a day, a level and the day's set there. It is filed twice. On the shelf of its level it
 lies in the shard of its set's signature, where a pull looks it up. On the shelf of months it lies
-under its date, where an update finds what a day used to be.
+under its date, where an update finds what a day used to be. A further shelf lists each distinct
+set once, weighted by its days, for the questions that compare pulls with all sets.
 
 An update appends only differences: a new entry with weight 1, and with weight -1 an entry that no
 longer holds. Both lie in the partition of their own set, so a lookup settles them there.
@@ -13,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteledger.model import BIGINT, DATE, DAY, INT, NAMES, STRING, Level, schema
+from siteledger.model import BIGINT, DATE, DAY, INT, LEVEL_COLUMNS, NAMES, STRING, Level, schema
+from siteledger.operators.coverage import covers_among, days_of_covers, with_set_key
 from siteledger.operators.facts import day_sets
 from siteledger.operators.pulls import equal_pulls, pull_sets, pull_table
 from siteledger.plans.scratch import materialize, materialize_counted, scratch_scope
@@ -21,11 +23,12 @@ from siteledger.plans.vocabulary import collect_sorted
 from siteledger.sources.store import StoredTable
 
 _SHARDS = 32
-_MONTHS = "month"
+_MONTHS, _SETS = "month", "sets"
 
-#: Up to this many distinct pulls filter the scan. More would reach every partition anyway.
+#: Up to this many distinct sets filter the scan. More would reach every partition anyway.
 _LISTED_PULLS = 1000
 
+_SET = ["name_level", "day_works"]
 _ENTRY = schema(object_id=BIGINT, date=DATE, n_rows=BIGINT, name_level=STRING, day_works=NAMES)
 _FILED = schema(_ENTRY, weight=BIGINT, signature=BIGINT, shelf=STRING, shard=INT)
 
@@ -72,20 +75,51 @@ class PullIndex:
         """
         if not isinstance(pulls, DataFrame):
             pulls = pull_table(self.table.spark, pulls, level=level)
-        entries = self.table.read().where(F.col("shelf") != _MONTHS)
-        signature = _signature("works")
-        wanted = pull_sets(pulls).select(signature, _place("name_level", _shard(signature)))
+        days = self._days_around(pull_sets(pulls).withColumnRenamed("works", "day_works"))
+        return equal_pulls(days, pulls).select("pull_id", *DAY, "n_rows")
+
+    def covering_days(self, pulls: DataFrame) -> DataFrame:
+        """What `operators.coverage.covering_days` gives, as the index stands now.
+
+        The containment join runs on the shelf of distinct sets. Days are then looked up only for
+        the sets that cover a pull.
+        """
+        sets = materialize(with_set_key(self.set_counts()))
+        covers = materialize(covers_among(sets, pulls))
+        days = self._days_around(sets.join(covers, "whole", "left_semi"))
+        return days_of_covers(with_set_key(days), covers)
+
+    def set_counts(self) -> DataFrame:
+        """The `day_set_counts` of the indexed view. No day's entry is read."""
+        listed = self.table.read().where(F.col("shelf") == _SETS)
+        return _settled(listed, _SET).withColumnRenamed("weight", "n_days")
+
+    def day_sets(self) -> DataFrame:
+        """The `day_sets` of the indexed view, with the columns that `filed_under` tests."""
+        entries = self.table.read().where(F.col("shelf").isin(list(LEVEL_COLUMNS)))
+        return _settled(entries, [*_ENTRY.names, "signature", "shelf", "shard"]).drop("weight")
+
+    def _days_around(self, sets: DataFrame) -> DataFrame:
+        """The day sets with the signatures of ``sets``, or all if those are too many to list."""
+        signature = _signature("day_works")
+        wanted = sets.select(signature, _place("name_level", _shard(signature)))
         listed = collect_sorted(wanted.distinct().toDF("key", "place"), _LISTED_PULLS)
-        if listed is not None:
-            entries = entries.where(
-                _place("shelf", "shard").isin([place for _, place in listed])
-                & F.col("signature").isin([key for key, _ in listed])
-            )
-        return equal_pulls(_settled(entries), pulls).select("pull_id", *DAY, "n_rows")
+        if listed is None:
+            return self.day_sets()
+        return self.day_sets().where(
+            _place("shelf", "shard").isin([place for _, place in listed])
+            & F.col("signature").isin([key for key, _ in listed])
+        )
+
+
+def filed_under(level: str, works: str) -> str:
+    """A SQL condition that narrows `PullIndex.day_sets` to the partition of one sorted set."""
+    signature = f"xxhash64({works})"
+    return f"shelf = {level} AND signature = {signature} AND shard = pmod({signature}, {_SHARDS})"
 
 
 def _filed(entries: DataFrame) -> DataFrame:
-    """Both copies of each entry, in an order that lets a much repeated set span many files."""
+    """The rows of all shelves, in an order that lets a much repeated set span many files."""
     signature = _signature("day_works")
 
     def place(shelf: Column, shard: Column) -> Column:
@@ -93,11 +127,15 @@ def _filed(entries: DataFrame) -> DataFrame:
 
     places = F.array(place(F.col("name_level"), _shard(signature)), place(F.lit(_MONTHS), _month()))
     signed = entries.withColumns({"weight": F.col("weight").cast("bigint"), "signature": signature})
-    return signed.select("*", F.inline(places)).orderBy("shelf", "shard", "signature", *DAY)
+    sets = _settled(signed, [*_SET, "signature"]).withColumns(
+        {"shelf": F.lit(_SETS), "shard": F.lit(0)}
+    )
+    shelved = signed.select("*", F.inline(places)).unionByName(sets, allowMissingColumns=True)
+    return shelved.orderBy("shelf", "shard", "signature", *DAY)
 
 
-def _settled(entries: DataFrame) -> DataFrame:
-    totals = entries.groupBy(*_ENTRY.names).agg(F.sum("weight").alias("weight"))
+def _settled(entries: DataFrame, keys: Sequence[str] = tuple(_ENTRY.names)) -> DataFrame:
+    totals = entries.groupBy(*keys).agg(F.sum("weight").alias("weight"))
     return totals.where(F.col("weight") != 0)
 
 

@@ -73,6 +73,14 @@ class SiteIndex:
         hits = splittable_join(self.table.read(), requested_names(searches), ["catalogue", "name"])
         return _combined(hits, ["pull_id"], require_both)
 
+    def reported_names(self) -> DataFrame:
+        """Every ``object_id`` once for each ``catalogue`` and ``name`` that it reported.
+
+        A filter on those two reaches the scan, before any bitmap is turned into ids.
+        """
+        entry = ["catalogue", "name"]
+        return _combined(self.table.read(), entry, require_both=False).select("object_id", *entry)
+
     def _sites_by(
         self, column: str, works: Sequence, resources: Sequence, level: Level | str, both: bool
     ) -> DataFrame:
