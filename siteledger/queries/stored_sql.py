@@ -1,7 +1,7 @@
 """The queries on stored history in DuckDB SQL, straight from the tables."""
 
 from siteledger.queries.lookups_sql import BULK_OBJECT_SEARCH
-from siteledger.queries.pulls_sql import EXACT_PULL_DAYS, PULL_SCHEDULES
+from siteledger.queries.pulls_sql import DAYS_COVERING_PULL, EXACT_PULL_DAYS, PULL_SCHEDULES
 from siteledger.queries.shared_sql import (
     BOTH_VIEWS,
     FACT,
@@ -63,3 +63,25 @@ PULL_DAY_CHANGES = f"""
     FULL JOIN ({_after_refresh(EXACT_PULL_DAYS)}) later USING (pull_id, object_id, date)"""
 
 REFRESHED_PULL_SCHEDULES = _after_refresh(PULL_SCHEDULES)
+
+REFRESHED_COVERING_DAYS = _after_refresh(DAYS_COVERING_PULL)
+
+SITE_PLACES = f"""
+    WITH sizes AS (
+        SELECT object_id, count(*) AS n, count(*) FILTER (is_work) AS work_rows,
+            sum(count(*)) OVER ()::BIGINT AS n_all
+        FROM {BOTH_VIEWS} GROUP BY object_id
+    ),
+    fitted AS (
+        SELECT *, least(greatest(2 ** ceil(log2(n_all // 20000000 + 1)), 128), 65536) AS buckets
+        FROM sizes
+    )
+    SELECT object_id, n > greatest(4 * n_all / buckets, 1000) AS is_large, work_rows,
+        n - work_rows AS resource_rows
+    FROM fitted"""
+
+PRECEDENT_SITES = f"""
+    SELECT pull_id, object_id, count(*) AS n_days, min(date) AS first_date, max(date) AS last_date,
+        coalesce(by_resource, false) AS had_resource
+    FROM ({EXACT_PULL_DAYS}) LEFT JOIN ({BULK_OBJECT_SEARCH}) USING (pull_id, object_id)
+    GROUP BY ALL"""
