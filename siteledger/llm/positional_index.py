@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from siteledger.llm.tasks import text_of
 from siteledger.plans.joins import broadcast_if_small, splittable_join
 from siteledger.plans.scratch import materialize
+from siteledger.plans.vocabulary import collect_sorted
 
 #: A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -26,6 +27,9 @@ _END = ""
 #: The size of the filter of candidate documents: at most two million words of 64 bits.
 _FILTER_BITS = 1 << 27
 
+#: Up to this many terms filter a scan. More would reach nearly every page of a file anyway.
+_LISTED_TERMS = 128
+
 _CANDIDATE = ["phrase", "doc", "anchor"]
 
 
@@ -33,11 +37,21 @@ _CANDIDATE = ["phrase", "doc", "anchor"]
 class PositionalIndex:
     """A stored index. ``doc`` numbers the indexed rows, whatever their ids are."""
 
-    #: Every word of every text: its ``term``, ``doc`` and ``position`` from 0.
+    #: Every word of every text: its ``term``, ``doc``, ``position`` from 0 and ``term_hash``.
     postings: DataFrame
     #: Every indexed row: its ``doc``, ``doc_id`` and ``n_words``.
     documents: DataFrame
 
+    def postings_around(self, terms: DataFrame) -> DataFrame:
+        """Postings that include the whole list of each ``term`` in ``terms``.
+
+        Files are in the order of ``term_hash``, so a few terms cost only the pages of their lists.
+        """
+        hashes = collect_sorted(terms.select(_term_hash()).distinct(), _LISTED_TERMS)
+        if hashes is None:
+            return self.postings
+        return self.postings.where(_has_hash_among([number for (number,) in hashes]))
+
 
 def write_index(
     docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text"
@@ -60,7 +74,8 @@ def write_index(
         F.when(F.col("word") == _END, F.col("doc_id")).alias("doc_id"),
     )
     # Ordering by one number allows a radix sort, and still brings each term's postings together.
-    postings.sortWithinPartitions(F.hash("term")).write.parquet(folder, compression="zstd")
+    filed = postings.sortWithinPartitions(_term_hash()).select("*", _term_hash())
+    filed.write.parquet(folder, compression="zstd")
     return read_index(docs.sparkSession, folder)
 
 
@@ -69,7 +84,7 @@ def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
     stored = spark.read.parquet(folder)
     ends = stored.where(F.col("term") == _END)
     return PositionalIndex(
-        postings=stored.where(F.col("term") != _END).select("term", "doc", "position"),
+        postings=stored.where(F.col("term") != _END).drop("doc_id"),
         documents=ends.select("doc", "doc_id", F.col("position").cast("bigint").alias("n_words")),
     )
 
@@ -95,16 +110,17 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     plans = materialize(_rarest_first(index, phrases))
     steps = F.col("steps")
     rarest = broadcast_if_small(plans.select("phrase", steps[0]["term"].alias("term")))
-    anchors = splittable_join(index.postings, rarest, "term").select(
+    anchors = splittable_join(index.postings_around(rarest), rarest, "term").select(
         "phrase", "doc", F.col("position").alias("anchor")
     )
 
     second = plans.select("phrase", F.inline(F.array(F.coalesce(F.get(steps, 1), steps[0]))))
-    survivors = _in_place(index.postings, anchors, second, slop).select(*_CANDIDATE)
+    survivors = _in_place(index.postings_around(second), anchors, second, slop).select(*_CANDIDATE)
     survivors = materialize(survivors.distinct() if slop else survivors)
 
-    postings = _near_candidates(index.postings, survivors)
-    found = _in_place(postings, survivors, plans.select("phrase", F.inline(steps)), slop)
+    all_steps = plans.select("phrase", F.inline(steps))
+    postings = _near_candidates(index.postings_around(all_steps), survivors)
+    found = _in_place(postings, survivors, all_steps, slop)
     extents = plans.select(
         "phrase", (-F.array_min("steps.offset")).alias("left"), F.array_max("steps.offset")
     ).toDF("phrase", "left", "right")
@@ -123,6 +139,18 @@ def _term_of(word: Column) -> Column:
     )
 
 
+def _term_hash() -> Column:
+    return F.hash("term").alias("term_hash")
+
+
+def _has_hash_among(numbers: list[int]) -> Column:
+    """A balanced tree of equalities. For a long IN list, Parquet skips pages only by its range."""
+    if len(numbers) < 2:
+        return F.col("term_hash").isin(numbers)
+    middle = len(numbers) // 2
+    return _has_hash_among(numbers[:middle]) | _has_hash_among(numbers[middle:])
+
+
 def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     """Each phrase's ``steps``: its terms by rising frequency, with offsets from the rarest.
 
@@ -130,7 +158,8 @@ def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     """
     terms = phrases.select("phrase", F.posexplode("terms").alias("place", "term"))
     wanted = broadcast_if_small(terms.select("term").distinct())
-    frequencies = index.postings.groupBy("term").count().join(wanted, "term", "left_semi")
+    counted = index.postings_around(wanted).groupBy("term").count()
+    frequencies = counted.join(wanted, "term", "left_semi")
     ranked = (
         splittable_join(terms, frequencies, "term", "left")
         .groupBy("phrase")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteledger.llm.decontamination import contamination, drop_contaminated
 from siteledger.llm.positional_index import find_phrases, read_index, write_index
-from tests.comparison import rows_of
+from tests.comparison import rows_of, scans_of
 from tests.llm.samples import ODD_TEXTS, prose, table
 
 DOCS, ITEMS = "doc_id bigint, text string", "item_id bigint, text string"
@@ -55,8 +55,9 @@ def corpus(spark, tmp_path_factory):
     return rows, items, docs, read_index(spark, folder)
 
 
-@pytest.mark.parametrize("window_words", [10, 2])
-def test_hits_equal_a_scan_of_every_text(spark, corpus, window_words):
+@pytest.mark.parametrize("window_words, listed_terms", [(10, 128), (10, 0), (2, 128)])
+def test_hits_equal_a_scan_of_every_text(spark, corpus, monkeypatch, window_words, listed_terms):
+    monkeypatch.setattr("siteledger.llm.positional_index._LISTED_TERMS", listed_terms)
     rows, items, _, index = corpus
     benchmark = table(spark, items, ITEMS).withColumn("terms", F.lit("mine"))
     found = Counter()
@@ -92,6 +93,20 @@ def test_proximity_matches_are_the_tightest_around_the_rarest_term(spark, tmp_pa
     )
 
 
+def test_one_phrase_reads_only_the_pages_of_its_own_terms(spark, tmp_path):
+    n_docs, n_words, vocabulary = 2000, 1000, 50_000
+    first = F.col("id") * n_words % vocabulary
+    text = F.concat_ws(" ", F.sequence(first, first + n_words - 1).cast("array<string>"))
+    docs = spark.range(n_docs, numPartitions=1).select("id", text).toDF("doc_id", "text")
+    index, terms = write_index(docs, str(tmp_path / "index")), list(map(str, range(3005, 3017)))
+    asked = table(spark, [(1, terms)], "phrase bigint, terms array<string>")
+    found = find_phrases(index, asked)
+    assert 0 < scans_of(found).rows < n_docs * n_words / 6
+    assert sorted(rows_of(found.join(index.documents, "doc"), "doc_id", "start", "stop")) == [
+        (doc_id, 5, 17) for doc_id in range(3, n_docs, vocabulary // n_words)
+    ]
+
+
 def test_dropping_leaves_the_clean_rows_as_they_were(spark):
     docs = table(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], DOCS)
     hits = [(1, 9, 0), (2, 100, 10), (3, 20, 10), (None, 10, 10)]
