@@ -41,6 +41,9 @@ _NEXT_WORD = re.compile(b"[%b]*[^%b]*.?" % (2 * (_PIECE_ENDS + _BLANKS,)), re.DO
 #: crowded. In ordinary prose that is about a tenth of a group.
 _SAMPLE_BYTES, _CROWDED_IN_SAMPLE = 1 << 15, 500
 
+#: Texts are sampled in blocks of this size, so that no single long one can escape the sample.
+_SAMPLED_BLOCK = 1 << 14
+
 #: Only the heaviest beginnings are split, which bounds their broadcast to 8 MB.
 _MAX_CROWDED = 1 << 20
 
@@ -110,7 +113,7 @@ def _plan_routes(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[in
     """The number of routes, and the sorted hashes of the crowded beginnings."""
     whole = Observation()
     measured = texts.observe(whole, F.sum(F.length("text")).alias("n_bytes"))
-    sample = materialize(measured.sample(min(1.0, _SAMPLE_BYTES / group_bytes), seed=0))
+    sample = materialize(_sampled_blocks(measured, min(1.0, _SAMPLE_BYTES / group_bytes)))
 
     def beginnings(batches):
         for some in _read(batches, max_words):
@@ -134,6 +137,13 @@ def _plan_routes(texts: DataFrame, max_words: int, group_bytes: int) -> tuple[in
     return n_routes, np.sort(heaviest["key"].to_numpy().view(np.uint64))
 
 
+def _sampled_blocks(texts: DataFrame, share: float) -> DataFrame:
+    firsts = F.sequence(F.lit(1), F.length("text"), F.lit(_SAMPLED_BLOCK))
+    drawn = texts.withColumn("first", F.explode(firsts)).sample(share, seed=0)
+    block = F.substring("text", F.col("first"), _SAMPLED_BLOCK)
+    return drawn.select("lang", F.concat(block, F.lit(b"\n")).alias("text"))
+
+
 def _read(batches, max_words: int) -> Iterator[_Text]:
     """Cut a few megabytes of texts at a time into words, language by language."""
     for batch in batches:

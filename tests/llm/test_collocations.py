@@ -72,15 +72,30 @@ def test_counts_are_exact_however_the_suffixes_are_routed(spark, group_bytes):
     assert sorted(rows_of(found)) == counted(rows, 3, 4)
 
 
-def test_a_pair_of_words_that_begins_a_third_of_all_suffixes_is_split(spark, monkeypatch):
-    rows = [("en", " ".join(f"of the x{doc}y{n}" for n in range(200))) for doc in range(100)]
-    routed, map_batches = [], phrase_counts.map_batches
+@pytest.fixture
+def routed(monkeypatch):
+    """The tables that the reading tasks give. The last holds the routed suffixes."""
+    tables, map_batches = [], phrase_counts.map_batches
 
     def watched(*arguments):
-        routed.append(map_batches(*arguments))
-        return routed[-1]
+        tables.append(map_batches(*arguments))
+        return tables[-1]
 
     monkeypatch.setattr(phrase_counts, "map_batches", watched)
+    return tables
+
+
+def test_a_word_that_crowds_one_long_text_is_split_too(spark, routed):
+    n = 600_000
+    docs = table(spark, [("en", " ".join(f"the x{number}" for number in range(n)))], DOCS)
+    found = phrase_counts.frequent_phrases(docs, 30, 4, group_bytes=1 << 19)
+    assert dict(rows_of(found, "phrase", "count")) == {"": 2 * n, "the": n}
+    groups = routed[-1].groupBy("lead", "route").agg(F.sum(F.size("weights")).alias("n"))
+    assert groups.agg(F.max("n")).first()[0] < n / 10
+
+
+def test_a_pair_of_words_that_begins_a_third_of_all_suffixes_is_split(spark, routed):
+    rows = [("en", " ".join(f"of the x{doc}y{n}" for n in range(200))) for doc in range(100)]
     found = phrase_counts.frequent_phrases(table(spark, rows, DOCS), 30, 4, group_bytes=10_000)
     assert sorted(rows_of(found)) == counted(rows, 30, 4)
     groups = routed[-1].groupBy("lead", "route").agg(F.sum(F.size("weights")).alias("n"))
