@@ -6,22 +6,23 @@ starts from the list of each phrase's rarest term and intersects it with the oth
 shifted by their offsets. Every step is a built-in DataFrame operation.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.llm.tasks import text_of
 from siteledger.plans.joins import broadcast_if_small, splittable_join
-from siteledger.plans.scratch import materialize
+from siteledger.plans.scratch import materialize, release
 from siteledger.plans.vocabulary import collect_sorted
 
 #: A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 #: This term closes every text, so its postings are the list of documents with their lengths.
+#: It alone has no hash.
 _END = ""
 
 #: The size of the filter of candidate documents: at most two million words of 64 bits.
@@ -43,14 +44,25 @@ class PositionalIndex:
     documents: DataFrame
 
     def postings_around(self, terms: DataFrame) -> DataFrame:
-        """Postings that include the whole list of each ``term`` in ``terms``.
+        """The whole list of each ``term`` in ``terms``, and of any other with the same hash.
 
-        Files are in the order of ``term_hash``, so a few terms cost only the pages of their lists.
+        Only numbers are compared, so the words of all other postings are never decoded.
         """
-        hashes = collect_sorted(terms.select(_term_hash()).distinct(), _LISTED_TERMS)
-        if hashes is None:
+        hashes = _hashes_of(terms)
+        return splittable_join(self._pages_of(hashes), hashes, "term_hash", "left_semi")
+
+    def frequencies(self, terms: DataFrame) -> DataFrame:
+        """The ``count`` of postings under the ``term_hash`` of each ``term`` that has any."""
+        hashes = _hashes_of(terms)
+        counted = self._pages_of(hashes).groupBy("term_hash").count()
+        return counted.join(hashes, "term_hash", "left_semi")
+
+    def _pages_of(self, hashes: DataFrame) -> DataFrame:
+        """Files are in the order of ``term_hash``, so a few terms cost only their own pages."""
+        listed = collect_sorted(hashes, _LISTED_TERMS)
+        if listed is None:
             return self.postings
-        return self.postings.where(_has_hash_among([number for (number,) in hashes]))
+        return self.postings.where(_has_hash_among([number for (number,) in listed]))
 
 
 def write_index(
@@ -66,11 +78,11 @@ def write_index(
         F.col(doc_id).alias("doc_id"),
         F.col(text).alias("text"),
     )
-    closed = F.array_append(_words_of("text"), _END)
-    postings = rows.select("doc", "doc_id", F.posexplode(closed).alias("position", "word")).select(
+    words = rows.select("doc", "doc_id", F.posexplode(_framed_words("text")).alias("place", "word"))
+    postings = words.where(F.col("place") > 0).select(
         _term_of(F.col("word")).alias("term"),
         "doc",
-        "position",
+        (F.col("place") - 1).alias("position"),
         F.when(F.col("word") == _END, F.col("doc_id")).alias("doc_id"),
     )
     # Ordering by one number allows a radix sort, and still brings each term's postings together.
@@ -84,14 +96,14 @@ def read_index(spark: SparkSession, folder: str) -> PositionalIndex:
     stored = spark.read.parquet(folder)
     ends = stored.where(F.col("term") == _END)
     return PositionalIndex(
-        postings=stored.where(F.col("term") != _END).drop("doc_id"),
+        postings=stored.where(F.isnotnull("term_hash")).drop("doc_id"),
         documents=ends.select("doc", "doc_id", F.col("position").cast("bigint").alias("n_words")),
     )
 
 
 def terms_of(text: Column | str) -> Column:
     """The words of a text as the index spells them, with A-Z alone in lower case."""
-    return F.transform(_words_of(text), _term_of)
+    return F.transform(F.array_remove(_framed_words(text), _END), _term_of)
 
 
 def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -101,46 +113,56 @@ def find_phrases(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> D
     terms in order, with at most ``slop`` other words among them. With slop, each place of the
     phrase's rarest term gives its tightest occurrence. A phrase without terms occurs nowhere.
 
-    The two rarest lists are intersected first. The long lists of the common terms are then read
-    only for the documents that are still in the running. Lists meet on document and position, so
-    neither a frequent term nor a much copied passage gathers in one task.
+    The two rarest lists are fetched in one scan and intersected first. The long lists of the common
+    terms are then read only for the documents that are still in the running. Hashes choose what is
+    read and which term counts as the rarest, but a match compares the words. Lists meet on document
+    and position, so neither a frequent term nor a much copied passage gathers in one task.
     """
     if slop < 0:
         raise ValueError("slop must not be negative")
     plans = materialize(_rarest_first(index, phrases))
     steps = F.col("steps")
     rarest = broadcast_if_small(plans.select("phrase", steps[0]["term"].alias("term")))
-    anchors = splittable_join(index.postings_around(rarest), rarest, "term").select(
+    second = plans.select("phrase", F.inline(F.array(F.coalesce(F.get(steps, 1), steps[0]))))
+    first_two = plans.select(F.inline(F.slice(steps, 1, 2)))
+    rare = replace(index, postings=materialize(index.postings_around(first_two)))
+    anchors = splittable_join(rare.postings, rarest, "term").select(
         "phrase", "doc", F.col("position").alias("anchor")
     )
-
-    second = plans.select("phrase", F.inline(F.array(F.coalesce(F.get(steps, 1), steps[0]))))
-    survivors = _in_place(index.postings_around(second), anchors, second, slop).select(*_CANDIDATE)
+    survivors = _in_place(rare.postings_around(second), anchors, second, slop).select(*_CANDIDATE)
     survivors = materialize(survivors.distinct() if slop else survivors)
+    release(rare.postings)
 
     all_steps = plans.select("phrase", F.inline(steps))
-    postings = _near_candidates(index.postings_around(all_steps), survivors)
-    found = _in_place(postings, survivors, all_steps, slop)
+    running = replace(index, postings=_near_candidates(index.postings, survivors))
+    found = _in_place(running.postings_around(all_steps), survivors, all_steps, slop)
     extents = plans.select(
         "phrase", (-F.array_min("steps.offset")).alias("left"), F.array_max("steps.offset")
     ).toDF("phrase", "left", "right")
     return _whole_occurrences(found, broadcast_if_small(extents), slop)
 
 
-def _words_of(text: Column | str) -> Column:
-    return F.regexp_extract_all(text_of(text), F.lit(_WORD), 0)
+def _framed_words(text: Column | str) -> Column:
+    """The words of a text, with an empty one before and after them."""
+    return F.split(F.concat(F.lit(" "), text_of(text), F.lit(" ")), _BETWEEN_WORDS)
 
 
 def _term_of(word: Column) -> Column:
     """``lower`` is much the faster, but would also change letters beyond ASCII."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(
-        F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return (
+        F.when(is_ascii, F.lower(word))
+        .when(word.rlike("[A-Z]"), F.translate(word, _CAPITALS, _CAPITALS.lower()))
+        .otherwise(word)
     )
 
 
 def _term_hash() -> Column:
-    return F.hash("term").alias("term_hash")
+    return F.when(F.col("term") != _END, F.hash("term")).alias("term_hash")
+
+
+def _hashes_of(terms: DataFrame) -> DataFrame:
+    return broadcast_if_small(terms.select(_term_hash()).dropna().distinct())
 
 
 def _has_hash_among(numbers: list[int]) -> Column:
@@ -154,14 +176,12 @@ def _has_hash_among(numbers: list[int]) -> Column:
 def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> DataFrame:
     """Each phrase's ``steps``: its terms by rising frequency, with offsets from the rarest.
 
-    A phrase with a term that the corpus lacks is left out.
+    A phrase with a term whose hash the corpus lacks is left out.
     """
     terms = phrases.select("phrase", F.posexplode("terms").alias("place", "term"))
-    wanted = broadcast_if_small(terms.select("term").distinct())
-    counted = index.postings_around(wanted).groupBy("term").count()
-    frequencies = counted.join(wanted, "term", "left_semi")
+    hashed = terms.select("*", _term_hash())
     ranked = (
-        splittable_join(terms, frequencies, "term", "left")
+        splittable_join(hashed, index.frequencies(terms), "term_hash", "left")
         .groupBy("phrase")
         .agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("ranked"))
     )
@@ -197,9 +217,11 @@ def _in_place(postings: DataFrame, candidates: DataFrame, steps: DataFrame, slop
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(slop))))
         .withColumn("position", position)
     )
-    terms = broadcast_if_small(steps.select("term").distinct())
-    lists = splittable_join(postings, terms, "term", "left_semi")
-    return expected.join(lists.hint("merge"), ["doc", "position", "term"], "left_semi")
+    # Plain equality would put a null check into the scan, and with it the decoding of every word.
+    keys = ["doc", "position", "term"]
+    lists = postings.select(*[F.col(key).alias(f"listed_{key}") for key in keys])
+    meet = [F.col(key).eqNullSafe(F.col(f"listed_{key}")) for key in keys]
+    return expected.join(lists.hint("merge"), meet, "left_semi")
 
 
 def _whole_occurrences(found: DataFrame, extents: DataFrame, slop: int) -> DataFrame:

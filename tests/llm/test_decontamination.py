@@ -107,6 +107,20 @@ def test_one_phrase_reads_only_the_pages_of_its_own_terms(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("listed_terms", [128, 0])
+def test_words_with_one_hash_are_told_apart(spark, tmp_path, monkeypatch, listed_terms):
+    monkeypatch.setattr("siteledger.llm.positional_index._LISTED_TERMS", listed_terms)
+    words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    clashes = words.groupBy(F.hash("word")).agg(F.collect_list("word").alias("words"))
+    one, other = clashes.where(F.size("words") == 2).first().words
+    texts = [f"a {one} b c", f"a {other} b c", one, f"x y {other}"]
+    index = write_index(table(spark, list(enumerate(texts)), DOCS), str(tmp_path / "index"))
+    phrases = [(1, ["a", one, "b"]), (2, [other]), (3, ["x", "y", one]), (4, ["c", ""])]
+    found = find_phrases(index, table(spark, phrases, "phrase bigint, terms array<string>"))
+    places = rows_of(found.join(index.documents, "doc"), "phrase", "doc_id", "start")
+    assert sorted(places) == [(1, 0, 0), (2, 1, 1), (2, 3, 2)]
+
+
 def test_dropping_leaves_the_clean_rows_as_they_were(spark):
     docs = table(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], DOCS)
     hits = [(1, 9, 0), (2, 100, 10), (3, 20, 10), (None, 10, 10)]
