@@ -111,6 +111,7 @@ def search_sheets(
     resources: Sequence[str],
     level: str,
     both: bool,
+    start: datetime.date,
     **sizes: int,
 ) -> None:
     """Save one sheet for each page of listed sites, or of those found by ids or by names."""
@@ -118,7 +119,7 @@ def search_sheets(
         raise SystemExit("Give either sites, or work and resource ids, or work and resource names")
     if both and not (works and resources):
         raise SystemExit("--both needs --works and --resources")
-    history = SiteHistory.from_parquet(spark, data, views)
+    history = SiteHistory.from_parquet(spark, data, views).since(start)
     if sites:
         pivots = history.schedules_of(sites, **sizes)
     elif works or resources:
@@ -233,7 +234,7 @@ _COMMANDS = {
     export_pages: ["--data", "--out", "--page-size", "--instalments"],
     search_sheets: [
         *("--data", "--views", "--out", "--sites", "--work-ids", "--resource-ids", "--works"),
-        *("--resources", "--level", "--both", "--page-size", "--batch-size"),
+        *("--resources", "--level", "--both", "--start", "--page-size", "--batch-size"),
     ],
     pull_sheets: [
         *("--data", "--views", "--out", "--pull", "--resources", "--level", "--log", "--validated")

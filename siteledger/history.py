@@ -3,7 +3,7 @@
 import datetime
 import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from siteledger.sources.tables import Tables
 from siteledger.warehouse.facts import SiteFacts
 from siteledger.warehouse.pull_index import PullIndex
 from siteledger.warehouse.site_index import SiteIndex
-from siteledger.warehouse.table_functions import indexed_functions
+from siteledger.warehouse.table_functions import warehouse_functions
 from siteledger.warehouse.upkeep import Warehouse
 
 #: On plain tables, the ids of up to this many found sites are passed to the scans.
@@ -86,6 +86,13 @@ class SiteHistory:
             pull_index=stored.pulls if stored.pulls.exists() else None,
         )
 
+    def since(self, start: datetime.date) -> Self:
+        """This history, with schedules that begin on ``start``. A warehouse skips earlier periods.
+
+        Searches still find a site by any of its reports, and pulls still match any day.
+        """
+        return replace(self, start=start)
+
     def schedules_of(
         self, object_ids: Sequence[int], page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1
     ) -> Pivots:
@@ -96,7 +103,7 @@ class SiteHistory:
         if batch_size != 1:
             batches = batching.listed_batches(self.tables.spark, object_ids, batch_size)
         if self.facts:
-            views = self.facts.views_of(object_ids)
+            views = self.facts.views_of(object_ids, self.start)
         else:
             views = (of_sites(view, object_ids) for view in self.tables.fact_views())
         return schedules(*views, batches, page_size, self.start)
@@ -104,7 +111,8 @@ class SiteHistory:
     def all_schedules(self, page_size: int = DEFAULT_PAGE_SIZE, batch_size: int = 1) -> Pivots:
         """The schedules of every registered site."""
         sites = self.tables.building_objects.select("id").toDF("object_id")
-        return self._schedules(self.tables.fact_views(), sites, page_size, batch_size)
+        views = self.facts.views(self.start) if self.facts else self.tables.fact_views()
+        return self._schedules(views, sites, page_size, batch_size)
 
     def search_by_ids(
         self,
@@ -164,7 +172,7 @@ class SiteHistory:
         A resource row appears on its own date. With ``anchored``, each exact day instead shows
         the mean of the rows on or after it.
         """
-        inputs = self._pulled(work_pulls, resources, level, log_path)
+        inputs = self._pulled(work_pulls, resources, level, log_path, later_resources=True)
         build = pulls.anchored_pull_schedules if anchored else pulls.pull_schedules
         return build(*inputs, separate_sites)
 
@@ -180,7 +188,7 @@ class SiteHistory:
         These are the exact days on which every work of the pull advanced and nothing else added to
         the total. The arguments are those of `pull_schedules`.
         """
-        inputs = self._pulled(work_pulls, resources, Level(level), log_path)
+        inputs = self._pulled(work_pulls, resources, Level(level), log_path, later_resources=False)
         totals = validation.validated_totals(*inputs)
         return Pivots(totals.withColumnRenamed("total", "fraction"), ["pull_id"])
 
@@ -229,9 +237,10 @@ class SiteHistory:
 
         It may call the table functions ``exact_days(works, level)``, ``schedule_cells(site)``,
         ``work_cells(level)`` and ``sites_reporting(item, level)``, also in LATERAL joins. On a
-        warehouse, the first and the last read only its indexes.
+        warehouse, the first and the last read only its indexes. One constant site or date, as an
+        argument or in a WHERE clause on a view, reads only its own shard or period.
         """
-        functions = indexed_functions(self.site_index, self.pull_index)
+        functions = warehouse_functions(self.facts, self.site_index, self.pull_index)
         return run_select(self.tables, statement, parameters, self.start, functions)
 
     def _pull_table(
@@ -251,8 +260,10 @@ class SiteHistory:
         sites, n_sites = materialize_counted(sites)
         if n_sites == 0:
             warnings.warn("No site matches the search", NoSitesFound, stacklevel=3)
-        views = self._views_for(sites)
-        if not self.facts and n_sites <= _LISTED_SITES:
+        views = self.tables.fact_views()
+        if self.facts:
+            views = self.facts.views_around(sites, self.start)
+        elif n_sites <= _LISTED_SITES:
             # There are no shards to prune, but ids let files and databases skip what they can.
             object_ids = [site.object_id for site in sites.collect()]
             views = [of_sites(view, object_ids) for view in views]
@@ -265,15 +276,13 @@ class SiteHistory:
             sites = batching.site_batches(sites, batch_size)
         return schedules(*views, sites, page_size, self.start)
 
-    def _views_for(self, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return self.facts.views_around(sites) if self.facts else self.tables.fact_views()
-
     def _pulled(
         self,
         work_pulls: DataFrame | Sequence[Sequence[str]],
         resources: Sequence[str],
         level: AnyLevel,
         log_path: str | None,
+        later_resources: bool,
     ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Both views, the table of pulls and their stored exact days. The misses are logged."""
         if isinstance(work_pulls, DataFrame):
@@ -290,7 +299,10 @@ class SiteHistory:
             days = materialize(pulls.exact_days(self.tables.works_names_mv, table, levels))
         if log_path is not None:
             log_misses(pulls.unmatched(table, days), log_path)
-        work_view, resource_view = self._views_for(days)
+        if self.facts:
+            work_view, resource_view = self.facts.views_around_days(days, later_resources)
+        else:
+            work_view, resource_view = self.tables.fact_views()
         if len(resources) > 0:
             # The same list holds for all pulls, so it can already filter the scan.
             resource_view = named(resource_view, resources)

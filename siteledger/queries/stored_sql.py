@@ -11,7 +11,7 @@ from siteledger.queries.shared_sql import (
     LINE,
     site_cells,
 )
-from siteledger.queries.stored import DELIVERY_DAY
+from siteledger.queries.stored import DELIVERY_DAY, RECENT_START
 
 
 def _after_refresh(statement: str) -> str:
@@ -66,6 +66,12 @@ REFRESHED_PULL_SCHEDULES = _after_refresh(PULL_SCHEDULES)
 
 REFRESHED_COVERING_DAYS = _after_refresh(DAYS_COVERING_PULL)
 
+RECENT_SCHEDULES = _after_refresh(
+    f"""
+    FROM ({site_cells(f"date >= DATE '{RECENT_START}'")})
+    SEMI JOIN building_objects ON id = object_id"""
+)
+
 SITE_PLACES = f"""
     WITH sizes AS (
         SELECT object_id, count(*) AS n, count(*) FILTER (is_work) AS work_rows,

@@ -1,12 +1,14 @@
 """Both fact views stored by site and period, read by site and rewritten only where days change."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteledger.functions.arrays import constant_array
 from siteledger.model import DAY, FACT_COLUMNS, Level
-from siteledger.operators.facts import both_views, day_sets, of_sites
+from siteledger.operators.facts import both_views, day_sets, of_sites, since, tagged
 from siteledger.plans.scratch import materialize, scratch_scope
 from siteledger.warehouse.layout import Layout
 from siteledger.warehouse.partitions import STORED_SCHEMA, FactPartitions, partition_path
@@ -33,15 +35,25 @@ class SiteFacts:
         layout = layout or Layout.fitting(rows)
         self.partitions.write(layout.placed(rows), layout, full=True)
 
-    def views(self) -> tuple[DataFrame, DataFrame]:
-        """The whole work view and resource view."""
-        return _as_views(self._rows())
+    def views(self, start: datetime.date | None = None) -> tuple[DataFrame, DataFrame]:
+        """The work view and resource view.
 
-    def views_of(self, object_ids: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+        A caller's own filter for one ``object_id`` or one ``date`` reads only that shard or period.
+        Here and in the next two methods, a ``start`` leaves out the rows that are not dated then or
+        later, and earlier periods are not opened.
+        """
+        rows = self._rows().where(self.partitions.layout().is_in_place())
+        return _as_views(self._since(rows, start))
+
+    def views_of(
+        self, object_ids: Sequence[int], start: datetime.date | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The views of the listed sites. Only their buckets' files are opened."""
-        return _as_views(self._rows_of(object_ids))
+        return _as_views(self._since(self._rows_of(object_ids), start))
 
-    def views_around(self, sites: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def views_around(
+        self, sites: DataFrame, start: datetime.date | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """The views of the shards that hold the ``object_id`` values of ``sites``.
 
         Dynamic partition pruning skips all other shards, so no id is collected. The caller's own
@@ -50,7 +62,22 @@ class SiteFacts:
         layout = self.partitions.layout()
         # The layout bounds this broadcast. Spark prunes only by a side that has a filter.
         shards = F.broadcast(_shards_of(sites, layout).where(F.col("shard") < layout.shards))
-        return _as_views(self._rows().join(shards, "shard", "left_semi"))
+        return _as_views(self._since(self._rows(), start).join(shards, "shard", "left_semi"))
+
+    def views_around_days(
+        self, days: DataFrame, later_resources: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The views of the partitions that hold each ``object_id`` and ``date`` of ``days``.
+
+        So a few days of a large site cost their own periods rather than the site's whole history.
+        With ``later_resources``, the resource view runs on from each shard's first such period.
+        """
+        placed = self.partitions.layout().placed(days.select(*DAY))
+        if not later_resources:
+            return _as_views(self._rows_in(_partitions_of(both_views(placed, placed))))
+        works, _ = _as_views(self._rows_in(_partitions_of(tagged(placed, True))))
+        _, resources = _as_views(self._rows().where(_from_first_periods(placed)))
+        return works, resources
 
     def day_sets(self, levels: Sequence[Level] = tuple(Level)) -> DataFrame:
         """The `day_sets` of the work view.
@@ -137,6 +164,12 @@ class SiteFacts:
     def _rows_in(self, partitions: Sequence[str]) -> DataFrame:
         return self._rows().where(partition_path().isin(partitions))
 
+    def _since(self, rows: DataFrame, start: datetime.date | None) -> DataFrame:
+        if start is None:
+            return rows
+        first_period = self.partitions.layout().period_of(F.lit(start))
+        return since(rows.where(F.col("period") >= first_period), start)
+
 
 def _as_views(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_work = F.col("is_work")
@@ -152,6 +185,14 @@ def _partitions_of(placed: DataFrame) -> list[str]:
     return [name for (name,) in placed.select(partition_path()).distinct().collect()]
 
 
+def _from_first_periods(placed: DataFrame) -> Column:
+    """Whether a partition is in a shard of ``placed``, and no earlier than its first row there."""
+    period = F.unix_date("period")
+    firsts = dict(placed.groupBy("shard").agg(F.min(period)).collect())
+    shards, periods = (constant_array(part, "int") for part in (firsts, firsts.values()))
+    return period >= F.try_element_at(F.map_from_arrays(shards, periods), F.col("shard"))
+
+
 def _differences(replaced: DataFrame, fresh: DataFrame) -> DataFrame:
     """Count both kinds of row on each fresh day. Equal rows cancel out in a sum of their hashes."""
     values = [*FACT_COLUMNS, "delivery"]

@@ -88,12 +88,24 @@ class Layout:
         own = -F.array_position(constant_array(self.large_sites, "bigint"), site.cast("bigint"))
         return F.when(site.isin(list(self.large_sites)), own.cast("int")).otherwise(hashed)
 
+    def period_of(self, date: Column) -> Column:
+        """The first day of a date's period."""
+        return F.trunc(date, self.period)
+
     def placed(self, rows: DataFrame) -> DataFrame:
         """Add the ``period`` and ``shard`` of each row. An undated row has a null period."""
         return rows.withColumns(
-            {"period": F.trunc("date", self.period), "shard": self.shard_of(F.col("object_id"))}
+            {"period": self.period_of(F.col("date")), "shard": self.shard_of(F.col("object_id"))}
         )
 
+    def is_in_place(self) -> Column:
+        """What holds for every stored row: it lies in its site's shard and its date's period.
+
+        Beside a filter such as ``object_id = 12``, Spark folds this into a partition filter.
+        """
+        in_shard = F.col("shard") == self.shard_of(F.col("object_id"))
+        return in_shard & F.col("period").eqNullSafe(self.period_of(F.col("date")))
+
 
 def _site_sizes(rows: DataFrame) -> tuple[DataFrame, int]:
     sizes, whole = materialize_measured(rows.groupBy("object_id").count(), n=F.sum("count"))

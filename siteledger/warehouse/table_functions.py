@@ -1,13 +1,25 @@
-"""The SQL table functions as a warehouse answers them: from its indexes, with the same results."""
+"""The SQL table functions as a warehouse answers them: the same results for less reading."""
 
+import datetime
+
+from pyspark.sql import DataFrame
+
+from siteledger.model import FACT_VIEWS
 from siteledger.operators.table_functions import ASKED_WORKS, TABLE_FUNCTIONS, TableFunction
+from siteledger.sources.tables import Tables
+from siteledger.warehouse.facts import SiteFacts
 from siteledger.warehouse.pull_index import PullIndex, filed_under
 from siteledger.warehouse.site_index import SiteIndex
 
 
-def indexed_functions(sites: SiteIndex | None, pulls: PullIndex | None) -> dict[str, TableFunction]:
-    """All table functions, of which each that a given index can answer reads that index alone."""
+def warehouse_functions(
+    facts: SiteFacts | None, sites: SiteIndex | None, pulls: PullIndex | None
+) -> dict[str, TableFunction]:
+    """All table functions, of which each that a given part can answer reads that part alone."""
     functions = dict(TABLE_FUNCTIONS)
+    if facts:
+        for name in ("schedule_cells", "work_cells"):
+            functions[name] = _without_earlier_periods(functions[name], facts)
     if sites:
         functions["sites_reporting"] = functions["sites_reporting"]._replace(
             source=lambda tables, start: sites.reported_names()
@@ -19,3 +31,11 @@ def indexed_functions(sites: SiteIndex | None, pulls: PullIndex | None) -> dict[
             condition=f"{plain.condition} AND {filed_under('level', ASKED_WORKS)}",
         )
     return functions
+
+
+def _without_earlier_periods(function: TableFunction, facts: SiteFacts) -> TableFunction:
+    def source(tables: Tables, start: datetime.date) -> DataFrame:
+        views = dict(zip(FACT_VIEWS, facts.views(start)))
+        return function.source(tables.with_frames(**views), start)
+
+    return function._replace(source=source)

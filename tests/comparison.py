@@ -42,12 +42,12 @@ class Scans(NamedTuple):
     partitions: int
 
 
-def scans_of(frame: DataFrame) -> Scans:
-    """Run a query and add up the metrics of its file scans."""
+def scans_of(frame: DataFrame, catalog_only: bool = False) -> Scans:
+    """Run a query and add up the metrics of its file scans, or of those of catalog tables."""
 
     def scans(node):
         kind = node.getClass().getSimpleName()
-        if kind == "FileSourceScanExec":
+        if kind == "FileSourceScanExec" and (node.tableIdentifier().nonEmpty() or not catalog_only):
             metrics = map(node.metrics().get, ("numOutputRows", "numFiles", "numPartitions"))
             yield [metric.get().value() if metric.isDefined() else 0 for metric in metrics]
         elif kind == "AdaptiveSparkPlanExec":
