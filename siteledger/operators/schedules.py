@@ -25,8 +25,8 @@ def schedule_rows(
     batch share one work range and one run of pages. The rows carry ``is_work`` and their
     `schedule_labels`. Repeated and incomplete rows are kept, and count towards ranges and pages.
 
-    Sites, batches and pages are settled on daily counts. The full rows then pass through a single
-    join with date intervals, which both selects and labels them.
+    Sites, batches and pages are settled at once, on daily counts. The full rows then pass through a
+    single join with date intervals, which both selects and labels them.
     """
     labels = schedule_labels(sites, page_size)
     works, resources = since(works, start), since(resources, start)
@@ -38,7 +38,7 @@ def schedule_rows(
     else:
         chosen = days if sites is None else days.join(sites, "object_id", "left_semi")
         intervals = pages_of_days(chosen, page_size)
-    labelled = interval_join(both_views(works, resources), intervals, "object_id")
+    labelled = interval_join(both_views(works, resources), intervals, "object_id", measure=True)
     return labelled if "page" in labels else labelled.drop("page")
 
 

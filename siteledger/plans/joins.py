@@ -49,12 +49,17 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def interval_join(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+def interval_join(
+    rows: DataFrame, intervals: DataFrame, key: str, measure: bool = False
+) -> DataFrame:
     """Pair each row with the intervals of its ``key`` that contain its ``date``.
 
     ``intervals`` carries the inclusive bounds ``from_date`` and ``to_date``, which are left out
     of the result. Joining on the key and a block of days spreads a hot key over its blocks and
     compares a row only with the intervals near it.
+
+    Spark takes derived intervals for huge, so it would shuffle the rows, or even broadcast them
+    to a single task. With ``measure`` the intervals are computed now, and broadcast if small.
     """
     first = _block("from_date")
     last = F.least(_block("to_date"), first + _BLOCK_CYCLE - 1)
@@ -65,7 +70,7 @@ def interval_join(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     )
     return (
         rows.withColumn("_block", F.pmod(_block("date"), F.lit(_BLOCK_CYCLE)))
-        .join(blocks, [key, "_block"])
+        .join(broadcast_if_small(blocks) if measure else blocks, [key, "_block"])
         .where(F.col("date").between(F.col("from_date"), F.col("to_date")))
         .drop("_block", "from_date", "to_date")
     )
