@@ -63,6 +63,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def pages_in_plan(monkeypatch):
+    """Leave a schedule's pages unstored, so that its plan also shows the scan behind them."""
+    monkeypatch.setattr("siteledger.plans.joins.broadcast_if_small", lambda pages: pages)
+
+
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for the length of a block."""

@@ -68,6 +68,7 @@ def rows_read(histories, ask):
         (lambda recent: recent.select("FROM work_cells()"), MONTH),
     ],
 )
+@pytest.mark.usefixtures("pages_in_plan")
 def test_a_start_date_skips_earlier_periods(histories, ask, month_rows):
     # Two months, of the works for their dates and then of both views for their cells.
     assert rows_read(histories, lambda whole: ask(whole.since(MID_NOVEMBER))) <= 2 * 3 * month_rows

@@ -173,6 +173,7 @@ def test_listed_sites_filter_every_scan(spark, sample_dir):
     assert len(filters) == 3 and all("In(object_id, [2,4])" in line for line in filters)
 
 
+@pytest.mark.usefixtures("pages_in_plan")
 def test_a_few_found_sites_filter_every_scan_of_plain_views(spark, sample_dir):
     cells = SiteHistory.from_parquet(spark, sample_dir).search_by_names(TYPICAL_WORKS).cells
     filters = re.findall(r"Location:.*_names_mv.*\nPushedFilters: (.*)", plan_of(cells))

@@ -66,6 +66,7 @@ def test_the_layout_sets_a_large_site_apart(sample):
             Layout(**wrong)
 
 
+@pytest.mark.usefixtures("pages_in_plan")
 def test_four_sites_open_only_their_own_buckets(sample):
     plain, stored, folder = sample
     sites = [12, 14, 15, 16]
@@ -92,6 +93,7 @@ def test_buckets_form_their_day_sets_without_a_shuffle(sample):
     assert_same_rows(rows_of(sets), rows_of(day_sets(plain.tables.works_names_mv)))
 
 
+@pytest.mark.usefixtures("pages_in_plan")
 def test_a_search_that_finds_five_small_sites_reads_under_a_tenth_of_the_rows(sample, settings):
     plain, stored, folder = sample
     entries = selection.reported_entries(plain.tables).where("catalogue = 'granulary_name'")
