@@ -159,8 +159,9 @@ def near_links(distinct: DataFrame, max_distance: int = 3, slice_size: int = 102
     keyed = map_batches(prints, with_keys, "key bigint, fingerprint bigint")
     shared = keyed.groupBy("key").count().where(F.col("count") > 1)
     number = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / slice_size))
+    # Spark takes the keys to be no larger than their fingerprints, and would broadcast them all.
     packed = materialize(
-        splittable_join(keyed, shared, "key")
+        splittable_join(keyed, shared.hint("merge"), "key")
         .groupBy("key", number.alias("slice"))
         .agg(F.collect_list("fingerprint").alias("left"))
     )

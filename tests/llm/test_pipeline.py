@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from siteledger.llm.queries import BYTE_TOKENIZER
 from siteledger.plans.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.llm.samples import ODD_TEXTS, library_ids, library_tokenizer, prose, table
 
 DOCS = "doc_id bigint, text string, source string"
@@ -53,3 +53,18 @@ def test_every_decision_takes_effect(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))) == []
+
+
+def test_removing_near_duplicates_does_not_broadcast_the_fingerprint_keys(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(frame):
+        plans.append(plan_of(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr("siteledger.llm.simhash.materialize", noting_the_plan)
+    docs = table(spark, [(1, "a b c", "x"), (2, "a b c", "x"), (3, "d e f", "x")], DOCS)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert sorted(rows_of(kept, "doc_id")) == [(1,), (3,)]
+    (packing,) = [plan for plan in plans if "with_keys" in plan]
+    assert "Broadcast" not in packing
