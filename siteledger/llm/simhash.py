@@ -165,9 +165,9 @@ def near_links(distinct: DataFrame, max_distance: int = 3, slice_size: int = 102
         .groupBy("key", number.alias("slice"))
         .agg(F.collect_list("fingerprint").alias("left"))
     )
-    tiles = splittable_join(packed, packed.toDF("key", "facing", "right"), "key").where(
-        F.col("slice") <= F.col("facing")
-    )
+    # A fingerprint recurs under many keys, so the slices are far larger than their files.
+    facing = packed.toDF("key", "facing", "right").hint("merge")
+    tiles = splittable_join(packed, facing, "key").where(F.col("slice") <= F.col("facing"))
     dealt = spread(tiles, "key", "slice", "facing").select("left", "right")
     return map_batches(dealt, verify, "one bigint, other bigint")
 

@@ -107,3 +107,9 @@ def test_no_text_is_shuffled_to_drop_a_few_copies(spark):
     assert ") Exchange" not in plan_of(result)
     assert sorted(rows_of(result)) == [(1, "A B C"), (3, "x y z")]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_slices_of_fingerprints_are_not_broadcast_however_small_their_files(spark):
+    links = near_links(table(spark, [(0,), (7,), (-1,)], "fingerprint bigint"))
+    assert {tuple(link) for link in links.collect()} == {(7, 0)}
+    assert "Broadcast" not in plan_of(links)
