@@ -9,7 +9,11 @@ from siteledger.model import DAY, HISTORY_START, NO_LIMIT, PIVOT_KEYS
 from siteledger.operators.batching import pages_of_days, work_ranges
 from siteledger.operators.facts import both_views, mean_cells, since
 from siteledger.operators.pivot import Pivots
-from siteledger.plans.joins import interval_join, splittable_join
+from siteledger.plans.joins import broadcast_if_small, interval_join, splittable_join
+from siteledger.plans.scratch import materialize_counted
+
+#: Up to this many sites each get a copy of their batch's pages, which saves the rows a join.
+_FEW_SITES = 5000
 
 
 def schedule_rows(
@@ -26,20 +30,27 @@ def schedule_rows(
     `schedule_labels`. Repeated and incomplete rows are kept, and count towards ranges and pages.
 
     Sites, batches and pages are settled at once, on daily counts. The full rows then pass through a
-    single join with date intervals, which both selects and labels them.
+    single join with date intervals, which both selects and labels them. The rows of many batched
+    sites look up their batch first, so that its pages are not repeated for every site.
     """
     labels = schedule_labels(sites, page_size)
     works, resources = since(works, start), since(resources, start)
     if sites is None and page_size == NO_LIMIT:
         return both_views(works, interval_join(resources, work_ranges(works), "object_id"))
     days = works.groupBy(*DAY).agg(F.count("*").alias("n_rows"))
+    rows, key = both_views(works, resources), "object_id"
     if "batch_id" in labels:
-        intervals = _batch_pages(days, sites.select("object_id", "batch_id"), page_size)
+        batches, n_sites = materialize_counted(sites.select("object_id", "batch_id"))
+        intervals = pages_of_days(days.join(batches, "object_id"), page_size, "batch_id")
+        if n_sites <= _FEW_SITES:
+            intervals = splittable_join(batches, intervals, "batch_id")
+        else:
+            rows, key = rows.join(broadcast_if_small(batches), "object_id"), "batch_id"
     else:
         chosen = days if sites is None else days.join(sites, "object_id", "left_semi")
         intervals = pages_of_days(chosen, page_size)
-    labelled = interval_join(both_views(works, resources), intervals, "object_id", measure=True)
-    return labelled if "page" in labels else labelled.drop("page")
+    labelled = interval_join(rows, intervals, key, measure=True)
+    return labelled.select(*dict.fromkeys(["object_id", *rows.columns, *labels]))
 
 
 def schedule_labels(sites: DataFrame | None, page_size: int) -> tuple[str, ...]:
@@ -70,9 +81,3 @@ def page_summary(paged_rows: DataFrame) -> DataFrame:
         F.count_if("is_work").alias("work_rows"),
         F.count_if(~F.col("is_work")).alias("resource_rows"),
     )
-
-
-def _batch_pages(days: DataFrame, batches: DataFrame, page_size: int) -> DataFrame:
-    """Each site with the pages of its batch, whose number the calendar bounds."""
-    pages = pages_of_days(days.join(batches, "object_id"), page_size, "batch_id")
-    return splittable_join(batches, pages, "batch_id")

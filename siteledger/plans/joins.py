@@ -14,6 +14,9 @@ from siteledger.plans.scratch import materialize_measured
 #: Dates are matched to intervals within blocks of ``2 ** _BLOCK_BITS`` days.
 _BLOCK_BITS = 5
 
+#: Intervals that are to be broadcast get longer blocks, so that few of them need a second row.
+_MEASURED_BLOCK_BITS = 8
+
 #: Block numbers repeat after this many, so that an interval from a placeholder date stays cheap.
 _BLOCK_CYCLE = 32
 
@@ -61,15 +64,16 @@ def interval_join(
     Spark takes derived intervals for huge, so it would shuffle the rows, or even broadcast them
     to a single task. With ``measure`` the intervals are computed now, and broadcast if small.
     """
-    first = _block("from_date")
-    last = F.least(_block("to_date"), first + _BLOCK_CYCLE - 1)
+    bits = _MEASURED_BLOCK_BITS if measure else _BLOCK_BITS
+    first = _block("from_date", bits)
+    last = F.least(_block("to_date", bits), first + _BLOCK_CYCLE - 1)
     blocks = (
         intervals.where(F.col("from_date") <= F.col("to_date"))
         .withColumn("_block", F.explode(F.sequence(first, last)))
         .withColumn("_block", F.pmod("_block", F.lit(_BLOCK_CYCLE)))
     )
     return (
-        rows.withColumn("_block", F.pmod(_block("date"), F.lit(_BLOCK_CYCLE)))
+        rows.withColumn("_block", F.pmod(_block("date", bits), F.lit(_BLOCK_CYCLE)))
         .join(broadcast_if_small(blocks) if measure else blocks, [key, "_block"])
         .where(F.col("date").between(F.col("from_date"), F.col("to_date")))
         .drop("_block", "from_date", "to_date")
@@ -80,11 +84,12 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = 64 << 20) -> DataFrame
     """Store ``table``, and mark it for broadcast only if its measured text fits ``max_bytes``.
 
     For a lookup table whose join multiplies the other side, which must then keep its partitions.
-    A larger table is returned unmarked and joined by shuffle.
+    A larger table is marked for a shuffle. Left to itself, Spark would go by the compressed files,
+    which may be a hundred times smaller, and broadcast it all the same.
     """
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     stored, measured = materialize_measured(table, size=size)
-    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored
+    return F.broadcast(stored) if (measured["size"] or 0) <= max_bytes else stored.hint("merge")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -96,5 +101,5 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(width, *keys)
 
 
-def _block(date: str) -> Column:
-    return F.shiftright(F.unix_date(date), _BLOCK_BITS)
+def _block(date: str, bits: int) -> Column:
+    return F.shiftright(F.unix_date(date), bits)

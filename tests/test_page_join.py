@@ -20,3 +20,19 @@ def test_pages_are_broadcast_only_while_they_are_few(spark, messy_dir, settings,
         assert "Broadcast" not in plan_of(many)
         assert_same_rows(rows_of(many), expected := rows_of(few))
     assert expected
+
+
+def test_a_table_over_the_limit_is_not_broadcast_for_having_small_files(spark):
+    lookup = joins.broadcast_if_small(spark.range(1000), max_bytes=100)
+    joined = spark.range(0, 10**7, 500).join(lookup, "id")
+    assert sorted(joined.collect()) == [(0,), (500,)]
+    assert "Broadcast" not in plan_of(joined)
+
+
+def test_many_sites_meet_the_pages_of_their_batch_without_copies(spark, messy_dir, monkeypatch):
+    history = SiteHistory.from_parquet(spark, messy_dir)
+    by_site = history.all_schedules(page_size=20, batch_size=3).cells
+    monkeypatch.setattr("siteledger.operators.schedules._FEW_SITES", 2)
+    by_batch = history.all_schedules(page_size=20, batch_size=3).cells
+    assert re.search(r"Right keys \[2\]: \[batch_id#\w+, _block", plan_of(by_batch))
+    assert_same_rows(rows_of(by_batch), rows_of(by_site))
