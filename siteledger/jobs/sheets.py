@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from siteledger.jobs.exports import CSV_OPTIONS
+from siteledger.jobs.sheet_files import (
+    direct_root,
+    part_name,
+    read_listed_sheets,
+    write_whole_sheets,
+)
 from siteledger.model import STRING, schema
 from siteledger.operators.pivot import Pivots, dense_cells
 from siteledger.plans.joins import splittable_join
@@ -33,7 +39,8 @@ def write_sheets(pivots: Pivots, folder: str, lines_per_part: int = 50_000) -> N
     """Write one sorted sheet for each pivot with lines, in place of any earlier sheets.
 
     The number of Spark jobs does not depend on the number of sheets. All tasks share the sorting
-    and numbering of the lines, and none needs to write more of a sheet than one part.
+    and numbering of the lines, and none needs to write more of a sheet than one part. On a mounted
+    file system, a sheet of one part is written under its final name by the task that holds it.
     """
     if lines_per_part < 1:
         raise ValueError("lines_per_part must be positive")
@@ -57,10 +64,17 @@ def write_sheets(pivots: Pivots, folder: str, lines_per_part: int = 50_000) -> N
         header = F.concat_ws(",", *map(F.lit, keys), F.col("dates").cast("array<string>"))
         opens_part = place % lines_per_part == 0
         text = F.concat_ws("\n", F.when(opens_part, header), _csv_line(lines, keys))
+        root = direct_root(contents.select(*labels), path)
+        is_long = F.col("n_lines") > (lines_per_part if root else 0)
+        if not contents.where(is_long).isEmpty():
+            long = splittable_join(lines, contents.where(is_long), labels)
+            write_parts(long.withColumn("part", F.floor(place / lines_per_part)), text, path)
+        if root:
+            write_whole_sheets(lines, contents.where(~is_long), labels, text, root)
+
+    def write_parts(lines: DataFrame, text: Column, path: str) -> None:
         (
-            splittable_join(lines, contents, labels)
-            .withColumn("part", F.floor(place / lines_per_part))
-            .repartitionByRange(_width(spark), *labels, "part")
+            lines.repartitionByRange(_width(spark), *labels, "part")
             .sortWithinPartitions(*labels, "number")
             .select(*labels, text)
             .write.partitionBy(*labels)
@@ -79,6 +93,8 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """
     contents = spark.read.parquet(f"{folder}/_meta/contents")
     labels = contents.select(*contents.columns[: contents.columns.index("lines_before")])
+    if root := direct_root(labels, folder):
+        return read_listed_sheets(contents, labels.columns, root)
     keys = contents.schema["line_columns"].dataType
     width, lines_per_part = contents.agg(F.max(F.size("dates")), F.max("lines_per_part")).first()
     days = [f"_{place}" for place in range(width or 1)]
@@ -148,7 +164,7 @@ def _name_parts(spark: SparkSession, path: str, depth: int) -> None:
 
     written = sorted(matching(spark, path, "*=*/" * depth + "part-*.txt"), key=order)
     renames = [
-        (f"{path}/{file}", f"{path}/{sheet}/part-{number:05d}.csv")
+        (f"{path}/{file}", f"{path}/{sheet}/{part_name(number)}")
         for sheet, parts in groupby(written, dirname)
         for number, file in enumerate(parts)
     ]

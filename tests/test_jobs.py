@@ -323,3 +323,18 @@ def test_missing_names_are_filled_and_nothing_else_changes(spark, sample_dir, tm
     given = F.when(~F.col("name_was_missing"), F.col("granulary_name"))
     restored = spark.read.parquet(str(tmp_path)).withColumn("granulary_name", given)
     assert_same_rows(rows_of(restored, *FACT_COLUMNS), rows_of(tables.works_names_mv))
+
+
+def test_short_sheets_are_not_renamed_one_by_one(spark, awkward, tmp_path, monkeypatch):
+    pivots = SiteHistory(awkward).schedules_of([1], page_size=20)
+
+    def written_and_read(folder):
+        write_sheets(pivots, str(folder))
+        files = {file.relative_to(folder): file.read_bytes() for file in folder.rglob("part*.csv")}
+        return files, sorted(rows_of(read_sheets(spark, str(folder))))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sheets, "move", lambda *_: pytest.fail("A part was renamed"))
+        direct = written_and_read(tmp_path / "by tasks")
+    monkeypatch.setattr(sheets, "direct_root", lambda *_: None)
+    assert len(direct[0]) == 2 and direct == written_and_read(tmp_path / "by_spark")
