@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from siteledger.model import DAY, FACT_COLUMNS, LINE, AnyLevel, Level, as_level
 from siteledger.operators.facts import day_sets
-from siteledger.plans.containment import containment_join, set_key
+from siteledger.plans.containment import containment_counts, set_key
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.quantiles import ordered_bucket
 from siteledger.plans.scratch import materialize
@@ -65,28 +65,18 @@ def set_precedents(
     its ``first_date`` and ``own_days`` there. ``covering_days`` counts the days of other sites with
     all those works, ``covering_objects`` those sites, and ``exact_days`` the days with no more.
 
-    Only distinct sets are joined. A site's precedents are those of all sites, less its own.
+    A set is counted once, however many sites ask it, and is never paired with its precedents.
     """
     asked = materialize(site_sets(schedules, level))
-    known = asked if history is schedules else materialize(site_sets(history, level))
-    pairs = containment_join(*(sets.select("set", "works").distinct() for sets in (asked, known)))
-    uses = known.select(F.col("set").alias("whole"), "object_id", F.col("own_days").alias("n"))
-    by_site = materialize(
-        splittable_join(pairs, uses, "whole")
-        .groupBy(F.col("part").alias("set"), "object_id")
-        .agg(
-            F.sum("n").alias("covering_days"),
-            F.lit(1).cast("bigint").alias("covering_objects"),
-            F.sum(F.when(F.col("part") == F.col("whole"), F.col("n"))).alias("exact_days"),
-        )
-    )
+    roles = {"object_id": "owner", "works": "items", "own_days": "weight"}
+    wholes = parts = asked.withColumnsRenamed(roles)
+    if history is not schedules:
+        wholes = materialize(site_sets(history, level)).withColumnsRenamed(roles)
     counts = ["covering_days", "covering_objects", "exact_days"]
-    overall = by_site.groupBy("set").agg(*[F.sum(name).alias(f"all_{name}") for name in counts])
-    own = asked.join(by_site, ["set", "object_id"], "left")
+    found = containment_counts(parts, wholes).toDF("set", "object_id", *counts)
     return (
-        splittable_join(own, overall, "set", "left")
+        asked.join(found.hint("merge"), ["set", "object_id"], "left")
         .fillna(0)
-        .withColumns({name: F.col(f"all_{name}") - F.col(name) for name in counts})
         .select("object_id", "first_date", "works", "own_days", *counts)
     )
 

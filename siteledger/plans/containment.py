@@ -4,17 +4,28 @@ Items are numbered from the rarest up, so that a set's first items are its most
 prefixes of the contained sets form a tree, and each containing set walks down only the branches
 whose items it has, by one equi-join for each level. Few pairs are left to verify at the bottom.
 The idea is that of Bouros et al., "Set containment join revisited" (2016).
+
+Where only counts are wanted, `containment_counts` gets them without forming the pairs.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import empty_array, is_subset
+from siteledger.model import BIGINT, schema
 from siteledger.plans.joins import splittable_join, spread
 from siteledger.plans.ranking import numbered
 from siteledger.plans.scratch import materialize
+from siteledger.plans.workers import ship_library
+
+_COUNTS = ("weight", "owners", "equal_weight")
+_BITMAPS_AT_ONCE = 1 << 13
 
 
 def set_key(*columns: str) -> Column:
@@ -40,8 +51,7 @@ def containment_candidates(parts: DataFrame, wholes: DataFrame, prefix_length: i
     if prefix_length < 1:
         raise ValueError("prefix_length must be positive")
     parts, wholes = parts.toDF("part", "items"), wholes.toDF("whole", "items")
-    frequencies = wholes.select(F.explode("items").alias("item")).groupBy("item").count()
-    ranks = numbered(frequencies, ["count", "item"], "rank").select("item", "rank")
+    ranks = _item_ranks(wholes)
     parts, wholes = (materialize(_ranked(sets, ranks)) for sets in (parts, wholes))
 
     roots = wholes.withColumnRenamed("ranks", "rest").withColumn("prefix", empty_array("bigint"))
@@ -63,6 +73,108 @@ def containment_candidates(parts: DataFrame, wholes: DataFrame, prefix_length: i
     return splittable_join(reduce(DataFrame.union, levels), probes, "prefix").drop("prefix")
 
 
+def containment_counts(parts: DataFrame, wholes: DataFrame, block_size: int = 1 << 15) -> DataFrame:
+    """Sum up, for each row of ``parts``, the wholes of other owners that have all its items.
+
+    Both tables have one row for each key ``set`` and non-null bigint ``owner``, with the set's
+    ``items``. A whole also has a ``weight``. The result has the part's ``set`` and ``owner``, the
+    ``weight`` of those wholes, the number of their ``owners``, and the ``equal_weight`` of the ones
+    with no further item. An empty part, or one with an item that no whole has, gets no row.
+
+    A part meets only the wholes that have its rarest item. Those are dealt by owner into blocks of
+    about ``block_size``, so the counts of the blocks add up, and no pair is ever a row.
+    """
+    is_self_join, ranks = parts is wholes, _item_ranks(wholes)
+    n_blocks = ranks.select("rank", F.ceil(F.col("count") / block_size).alias("n_blocks"))
+    block = F.pmod(F.xxhash64("owner"), F.col("n_blocks")).alias("block")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        sets = _ranked(rows.select("set", "items").distinct(), ranks)
+        return materialize(sets.withColumn("ranks", F.col("ranks").cast("array<int>")))
+
+    whole_sets = ranked(wholes)
+    part_sets = whole_sets if is_self_join else ranked(parts)
+    postings = (
+        splittable_join(wholes.drop("items"), whole_sets.hint("merge"), "set")
+        .select("*", F.posexplode("ranks").alias("place", "rank"))
+        .join(n_blocks, "rank")
+        .withColumn("rest", F.slice("ranks", F.col("place") + 2, F.size("ranks")))
+        .select("rank", block, "owner", "weight", "rest", F.size("ranks").alias("size"))
+    )
+    rarest = part_sets.withColumn("rank", F.col("ranks")[0]).join(n_blocks, "rank")
+    askers = (
+        splittable_join(parts, rarest.select("set", "n_blocks").hint("merge"), "set")
+        .groupBy("set", block)
+        .agg(F.collect_list("owner").alias("askers"))
+    )
+    probes = materialize(
+        rarest.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .join(askers.hint("merge"), ["set", "block"], "left")
+        .select("rank", "block", "set", "ranks", "askers")
+    )
+    ship_library(parts.sparkSession)
+    left, right = (
+        spread(side, "rank", "block").groupBy("rank", "block") for side in (probes, postings)
+    )
+    columns = schema(parts.select("set").schema, **dict.fromkeys(["owner", *_COUNTS], BIGINT))
+    counts = materialize(left.cogroup(right).applyInArrow(_count_in_block, columns))
+    overall = (
+        counts.where(F.isnull("owner"))
+        .groupBy("set")
+        .agg(F.struct(*[F.sum(name).alias(name) for name in _COUNTS]).alias("overall"))
+    )
+    return splittable_join(counts.dropna(subset="owner"), overall.hint("merge"), "set").select(
+        "set", "owner", *[(F.col("overall")[name] - F.col(name)).alias(name) for name in _COUNTS]
+    )
+
+
+def _count_in_block(probes: pa.Table, postings: pa.Table) -> pa.Table:
+    """Each part's counts in the whole block, under a null owner, and at each of its askers."""
+    postings = postings.sort_by("owner")
+    owners, weights, sizes = (postings[name].to_numpy() for name in ("owner", "weight", "size"))
+    parts = probes["ranks"].to_pylist()
+    places, whose, counts = [], [], [np.empty((len(_COUNTS), 0), np.int64)]
+    for place, found in enumerate(_holders(parts, postings["rest"].combine_chunks())):
+        askers, holders = probes["askers"][place].as_py() or [], owners[found]
+        running = np.zeros((len(_COUNTS), len(found) + 1), np.int64)
+        running[0, 1:] = weights[found]
+        running[1, 1:2], running[1, 2:] = 1, holders[1:] != holders[:-1]
+        running[2, 1:] = running[0, 1:] * (sizes[found] == len(parts[place]))
+        running = running.cumsum(axis=1)
+        asking = np.array(askers, np.int64)
+        first, after = holders.searchsorted(asking), holders.searchsorted(asking, "right")
+        counts += [running[:, [-1]], running[:, after] - running[:, first]]
+        places += [place] * (1 + len(askers))
+        whose += [None, *askers]
+    keys = [probes["set"].take(pa.array(places, pa.int64())), pa.array(whose, pa.int64())]
+    return pa.table([*keys, *np.hstack(counts)], names=["set", "owner", *_COUNTS])
+
+
+def _holders(parts: list[list[int]], rests: pa.ListArray) -> Iterator[np.ndarray]:
+    """For each part, the ascending places of the ``rests`` with all its items but the first."""
+    items, rows = rests.flatten().to_numpy(), pc.list_parent_indices(rests).to_numpy()
+    order = np.argsort(items)
+    items, rows = items[order], rows[order]
+
+    @lru_cache(_BITMAPS_AT_ONCE)
+    def bitmap(item: int) -> np.ndarray:
+        first, after = items.searchsorted(np.array([item, item + 1], items.dtype))
+        has_item = np.zeros(len(rests), bool)
+        has_item[rows[first:after]] = True
+        return np.packbits(has_item)
+
+    every = np.packbits(np.ones(len(rests), bool))
+    for part in parts:
+        shared = reduce(np.bitwise_and, map(bitmap, part[1:]), every)
+        yield np.flatnonzero(np.unpackbits(shared).view(bool))
+
+
+def _item_ranks(wholes: DataFrame) -> DataFrame:
+    """Each ``item`` with the ``count`` of its wholes and its ``rank``, the rarest first."""
+    frequencies = wholes.select(F.explode("items").alias("item")).groupBy("item").count()
+    return numbered(frequencies, ["count", "item"], "rank")
+
+
 def _ranked(sets: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each set as its ascending ``ranks``. A set with an item that no whole has is left out."""
     key = sets.columns[0]

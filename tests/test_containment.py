@@ -9,7 +9,11 @@ from siteledger import Level, Tables
 from siteledger.analytics.precedents import set_precedents, site_sets
 from siteledger.functions.arrays import is_subset
 from siteledger.model import BIGINT, schema
-from siteledger.plans.containment import containment_candidates, containment_join
+from siteledger.plans.containment import (
+    containment_candidates,
+    containment_counts,
+    containment_join,
+)
 from siteledger.sources.tables import local_table
 from tests.builders import fact, jan, view
 from tests.comparison import rows_of
@@ -55,3 +59,24 @@ def test_a_new_schedule_is_checked_against_other_sites_alone(spark):
         (9, jan(5), ["a", "b"], 1, 4, 2, 3),
         (9, jan(6), ["z"], 1, 0, 0, 0),
     ]
+
+
+def test_counts_over_many_blocks_equal_testing_every_pair(spark):
+    chance = random.Random(1)
+
+    def some_sets(most):
+        drawn = ({int(20 ** chance.random()) for _ in range(most)} for _ in range(120))
+        owned = sorted({(tuple(sorted(items)), chance.randrange(12)) for items in drawn})
+        return [(str(items), owner, list(items), 1 + owner % 3) for items, owner in owned]
+
+    wholes = [*some_sets(2), *[row for row in some_sets(9) if len(row[2]) > 2]]
+    parts = [*some_sets(3), ("unknown", 1, [1, 99], 1)]
+    expected, seen = [], {item for row in wholes for item in row[2]}
+    for key, owner, items, _ in parts:
+        found = [row for row in wholes if row[1] != owner and set(items) <= set(row[2])]
+        weight, equal = sum(row[3] for row in found), sum(row[3] for row in found if row[0] == key)
+        if set(items) <= seen:
+            expected.append((key, owner, weight, len({row[1] for row in found}), equal))
+    columns = T.StructType.fromDDL("set string, owner bigint, items array<bigint>, weight bigint")
+    tables = (local_table(spark, rows, columns) for rows in (parts, wholes))
+    assert sorted(rows_of(containment_counts(*tables, block_size=4))) == sorted(expected)
