@@ -1,17 +1,20 @@
 """Assigning a granulary name to raw work names, so that unclassified works reach the pivots."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import heaviest
 from siteledger.functions.text import all_tokens
-from siteledger.model import Level
+from siteledger.model import INT, STRING, Level, schema
 from siteledger.operators.catalogue import with_level_names
-from siteledger.plans.joins import broadcast_if_small, splittable_join
+from siteledger.plans.joins import broadcast_if_small, splittable_join, spread
 from siteledger.plans.scratch import materialize, materialize_measured
-from siteledger.sources.tables import Tables
+from siteledger.sources.tables import Tables, local_table
 
 #: The share of a name's words taken to be noise, drawn from all names instead of its label's.
 _NOISE_SHARE = 0.3
@@ -20,6 +23,9 @@ _NOISE_SHARE = 0.3
 #: trusted by the share of a label's works that bear them, after this many works are set aside.
 _MARK_DISCOUNT = 0.9
 
+#: The size of the matrix of words and labels that every task holds.
+_SHARED_WEIGHTS = 1 << 21
+
 
 def labelled_works(tables: Tables) -> DataFrame:
     """The ``work_id`` and ``name`` of every named work, and its ``label`` if it has just one."""
@@ -75,22 +81,62 @@ class NameClassifier:
             .join(labels, "label")
             .select("word", "label", weight, F.log("n_works").alias("prior"))
         )
-        return cls(broadcast_if_small(evidence), totals["commonest"])
+        return cls(materialize(evidence), totals["commonest"])
 
     def predict(self, works: DataFrame) -> DataFrame:
         """Add the ``predicted`` label of each row's ``name``. Each wording is scored once."""
         worded = materialize(works.withColumn("_wording", all_tokens(F.col("name"))))
-        best = (
-            worded.select("_wording")
-            .distinct()
-            .withColumn("word", F.explode("_wording"))
-            .join(self.evidence, "word")
-            .groupBy("_wording", "label")
-            .agg(F.round(F.sum("weight") + F.max("prior"), 9).alias("score"))
-            .groupBy("_wording")
-            .agg(heaviest("label", "score").alias("predicted"))
-        )
+        best = self._best_labels(worded.select("_wording").distinct()).hint("merge")
         predicted = F.coalesce("predicted", F.lit(self.commonest_label))
         return splittable_join(worded, best, "_wording", "left").select(
             *works.columns, predicted.alias("predicted")
         )
+
+    def _best_labels(self, wordings: DataFrame) -> DataFrame:
+        """The ``predicted`` label of each ``_wording`` with a known word; ties go to the smallest.
+
+        A drawing mark speaks for nearly every label, so a wording's scores are summed inside a task
+        and never become rows. The words of the most labels reach the tasks in a matrix of bounded
+        size. All other words bring their few weights along through the join.
+        """
+        spark = wordings.sparkSession
+        known = sorted(self.evidence.select("label", "prior").distinct().collect())
+        labels, priors = [label for label, _ in known], np.array([prior for _, prior in known])
+        reach = self.evidence.groupBy("word").count().orderBy(F.desc("count"), "word")
+        common = [word for word, _ in reach.take(_SHARED_WEIGHTS // max(len(labels), 1))]
+        columns = local_table(spark, enumerate(labels), schema(column=INT, label=STRING))
+        rows = local_table(spark, enumerate(common), schema(row=INT, word=STRING))
+        placed = self.evidence.join(F.broadcast(columns), "label").join(
+            F.broadcast(rows), "word", "left"
+        )
+        cells = placed.select("row", "column", "weight").dropna().toArrow()
+        matrix = np.zeros((len(common), len(labels)))
+        matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells["weight"].to_numpy()
+        shared = spark.sparkContext.broadcast(matrix)
+
+        def best(own_rows: list[int], votes: list[dict]) -> str:
+            totals = shared.value[own_rows].sum(axis=0)
+            for vote in votes:
+                totals[vote["column"]] += vote["weight"]
+            return labels[np.where(totals > 0, (totals + priors).round(9), -np.inf).argmax()]
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chosen = map(best, batch["rows"].to_pylist(), batch["votes"].to_pylist())
+                predicted = pa.array(list(chosen), pa.string())
+                yield pa.record_batch({"_wording": batch["_wording"], "predicted": predicted})
+
+        unshared = F.when(F.isnull("row"), F.struct("column", "weight"))
+        words = placed.groupBy("word", "row").agg(F.collect_list(unshared).alias("votes"))
+        found = splittable_join(
+            wordings.withColumn("word", F.explode("_wording")), broadcast_if_small(words), "word"
+        )
+        return (
+            spread(found, "_wording")
+            .groupBy("_wording")
+            .agg(
+                F.sort_array(F.collect_list("row")).alias("rows"),
+                F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"),
+            )
+            .mapInArrow(choose, "_wording array<string>, predicted string")
+        )
