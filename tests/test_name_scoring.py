@@ -37,3 +37,9 @@ def test_every_word_counts_in_or_beside_the_matrix(spark, classifier, monkeypatc
     predicted = classifier.predict(local_table(spark, zip(names), schema(name=STRING)))
     assert dict(rows_of(predicted)) == {name: expected(name) for name in names}
     assert not re.search(r"hashpartitioning\(_wording#\d+, label", plan_of(predicted))
+
+
+def test_no_task_keeps_a_sum_for_every_wording_and_label(spark, classifier):
+    predicted = classifier.predict(local_table(spark, [("roof 3",)], schema(name=STRING)))
+    assert not re.search(r"Keys \[2\]: \[_wording#\d+, label", plan_of(predicted))
+    assert rows_of(predicted) == [("roof 3", "Roof")]
