@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import sorted_set
-from siteledger.model import DAY, HISTORY_START, LINE, SITE_LINE, Level
+from siteledger.model import DAY, HISTORY_START, LEVEL_COLUMNS, LINE, SITE_LINE, Level
 
 
 def of_sites(rows: DataFrame, object_ids: Sequence[int]) -> DataFrame:
@@ -47,6 +47,13 @@ def complete(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=[*LINE, "date", "fraction"])
 
 
+def names_first(rows: DataFrame) -> DataFrame:
+    """Put the columns that recur together side by side, where a shuffle compresses them as one."""
+    leading = ("is_work", "measurement_unit", *reversed(LEVEL_COLUMNS), "name")
+    present = [name for name in leading if name in rows.columns]
+    return rows.select(*dict.fromkeys([*present, *rows.columns]))
+
+
 def mean_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce the complete rows to one cell for each key and date, valued at their mean."""
     return complete(rows).groupBy(*keys, "date").agg(F.avg("fraction").alias("fraction"))

@@ -1,13 +1,12 @@
 """Audits of pivots: the rows that they leave out and the cells that blend several rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteledger.model import DAY, HISTORY_START, LINE, PIVOT_KEYS
 from siteledger.operators.batching import work_ranges
-from siteledger.operators.facts import both_views, complete, since
+from siteledger.operators.facts import both_views, complete, names_first, since
 from siteledger.plans.joins import splittable_join
-from siteledger.plans.scratch import materialize
 
 
 def losses(works: DataFrame, resources: DataFrame) -> DataFrame:
@@ -45,11 +44,13 @@ def collisions(works: DataFrame, resources: DataFrame) -> DataFrame:
     means that sites with the same name have merged.
     """
     cell = [*PIVOT_KEYS, "date"]
-    rows = complete(both_views(works, resources)).withColumn("digest", F.xxhash64(*cell))
-    # Most cells have one row. Counting digests rules those out without shuffling their names.
-    repeated = rows.groupBy("digest").count().where(F.col("count") > 1)
+    rows = names_first(complete(both_views(works, resources)))
+    # Most cells have one row, and need no place in the aggregates. The name speeds up the sort.
+    same_cell = Window.partitionBy(*dict.fromkeys(["object_name", "date", *cell]))
     variants = (
-        splittable_join(rows, materialize(repeated.select("digest")), "digest", "left_semi")
+        rows.repartition("object_name", "date", "name")
+        .withColumn("in_cell", F.count("*").over(same_cell))
+        .where(F.col("in_cell") > 1)
         .groupBy(*cell, "object_id", "fraction")
         .agg(F.count("*").alias("copies"))
     )
