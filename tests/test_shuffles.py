@@ -33,3 +33,7 @@ def plans_of(spark, messy_dir, settings, monkeypatch):
 
 def test_collisions_are_found_in_one_shuffle(plans_of):
     assert len(wide_shuffles(plans_of("cell_collisions"))) == 1
+
+
+def test_month_sheets_are_written_after_one_shuffle(plans_of):
+    assert len(wide_shuffles(plans_of("month_sheets_csv"))) == 1
