@@ -79,6 +79,10 @@ class StoredTable:
         """The table as it is now; empty before the first write. Later writes do not alter it."""
         return self._merged(self.commits())
 
+    def read_writes(self) -> DataFrame:
+        """The rows of the writes that make up the table, each as it was written."""
+        return self._scan(self.commits()).drop("commit")
+
     def read_last_write(self) -> DataFrame:
         """The rows of the latest write or compaction alone."""
         return self._scan(self.commits()[-1:]).drop("commit")

@@ -2,13 +2,13 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from siteledger.model import BIGINT, CELL_SCHEMA, DATE, DAY, DOUBLE, INT, PIVOT_KEYS, schema
-from siteledger.operators.facts import both_views, complete, since
+from siteledger.operators.facts import both_views, complete, names_first, since
 from siteledger.operators.schedules import schedule_rows
 from siteledger.plans.joins import splittable_join
 from siteledger.sources.store import KeyedTable
@@ -40,16 +40,21 @@ class LiveSchedules(StreamJob):
 
     def result(self) -> DataFrame:
         """The cells of every site, as a batch query over the rows so far would give them."""
-        cells = self.cells.read().withColumn("fraction", F.try_divide("total", "n_amounts"))
-        cells, is_work = cells.select(*CELL_SCHEMA.names), F.col("is_work")
-        in_range = schedule_rows(cells.where(is_work), cells.where(~is_work))
-        return complete(in_range).select(*CELL_SCHEMA.names)
+        # The range needs only dates, so it is applied before the batches' sums are added up.
+        sums, is_work = self.cells.read_writes(), F.col("is_work")
+        in_range = schedule_rows(sums.where(is_work), sums.where(~is_work))
+        mean = F.try_divide(F.sum("total"), F.sum("n_amounts")).alias("fraction")
+        return complete(self._by_cell(in_range).agg(mean)).select(*CELL_SCHEMA.names)
 
     def _store(self, batch: DataFrame, number: int) -> bool:
-        sums = batch.groupBy(*self._KEY).agg(
+        sums = self._by_cell(batch).agg(
             F.sum("fraction").alias("total"), F.count("fraction").alias("n_amounts")
         )
-        return self.cells.append(sums, number)
+        # Side by side, the cells of a line compress well, both here and when they are added up.
+        return self.cells.append(sums.sortWithinPartitions(*self._KEY), number)
+
+    def _by_cell(self, rows: DataFrame) -> GroupedData:
+        return names_first(rows).repartition("object_id", "name").groupBy(*self._KEY)
 
 
 class WorkSpells(StreamJob):

@@ -5,7 +5,11 @@ import re
 import pytest
 
 from siteledger import cli
-from tests.comparison import plan_of
+from siteledger.model import FACT_VIEWS
+from siteledger.streaming.job import file_stream
+from siteledger.streaming.schedules import LiveSchedules
+from tests.builders import fact, write_table
+from tests.comparison import plan_of, rows_of
 
 
 def wide_shuffles(plan):
@@ -37,3 +41,15 @@ def test_collisions_are_found_in_one_shuffle(plans_of):
 
 def test_month_sheets_are_written_after_one_shuffle(plans_of):
     assert len(wide_shuffles(plans_of("month_sheets_csv"))) == 1
+
+
+def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
+    for name in FACT_VIEWS:
+        for amount in (1.0, 2.0):
+            write_table(tmp_path / name / f"{amount}.parquet", name, [fact(1, 1, name, amount)])
+    job = LiveSchedules(spark, str(tmp_path / "job"))
+    streams = [file_stream(spark, str(tmp_path / name), name, 1) for name in FACT_VIEWS]
+    job.start(*streams).awaitTermination()
+    cells = job.result()
+    assert len(wide_shuffles(plan_of(cells))) == 1
+    assert sorted(rows_of(cells, "is_work", "fraction")) == [(False, 1.5), (True, 1.5)]
