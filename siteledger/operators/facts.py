@@ -59,6 +59,17 @@ def mean_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return complete(rows).groupBy(*keys, "date").agg(F.avg("fraction").alias("fraction"))
 
 
+def line_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `mean_cells` of ``rows``, with all cells of a line in one partition.
+
+    Nearly every cell has one row, so summing ahead of the shuffle would fill a task's memory and
+    save nothing. Whatever then groups the cells by line needs no shuffle of its own.
+    """
+    # Spark groups by a normalised form of a double, and would shuffle again for that.
+    exact = [key for key in keys if key != "physical_volume"]
+    return mean_cells(names_first(complete(rows)).repartition(*exact), keys)
+
+
 def work_cells(works: DataFrame) -> DataFrame:
     """The cells of every site's work lines."""
     return mean_cells(since(works), SITE_LINE)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from siteledger.functions.arrays import constant_array, scattered, sorted_set
 from siteledger.model import PIVOT_KEYS, SITE_LINE
-from siteledger.operators.facts import complete, mean_cells, names_first
+from siteledger.operators.facts import complete, line_cells, mean_cells, names_first
 from siteledger.operators.pivot_frames import Analysis, PivotAnalysis
 from siteledger.plans.joins import splittable_join
 from siteledger.plans.ranking import top_per_group
@@ -195,7 +195,7 @@ def dense_cells() -> Column:
 
 
 def _site_pivots(rows: DataFrame) -> Pivots:
-    return Pivots(mean_cells(rows, _SITE_KEYS), ["object_id"])
+    return Pivots(line_cells(rows, _SITE_KEYS), ["object_id"])
 
 
 def _labelled(rows: DataFrame, label: dict[str, int]) -> DataFrame:

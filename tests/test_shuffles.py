@@ -43,6 +43,11 @@ def test_month_sheets_are_written_after_one_shuffle(plans_of):
     assert len(wide_shuffles(plans_of("month_sheets_csv"))) == 1
 
 
+def test_previews_shuffle_the_rows_once_and_then_only_first_lines(plans_of):
+    rows, lines = wide_shuffles(plans_of("schedule_previews"))
+    assert "fraction#" in rows and "cells#" in lines
+
+
 def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
     for name in FACT_VIEWS:
         for amount in (1.0, 2.0):
