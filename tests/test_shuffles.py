@@ -48,6 +48,11 @@ def test_previews_shuffle_the_rows_once_and_then_only_first_lines(plans_of):
     assert "fraction#" in rows and "cells#" in lines
 
 
+def test_resource_series_shuffle_the_rows_once_and_then_only_lines(plans_of):
+    rows, lines = wide_shuffles(plans_of("resource_sheets_zero_filled"))
+    assert "fraction#" in rows and "cells#" in lines
+
+
 def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
     for name in FACT_VIEWS:
         for amount in (1.0, 2.0):
