@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from siteledger.model import DAY, HISTORY_START, NO_LIMIT, PIVOT_KEYS
 from siteledger.operators.batching import pages_of_days, work_ranges
-from siteledger.operators.facts import both_views, mean_cells, since
+from siteledger.operators.facts import both_views, line_cells, names_first, since
 from siteledger.operators.pivot import Pivots
 from siteledger.plans.joins import broadcast_if_small, interval_join, splittable_join
 from siteledger.plans.scratch import materialize_counted
@@ -50,7 +50,7 @@ def schedule_rows(
     else:
         chosen = days if sites is None else days.join(sites, "object_id", "left_semi")
         intervals = pages_of_days(chosen, page_size)
-    labelled = interval_join(rows, intervals, key, measure=True)
+    labelled = interval_join(names_first(rows), intervals, key, measure=True)
     return labelled.select(*dict.fromkeys(["object_id", *rows.columns, *labels]))
 
 
@@ -70,7 +70,7 @@ def schedules(
     """The pivots of `schedule_rows`. A cell is the mean of its rows, repeats included."""
     labels = schedule_labels(sites, page_size)
     rows = schedule_rows(works, resources, sites, page_size, start)
-    return Pivots(mean_cells(rows, [*labels, *PIVOT_KEYS]), labels)
+    return Pivots(line_cells(rows, [*labels, *PIVOT_KEYS]), labels)
 
 
 def page_summary(paged_rows: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ def test_exported_cells_are_shuffled_once_and_their_lines_once_for_the_manifest(
     assert "fraction#" in rows and "date#" not in lines
 
 
+def test_analysed_pivots_shuffle_the_rows_once_and_then_only_lines(plans_of):
+    rows, lines = wide_shuffles(plans_of("analyse_each_pivot"))
+    assert "fraction#" in rows and "cells#" in lines
+
+
 def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
     for name in FACT_VIEWS:
         for amount in (1.0, 2.0):
