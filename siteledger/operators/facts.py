@@ -72,7 +72,7 @@ def line_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def work_cells(works: DataFrame) -> DataFrame:
     """The cells of every site's work lines."""
-    return mean_cells(since(works), SITE_LINE)
+    return line_cells(since(works), SITE_LINE)
 
 
 def day_sets(works: DataFrame, levels: Sequence[Level] = tuple(Level)) -> DataFrame:

@@ -63,6 +63,10 @@ def test_analysed_pivots_shuffle_the_rows_once_and_then_only_lines(plans_of):
     assert "fraction#" in rows and "cells#" in lines
 
 
+def test_outliers_keep_no_table_of_cells_in_the_tasks_that_read_the_view(plans_of):
+    assert "fraction#" in wide_shuffles(plans_of("output_outliers"))[0]
+
+
 def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
     for name in FACT_VIEWS:
         for amount in (1.0, 2.0):
