@@ -67,6 +67,11 @@ def test_outliers_keep_no_table_of_cells_in_the_tasks_that_read_the_view(plans_o
     assert "fraction#" in wide_shuffles(plans_of("output_outliers"))[0]
 
 
+def test_norms_keep_no_table_of_cells_in_the_tasks_that_read_the_view(plans_of):
+    (rows,) = wide_shuffles(plans_of("work_output_norms"))
+    assert "fraction#" in rows
+
+
 def test_the_sums_of_all_batches_are_added_up_in_one_shuffle(spark, tmp_path):
     for name in FACT_VIEWS:
         for amount in (1.0, 2.0):
