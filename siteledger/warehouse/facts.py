@@ -141,11 +141,11 @@ class SiteFacts:
             fresh = materialize(layout.placed(dated).select(*STORED_SCHEMA.names))
             stored = self._rows_in(_partitions_of(fresh))
             days = materialize(_differences(stored.where(replaceable), fresh))
-            changed = days.where("changed").select(*_VIEW_DAY, "changed")
+            changed = days.where("changed").select(*_VIEW_DAY)
             if touched := _partitions_of(layout.placed(changed)):
-                marked = self._rows_in(touched).join(changed, _VIEW_DAY, "left")
-                kept = marked.where(F.isnull("changed") | ~replaceable)
-                rewritten = kept.unionByName(fresh.join(changed, _VIEW_DAY))
+                kept = self._marked(touched, changed).where(~F.col("listed") | ~replaceable)
+                added = fresh.join(changed, _VIEW_DAY, "left_semi")
+                rewritten = kept.drop("listed").unionByName(added)
                 self.partitions.write(rewritten, layout, full=False)
             totals = self.rows_on(days).groupBy(*_VIEW_DAY)
             after = totals.agg(F.count("*").alias("n_rows"), F.sum("fraction").alias("total"))

@@ -25,3 +25,22 @@ def test_days_are_looked_up_inside_the_buckets(spark, facts, settings):
         rows = facts.rows_on(tagged(view(spark, FRESH * 2), True))
         assert "Bucketed: true" in plan_of(rows)
         assert_same_rows(rows_of(rows), [(True, *WORKS[0]), (True, *WORKS[3])])
+
+
+@pytest.fixture
+def rewrite_plan(spark, facts, settings, monkeypatch):
+    plans, write = [], facts.partitions.write
+
+    def noting_the_plan(rows, layout, full):
+        plans.append(plan_of(rows))
+        write(rows, layout, full)
+
+    monkeypatch.setattr(facts.partitions, "write", noting_the_plan)
+    with settings(NO_BROADCAST):
+        facts.refresh(tagged(view(spark, FRESH), True))
+    return plans[0]
+
+
+def test_a_refresh_drops_replaced_rows_inside_their_buckets(facts, rewrite_plan):
+    assert "Bucketed: true" in rewrite_plan
+    assert_same_rows(rows_of(facts.views()[0]), WORKS[1:3] + FRESH)
