@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from siteledger.functions.arrays import constant_array
 from siteledger.model import DAY, FACT_COLUMNS, Level
 from siteledger.operators.facts import both_views, day_sets, of_sites, since, tagged
+from siteledger.plans.joins import broadcast_if_small
 from siteledger.plans.scratch import materialize, scratch_scope
 from siteledger.warehouse.layout import Layout
 from siteledger.warehouse.partitions import STORED_SCHEMA, FactPartitions, partition_path
@@ -144,7 +145,9 @@ class SiteFacts:
             changed = days.where("changed").select(*_VIEW_DAY)
             if touched := _partitions_of(layout.placed(changed)):
                 kept = self._marked(touched, changed).where(~F.col("listed") | ~replaceable)
-                added = fresh.join(changed, _VIEW_DAY, "left_semi")
+                # Few days come again as they were, so their list spares the fresh rows a shuffle.
+                same = broadcast_if_small(days.where(~F.col("changed")).select(*_VIEW_DAY))
+                added = fresh.dropna(subset=_VIEW_DAY).join(same, _VIEW_DAY, "left_anti")
                 rewritten = kept.drop("listed").unionByName(added)
                 self.partitions.write(rewritten, layout, full=False)
             totals = self.rows_on(days).groupBy(*_VIEW_DAY)

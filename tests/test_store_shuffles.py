@@ -44,3 +44,7 @@ def rewrite_plan(spark, facts, settings, monkeypatch):
 def test_a_refresh_drops_replaced_rows_inside_their_buckets(facts, rewrite_plan):
     assert "Bucketed: true" in rewrite_plan
     assert_same_rows(rows_of(facts.views()[0]), WORKS[1:3] + FRESH)
+
+
+def test_fresh_rows_are_not_shuffled_to_learn_that_their_days_changed(rewrite_plan):
+    assert "BroadcastHashJoin LeftAnti" in rewrite_plan
