@@ -18,6 +18,7 @@ from siteledger.model import BIGINT, DATE, DAY, INT, LEVEL_COLUMNS, NAMES, STRIN
 from siteledger.operators.coverage import covers_among, days_of_covers, with_set_key
 from siteledger.operators.facts import day_sets
 from siteledger.operators.pulls import equal_pulls, pull_sets, pull_table
+from siteledger.plans.joins import broadcast_if_small, splittable_join
 from siteledger.plans.scratch import materialize, materialize_counted, scratch_scope
 from siteledger.plans.vocabulary import collect_sorted
 from siteledger.sources.store import StoredTable
@@ -96,16 +97,19 @@ class PullIndex:
 
     def day_sets(self) -> DataFrame:
         """The `day_sets` of the indexed view, with the columns that `filed_under` tests."""
-        entries = self.table.read().where(F.col("shelf").isin(list(LEVEL_COLUMNS)))
-        return _settled(entries, [*_ENTRY.names, "signature", "shelf", "shard"]).drop("weight")
+        return _current(self._entries())
+
+    def _entries(self) -> DataFrame:
+        return self.table.read().where(F.col("shelf").isin(list(LEVEL_COLUMNS)))
 
     def _days_around(self, sets: DataFrame) -> DataFrame:
-        """The day sets with the signatures of ``sets``, or all if those are too many to list."""
+        """The day sets with the signatures of ``sets``. No other entry is settled."""
         signature = _signature("day_works")
         wanted = sets.select(signature, _place("name_level", _shard(signature)))
         listed = collect_sorted(wanted.distinct().toDF("key", "place"), _LISTED_PULLS)
         if listed is None:
-            return self.day_sets()
+            signatures = broadcast_if_small(sets.select(signature.alias("signature")).distinct())
+            return _current(splittable_join(self._entries(), signatures, "signature", "left_semi"))
         return self.day_sets().where(
             _place("shelf", "shard").isin([place for _, place in listed])
             & F.col("signature").isin([key for key, _ in listed])
@@ -139,6 +143,10 @@ def _settled(entries: DataFrame, keys: Sequence[str] = tuple(_ENTRY.names)) -> D
     return totals.where(F.col("weight") != 0)
 
 
+def _current(entries: DataFrame) -> DataFrame:
+    return _settled(entries, [*_ENTRY.names, "signature", "shelf", "shard"]).drop("weight")
+
+
 def _signature(names: str) -> Column:
     return F.xxhash64(names)
 

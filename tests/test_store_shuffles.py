@@ -2,7 +2,9 @@
 
 import pytest
 
-from siteledger.operators.facts import tagged
+from siteledger.operators.facts import day_sets, tagged
+from siteledger.operators.pulls import pull_table
+from siteledger.warehouse import pull_index
 from siteledger.warehouse.facts import SiteFacts
 from siteledger.warehouse.layout import Layout
 from tests.builders import fact, view
@@ -48,3 +50,12 @@ def test_a_refresh_drops_replaced_rows_inside_their_buckets(facts, rewrite_plan)
 
 def test_fresh_rows_are_not_shuffled_to_learn_that_their_days_changed(rewrite_plan):
     assert "BroadcastHashJoin LeftAnti" in rewrite_plan
+
+
+def test_many_covering_sets_narrow_the_index_before_it_is_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pull_index, "_LISTED_PULLS", 0)
+    index = pull_index.PullIndex(spark, str(tmp_path))
+    index.build(day_sets(view(spark, WORKS + FRESH)))
+    days = index.covering_days(pull_table(spark, [["weld"]]))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(days)
+    assert sorted(rows_of(days, "object_id", "other_works")) == [(1, ["drill"]), (3, ["drill"])]
