@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteledger.model import BOOLEAN, DATE, FACT_SCHEMA, INT, schema
+from siteledger.operators.facts import names_first
 from siteledger.sources import files
 from siteledger.sources.store import Commit, StoredTable
 from siteledger.warehouse.layout import PARTITION, Layout
@@ -76,7 +77,7 @@ class FactPartitions:
         self._create(table, attempt, layout.buckets)
         try:
             bucketed = rows.withColumn("_bucket", layout.bucket_of(F.col("object_id")))
-            gathered = bucketed.hint("rebalance", *PARTITION, "_bucket")
+            gathered = _gathered_as_lines(bucketed) if full else _gathered(bucketed)
             gathered.select(*STORED_SCHEMA.names).write.insertInto(table)
         finally:
             self.spark.sql(f"DROP TABLE {table}")
@@ -162,6 +163,18 @@ def partition_path() -> Column:
     return F.concat_ws("/", *map(folder, PARTITION))
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    return names_first(rows).hint("rebalance", *PARTITION, "_bucket")
+
+
+def _gathered_as_lines(rows: DataFrame) -> DataFrame:
+    """Like `_gathered`, for rows in any order: a line's names travel once for each period."""
+    own = ["date", "physical_volume", "fraction"]
+    shared = dict.fromkeys(["object_id", *names_first(rows).drop(*own).columns])
+    lines = rows.groupBy(*shared).agg(F.collect_list(F.struct(*own)).alias("_rows"))
+    return _gathered(lines).select(*shared, F.inline("_rows"))
+
+
 def _spec(partition: str) -> str:
     """How SQL names the partition with this relative path."""
     pairs = (folder.split("=") for folder in partition.split("/"))

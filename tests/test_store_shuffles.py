@@ -52,6 +52,23 @@ def test_fresh_rows_are_not_shuffled_to_learn_that_their_days_changed(rewrite_pl
     assert "BroadcastHashJoin LeftAnti" in rewrite_plan
 
 
+def test_a_build_shuffles_lines_rather_than_rows_and_loses_none(spark, tmp_path, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def noting_the_plan(frame):
+        plans.append(plan_of(frame))
+        return write(frame)
+
+    monkeypatch.setattr(frame_type, "write", property(noting_the_plan))
+    works = [*WORKS, *WORKS, fact(1, None, None, None, physical_volume=None)]
+    stored = SiteFacts(spark, str(tmp_path))
+    stored.build(view(spark, works), view(spark, []), Layout(2))
+    shuffled = [step for step in plans[0].split("\n\n") if ") Exchange\nInput" in step]
+    assert shuffled and not any("fraction#" in step for step in shuffled)
+    assert_same_rows(rows_of(stored.views()[0]), works)
+
+
 def test_many_covering_sets_narrow_the_index_before_it_is_shuffled(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(pull_index, "_LISTED_PULLS", 0)
     index = pull_index.PullIndex(spark, str(tmp_path))
