@@ -1,6 +1,7 @@
 """A Spark session with the settings that the library's plans are written for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,17 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: int | str) -> Iterator[None]:
+    """Change a SQL setting for the length of a block, where a writer has no option for it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -140,7 +140,7 @@ class SiteFacts:
         dated = fresh.where(F.col("date").isNotNull()).withColumn("delivery", F.lit(number))
         with scratch_scope() as keep:
             fresh = materialize(layout.placed(dated).select(*STORED_SCHEMA.names))
-            stored = self._rows_in(_partitions_of(fresh))
+            stored = self._marked(_partitions_of(fresh), fresh).where("listed").drop("listed")
             days = materialize(_differences(stored.where(replaceable), fresh))
             changed = days.where("changed").select(*_VIEW_DAY)
             if touched := _partitions_of(layout.placed(changed)):
@@ -170,20 +170,21 @@ class SiteFacts:
     def _marked(self, partitions: Sequence[str], days: DataFrame) -> DataFrame:
         """The rows of ``partitions``, with whether their view and day is ``listed`` in ``days``.
 
-        An ordinary site's days, which the calendar bounds, are brought to its bucket. Only the rows
-        of the large sites are shuffled.
+        An ordinary site's days, which the calendar bounds, are brought to its bucket. The large
+        sites are few, so their days can be broadcast and no stored row has to move.
         """
-        wanted = partition_path().isin(partitions)
+        layout, wanted = self.partitions.layout(), partition_path().isin(partitions)
         ordinary, large = (table.where(wanted) for table in self.partitions.tables())
         day = 2 * F.unix_date("date").cast("bigint") + F.col("is_work").cast("int")
+        is_large = layout.shard_of(F.col("object_id")) < 0
         by_site, by_day = (
-            days.groupBy(*keys).agg(F.collect_set(day).alias("days"))
-            for keys in (["object_id"], _VIEW_DAY)
+            days.where(chosen).groupBy(*keys).agg(F.collect_set(day).alias("days"))
+            for chosen, keys in ((~is_large, ["object_id"]), (is_large, _VIEW_DAY))
         )
         # With any other number of partitions, Spark may shuffle the buckets to match the days.
-        by_site = by_site.repartition(self.partitions.layout().buckets, "object_id")
+        by_site = by_site.repartition(layout.buckets, "object_id")
         joined = ordinary.join(by_site.hint("shuffle_hash"), "object_id", "left").unionByName(
-            large.join(by_day, _VIEW_DAY, "left")
+            large.join(broadcast_if_small(by_day), _VIEW_DAY, "left")
         )
         listed = F.coalesce(F.array_contains("days", day), F.lit(False))
         return joined.withColumn("listed", listed).drop("days")

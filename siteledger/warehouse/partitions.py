@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from siteledger.model import BOOLEAN, DATE, FACT_SCHEMA, INT, schema
 from siteledger.operators.facts import names_first
+from siteledger.plans.packing import packed, unpacked
+from siteledger.session import session_setting
 from siteledger.sources import files
 from siteledger.sources.store import Commit, StoredTable
 from siteledger.warehouse.layout import PARTITION, Layout
@@ -29,6 +31,11 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 #: The table property that names the last commit which the catalog shows.
 _SHOWN = "siteledger.commit"
 
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+#: A writing task sorts the rows of its lines, which are about this many times as large.
+_UNPACKED_GROWTH = 4
+
 
 class FactPartitions:
     """The rows in ``folder``, as two external tables.
@@ -77,8 +84,8 @@ class FactPartitions:
         self._create(table, attempt, layout.buckets)
         try:
             bucketed = rows.withColumn("_bucket", layout.bucket_of(F.col("object_id")))
-            gathered = _gathered_as_lines(bucketed) if full else _gathered(bucketed)
-            gathered.select(*STORED_SCHEMA.names).write.insertInto(table)
+            with session_setting(self.spark, _TASK_BYTES_SETTING, self._line_bytes_per_task()):
+                _gathered(bucketed).select(*STORED_SCHEMA.names).write.insertInto(table)
         finally:
             self.spark.sql(f"DROP TABLE {table}")
         self._show_commits()
@@ -98,6 +105,10 @@ class FactPartitions:
         ]
         return self._commits.superseded() + replaced
 
+    def _line_bytes_per_task(self) -> int:
+        as_bytes = self.spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+        return max(as_bytes(self.spark.conf.get(_TASK_BYTES_SETTING)) // _UNPACKED_GROWTH, 1)
+
     def _live(self) -> list[Commit]:
         if not (live := self._commits.commits()):
             raise FileNotFoundError(f"No views are stored in {self._commits.folder}")
@@ -140,7 +151,9 @@ class FactPartitions:
         self.spark.sql(
             f"""
             CREATE TABLE {table} ({STORED_SCHEMA.toDDL()}) USING parquet
-            OPTIONS ('mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'true')
+            OPTIONS (
+                'mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'true', 'compression' = 'zstd'
+            )
             PARTITIONED BY ({", ".join(PARTITION)}) {clustered if buckets else ""}
             LOCATION {_quoted(location)}"""
         )
@@ -164,15 +177,9 @@ def partition_path() -> Column:
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    return names_first(rows).hint("rebalance", *PARTITION, "_bucket")
-
-
-def _gathered_as_lines(rows: DataFrame) -> DataFrame:
-    """Like `_gathered`, for rows in any order: a line's names travel once for each period."""
-    own = ["date", "physical_volume", "fraction"]
-    shared = dict.fromkeys(["object_id", *names_first(rows).drop(*own).columns])
-    lines = rows.groupBy(*shared).agg(F.collect_list(F.struct(*own)).alias("_rows"))
-    return _gathered(lines).select(*shared, F.inline("_rows"))
+    """Bring each file's rows together in one shuffle, through which they travel as lines."""
+    own = ["date", "fraction"]
+    return unpacked(packed(names_first(rows), own).hint("rebalance", *PARTITION, "_bucket"), own)
 
 
 def _spec(partition: str) -> str:

@@ -1,6 +1,7 @@
 """Keeping the stored views current moves as few of their rows as it can."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from siteledger.operators.facts import day_sets, tagged
 from siteledger.operators.pulls import pull_table
@@ -15,6 +16,10 @@ WORKS = [fact(site, day, "drill") for site in (1, 3) for day in (1, 2)]
 FRESH = [fact(1, 1, "weld"), fact(3, 2, "weld")]
 
 
+def shuffles_in(plan):
+    return [step for step in plan.split("\n\n") if ") Exchange\nInput" in step]
+
+
 @pytest.fixture
 def facts(spark, tmp_path):
     stored = SiteFacts(spark, str(tmp_path))
@@ -52,6 +57,30 @@ def test_fresh_rows_are_not_shuffled_to_learn_that_their_days_changed(rewrite_pl
     assert "BroadcastHashJoin LeftAnti" in rewrite_plan
 
 
+def test_no_stored_row_is_shuffled_to_learn_whether_it_is_replaced(rewrite_plan):
+    assert not any("fraction#" in step for step in shuffles_in(rewrite_plan))
+
+
+def test_a_build_and_a_refresh_each_shuffle_lines_once_without_sorting_rows_first(
+    spark, tmp_path, monkeypatch
+):
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def noting_the_plan(writer, table):
+        plans.append(plan_of(writer._df))
+        insert(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting_the_plan)
+    stored = SiteFacts(spark, str(tmp_path))
+    stored.build(view(spark, WORKS), view(spark, WORKS), Layout(2, large_sites=(3,)))
+    stored.refresh(tagged(view(spark, FRESH), True))
+    assert len(plans) == 2
+    for plan in plans:
+        (lines,) = [step for step in shuffles_in(plan) if "object_name#" in step]
+        assert "fraction#" not in lines and "collect_list" not in plan
+    assert_same_rows(rows_of(stored.views()[0]), WORKS[1:3] + FRESH)
+
+
 def test_a_build_shuffles_lines_rather_than_rows_and_loses_none(spark, tmp_path, monkeypatch):
     frame_type, plans = type(spark.range(0)), []
     write = frame_type.write.fget
