@@ -14,6 +14,7 @@ from siteledger.model import INT, STRING, Level, schema
 from siteledger.operators.catalogue import with_level_names
 from siteledger.plans.joins import broadcast_if_small, splittable_join, spread
 from siteledger.plans.scratch import materialize, materialize_measured
+from siteledger.plans.sizing import sized_partitions
 from siteledger.sources.tables import Tables, local_table
 
 #: The share of a name's words taken to be noise, drawn from all names instead of its label's.
@@ -30,13 +31,16 @@ _SHARED_WEIGHTS = 1 << 21
 def labelled_works(tables: Tables) -> DataFrame:
     """The ``work_id`` and ``name`` of every named work, and its ``label`` if it has just one."""
     level = Level.GRANULARY
+    n_works = max(tables.works.count(), tables.work_info.count())
+    classes = with_level_names(tables.work_info, tables.work_levels, [level], "inner")
+    # Nearly every work has one row, so sorting a file ahead of the shuffle would save nothing.
     labels = (
-        with_level_names(tables.work_info, tables.work_levels, [level], "inner")
-        .groupBy(F.col("id_work").alias("work_id"))
+        sized_partitions(classes.withColumnRenamed("id_work", "work_id"), n_works, "work_id")
+        .groupBy("work_id")
         .agg(F.when(F.min(level.column) == F.max(level.column), F.min(level.column)).alias("label"))
     )
     works = tables.works.select(F.col("id").alias("work_id"), "name").dropna()
-    return works.join(labels, "work_id", "left")
+    return sized_partitions(works, n_works, "work_id").join(labels, "work_id", "left")
 
 
 @dataclass(frozen=True)
