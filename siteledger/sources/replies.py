@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from siteledger.model import STRING, TAGGED_FACT_SCHEMA, schema
 from siteledger.plans.joins import broadcast_if_small
+from siteledger.session import session_setting
 from siteledger.sources.store import StoredTable
 
 LOADED = "loaded"
@@ -20,6 +21,9 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+#: Unless a task may keep more files open than there are statuses, Spark sorts its rows by status.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 3
+
 
 class ReplyStore:
     """Typed fact rows and the quarantine of undecodable lines, side by side in ``folder``.
@@ -29,7 +33,9 @@ class ReplyStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         stored = schema(TAGGED_FACT_SCHEMA, line=STRING, file=STRING, status=STRING)
-        self._table = StoredTable(spark, folder, stored, partition_by=["status"])
+        self._table = StoredTable(
+            spark, folder, stored, partition_by=["status"], options={"compression": "zstd"}
+        )
 
     def load(self, path: str) -> None:
         """Add the records of the files in ``path`` that no earlier load has taken.
@@ -53,14 +59,14 @@ class ReplyStore:
             & record["object_id"].isNotNull()
             & record["is_work"].isNotNull()
         )
-        self._table.append(
-            parsed.select(
-                *[F.when(sound, record[name]).alias(name) for name in TAGGED_FACT_SCHEMA.names],
-                F.when(~sound, F.col("value")).alias("line"),
-                "file",
-                F.when(sound, LOADED).otherwise(QUARANTINED).alias("status"),
-            )
+        rows = parsed.select(
+            *[F.when(sound, record[name]).alias(name) for name in TAGGED_FACT_SCHEMA.names],
+            F.when(~sound, F.col("value")).alias("line"),
+            "file",
+            F.when(sound, LOADED).otherwise(QUARANTINED).alias("status"),
         )
+        with session_setting(self._table.spark, _OPEN_FILES_SETTING, _OPEN_FILES):
+            self._table.append(rows)
 
     def facts(self) -> DataFrame:
         """The loaded rows: the view's columns and ``is_work``."""
