@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteledger.functions.arrays import constant_array, scattered, sorted_set
-from siteledger.model import PIVOT_KEYS, SITE_LINE
+from siteledger.model import DAY, PIVOT_KEYS, SITE_LINE
 from siteledger.operators.facts import complete, line_cells, mean_cells, names_first
 from siteledger.operators.pivot_frames import Analysis, PivotAnalysis
 from siteledger.plans.joins import splittable_join
@@ -110,13 +110,15 @@ class Pivots:
         """The columns that identify a line, labels included."""
         return [name for name in self.all_cells.columns if name not in ("date", "fraction")]
 
-    def lines_and_dates(self) -> tuple[DataFrame, DataFrame]:
+    def lines_and_dates(self, more_days: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """The lines shown, each with its own ``cells``, and the ascending ``dates`` of each pivot.
 
-        The cells are computed once for both.
+        The cells are computed once for both. ``more_days`` holds labels with a ``date`` that their
+        pivot is to have even if no cell falls on it.
         """
         lines = materialize(_sparse_lines(self.all_cells, self.keys()))
-        days = lines.select(*self.labels, F.explode("cells.date").alias("date")).distinct()
+        days = lines.select(*self.labels, F.explode("cells.date").alias("date"))
+        days = (days if more_days is None else days.unionByName(more_days)).distinct()
         return self._shown(lines), days.groupBy(*self.labels).agg(sorted_set("date").alias("dates"))
 
     def __iter__(self) -> Iterator[tuple[dict[str, int], DataFrame]]:
@@ -150,8 +152,11 @@ def resource_series(rows: DataFrame) -> DataFrame:
     """Give each resource line of each site's schedule ``rows`` as a series without holes.
 
     ``dates`` are all dates of the site's pivot, and ``fractions`` holds zero in the empty cells.
+    A work cell adds nothing but its date, so the names of the works stay out of the shuffles.
     """
-    lines, dates = _site_pivots(rows).resources_only().lines_and_dates()
+    is_work = F.col("is_work")
+    work_days = complete(rows.where(is_work)).select(*DAY)
+    lines, dates = _site_pivots(rows.where(~is_work)).resources_only().lines_and_dates(work_days)
     filled = F.transform(dense_cells(), lambda cell: F.coalesce(cell, F.lit(0.0)))
     dated = splittable_join(lines, dates, "object_id")
     return dated.select(*SITE_LINE, "dates", filled.alias("fractions"))

@@ -6,9 +6,11 @@ import pytest
 
 from siteledger import cli
 from siteledger.model import FACT_VIEWS
+from siteledger.operators import pivot
+from siteledger.operators.facts import both_views
 from siteledger.streaming.job import file_stream
 from siteledger.streaming.schedules import LiveSchedules
-from tests.builders import fact, write_table
+from tests.builders import fact, jan, view, write_table
 from tests.comparison import plan_of, rows_of
 
 
@@ -53,6 +55,21 @@ def test_resource_series_shuffle_the_rows_once_and_then_only_lines(plans_of):
     assert "fraction#" in rows and "cells#" in lines
 
 
+def test_resource_series_take_only_the_dates_of_complete_works(spark, monkeypatch):
+    stored, store = [], pivot.materialize
+
+    def noting_the_lines(lines):
+        stored.append(store(lines))
+        return stored[-1]
+
+    monkeypatch.setattr(pivot, "materialize", noting_the_lines)
+    works = [fact(1, 1, "drill"), fact(1, 3, "drill", None), fact(1, 4, None), fact(2, 1, "weld")]
+    rows = both_views(view(spark, works), view(spark, [fact(1, 2, "crane", 5.0)]))
+    series = pivot.resource_series(rows)
+    assert rows_of(series, "dates", "fractions") == [([jan(1), jan(2)], [0.0, 5.0])]
+    assert [rows_of(lines, "name") for lines in stored] == [[("crane",)]]
+
+
 def test_exported_cells_are_shuffled_once_and_their_lines_once_for_the_manifest(plans_of):
     rows, lines = wide_shuffles(plans_of("export_schedules"))
     assert "fraction#" in rows and "date#" not in lines
