@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from siteledger.functions.arrays import sorted_set
 from siteledger.model import DAY, HISTORY_START, LEVEL_COLUMNS, LINE, SITE_LINE, Level
+from siteledger.plans.sizing import sized_partitions
 
 
 def of_sites(rows: DataFrame, object_ids: Sequence[int]) -> DataFrame:
@@ -64,10 +65,12 @@ def line_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Nearly every cell has one row, so summing ahead of the shuffle would fill a task's memory and
     save nothing. Whatever then groups the cells by line needs no shuffle of its own.
+
+    A task holds all cells of its partition, so the rows are counted now to keep those small.
     """
     # Spark groups by a normalised form of a double, and would shuffle again for that.
     exact = [key for key in keys if key != "physical_volume"]
-    return mean_cells(names_first(complete(rows)).repartition(*exact), keys)
+    return mean_cells(sized_partitions(names_first(complete(rows)), rows.count(), *exact), keys)
 
 
 def work_cells(works: DataFrame) -> DataFrame:
