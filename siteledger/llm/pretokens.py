@@ -1,7 +1,7 @@
 """Cutting whole batches of text into the pieces that a tokenizer encodes independently.
 
 Text repeats its pieces endlessly, so the tokenizing operators encode each distinct piece once and
-keep the result in a `PieceCache`.
+keep the result in a `PieceCache` or a `PackedCache`.
 """
 
 import re
@@ -11,17 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers.normalizers import NFC, Lowercase
 from tokenizers.pre_tokenizers import ByteLevel
 
 from siteledger.llm.tasks import cut_bytes, flat_bytes
 
 _LETTER, _NUMBER, _SYMBOL, _BLANK = range(4)
 
+#: The finer kinds that `split_words` tells apart.
+_PLAIN_LETTER, _MARK, _ASCII_BLANK = range(4, 7)
+
 #: English endings that are pre-tokens of their own in byte-level BPE.
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
-#: Punctuation that `split_words` parts from the word before it.
-WORD_END_MARKS = ".,;:!?"
+#: Hangul jamo, the only letters below U+10000 that NFC joins to the character before them.
+_JAMO = range(0x1100, 0x1200)
 
 
 class Pieces(NamedTuple):
@@ -69,6 +74,63 @@ class PieceCache:
         return cut_bytes(data, offsets[pieces.bounds])
 
 
+class PackedCache:
+    """Like `PieceCache` for results that are bytes, but looked up as whole arrays.
+
+    Pieces and their results alternate in a buffer of ``size`` bytes, which starts afresh when it
+    is full; with its index the cache takes twice that. A hash leads to the latest piece that had
+    it. That piece is compared, so a collision costs a computation and never gives a wrong result.
+    """
+
+    _LONGEST_KEPT = 64
+    _WEIGHTS = np.random.default_rng(0).integers(1 << 64, size=_LONGEST_KEPT, dtype=np.uint64)
+
+    #: Vacant slots lead to an empty pair of values at the start of the buffer.
+    _FIRST_PLACE = 2
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], size: int = 40 << 20):
+        self._compute = compute
+        self._data = np.zeros(size, np.uint8)
+        self._offsets = np.zeros(size // 12, np.int64)
+        self._places = np.zeros(size // 12, np.int32)
+        self._count = self._FIRST_PLACE
+
+    def get(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The result for each piece, computing the unknown ones in one call."""
+        slots = self._slots(pieces)
+        places = self._places[slots]
+        stored = cut_bytes(self._data, self._offsets[: self._count + 1])
+        missed = np.asarray(pc.not_equal(stored.take(places), pieces)) | (places == 0)
+        unknown = pieces.filter(missed)
+        computed = pa.array(self._compute(as_list(unknown)), pa.large_binary())
+        results = pc.replace_with_mask(stored.take(places + 1), missed, computed)
+        self._keep(unknown, computed, slots[missed])
+        return results
+
+    def _slots(self, pieces: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(pieces)
+        sizes = np.minimum(np.diff(offsets), self._LONGEST_KEPT)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
+        weighted = data[np.repeat(offsets[:-1], sizes) + within] * self._WEIGHTS[within]
+        hashes = np.diff(np.pad(np.cumsum(weighted), (1, 0))[bounds])
+        return (hashes >> 32).astype(np.int64) % len(self._places)
+
+    def _keep(self, pieces: pa.Array, results: pa.Array, slots: np.ndarray) -> None:
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= self._LONGEST_KEPT)
+        pairs = np.column_stack([short, short + len(pieces)]).ravel()
+        data, offsets = flat_bytes(pa.concat_arrays([pieces, results]).take(pairs))
+        first, used = self._count, self._offsets[self._count]
+        if used + len(data) > len(self._data) or first + len(offsets) > len(self._offsets):
+            self._places.fill(0)
+            self._count = self._FIRST_PLACE
+            return
+        self._data[used : used + len(data)] = data
+        self._offsets[first : first + len(offsets)] = used + offsets
+        self._count += len(pairs)
+        self._places[slots[short]] = np.arange(first, self._count, 2)
+
+
 def as_list(values: pa.Array) -> list:
     """The Python values of a string or binary array, without a scalar object for each."""
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -81,7 +143,7 @@ def split_pretokens(texts: pa.Array, special: Sequence[bytes] = ()) -> Pieces:
     before it, or a run of blanks. The last blank before a word is parted from its run.
     """
     data, offsets = flat_bytes(texts)
-    kinds, leads = _character_kinds(data)
+    kinds, leads = _character_kinds(data, _kind)
     reserved = _occurrences(data, offsets, special)
     edges = np.zeros(len(data) + 1, bool)
     edges[offsets] = True
@@ -110,19 +172,32 @@ def split_pretokens(texts: pa.Array, special: Sequence[bytes] = ()) -> Pieces:
     return _pieces(data, offsets, starts)
 
 
-def split_words(texts: pa.Array) -> Pieces:
-    """Cut texts where a run of blanks begins with an ASCII one, and after ASCII word ends."""
+def split_words(texts: pa.Array, marks: str) -> Pieces:
+    """Cut texts where a run of blanks begins with an ASCII one, and at the ends of words.
+
+    A word ends where one of ``marks``, which are ASCII punctuation, follows a plain letter.
+    """
     data, offsets = flat_bytes(texts)
-    kinds, _ = _character_kinds(data)
-    plain = data < 0x80
-    blank = kinds == _BLANK
-    mark = np.logical_or.reduce([data == ord(mark) for mark in WORD_END_MARKS])
+    kinds, _ = _character_kinds(data, lambda p: _MARK if chr(p) in marks else _finer_kind(p))
+    before, after = kinds[:-1], kinds[1:]
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (blank & plain)[1:] & ~blank[:-1] | mark[1:] & ((kinds == _LETTER) & plain)[:-1]
+    starts[1:-1] = (after == _ASCII_BLANK) & (before != _ASCII_BLANK) & (before != _BLANK)
+    starts[1:-1] |= (after == _MARK) & (before == _PLAIN_LETTER)
     starts[offsets] = True
     return _pieces(data, offsets, starts)
 
 
+def are_plain_words(pieces: pa.Array) -> np.ndarray:
+    """For each piece, whether it is one or more plain letters and nothing else.
+
+    A plain letter is an ASCII one, or one that neither NFC nor lower-casing changes, whatever
+    stands before it.
+    """
+    data, offsets = flat_bytes(pieces)
+    others = np.flatnonzero(_character_kinds(data, _finer_kind)[0] != _PLAIN_LETTER)
+    return (np.diff(np.searchsorted(others, offsets)) == 0) & (np.diff(offsets) > 0)
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> Pieces:
     cuts = np.flatnonzero(starts)
     return Pieces(cut_bytes(data, cuts), np.searchsorted(cuts, offsets))
@@ -139,15 +214,15 @@ def _occurrences(
     return [match.span() for text in texts for match in pattern.finditer(data.data, *text)]
 
 
-def _character_kinds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _character_kinds(data: np.ndarray, kind: Callable[[int], int]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte of valid UTF-8: the kind of its character, and whether it is the first."""
-    ascii_kinds = bytes(map(_kind, range(0x80))).ljust(256, b"\0")
+    ascii_kinds = bytes(map(kind, range(0x80))).ljust(256, b"\0")
     kinds = np.frombuffer(bytearray(data).translate(ascii_kinds), np.uint8)
     leads = data & 0xC0 != 0x80
     wide = np.flatnonzero(data >= 0x80)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, which = np.unique(points, return_inverse=True)
-    of_character = np.array([_kind(point) for point in distinct.tolist()], np.uint8)[which]
+    of_character = np.array([kind(point) for point in distinct.tolist()], np.uint8)[which]
     kinds[wide] = of_character[np.cumsum(leads[wide]) - 1]
     return kinds, leads
 
@@ -160,3 +235,14 @@ def _kind(point: int) -> int:
         if len(splitter.pre_tokenize_str(example + chr(point))) == 1:
             return kind
     return _BLANK
+
+
+@cache
+def _finer_kind(point: int) -> int:
+    kind, character = _kind(point), chr(point)
+    if point < 0x80:
+        return {_LETTER: _PLAIN_LETTER, _BLANK: _ASCII_BLANK}.get(kind, kind)
+    if kind != _LETTER or point > 0xFFFF or point in _JAMO:
+        return kind
+    unchanged = all(step.normalize_str(character) == character for step in (NFC(), Lowercase()))
+    return _PLAIN_LETTER if unchanged else kind

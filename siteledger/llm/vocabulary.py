@@ -2,15 +2,21 @@
 
 import json
 import os
+import string
+import unicodedata
 from functools import cached_property, partial
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel
 
-from siteledger.llm.pretokens import WORD_END_MARKS, PieceCache, as_list, split_words
-from siteledger.llm.tasks import cut_bytes
+from siteledger.llm.pretokens import PackedCache, are_plain_words, as_list, split_words
+from siteledger.llm.tasks import cut_bytes, flat_bytes
 
 #: Ids travel packed, as little-endian unsigned 32-bit integers.
 PACKED_ID = np.dtype("<u4")
@@ -28,6 +34,10 @@ _WORD_SPLIT = {
     "invert": True,
 }
 
+#: The pre-tokenizer that only spells each byte as a character, and its character for a space.
+_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}
+_SPELLED_SPACE = "\u0120"
+
 
 class Vocabulary:
     """The JSON definition of a tokenizer of the ``tokenizers`` library.
@@ -70,14 +80,28 @@ class Vocabulary:
 
         Where the definition treats words independently, each distinct word is encoded once.
         """
-        if self._is_wordwise:
-            return self._words.joined(split_words(texts))
-        return pa.array(self.encode_pieces(as_list(texts.cast(pa.binary()))), pa.large_binary())
+        if not self._is_wordwise:
+            return pa.array(self.encode_pieces(as_list(texts.cast(pa.binary()))), pa.large_binary())
+        pieces = split_words(texts, self._word_end_marks)
+        spellings = pieces.values.dictionary_encode()
+        words = self._folded(spellings.dictionary).dictionary_encode()
+        ids = self._words.get(words.dictionary).take(words.indices)
+        data, offsets = flat_bytes(ids.take(spellings.indices))
+        return cut_bytes(data, offsets[pieces.bounds])
 
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """The library's packed ids for each piece of UTF-8, encoded on its own."""
         return _encode_pieces(self._library, pieces)
 
+    def _folded(self, pieces: pa.Array) -> pa.Array:
+        """Drop leading blanks and lower plain words' ASCII capitals, if the ids stay the same."""
+        if not self._isolates_words:
+            return pieces
+        words = pc.ascii_ltrim_whitespace(pieces.view(pa.large_string()))
+        if {"type": "Lowercase"} in _sequence(self._steps["normalizer"], "normalizers"):
+            words = pc.if_else(are_plain_words(words), pc.ascii_lower(words), words)
+        return words.view(pa.large_binary())
+
     @cached_property
     def _steps(self) -> dict:
         return json.loads(self.definition) | {"model": None}
@@ -90,9 +114,16 @@ class Vocabulary:
         return tokenizer
 
     @cached_property
-    def _words(self) -> PieceCache:
+    def _words(self) -> PackedCache:
+        encode = _encode_words if self._isolates_words else _encode_pieces
         # A reference back to self would keep the cache alive after its broadcast is gone.
-        return PieceCache(partial(_encode_pieces, self._library))
+        return PackedCache(partial(encode, self._library))
+
+    @cached_property
+    def _word_end_marks(self) -> str:
+        """The punctuation before which a cut cannot fall inside a special string."""
+        in_specials = unicodedata.normalize("NFD", b"".join(self.special_ids).decode())
+        return "".join(mark for mark in string.punctuation if mark not in in_specials)
 
     @property
     def _splits_bytes(self) -> bool:
@@ -114,10 +145,41 @@ class Vocabulary:
             all(step in _WORDWISE_NORMALIZERS for step in normalizers)
             and (self._splits_bytes or splitters[:1] == [_WORD_SPLIT])
             and self._has_plain_specials
-            and not any(letter.isspace() or letter in WORD_END_MARKS for letter in in_specials)
+            and not any(letter.isspace() for letter in in_specials)
+        )
+
+    @cached_property
+    def _isolates_words(self) -> bool:
+        """Whether the model gets each run of letters whole, and without the blanks before it."""
+        splitters = _sequence(self._steps["pre_tokenizer"], "pretokenizers")
+        return (
+            splitters[:-1] == [_WORD_SPLIT]
+            and _BYTE_SPELLING.items() <= splitters[-1].items()
+            and all(set(special.decode()) & set(string.punctuation) for special in self.special_ids)
         )
 
 
+def _encode_words(library: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """Like `_encode_pieces` for folded words, of which the plain ones go straight to the model.
+
+    Normalizing and splitting would leave those as they are, and cost more than the model does.
+    """
+    plain = are_plain_words(pa.array(words, pa.large_binary()))
+    direct = iter(_apply_model(library.model, list(compress(words, plain))))
+    others = iter(_encode_pieces(library, list(compress(words, ~plain))))
+    return [next(direct if is_plain else others) for is_plain in plain.tolist()]
+
+
+def _apply_model(model: Model, words: list[bytes], at_once: int = 256) -> list[bytes]:
+    speller, packed = ByteLevel(add_prefix_space=False, use_regex=False), []
+    for start in range(0, len(words), at_once):
+        [(text, _)] = speller.pre_tokenize_str(b" ".join(words[start : start + at_once]).decode())
+        tokens = list(map(model.tokenize, text.split(_SPELLED_SPACE)))
+        ids = np.array([token.id for of_word in tokens for token in of_word], PACKED_ID)
+        packed += as_list(cut_bytes(ids, np.cumsum([0, *map(len, tokens)]) * PACKED_ID.itemsize))
+    return packed
+
+
 def _encode_pieces(library: Tokenizer, pieces: list[bytes], at_once: int = 1024) -> list[bytes]:
     packed = []
     for start in range(0, len(pieces), at_once):
